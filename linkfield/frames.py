@@ -1,11 +1,15 @@
-"""Small helpers for moving model-sized data in and out of DataFrames, and for caching."""
+"""Small helpers for moving model-sized data in and out of DataFrames, and for running actions."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,12 +33,12 @@ def collect_small(table: DataFrame) -> list[Row]:
     return rows
 
 
-def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Repartition a scan that has too few splits to occupy the cores. Large scans are untouched."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores, *keys)
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at once, so that each can use the cores that the others leave idle."""
+    with ThreadPoolExecutor(len(actions)) as threads:
+        inheriting = inheritable_thread_target(spark)
+        running = [threads.submit(copy_context().run, inheriting(action)) for action in actions]
+    return [action.result() for action in running]
 
 
 @contextmanager

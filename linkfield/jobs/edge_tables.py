@@ -49,9 +49,11 @@ def load_edge_files(spark: SparkSession, source: Location, table: Location) -> D
     lines = read_lines(spark, source).join(store.read("files"), "file_name", "left_anti")
     tokens, origin = edge_tokens(lines), ("line_id", "token_no", "file_name")
     with store.loading() as load:
-        load.write("files", lines.select("file_name").distinct())
-        load.write("edges", tokens.where(IS_EDGE).select(*origin, "src", "dst"))
-        load.write("rejected", tokens.where(f"NOT ({IS_EDGE})").select(*origin, "token", "problem"))
+        load.write_all(
+            edges=tokens.where(IS_EDGE).select(*origin, "src", "dst"),
+            rejected=tokens.where(f"NOT ({IS_EDGE})").select(*origin, "token", "problem"),
+            files=lines.select("file_name").distinct(),
+        )
     return store.read("edges")
 
 
@@ -99,8 +101,10 @@ class FollowTable:
     def merge(self, log_rows: DataFrame) -> None:
         """Apply a load of the change log. Applying it again changes nothing."""
         with self.store.loading() as load:
-            load.write("rejected", rejected_changes(log_rows).distinct())
-            latest = load.write("latest", latest_changes(counting_changes(log_rows)))
+            latest, _ = load.write_all(
+                latest=latest_changes(counting_changes(log_rows)),
+                rejected=rejected_changes(log_rows).distinct(),
+            )
             if self.store.holds("counts"):
                 load.write("counts", self._count_corrections(latest))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkfield.frames import side_by_side
 from linkfield.jobs.clustering import fit_from, write_centers
 from linkfield.operators.cluster_reports import cluster_table
 from linkfield.sources.incidents import (
@@ -47,9 +48,13 @@ def fit_hotspots(
     cleaned, hotspots = job / "cleaned", job / "hotspots"
     if not cleaned.is_finished():
         lines = located_lines(read_lines(spark, source))
+        usable, skipped = lines.where("problem IS NULL"), lines.where("problem IS NOT NULL")
         with cleaned.publishing() as draft:
-            write_delimited(lines.where("problem IS NULL").select(*POSITION), draft / "positions")
-            write_table(lines.where("problem IS NOT NULL").drop(*POSITION), draft / "skipped")
+            side_by_side(
+                spark,
+                lambda: write_delimited(usable.select(*POSITION), draft / "positions"),
+                lambda: write_table(skipped.drop(*POSITION), draft / "skipped"),
+            )
     if hotspots.is_finished():
         return spark.read.parquet((hotspots / "clusters").path)
     positions = usable_points(read_delimited(cleaned / "positions", "lat double, lon double"))
@@ -74,8 +79,7 @@ class IncidentTable:
     def upsert(self, lines: DataFrame) -> None:
         """Merge in a load of export lines. Loading the same lines again changes nothing."""
         with self.store.loading() as load:
-            load.write("reports", latest_reports(incident_records(lines)))
-            load.write("rejected", rejected_lines(lines))
+            load.write_all(reports=latest_reports(incident_records(lines)), rejected=rejected_lines(lines))
 
     def reports(self) -> DataFrame:
         return self.store.read("reports")

@@ -8,93 +8,96 @@ Subtracting the expected edges keeps a hub from pulling all its followers into o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkfield.operators.components import describe_groups
-from linkfield.operators.routes import routed
-from linkfield.operators.skew import Lookup
-from linkfield.sources.edges import complete_edges
-from linkfield.storage.scratch import Saved, checkpoint, save
+from linkfield.operators.paths import link_copies
+from linkfield.operators.routes import Routes, routed
+from linkfield.operators.skew import Lookup, sized_join
+from linkfield.storage.scratch import checkpoint, save
+
+# Accounts move all at once, so neighbours could trade places for ever. Two rules prevent that.
+# The two halves of the accounts, drawn anew for every two sweeps, take turns.
+HAS_TURN = "(xxhash64(target, sweep div 2) > 0) = (sweep & 1 = 0)"
+# Of two accounts that are both on their own, only one may join the other.
+MUST_WAIT = "is_alone AND best_is_alone AND xxhash64(best) > xxhash64(label)"
 
-# In each sweep a quarter of the accounts stay put, so that neighbours stop trading places.
-MAY_MOVE = "pmod(xxhash64(account_id, sweep), 4) > 0"
+# Among equally good communities an account keeps its own, or else takes one by hash.
+TIE_BREAK = "if(is_own, 1e-9, xxhash64(label) * 1e-29)"
 
 
-def communities(rows: DataFrame, levels: int = 2, sweeps: int = 6) -> DataFrame:
+def communities(edges: DataFrame, sweeps: Sequence[int] = (4, 4, 4)) -> DataFrame:
     """Per account, ``community_id``, the lowest id in its community, and ``community_size``.
 
-    Direction and repeats are ignored, but a mutual follow weighs double. More ``levels`` give
-    larger communities; more ``sweeps`` per level give slightly better ones.
+    Direction and repeats are ignored, but a mutual follow weighs double. ``sweeps`` tells how often
+    the accounts of each level may move: more levels give larger communities, more sweeps better ones.
     """
-    edges = complete_edges(rows).distinct().selectExpr("src", "dst", "bigint(src != dst) AS weight")
-    graph = save(edges)
-    labels = _move_accounts(graph.table, sweeps)
+    weight = "bigint(up > 0) + bigint(down > 0) AS weight"
+    graph = save(link_copies(edges).selectExpr("low AS src", "high AS dst", weight))
+    labels = _move_accounts(graph.table, sweeps[0])
     members = labels.table
-    for _ in range(levels - 1):
+    for level_sweeps in sweeps[1:]:
         between = labels.attach_to_ends(graph.table, "label").groupBy(
-            F.expr("least(src_label, dst_label) AS src"),
-            F.expr("greatest(src_label, dst_label) AS dst"),
+            F.expr("least(src_label, dst_label) AS src"), F.expr("greatest(src_label, dst_label) AS dst")
         )
         finer, graph = graph, save(between.agg(F.sum("weight").alias("weight")))
         finer.discard()
-        labels = _move_accounts(graph.table, sweeps)
-        members = labels.attach(members, "label", merged="label")
-        members = members.selectExpr("account_id", "merged AS label")
+        labels = _move_accounts(graph.table, level_sweeps)
+        members = labels.attach(members, "label", merged="label").selectExpr("account_id", "merged AS label")
     graph.discard()
     return describe_groups(members).toDF("account_id", "community_id", "community_size")
 
 
 def _move_accounts(edges: DataFrame, sweeps: int) -> Lookup:
     """The community ``label`` of every account of a weighted graph, each starting on its own."""
-    links = edges.selectExpr("stack(2, src, dst, dst, src) AS (account_id, target)", "weight")
-    accounts = links.groupBy("account_id").agg(
-        F.count("*").alias("degree"), F.sum("weight").alias("strength")
+    ends = edges.selectExpr("stack(2, src, dst, dst, src) AS (account_id, target)", "weight")
+    accounts = ends.groupBy("account_id").agg(
+        F.expr("count_if(account_id != target) AS degree"),
+        F.expr("sum(weight) AS strength"),
+        F.expr("account_id AS label"),
+        F.expr("0 AS sweep"),
     )
-    accounts = Lookup(accounts, "account_id", "degree", links=F.sum("degree"), total=F.sum("strength"))
-    total = accounts.totals["total"] or 1
-    expected = f"strength * ((volume - if(is_own, strength, 0)) / {total})"
-    tie_break = "if(is_own, 1e-9, xxhash64(label) * 1e-29)"
-    tallies = [
-        F.expr("sum(weight) AS shared"),
-        F.expr("max(volume) AS volume"),
-        F.expr("bool_or(is_own) AS is_own"),
-    ]
-
-    links = links.where("account_id != target")
-    links = accounts.attach(links, "target", target_strength="strength")
-    alone = accounts.table.selectExpr("*", "account_id AS label", "strength AS volume", "0 AS sweep")
-    state, current = Saved(alone, {}, lambda: None), alone
-    with routed(links, accounts.totals["links"] or 0, accounts.hot) as routes:
-        for sweep in range(sweeps):
-            if sweep:
-                volumes = state.table.groupBy("label").agg(
-                    F.count("*").alias("size"), F.sum("strength").alias("volume")
-                )
-                current = Lookup(volumes, "label", "size").attach(state.table, "label", volume="volume")
-            offers = routes.send(current.select("account_id", "label", "volume")).selectExpr(
-                "target", "target_strength", "label", "volume", "weight", "false"
-            )
-            own = current.selectExpr(
-                "account_id", "strength", "label", "volume", "0L AS weight", "true AS is_own"
-            )
-            choices = (
-                own.union(offers)
-                .groupBy("account_id", "strength", "label")
-                .agg(*tallies)
-                .groupBy("account_id")
-                .agg(F.expr(f"max_by(label, shared - {expected} + {tie_break}) AS best"))
-            )
-            moved = state.table.join(choices.hint("shuffle_hash"), "account_id").selectExpr(
-                *("account_id", "degree", "strength", "sweep + 1 AS sweep"),
-                f"if({MAY_MOVE}, best, label) AS label",
-                "best != label AS is_restless",
-            )
-            previous, state = state, checkpoint(moved, restless=F.count_if("is_restless"))
-            previous.discard()
-            if not state.totals["restless"]:
-                break
-    labels = Lookup(state.table.select("account_id", "degree", "label"), "account_id", "degree")
-    state.discard()
+    accounts = Lookup(accounts, "account_id", weight="degree", strength=F.sum("strength"))
+    if not accounts.totals["weight"]:
+        return accounts
+    links = accounts.attach(ends.where("account_id != target"), "target", strength="strength")
+    with routed(links, accounts) as routes:
+        current = checkpoint(accounts.table.withColumn("volume", F.col("strength")).repartition("account_id"))
+        for remaining in reversed(range(sweeps)):
+            moved = checkpoint(_sweep(current.table, routes, accounts.totals["strength"]))
+            current.discard()
+            current = moved
+            if remaining:
+                volumes = moved.table.groupBy("label").agg(F.sum("strength").alias("volume"))
+                current = checkpoint(sized_join(moved.table, volumes, ["label"], accounts.rows))
+                moved.discard()
+    labels = Lookup(current.table, "account_id", weight="degree")
+    current.discard()
     accounts.discard()
     return labels
+
+
+def _sweep(state: DataFrame, routes: Routes, total_strength: int) -> DataFrame:
+    """Let each account choose among its own community and those of its neighbours.
+
+    An account's ``strength`` is the weight of its links, and ``volume`` is that of its community.
+    """
+    state = state.withColumn("is_alone", F.expr("volume = strength"))
+    offer = ("strength", "label", "volume", "is_alone")
+    offers = routes.send(state.drop("strength")).where(HAS_TURN).select("target", *offer, "weight")
+    choices = state.selectExpr("account_id", *offer, "0L AS weight").union(offers)
+    # Offers hardly repeat within a task, so they go to their account before they are added up.
+    choices, account = routes.hubs.gather(choices, "account_id", by="label")
+    gain = f"shared - strength * ((volume - if(is_own, strength, 0)) / {total_strength}) + {TIE_BREAK}"
+    best = (
+        choices.groupBy(*account, *offer)
+        .agg(F.expr("sum(weight) AS shared"), F.expr("min(weight) = 0 AS is_own"))
+        .groupBy("account_id")
+        .agg(F.expr(f"max_by(label, {gain}) AS best"), F.expr(f"max_by(is_alone, {gain}) AS best_is_alone"))
+    )
+    return state.join(best.hint("shuffle_hash"), "account_id").selectExpr(
+        "account_id", "degree", "strength", f"if({MUST_WAIT}, label, best) AS label", "sweep + 1 AS sweep"
+    )

@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from linkfield.operators.degrees import degrees
 from linkfield.operators.routes import routed
-from linkfield.operators.skew import Lookup
+from linkfield.operators.skew import Lookup, is_broadcastable, sized_join
 from linkfield.storage.scratch import checkpoint, save
 
+# The first steps of a contraction share one hash, under which the winner of a hub's neighbourhood
+# keeps winning and swallows the giant component. Later ones draw anew, which is what shortens chains.
+STEPS_WITH_FIRST_HASH = 3
+
+WAYS = ("forward", "backward")
+
 
 def weak_components(edges: DataFrame) -> DataFrame:
     """Per account, the lowest id and the size of the piece of the graph that it belongs to.
@@ -20,38 +26,17 @@ def weak_components(edges: DataFrame) -> DataFrame:
     among itself and its neighbours. Every step removes a share of the accounts, so even a long
     chain takes only logarithmically many. The merges are then followed back to the accounts.
     """
-    merges: list[Lookup] = []
-    links, contracted = edges, None
-    while contracted is None or contracted.rows:
-        # Hashing ids alike twice in a row lets a grown group swallow all its neighbours at once.
-        priority = f"xxhash64({len(merges) // 4}, {{}})"
-        choices = links.selectExpr(
-            "explode(array(src, dst)) AS account_id",
-            f"if({priority.format('src')} < {priority.format('dst')}, src, dst) AS choice",
-        )
-        leaders = choices.groupBy("account_id").agg(
-            F.expr(f"min_by(choice, {priority.format('choice')}) AS label"),
-            F.count("*").alias("degree"),
-        )
-        merges.append(Lookup(leaders, "account_id", weight="degree"))
-        between = merges[-1].attach_to_ends(links, "label").where("src_label != dst_label")
-        links = between.selectExpr(
-            "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst"
-        )
-        previous, contracted = contracted, save(links.distinct())
-        links = contracted.table
-        if previous:
-            previous.discard()
-
-    labels = merges.pop()
-    while merges:
-        earlier = merges.pop()
-        followed = labels.attach(earlier.table, "label", "left", final="label")
-        followed = followed.selectExpr("account_id", "coalesce(final, label) AS label")
-        later, labels = labels, Lookup(followed, "account_id")
-        earlier.discard()
-        later.discard()
-    return describe_groups(labels.table).toDF("account_id", "component_id", "component_size")
+    *steps, last = _contract(edges)
+    labels, count = last.table.drop("degree"), last.rows
+    for step in reversed(steps):
+        if not is_broadcastable(edges.sparkSession, count):
+            labels = save(labels).table
+        followed = sized_join(step.table, labels.toDF("label", "final"), ["label"], count, how="left")
+        labels, count = followed.selectExpr("account_id", "coalesce(final, label) AS label"), step.rows
+    labels = save(labels).table
+    for step in (*steps, last):
+        step.discard()
+    return describe_groups(labels).toDF("account_id", "component_id", "component_size")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -62,30 +47,29 @@ def strong_components(edges: DataFrame) -> DataFrame:
     component only if they share both labels, so all other edges are cut before the next phase.
     The first phase spreads only the label of the busiest account, to peel off the giant component.
     """
-    degree = F.expr("in_degree + out_degree")
-    everyone = Lookup(degrees(edges).withColumn("degree", degree), "account_id", "degree", ends=F.sum(degree))
-    found = [everyone.table.selectExpr("account_id", "degree", "bigint(NULL) AS label")]
-    busiest = everyone.table.orderBy(F.expr("double(in_degree) * out_degree").desc(), "account_id")
-    accounts, owners, remaining = everyone, busiest.limit(1), edges.where("src != dst")
+
+    def with_degree(accounts: DataFrame) -> Lookup:
+        return Lookup(accounts.selectExpr("*", "in_degree + out_degree AS degree"), "account_id", "degree")
+
+    remaining, accounts = edges.where("src != dst"), with_degree(degrees(edges))
+    busiest = accounts.table.orderBy(F.expr("double(in_degree) * out_degree").desc(), "account_id")
+    found = [accounts.table.selectExpr("account_id", "degree", "bigint(NULL) AS label")]
     while accounts.rows:
+        owners = busiest.limit(1) if len(found) == 1 else accounts.table
         labels = _spread_both_ways(remaining, accounts, owners, seed=len(found))
-        done = labels.table.where("forward = backward")
-        found.append(done.selectExpr("account_id", "0 AS degree", "forward AS label"))
-        undecided = labels.attach_to_ends(remaining, "forward", "backward").where(
+        found.append(labels.table.where("forward = backward").select("account_id", "degree", "forward"))
+        undecided = labels.attach_to_ends(remaining, *WAYS).where(
             "src_forward <=> dst_forward AND src_backward <=> dst_backward"
             " AND (src_forward = src_backward) IS NOT TRUE"
         )
         remaining = save(undecided.select("src", "dst").distinct()).table
-        accounts = degrees(remaining).where("in_degree > 0 AND out_degree > 0")
-        accounts = Lookup(accounts.withColumn("degree", degree), "account_id", "degree", ends=F.sum(degree))
-        owners = accounts.table
+        accounts = with_degree(degrees(remaining).where("in_degree > 0 AND out_degree > 0"))
 
     members = reduce(DataFrame.union, found).groupBy("account_id")
-    members = members.agg(F.max("degree").alias("degree"), F.expr("nvl(max(label), account_id) AS label"))
+    members = members.agg(F.expr("max(degree) AS degree"), F.expr("nvl(max(label), account_id) AS label"))
     members = Lookup(members, "account_id", weight="degree")
-    exits = members.attach_to_ends(edges, "label").selectExpr(
-        "src_label AS label", "src_label = dst_label AS stays_inside"
-    )
+    exits = members.attach_to_ends(edges, "label")
+    exits = exits.selectExpr("src_label AS label", "src_label = dst_label AS stays_inside")
     described = describe_groups(members.table, exits, is_trap=F.expr("every(stays_inside) IS TRUE"))
     return described.toDF("account_id", "component_id", "component_size", "is_trap")
 
@@ -103,35 +87,60 @@ def describe_groups(members: DataFrame, facts: DataFrame | None = None, **totals
     return groups.attach(members, "label", **{name: name for name in totals}).drop("label")
 
 
+def _contract(edges: DataFrame) -> list[Lookup]:
+    """For each step until no edge is left, the ``label`` that each of its accounts merges into."""
+    steps: list[Lookup] = []
+    contracted = None
+    while contracted is None or contracted.rows:
+        seed = max(len(steps) + 1, STEPS_WITH_FIRST_HASH)
+        choices = edges.selectExpr(
+            "explode(array(src, dst)) AS account_id",
+            f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst) AS choice",
+        )
+        merges = choices.groupBy("account_id").agg(
+            F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS label"), F.expr("count(*) AS degree")
+        )
+        steps.append(Lookup(merges, "account_id", weight="degree"))
+        between = (
+            steps[-1]
+            .attach_to_ends(edges, "label")
+            .where("src_label != dst_label")
+            .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
+        )
+        previous, contracted = contracted, save(between.distinct())
+        edges = contracted.table
+        if previous:
+            previous.discard()
+    contracted.discard()
+    return steps
+
+
 def _spread_both_ways(edges: DataFrame, accounts: Lookup, owners: DataFrame, seed: int) -> Lookup:
     """Add to the accounts the first owner that reaches each, and the first that each reaches.
 
-    These are ``forward`` and ``backward``. Owners are ordered by a hash of their id.
+    These are ``forward`` and ``backward``. Owners are ordered by a hash of their id, and an
+    account passes a label on only in the step after it got it.
     """
-    links = edges.selectExpr(
-        "stack(2, src, dst, true, dst, src, false) AS (account_id, target, is_forward)"
-    )
+    links = edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (account_id, target, is_forward)")
     merged = []
-    for way in ("forward", "backward"):
-        first = f"min_by({way}, if({way} IS NULL, NULL, xxhash64({seed}, {way})))"
-        news = f"nullif({first}, max(if(is_known, {way}, NULL)))"
-        merged += [F.expr(f"{first} AS {way}"), F.expr(f"{news} AS new_{way}")]
+    for way in WAYS:
+        first = f"min_by({way}, nvl2({way}, xxhash64({seed}, {way}), NULL))"
+        known = f"max(if(is_known, {way}, NULL))"
+        merged += [F.expr(f"{first} AS {way}"), F.expr(f"nullif({first}, {known}) AS new_{way}")]
     has_news = F.expr("coalesce(new_forward, new_backward) IS NOT NULL")
-    own = [f"account_id AS {name}" for name in ("forward", "backward", "new_forward", "new_backward")]
-    state = checkpoint(owners.selectExpr("account_id", *own), news=F.count_if(has_news))
-    with routed(links, accounts.totals["ends"], accounts.hot) as routes:
+    own_labels = [f"account_id AS {prefix}{way}" for way in WAYS for prefix in ("", "new_")]
+    state = checkpoint(owners.selectExpr("account_id", *own_labels), news=F.count_if(has_news))
+    with routed(links, accounts) as routes:
         while state.totals["news"]:
-            known = state.table.selectExpr("account_id", "forward", "backward", "true AS is_known")
+            kept = state.table.selectExpr("account_id", *WAYS, "true AS is_known")
             offers = routes.send(state.table.where(has_news)).selectExpr(
-                "target",
-                "if(is_forward, new_forward, NULL)",
-                "if(is_forward, NULL, new_backward)",
-                "false",
+                "target", "if(is_forward, new_forward, NULL)", "if(is_forward, NULL, new_backward)", "false"
             )
-            updated = known.union(offers).groupBy("account_id").agg(*merged)
+            updated = kept.union(offers).where("coalesce(forward, backward) IS NOT NULL")
+            updated = updated.groupBy("account_id").agg(*merged)
             previous, state = state, checkpoint(updated, news=F.count_if(has_news))
             previous.discard()
     labelled = accounts.table.join(state.table, "account_id", "left")
-    labels = Lookup(labelled.select("account_id", "degree", "forward", "backward"), "account_id", "degree")
+    labels = Lookup(labelled.select("account_id", "degree", *WAYS), "account_id", weight="degree")
     state.discard()
     return labels

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkfield.functions.random import uniform
 from linkfield.operators.numbering import number_rows
 from linkfield.operators.skew import Lookup
 
+ROUGH_DEGREE_UNIT = 8
+
 
 def follower_counts(edges: DataFrame) -> DataFrame:
     """``account_id, followers`` of every followed account."""
@@ -38,6 +41,17 @@ def degrees(edges: DataFrame) -> DataFrame:
     )
 
 
+def rough_degrees(edges: DataFrame) -> DataFrame:
+    """``in_degree`` and ``out_degree`` as estimated from a hashed share of the edges.
+
+    They tell hubs from ordinary accounts at a fraction of the cost. They serve only to lay out
+    the work, never to compute a result.
+    """
+    sampled = degrees(edges.where(uniform(0, "src", "dst") <= 1 / ROUGH_DEGREE_UNIT))
+    scaled = (f"{ROUGH_DEGREE_UNIT} * {name} AS {name}" for name in ("in_degree", "out_degree"))
+    return sampled.selectExpr("account_id", *scaled)
+
+
 def degree_histogram(edges: DataFrame) -> DataFrame:
     """Per ``direction`` and ``degree``, the ``accounts`` with it and the ``accounts_at_least``.
 

@@ -11,16 +11,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from linkfield.frames import collect_small
+from linkfield.frames import collect_small, side_by_side
 from linkfield.operators.degrees import degrees
-from linkfield.operators.paths import PathJoin
+from linkfield.operators.paths import IS_EDGE, close_pairs
 from linkfield.operators.skew import Lookup
-from linkfield.sources.edges import simple_edges
+from linkfield.sources.edges import reversed_edges, simple_edges
 from linkfield.storage.scratch import save
 
 # Each feature is a class from 0 to 63, and each class has a weight of its own.
 CLASS_FEATURES = ("follows_back", "popularity", "activity")
 CLASSES = 64
+# Lower degrees all fall in class 0, which keeps the table of degrees small.
+NOTABLE_DEGREE = 16
+# Marks on a pair, beside IS_EDGE.
+FOLLOWS_BACK, WAS_FOLLOWED = 2, 4
+
 RIDGE = 2.0
 NEWTON_STEPS = 100
 
@@ -41,30 +46,26 @@ def score_candidates(rows: DataFrame, observed: DataFrame) -> DataFrame:
 
 
 def _candidates(rows: DataFrame, observed: DataFrame) -> DataFrame:
-    """One aggregation by pair counts the paths, drops the edges and brings in the labels."""
-    saved = save(simple_edges(rows))
-    edges = saved.table
+    """The open pairs with their features and labels, saved to be read for fitting and for scoring."""
+    edges = simple_edges(rows)
     accounts = degrees(edges).withColumn("degree", F.expr("in_degree + out_degree"))
-    accounts = Lookup(accounts, "account_id", weight="degree")
-    first = accounts.attach(edges.toDF("x", "y"), "x", activity="int(log2(out_degree))")
-    second = accounts.attach(edges.toDF("y", "z"), "z", popularity="int(log2(in_degree))")
-    paths = PathJoin(edges)(first, second).where("x != z")
-    known = edges.selectExpr("stack(2, src, dst, true, 0, dst, src, false, 1)")
-    facts = (
-        paths.selectExpr("x AS src", "z AS dst", "popularity", "activity")
-        .unionByName(known.toDF("src", "dst", "is_edge", "follows_back"), allowMissingColumns=True)
-        .unionByName(observed.selectExpr("src", "dst", "true AS was_followed"), allowMissingColumns=True)
+    marks = reversed_edges(edges).withColumn("marks", F.lit(FOLLOWS_BACK))
+    marks = marks.union(observed.selectExpr("src", "dst", str(WAS_FOLLOWED)).distinct())
+    notable, pairs = side_by_side(
+        rows.sparkSession,
+        lambda: Lookup(accounts.where(f"degree >= {NOTABLE_DEGREE}"), "account_id", weight="degree"),
+        lambda: close_pairs(rows, marks),
     )
-    pairs = facts.groupBy("src", "dst").agg(
-        F.count("popularity").alias("paths"),
-        F.expr("bool_or(is_edge) IS TRUE AS is_edge"),
-        F.expr("bool_or(was_followed) IS TRUE AS was_followed"),
-        *(F.expr(f"coalesce(max({name}), 0) AS {name}") for name in CLASS_FEATURES),
+    pairs = pairs.where(f"paths > 0 AND marks & {IS_EDGE} = 0")
+    degree_class = f"if({{0}} < {NOTABLE_DEGREE}, 0, int(log2({{0}})))"
+    pairs = notable.attach(pairs, "dst", "left", popularity=degree_class.format("in_degree"))
+    pairs = notable.attach(pairs, "src", "left", activity=degree_class.format("out_degree"))
+    candidates = pairs.fillna(0).selectExpr(
+        *("src", "dst", "paths", "popularity", "activity"),
+        f"int(marks & {FOLLOWS_BACK} > 0) AS follows_back",
+        f"marks & {WAS_FOLLOWED} > 0 AS was_followed",
     )
-    candidates = save(pairs.where("paths > 0 AND NOT is_edge").drop("is_edge"))
-    saved.discard()
-    accounts.discard()
-    return candidates.table
+    return save(candidates).table
 
 
 def _fit(cells: list[Row]) -> Column:

@@ -158,13 +158,12 @@ def pagerank_run(
         accounts,
         "account_id",
         weight="out_degree",
-        edges=F.sum("out_degree"),
         favourites=F.count_if("is_favourite"),
         total_rank=F.sum("pagerank"),
         dangling_mass=F.expr("sum(if(out_degree = 0, pagerank, 0))"),
     )
     links = edges.selectExpr("src AS account_id", "dst AS target")
-    with routed(links, saved.totals["edges"] or 0, saved.hot) as routes:
+    with routed(links, saved) as routes:
         yield PageRank(routes, saved, damping)
 
 

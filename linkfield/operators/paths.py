@@ -7,12 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkfield.operators.degrees import degrees, edge_copies
-from linkfield.operators.skew import HotKeys, heaviest, salted_join
-from linkfield.sources.edges import simple_edges, without_self_follows
+from linkfield.operators.degrees import degrees, edge_copies, rough_degrees
+from linkfield.operators.skew import NO_HOT_KEYS, HotKeys, Lookup, heaviest, salted_join, shuffled
+from linkfield.session import HOT_KEY_ROWS
+from linkfield.sources.edges import reversed_edges, without_self_follows
+from linkfield.storage.scratch import save
 
 # Copies of one edge are multiplied out in pieces of this size, which can go to different tasks.
 COPIES_PER_PIECE = 256
+# The rows that the path join reads and writes for an account.
+PATH_VOLUME = "(in_degree + 1D) * (out_degree + 1D)"
+IS_EDGE = 1
 
 
 class PathJoin:
@@ -22,20 +27,20 @@ class PathJoin:
     more steps is sliced over many tasks and the other side is repeated.
     """
 
-    def __init__(self, edges: DataFrame):
-        busy = heaviest(degrees(edges), F.expr("(in_degree + 1D) * (out_degree + 1D)"))
+    def __init__(self, account_degrees: DataFrame):
+        busy = heaviest(account_degrees, F.expr(PATH_VOLUME))
         followed = {a["account_id"]: a["weight"] for a in busy if a["in_degree"] >= a["out_degree"]}
         following = {a["account_id"]: a["weight"] for a in busy if a["account_id"] not in followed}
-        self._hot_first = HotKeys.sized(edges.sparkSession, followed)
-        self._hot_second = HotKeys.sized(edges.sparkSession, following)
+        self._hot_first = HotKeys.sized(account_degrees.sparkSession, followed)
+        self._hot_second = HotKeys.sized(account_degrees.sparkSession, following)
 
     def __call__(self, first: DataFrame, second: DataFrame) -> DataFrame:
-        return salted_join(first, second, "y", self._hot_first, self._hot_second)
+        return salted_join(first, second, ["y"], self._hot_first, self._hot_second)
 
 
 def distinct_two_paths(edges: DataFrame) -> DataFrame:
     """The paths ``x, y, z`` with x different from z, over edges that are free of repeats."""
-    joined = PathJoin(edges)(edges.toDF("x", "y"), edges.toDF("y", "z"))
+    joined = PathJoin(rough_degrees(edges))(edges.toDF("x", "y"), shuffled(edges.toDF("y", "z")))
     return joined.where("x != z").select("x", "y", "z")
 
 
@@ -50,25 +55,29 @@ def two_paths(edges: DataFrame, returning: bool = False) -> DataFrame:
         .selectExpr("src", "dst", f"int(least(copies - earlier, {COPIES_PER_PIECE}))", "earlier")
     )
     first, second = pieces.toDF("x", "y", "xy", "xy_piece"), pieces.toDF("y", "z", "yz", "yz_piece")
-    paths = PathJoin(edges)(first, second)
+    paths = PathJoin(degrees(edges))(first, shuffled(second))
     if not returning:
         paths = paths.where("x != z")
     return paths.selectExpr("x", "y", "explode(array_repeat(z, xy * yz)) AS z")
 
 
-def neighbour_totals(edges: DataFrame, by: Sequence[str] = (), **totals: str) -> DataFrame:
-    """Per account (and ``by`` columns), sums over its neighbours, without listing any path.
-
-    ``loops`` counts its self-follows, ``incoming`` and ``outgoing`` its other edges, and
-    ``round_trips`` the paths to a neighbour and back. Further ``totals`` are aggregates over
-    ``sent`` and ``received``, the copies of the edges to and from each neighbour.
-    """
+def link_copies(edges: DataFrame) -> DataFrame:
+    """One row per linked pair ``low <= high``, with its edges ``up``, ``down`` and to their ``own``."""
     pair = F.expr("least(src, dst) AS low"), F.expr("greatest(src, dst) AS high")
-    links = edges.groupBy(*by, *pair).agg(
+    return edges.groupBy(*pair).agg(
         F.expr("count_if(src < dst) AS up"),
         F.expr("count_if(src > dst) AS down"),
         F.expr("count_if(src = dst) AS own"),
     )
+
+
+def neighbour_totals(links: DataFrame, by: Sequence[str] = (), **totals: str) -> DataFrame:
+    """Per account (and ``by`` columns), sums over its ``link_copies``, without listing any path.
+
+    ``loops`` counts its self-follows, ``incoming`` and ``outgoing`` its other edges, and
+    ``round_trips`` the paths to a neighbour and back. Further ``totals`` are aggregates over
+    ``sent`` and ``received``, the copies of the edges to and from each neighbour.
+    """
     ends = links.selectExpr(
         *by, "stack(2, low, up, down, own, high, down, up, 0L) AS (account_id, sent, received, own)"
     )
@@ -87,7 +96,7 @@ def neighbour_totals(edges: DataFrame, by: Sequence[str] = (), **totals: str) ->
 def path_volumes(edges: DataFrame) -> DataFrame:
     """How many paths run through each account: all of them, the returning and the onward ones."""
     return (
-        neighbour_totals(edges)
+        neighbour_totals(link_copies(edges))
         .selectExpr(
             "account_id",
             "(incoming + loops) * (outgoing + loops) AS all_paths",
@@ -98,15 +107,47 @@ def path_volumes(edges: DataFrame) -> DataFrame:
     )
 
 
-def open_pairs(rows: DataFrame) -> DataFrame:
-    """The pairs ``src, dst`` that are two steps apart but no edge, with their number of ``paths``.
+def close_pairs(rows: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+    """``src, dst, paths, marks`` for the pairs of different accounts one or two steps apart.
 
-    Repeats and self-follows are ignored.
+    Repeats and self-follows are ignored. ``marks`` is a set of bits: ``IS_EDGE``, and any that
+    the rows ``src, dst, marks`` of the argument give to a pair, close or not.
+
+    Paths are never shuffled one by one. Each account receives the lists of the accounts that it
+    follows, and they are unfolded and counted where it is. A long list is kept in several parts,
+    and an account that receives one has its pairs spread over many tasks.
     """
-    pairs = _within_two_steps(rows).groupBy("src", "dst").agg(
-        F.expr("count(*) AS paths"), F.expr("bool_or(is_edge) AS is_edge")
+    edges, limit = without_self_follows(rows), HOT_KEY_ROWS.of(rows.sparkSession)
+    busy = Lookup(
+        rough_degrees(edges).where(f"{PATH_VOLUME} > {limit}"), "account_id", weight="out_degree"
+    )
+    crowded, parted = NO_HOT_KEYS, edges.withColumn("part", F.lit(0))
+    if busy.hot:
+        received = busy.attach(edges, "dst", out_degree="out_degree").select("src", "out_degree")
+        received = received.union(busy.table.select("account_id", "out_degree"))
+        crowded = HotKeys.weighed(received.groupBy("src").sum("out_degree").toDF("src", "ids"), "src", "ids")
+        parted = busy.attach(edges, "src", "left", parts=f"out_degree div {limit} + 1")
+        parted = parted.withColumn("part", F.expr("pmod(xxhash64(dst), parts)"))
+
+    lists = parted.groupBy("src", "part").agg(F.collect_set("dst").alias("ids")).drop("part")
+    lists = save(lists, ids=F.expr("coalesce(sum(size(ids)), 0)"))
+    first = lists.table.selectExpr("src", "explode(ids) AS y")
+    second = shuffled(lists.table.toDF("y", "ids"), lists.totals["ids"])
+    facts = PathJoin(busy.table)(first, second).selectExpr("src", "ids", "1 AS paths", "0 AS marks")
+    facts = facts.union(lists.table.selectExpr("src", "ids", "0", str(IS_EDGE)))
+    if marks is not None:
+        facts = facts.union(marks.selectExpr("src", "array(dst)", "0", "marks"))
+    busy.discard()
+    singles = facts.withColumn("single", F.explode_outer(F.when(crowded.contain("src"), F.col("ids"))))
+    singles = singles.withColumn("ids", F.expr("nvl2(single, array(single), ids)"))
+    gathered, account = crowded.gather(singles, "src", by="single")
+    return (
+        gathered.withColumn("dst", F.explode("ids"))
+        .where("src != dst")
+        .groupBy(*account, "dst")
+        .agg(F.sum("paths").alias("paths"), F.bit_or("marks").alias("marks"))
+        .select("src", "dst", "paths", "marks")
     )
-    return pairs.where("NOT is_edge").drop("is_edge")
 
 
 def suggestions(rows: DataFrame, count: int) -> DataFrame:
@@ -115,22 +156,15 @@ def suggestions(rows: DataFrame, count: int) -> DataFrame:
     Spark keeps only the best rows of each account in every task before the window's shuffle.
     """
     best_first = Window.partitionBy("account_id").orderBy(F.desc("paths"), "suggested_id")
-    candidates = open_pairs(rows).toDF("account_id", "suggested_id", "paths")
-    placed = candidates.withColumn("place", F.row_number().over(best_first))
-    return placed.where(F.col("place") <= count)
+    candidates = close_pairs(rows).where(f"marks != {IS_EDGE}")
+    candidates = candidates.selectExpr("src AS account_id", "dst AS suggested_id", "paths")
+    return candidates.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= count)
 
 
 def two_hop_audiences(rows: DataFrame) -> DataFrame:
     """Per followed account, its ``followers`` and the ``audience`` within two steps of it."""
-    pairs = _within_two_steps(rows).groupBy("src", "dst").agg(F.expr("bool_or(is_edge) AS is_edge"))
-    return pairs.groupBy(F.col("dst").alias("account_id")).agg(
-        F.expr("count_if(is_edge) AS followers"), F.expr("count(*) AS audience")
+    return (
+        close_pairs(reversed_edges(rows))
+        .groupBy(F.col("src").alias("account_id"))
+        .agg(F.expr(f"count_if(marks = {IS_EDGE}) AS followers"), F.expr("count(*) AS audience"))
     )
-
-
-def _within_two_steps(rows: DataFrame) -> DataFrame:
-    """One row ``src, dst, is_edge`` for each simple edge and for each onward path over them."""
-    edges = simple_edges(rows)
-    paths = PathJoin(without_self_follows(rows))(edges.toDF("x", "y"), edges.toDF("y", "z"))
-    ends = paths.where("x != z").selectExpr("x AS src", "z AS dst", "false AS is_edge")
-    return ends.union(edges.withColumn("is_edge", F.lit(True)))

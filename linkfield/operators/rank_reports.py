@@ -9,7 +9,8 @@ from linkfield.frames import small_table
 from linkfield.operators.degrees import accounts_ahead, edge_copies, top_places
 from linkfield.operators.pagerank import pagerank, pagerank_run
 from linkfield.operators.skew import HotKeys, Lookup, salted_join
-from linkfield.operators.triangles import corner_counts, cycles, edges_around
+from linkfield.operators.triangle_updates import edges_around
+from linkfield.operators.triangles import corner_counts, cycles
 
 # Reported changes below this are rounding noise, and are shown as 0.
 NOISE = 1e-9
@@ -32,7 +33,7 @@ def contributions(edges: DataFrame, rounds: int) -> DataFrame:
     """Per distinct edge, the rank that it passes on and its ``inflow_share`` at the receiving end."""
     ranks = pagerank(edges, rounds).withColumnRenamed("account_id", "src")
     hubs = HotKeys.weighed(ranks, "src", "out_degree")
-    passed_on = salted_join(edge_copies(edges), ranks, "src", hubs).selectExpr(
+    passed_on = salted_join(edge_copies(edges), ranks, ["src"], hubs).selectExpr(
         "src", "dst", "pagerank * copies / out_degree AS contribution"
     )
     inflows = passed_on.groupBy("dst").agg(

@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkfield.frames import cached
-from linkfield.operators.skew import HotKeys
+from linkfield.operators.skew import MAX_PARTITION_ROWS, HotKeys, Lookup
 from linkfield.session import configured
 
-# A partition is worth a task of its own from the first size, and fits one up to the second.
+# A smaller partition is not worth a task of its own.
 MIN_PARTITION_ROWS = 50_000
-MAX_PARTITION_ROWS = 4_000_000
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
@@ -45,16 +44,18 @@ class Routes:
 
 
 @contextmanager
-def routed(links: DataFrame, size: int, hubs: HotKeys) -> Iterator[Routes]:
-    """Lay out ``size`` links for the length of a ``with`` block.
+def routed(links: DataFrame, accounts: Lookup) -> Iterator[Routes]:
+    """Lay out links for the length of a ``with`` block. The weight of each account counts its links.
 
     Inside the block the session runs fixed plans with a fixed number of partitions. A checkpoint
     of the per-account state then stays partitioned like the links, so a round of an algorithm
-    shuffles nothing but its pre-aggregated messages. The links of ``hubs``, which would overfill
+    shuffles nothing but its pre-aggregated messages. The links of hubs, which would overfill
     a partition, are dealt out over all of them.
     """
     spark = links.sparkSession
+    size = accounts.totals["weight"] or 0
     partitions = partitions_for(spark, size)
+    hubs = accounts.hot_above(size / partitions / 2)
     fixed_plans = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": partitions}
     from_hub = hubs.contain("account_id")
     with configured(spark, fixed_plans), ExitStack() as caches:

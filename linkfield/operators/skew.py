@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Mapping
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,6 +16,8 @@ from linkfield.storage.scratch import save
 # Any key beyond this many has under a thousandth of the rows, and takes the ordinary path.
 MAX_HOT_KEYS = 1000
 SLICES_PER_TASK = 4
+# The most narrow rows that one task is asked to hold in memory.
+MAX_PARTITION_ROWS = 4_000_000
 
 
 def heaviest(table: DataFrame, weight: Column) -> list[Row]:
@@ -60,6 +62,23 @@ class HotKeys:
         by_key = F.create_map(*(F.lit(value) for item in self.slices.items() for value in item))
         return F.when(self.contain(key), by_key[F.col(key)]).otherwise(1)
 
+    def slice_for(self, key: str, *by: str) -> Column:
+        """The slice of a row, chosen by the ``by`` columns; always 0 for an ordinary key."""
+        if not self:
+            return F.lit(0)
+        chosen = F.pmod(F.xxhash64(*by), self.slices_of(key)).cast("int")
+        return F.when(self.contain(key), chosen).otherwise(0)
+
+    def gather(self, rows: DataFrame, key: str, by: str) -> tuple[DataFrame, list[str]]:
+        """Repartition by key, slicing hot keys ``by`` another column; also name the columns used.
+
+        An aggregation by those columns and any others then needs no shuffle of its own.
+        """
+        if not self:
+            return rows.repartition(key), [key]
+        sliced = rows.withColumn("_slice", self.slice_for(key, by))
+        return sliced.repartition(key, "_slice"), [key, "_slice"]
+
 
 NO_HOT_KEYS = HotKeys({})
 
@@ -67,70 +86,101 @@ NO_HOT_KEYS = HotKeys({})
 def salted_join(
     left: DataFrame,
     right: DataFrame,
-    key: str,
+    on: Sequence[str],
     hot_left: HotKeys,
     hot_right: HotKeys = NO_HOT_KEYS,
     how: str = "inner",
 ) -> DataFrame:
-    """An equi-join in which each hot key is sliced on one side and repeated on the other.
+    """An equi-join in which each hot value of ``on[0]`` is sliced on one side and repeated on the other.
 
     No key may be hot on both sides, and ``hot_right`` is for inner joins only. The salt is a hash
     of the row, so a retried task sends every row where it went before; aggregate equal rows first.
     """
     if not (hot_left or hot_right):
-        return left.join(right, key, how)
+        return left.join(right, list(on), how)
 
     def salted(rows: DataFrame, sliced: HotKeys, repeated: HotKeys) -> DataFrame:
-        salt = F.pmod(F.xxhash64(*rows.columns), sliced.slices_of(key)) if sliced else F.lit(0)
-        rows = rows.withColumn("_salt", salt.cast("int"))
+        rows = rows.withColumn("_salt", sliced.slice_for(on[0], *rows.columns))
         if not repeated:
             return rows
-        salts = F.sequence("_salt", F.col("_salt") + repeated.slices_of(key) - 1)
+        salts = F.sequence("_salt", F.col("_salt") + repeated.slices_of(on[0]) - 1)
         return rows.withColumn("_salt", F.explode(salts))
 
-    sides = salted(left, hot_left, hot_right), salted(right, hot_right, hot_left)
-    return sides[0].join(sides[1], [key, "_salt"], how).drop("_salt")
+    left, right = salted(left, hot_left, hot_right), salted(right, hot_right, hot_left)
+    return left.join(right, [*on, "_salt"], how).drop("_salt")
+
+
+def is_broadcastable(spark: SparkSession, rows: int) -> bool:
+    return rows <= BROADCAST_ROWS.of(spark)
+
+
+def shuffled(side: DataFrame, rows: float = math.inf) -> DataFrame:
+    """Ask for a shuffle join, since a broadcast would leave hot rows together despite their salt.
+
+    The side is hashed if its ``rows`` are known to fit the tasks, and sorted otherwise.
+    """
+    partitions = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return side.hint("shuffle_hash" if rows <= partitions * MAX_PARTITION_ROWS else "merge")
+
+
+def sized_join(
+    rows: DataFrame,
+    side: DataFrame,
+    on: Sequence[str],
+    side_rows: int,
+    hot: Callable[[], HotKeys] | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows with skewed keys to a side that has at most ``side_rows`` rows, one per key.
+
+    A small side is broadcast. Otherwise the join is salted, for the keys that ``hot`` names or
+    that an extra pass over the rows finds.
+    """
+    if is_broadcastable(rows.sparkSession, side_rows):
+        return rows.join(F.broadcast(side), list(on), how)
+    hot_keys = hot() if hot else HotKeys.counted(rows, on[0])
+    return salted_join(rows, shuffled(side, side_rows), on, hot_keys, how=how)
 
 
 class Lookup:
-    """A saved table with one fixed-width row per key, to be attached to rows with skewed keys.
+    """A table with one fixed-width row per key, saved and counted for use in ``sized_join``.
 
-    The table is counted as it is written. If it is small it is broadcast; if not, the join is
-    salted. ``weight`` names a column that tells how many rows refer to each key, which spares a
-    pass over those rows to find the hot ones. A row that holds a list counts as ``width`` rows.
+    ``weight`` names a column that tells how many rows refer to each key. A row that holds a list
+    counts as ``width`` rows.
     """
 
     def __init__(
-        self,
-        table: DataFrame,
-        key: str,
-        weight: str | None = None,
-        width: int = 1,
-        **totals: Column,
+        self, table: DataFrame, key: str, weight: str | None = None, width: int = 1, **totals: Column
     ):
-        self.key, self.weight = key, weight
-        saved = save(table, heaviest=F.max(weight or F.lit(0)), **totals)
+        self.key, self.weight, self._width = key, weight, width
+        if weight:
+            totals |= {"heaviest": F.max(weight), "weight": F.sum(weight)}
+        saved = save(table, **totals)
         self.table, self.rows, self.totals = saved.table, saved.rows, saved.totals
         self.discard = saved.discard
-        self.is_small = self.rows * width <= BROADCAST_ROWS.of(table.sparkSession)
+
+    @property
+    def is_small(self) -> bool:
+        return is_broadcastable(self.table.sparkSession, self.rows * self._width)
 
     @cached_property
     def hot(self) -> HotKeys:
         """The hot keys according to ``weight``."""
-        if (self.totals["heaviest"] or 0) <= HOT_KEY_ROWS.of(self.table.sparkSession):
+        return self.hot_above(0)
+
+    def hot_above(self, weight: float) -> HotKeys:
+        if (self.totals["heaviest"] or 0) <= max(weight, HOT_KEY_ROWS.of(self.table.sparkSession)):
             return NO_HOT_KEYS
-        return HotKeys.weighed(self.table, self.key, self.weight)
+        return HotKeys.weighed(self.table.where(F.col(self.weight) > weight), self.key, self.weight)
 
     def attach(self, rows: DataFrame, on: str, how: str = "inner", **columns: str) -> DataFrame:
         """Join ``rows.on`` to the key. ``columns`` maps new names to expressions over the table."""
         added = [f"{expression} AS {name}" for name, expression in columns.items()]
         side = self.table.selectExpr(f"{self.key} AS {on}", *added)
-        if self.is_small:
-            return rows.join(F.broadcast(side), on, how)
-        hot = self.hot if self.weight else HotKeys.counted(rows, on)
-        return salted_join(rows, side, on, hot, how=how)
+        hot = (lambda: self.hot) if self.weight else None
+        return sized_join(rows, side, [on], self.rows * self._width, hot, how)
 
-    def attach_to_ends(self, edges: DataFrame, *names: str) -> DataFrame:
+    def attach_to_ends(self, edges: DataFrame, *names: str, how: str = "inner") -> DataFrame:
         """Add columns for both ends of a set of edges, as ``src_<name>`` and ``dst_<name>``.
 
         Equal rows may be merged, because no salt could separate them.
@@ -138,5 +188,5 @@ class Lookup:
         if not self.is_small:
             edges = edges.distinct()
         for end in ("src", "dst"):
-            edges = self.attach(edges, end, **{f"{end}_{name}": name for name in names})
+            edges = self.attach(edges, end, how, **{f"{end}_{name}": name for name in names})
         return edges

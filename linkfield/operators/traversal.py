@@ -19,12 +19,12 @@ def hop_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     ``sources`` lists ``account_id`` values; those that are in no edge are ignored. The search is
     breadth-first: only the accounts found in one step send messages in the next.
     """
-    accounts = Lookup(degrees(edges), "account_id", "out_degree", edges=F.sum("out_degree"))
+    accounts = Lookup(degrees(edges), "account_id", weight="out_degree")
     known = accounts.table.join(sources, "account_id", "left_semi")
     reached = checkpoint(known.selectExpr("account_id", "0 AS hops", "account_id AS source_id"))
     links = edges.selectExpr("src AS account_id", "dst AS target")
     merged = F.min("hops").alias("hops"), F.expr("coalesce(min(source_id), min(offer)) AS source_id")
-    with routed(links, accounts.totals["edges"] or 0, accounts.hot) as routes:
+    with routed(links, accounts) as routes:
         accounts.discard()
         for hops in count():
             offers = routes.send(reached.table.where(f"hops = {hops}")).selectExpr(

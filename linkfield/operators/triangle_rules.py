@@ -19,11 +19,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkfield.frames import small_table
-from linkfield.operators.degrees import edge_copies
-from linkfield.operators.paths import PathJoin, neighbour_totals
-from linkfield.operators.triangles import cycles
-from linkfield.session import BROADCAST_ROWS
+from linkfield.frames import side_by_side, small_table
+from linkfield.operators.degrees import edge_copies, rough_degrees
+from linkfield.operators.paths import PathJoin, link_copies, neighbour_totals
+from linkfield.operators.skew import is_broadcastable, shuffled
+from linkfield.operators.triangles import RankedNeighbours
 from linkfield.sources.edges import within_ceiling
 from linkfield.storage.scratch import save
 
@@ -72,14 +72,21 @@ def ceiling_totals(edges: DataFrame, ceilings: Sequence[int] = (NO_CEILING,)) ->
     edges = within_ceiling(edges, max(ceilings))
     max_id = F.expr(f"explode(array({', '.join(f'{ceiling}L' for ceiling in sorted(set(ceilings)))}))")
 
-    def under_ceilings(rows: DataFrame, *ids: str) -> DataFrame:
-        return rows.withColumn("max_id", max_id).where(F.greatest(*ids) <= F.col("max_id"))
+    def under_ceilings(rows: DataFrame, highest_id: str) -> DataFrame:
+        return rows.withColumn("max_id", max_id).where(f"{highest_id} <= max_id")
 
     def terms(rows: DataFrame, formulas: dict[str, str]) -> DataFrame:
         return rows.selectExpr("max_id", *(f"{term} AS {name}" for name, term in formulas.items()))
 
-    accounts = neighbour_totals(under_ceilings(edges, "src", "dst"), ["max_id"], **NEIGHBOUR_TOTALS)
-    found = under_ceilings(cycles(edges), "x", "y", "z")
+    neighbours, links = side_by_side(
+        edges.sparkSession,
+        lambda: RankedNeighbours(edges),
+        lambda: save(link_copies(edges), repeated=F.expr("count_if(up > 1) + count_if(down > 1)")),
+    )
+    repeated = links.table.selectExpr("stack(2, low, high, up, high, low, down) AS (src, dst, copies)")
+    found = neighbours.valued_cycles(repeated.where("copies > 1"), links.totals["repeated"])
+    found = under_ceilings(found.fillna(1), "greatest(x, y, z)")
+    accounts = neighbour_totals(under_ceilings(links.table, "high"), ["max_id"], **NEIGHBOUR_TOTALS)
     totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ACCOUNT_TERMS | CYCLE_TERMS]
     return (
         small_table(edges.sparkSession, [[ceiling] for ceiling in ceilings], "max_id bigint")
@@ -106,11 +113,11 @@ def closed_walks_by_join(edges: DataFrame, replicate: bool) -> DataFrame:
     """
     saved = save(edge_copies(edges), edges=F.sum("copies"))
     first, second, closing = (saved.table.toDF(*edge, edge) for edge in ("xy", "yz", "zx"))
-    if replicate and saved.rows <= BROADCAST_ROWS.of(edges.sparkSession):
+    if replicate and is_broadcastable(edges.sparkSession, saved.rows):
         walks = first.join(F.broadcast(second), "y").join(F.broadcast(closing), ["z", "x"])
     else:
-        paths = PathJoin(saved.table)(first, second.hint("merge"))
-        walks = paths.join(closing.hint("merge"), ["z", "x"])
+        paths = PathJoin(rough_degrees(saved.table))(first, shuffled(second, saved.rows))
+        walks = paths.join(shuffled(closing, saved.rows), ["z", "x"])
     return walks.selectExpr(
         f"{saved.totals['edges'] or 0}L AS edges", "coalesce(sum(xy * yz * zx), 0) AS walks_hits"
     )

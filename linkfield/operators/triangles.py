@@ -12,106 +12,97 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkfield.frames import small_table
-from linkfield.operators.paths import neighbour_totals
-from linkfield.operators.skew import Lookup, salted_join
+from linkfield.operators.degrees import rough_degrees
+from linkfield.operators.skew import Lookup, salted_join, shuffled, sized_join
 from linkfield.sources.edges import without_self_follows
 from linkfield.storage.scratch import save
 
 # Accounts up to this degree are ranked by id alone, which keeps the table of degrees small.
 LIGHT_DEGREE = 64
 
-SHAPES = (
-    "cycle",
-    "transitive",
-    "pair_followed",
-    "pair_following",
-    "pair_mixed",
-    "two_mutual",
-    "all_mutual",
-)
+SHAPES = ("cycle", "transitive", "pair_followed", "pair_following", "pair_mixed", "two_mutual", "all_mutual")
 
 
 class RankedNeighbours:
-    """The higher-ranked neighbours of every account, saved for finding linked triples.
+    """For every account, the higher-ranked accounts that it ``follows`` and is ``followed_by``.
 
-    ``edges`` may carry a numeric ``value``, which is summed over the copies of an edge and comes
-    back with each triple. By default it is 1, and so counts the copies. ``edges`` is read twice.
+    Repeats and self-follows are ignored. The rows are read twice, and the lists are saved.
     """
 
-    def __init__(self, edges: DataFrame):
-        value = "value" if "value" in edges.columns else "1 AS value"
-        edges = edges.where("src != dst").selectExpr("src", "dst", value)
-        degrees = edges.selectExpr("explode(array(src, dst)) AS account").groupBy("account").count()
-        heavy = Lookup(degrees.where(f"count > {LIGHT_DEGREE}"), "account", weight="count")
-
-        pair = F.expr("least(src, dst) AS low"), F.expr("greatest(src, dst) AS high")
-        links = edges.groupBy(*pair).agg(
-            F.expr("sum(if(src < dst, value, NULL)) AS up"),
-            F.expr("sum(if(src > dst, value, NULL)) AS down"),
-        )
-        links = heavy.attach(links, "low", "left", low_degree="count")
-        links = heavy.attach(links, "high", "left", high_degree="count")
-        ranked = links.withColumn("turned", F.expr("low_degree > coalesce(high_degree, 0)"))
-        ranked = ranked.selectExpr(
-            "if(turned, high, low) AS account",
-            "greatest(low_degree, high_degree, 0) AS degree",
-            "if(turned, low, high) AS id",
-            "if(turned, down, up) AS sent",
-            "if(turned, up, down) AS received",
-        )
-        # Lists do not shrink by partial aggregation, so the links are shuffled as plain rows.
+    def __init__(self, rows: DataFrame):
+        edges = without_self_follows(rows)
+        degrees = rough_degrees(edges).selectExpr("account_id", "in_degree + out_degree AS degree")
+        heavy = Lookup(degrees.where(f"degree > {LIGHT_DEGREE}"), "account_id", weight="degree")
+        rises = "if(src_degree <=> dst_degree, src < dst, nvl(src_degree, 0) < nvl(dst_degree, 0))"
         lists = (
-            ranked.repartition("account")
+            heavy.attach_to_ends(edges, "degree", how="left")
+            .selectExpr("src", "dst", f"{rises} AS rises")
+            .selectExpr("if(rises, src, dst) AS account", "if(rises, dst, NULL) AS dst", "if(rises, NULL, src) AS src")
             .groupBy("account")
-            .agg(F.expr("sort_array(collect_list(struct(degree, id, sent, received))) AS list"))
-            .selectExpr("account", "list.id AS ids", "list.sent", "list.received")
+            .agg(F.collect_set("dst").alias("follows"), F.collect_set("src").alias("followed_by"))
         )
-        edge_count = F.expr("sum(size(array_compact(concat(sent, received))))")
-        saved = save(lists, links=F.expr("sum(size(ids))"), edges=edge_count)
-        self._lists, self._hubs, self.discard = saved.table, heavy.hot, saved.discard
-        self.links, self.edges = saved.totals["links"] or 0, saved.totals["edges"] or 0
+        saved = save(lists, edges=F.expr("coalesce(sum(size(follows) + size(followed_by)), 0)"))
+        self._lists, self._hubs = saved.table, heavy.hot
+        self.edges, self.discard = saved.totals["edges"], saved.discard
         heavy.discard()
 
-    def triples(self, links: Column | None = None) -> DataFrame:
-        """Each linked triple ``a, b, c`` in rising rank, with the values ``ab, ba, bc, cb, ac, ca``.
+    def links(self) -> DataFrame:
+        """Each linked pair ``a, b`` in rising rank, with 1 or 0 for the edges ``ab`` and ``ba``."""
+        by_direction = """stack(3,
+            array_except(follows, followed_by), 1, 0,
+            array_except(followed_by, follows), 0, 1,
+            array_intersect(follows, followed_by), 1, 1
+        ) AS (ids, ab, ba)"""
+        return self._lists.selectExpr("*", by_direction).selectExpr(
+            "account AS a", "explode(ids) AS b", "ab", "ba", "follows AS from_a", "followed_by AS to_a"
+        )
+
+    def triples(self) -> DataFrame:
+        """Each linked triple ``a, b, c`` in rising rank, with 1 or 0 for ``ab, ba, bc, cb, ac, ca``."""
+        probes = self.links().where("size(from_a) + size(to_a) > ab + ba").withColumnRenamed("b", "account")
+        common = "array_intersect(concat(from_a, to_a), concat(follows, followed_by))"
+        lists = {"bc": "follows", "cb": "followed_by", "ac": "from_a", "ca": "to_a"}
+        present = [f"int(array_contains({ids}, c)) AS {edge}" for edge, ids in lists.items()]
+        found = self._meet(probes).selectExpr("*", f"explode({common}) AS c")
+        return found.selectExpr("a", "account AS b", "c", "ab", "ba", *present)
+
+    def cycles(self, links: Column | None = None) -> DataFrame:
+        """Each directed cycle ``x, y, z`` once: x ranks lowest, and ``account`` is the second lowest.
 
-        The value of an absent edge is null. A condition ``links`` on a and b selects the triples
-        before they are searched for.
+        A condition ``links`` on those two selects cycles before they are searched for.
         """
-        probes = self._lists.selectExpr("account AS a", "posexplode(ids) AS (i, b)", "*")
-        probes = probes.where("i + 1 < size(ids)")
-        if links is not None:
-            probes = probes.where(links)
-        rest = (f"slice({name}, i + 2, size(ids)) AS a_{name}" for name in ("ids", "sent", "received"))
-        probes = probes.selectExpr("a", "b", "sent[i] AS ab", "received[i] AS ba", *rest)
+        both_ways = "stack(2, true, follows, followed_by, false, followed_by, follows) AS (onward, ids, closing)"
+        probes = (
+            self._lists.where("size(follows) > 0 AND size(followed_by) > 0")
+            .selectExpr("account AS x", both_ways)
+            .selectExpr("x", "explode(ids) AS account", "onward", "closing")
+        )
         return (
-            salted_join(probes, self._lists.withColumnRenamed("account", "b"), "b", self._hubs)
-            .selectExpr("*", "explode(array_intersect(a_ids, ids)) AS c")
-            .selectExpr("*", "array_position(a_ids, c) - 1 AS i", "array_position(ids, c) - 1 AS j")
-            .selectExpr(
-                *("a", "b", "c", "ab", "ba"),
-                *("sent[j] AS bc", "received[j] AS cb", "a_sent[i] AS ac", "a_received[i] AS ca"),
-            )
+            self._meet(probes if links is None else probes.where(links))
+            .selectExpr("*", "explode(array_intersect(closing, if(onward, follows, followed_by))) AS third")
+            .selectExpr("x", "if(onward, account, third) AS y", "if(onward, third, account) AS z", "account")
         )
 
+    def valued_cycles(self, values: DataFrame, count: int) -> DataFrame:
+        """The cycles with ``xy, yz, zx`` from ``count`` rows of src, dst and a value; else null."""
+        found = self.cycles().drop("account")
+        for edge in ("xy", "yz", "zx"):
+            found = sized_join(found, values.toDF(*edge, edge), edge, count, lambda: self._hubs, "left")
+        return found
 
-def cycles_of(triples: DataFrame) -> DataFrame:
-    """The directed cycles ``x, y, z`` in linked triples, with the values ``xy, yz, zx``."""
-    both_ways = "stack(2, a, b, c, ab, bc, ca, a, c, b, ac, cb, ba) AS (x, y, z, xy, yz, zx)"
-    return triples.selectExpr(both_ways).dropna()
+    def _meet(self, probes: DataFrame) -> DataFrame:
+        return salted_join(probes, shuffled(self._lists, self.edges), ["account"], self._hubs)
 
 
-def cycles(edges: DataFrame) -> DataFrame:
-    """Each directed cycle through three different accounts once, in any one of its rotations."""
-    return cycles_of(RankedNeighbours(edges).triples())
+def cycles(rows: DataFrame) -> DataFrame:
+    """Each directed cycle ``x, y, z`` through three different accounts, in one of its rotations."""
+    return RankedNeighbours(rows).cycles().drop("account")
 
 
 def lowest_first(triples: DataFrame) -> DataFrame:
     """Rotate ``x, y, z`` to start at the lowest id, so that all rotations of a cycle are equal."""
     rotated = "CASE least(x, y, z) WHEN x THEN {} WHEN y THEN {} ELSE {} END"
-    return triples.withColumns(
-        {order[0]: F.expr(rotated.format(*order)) for order in ("xyz", "yzx", "zxy")}
-    )
+    return triples.withColumns({order[0]: F.expr(rotated.format(*order)) for order in ("xyz", "yzx", "zxy")})
 
 
 def rotations(triples: DataFrame) -> DataFrame:
@@ -125,63 +116,6 @@ def closed_paths(paths: DataFrame) -> DataFrame:
     return rotations(votes.where("count = 3"))
 
 
-def edges_around(edges: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The part of a graph that holds every cycle through a chosen edge, and little else.
-
-    Each edge of such a cycle starts or ends at an end of the chosen edge, so a small change to a
-    large graph needs a search of its surroundings only.
-    """
-    ends = chosen.selectExpr("posexplode(array(src, dst)) AS (side, account)").groupBy("account")
-    ends = Lookup(ends.agg(F.expr("min(side) = 0 AS tail"), F.expr("max(side) = 1 AS head")), "account")
-    marked = ends.attach(edges, "src", "left", from_tail="tail", from_head="head")
-    marked = ends.attach(marked, "dst", "left", to_tail="tail", to_head="head")
-    around = save(marked.where("from_head OR to_tail OR (from_tail AND to_head)").select(edges.columns))
-    ends.discard()
-    return around.table
-
-
-def changed_cycles(before: DataFrame, latest: DataFrame) -> DataFrame:
-    """The cycles that the winning changes ``created`` or ``destroyed`` in a graph."""
-    states = (
-        before.withColumn("was", F.lit(True))
-        .unionByName(latest.select("src", "dst", "is_following"), allowMissingColumns=True)
-        .groupBy("src", "dst")
-        .agg(F.expr("count(was) > 0 AS was"), F.expr("bool_or(is_following) AS is_following"))
-        .selectExpr("src", "dst", "was", "coalesce(is_following, was) AS is_now")
-        .where("was OR is_now")
-    )
-    # The value of an edge is 1 if it was added, -1 if it was removed and 0 if it stayed.
-    edges = save(states.selectExpr("src", "dst", "int(is_now) - int(was) AS value"))
-    found = cycles(edges_around(edges.table, edges.table.where("value != 0")))
-    edges.discard()
-    return (
-        lowest_first(found)
-        .withColumn("effect", F.expr("greatest(xy, yz, zx) + least(xy, yz, zx)"))
-        .where("effect != 0")
-        .selectExpr("x", "y", "z", "if(effect > 0, 'created', 'destroyed') AS status")
-    )
-
-
-def closures(known: DataFrame, new_edges: DataFrame, around: DataFrame) -> DataFrame:
-    """Cycles that have ``new_edges``, with the highest ``change_id`` among those.
-
-    All such cycles through an edge of ``around`` are found, and possibly others nearby.
-    """
-    # A known edge has the value 0, so the change ids from 0 up are carried one higher.
-    numbered = new_edges.selectExpr("src", "dst", "change_id + int(change_id >= 0) AS value")
-    graph = numbered.union(known.selectExpr("src", "dst", "0L"))
-    return (
-        lowest_first(cycles(edges_around(graph, around)))
-        .withColumn("highest", F.expr("greatest(nullif(xy, 0), nullif(yz, 0), nullif(zx, 0))"))
-        .where("highest IS NOT NULL")
-        .selectExpr(
-            *"xyz",
-            "int(xy != 0) + int(yz != 0) + int(zx != 0) AS new_edges",
-            "highest - int(highest > 0) AS change_id",
-        )
-    )
-
-
 def corner_counts(found: DataFrame) -> DataFrame:
     """For each account on a cycle, its number of ``triangles``."""
     corners = found.selectExpr("explode(array(x, y, z)) AS account_id")
@@ -189,19 +123,18 @@ def corner_counts(found: DataFrame) -> DataFrame:
 
 
 def account_triangles(rows: DataFrame) -> DataFrame:
-    """Per account of the simple graph: its degrees, and the ``paths`` through it that close."""
-    accounts = neighbour_totals(
-        without_self_follows(rows),
-        followers="count_if(received > 0)",
-        followees="count_if(sent > 0)",
-        mutual="count_if(sent > 0 AND received > 0)",
-    )
+    """Per account of the simple graph: its degrees, the ``paths`` through it and those that close."""
+    neighbours = RankedNeighbours(rows)
+    ends = neighbours.links().selectExpr("stack(2, a, ab, ba, b, ba, ab) AS (account_id, sent, received)")
+    corners = neighbours.cycles().selectExpr("explode(array(x, y, z)) AS account_id")
     return (
-        accounts.join(corner_counts(cycles(rows)), "account_id", "left")
-        .selectExpr(
-            *("account_id", "followers", "followees"),
-            "followers * followees - mutual AS paths",
-            "coalesce(triangles, 0) AS triangles",
+        ends.unionByName(corners, allowMissingColumns=True)
+        .groupBy("account_id")
+        .agg(
+            F.expr("sum(received) AS followers"),
+            F.expr("sum(sent) AS followees"),
+            F.expr("sum(received) * sum(sent) - sum(received * sent) AS paths"),
+            F.expr("count_if(sent IS NULL) AS triangles"),
         )
         .withColumn("closure", F.try_divide("triangles", "paths"))
     )
@@ -216,8 +149,6 @@ def edge_support(rows: DataFrame) -> DataFrame:
 
 def shape_census(rows: DataFrame) -> DataFrame:
     """The number of linked ``triples`` of each ``shape``, by the directions of their follows."""
-    directions = ("ab", "ba", "bc", "cb", "ac", "ca")
-    present = [f"int({edge} IS NOT NULL) AS {edge}" for edge in directions]
     shape = """
         CASE ab * ba + bc * cb + ac * ca
             WHEN 3 THEN 'all_mutual'
@@ -230,7 +161,7 @@ def shape_census(rows: DataFrame) -> DataFrame:
             ELSE if(ab * bc * ca + ac * cb * ba > 0, 'cycle', 'transitive')
         END AS shape
     """
-    found = RankedNeighbours(rows).triples().selectExpr(*present).selectExpr(shape, "1 AS triples")
+    found = RankedNeighbours(rows).triples().selectExpr(shape, "1 AS triples")
     none = small_table(rows.sparkSession, [(name, 0) for name in SHAPES], "shape string, triples int")
     return found.union(none).groupBy("shape").agg(F.sum("triples").alias("triples"))
 
@@ -242,18 +173,22 @@ def core(rows: DataFrame, min_triangles: int) -> DataFrame:
     make other corners fall short, until none does.
     """
     neighbours = RankedNeighbours(rows)
-    remaining = save(cycles_of(neighbours.triples()).select("x", "y", "z"))
+    listed = save(neighbours.cycles().drop("account"))
     neighbours.discard()
-    falling_short = F.count_if(F.col("triangles") < min_triangles)
-    while True:
-        counts = Lookup(corner_counts(remaining.table), "account_id", "triangles", short=falling_short)
-        if not counts.totals["short"]:
-            remaining.discard()
-            return counts.table
-        kept = remaining.table
+    totals = {"short": F.count_if(F.col("triangles") < min_triangles), "corners": F.sum("triangles")}
+    counts = Lookup(corner_counts(listed.table), "account_id", "triangles", **totals)
+    hubs = counts.hot
+    while counts.totals["short"]:
+        kept = listed.table
+        members = counts.table.where(F.col("triangles") >= min_triangles).select("account_id")
         for corner in "xyz":
-            kept = counts.attach(kept, corner, triangles="triangles")
-            kept = kept.where(F.col("triangles") >= min_triangles).drop("triangles")
-        peeled, remaining = remaining, save(kept)
-        peeled.discard()
-        counts.discard()
+            kept = sized_join(kept, members.toDF(corner), [corner], counts.rows, lambda: hubs)
+        # The list is rewritten only when half of it is gone.
+        if counts.totals["corners"] / 3 < listed.rows / 2:
+            longer, listed = listed, save(kept)
+            kept = listed.table
+            longer.discard()
+        earlier, counts = counts, Lookup(corner_counts(kept), "account_id", **totals)
+        earlier.discard()
+    listed.discard()
+    return counts.table

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkfield.jobs import triangles as jobs
 from linkfield.operators import estimates, triangle_rules, triangles
+from linkfield.operators.triangle_updates import changed_cycles
 from linkfield.plans.inputs import edge_rows, new_output
 from linkfield.sources.changes import counting_changes, latest_changes
 from linkfield.sources.tables import read_table, table_path
@@ -53,7 +54,7 @@ def id_ceiling_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triangle_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each directed cycle through three accounts once, lowest id first."""
-    return triangles.lowest_first(triangles.cycles(edge_rows(spark, data_dir))).select(*"xyz")
+    return triangles.lowest_first(triangles.cycles(edge_rows(spark, data_dir)))
 
 
 def triangles_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def triangle_core(spark: SparkSession, data_dir: str) -> DataFrame:
 def triangle_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triangles that exist only before or only after the change log."""
     latest = latest_changes(counting_changes(read_table(spark, data_dir, "follow_changes")))
-    return triangles.changed_cycles(edge_rows(spark, data_dir), latest)
+    return changed_cycles(edge_rows(spark, data_dir), latest)
 
 
 def approx_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:

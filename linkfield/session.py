@@ -16,6 +16,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sort a join side once its measured partitions are known to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A megabyte holds a hundred thousand edges, so much smaller pieces than usual are worth a task.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording a Python call site for each column expression slows iterative jobs down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,11 +11,12 @@ import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkfield.frames import small_table
+from linkfield.frames import side_by_side, small_table
 from linkfield.storage.folders import Folder
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -70,6 +71,10 @@ class Load:
         rows.write.parquet((self.draft / name).path)
         return self.draft.spark.read.schema(rows.schema).parquet((self.draft / name).path)
 
+    def write_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """Write several tables side by side."""
+        return side_by_side(self.draft.spark, *(partial(self.write, *table) for table in tables.items()))
+
 
 class Store:
     """Tables that are loaded together, by one writer at a time."""

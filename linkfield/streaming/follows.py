@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkfield.operators.degrees import follower_counts
-from linkfield.operators.triangles import closures
+from linkfield.operators.triangle_updates import closures, with_presence
 from linkfield.sources.changes import counting_changes, latest_changes
 from linkfield.sources.edges import token_edges
 from linkfield.storage.folders import Folder, Location
@@ -98,16 +98,14 @@ def report_closures(
         "closures": StoredTable("x bigint, y bigint, z bigint, new_edges int, change_id bigint", lowest_number),
     }
     store = Store(Folder(log.sparkSession, table), tables)
-    pair = ["src", "dst"]
 
     def write_batch(follows: DataFrame, load: Load) -> None:
-        arrived = save(lowest_number(follows)).table
-        already_known = known.join(arrived, pair, "left_semi").distinct()
-        arrived = load.write("new_edges", arrived.join(already_known, pair, "left_anti"))
+        arrived = with_presence(lowest_number(follows), known).where("NOT is_present")
+        arrived = load.write("new_edges", arrived.drop("is_present"))
         new_edges = lowest_number(store.read("new_edges").union(arrived))
         load.write("closures", closures(known, new_edges, around=arrived))
 
-    follows = counting_changes(log).where("is_following").select(*pair, "change_id")
+    follows = counting_changes(log).where("is_following").select("src", "dst", "change_id")
     run(into_store(follows, store, write_batch), every=every)
     return store.read("closures")
 
