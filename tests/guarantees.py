@@ -187,7 +187,9 @@ def follow_communities(result, data_dir):
     assert (result.community_id == members.transform("min")).all()
     assert (result.community_size == members.transform("size")).all()
     if edges:
-        assert brute_force.modularity(edges, dict(tuples(result.iloc[:, :2]))) > 0.3
+        modularity = brute_force.modularity(edges, dict(tuples(result.iloc[:, :2])))
+        assert modularity > 0.3
+        assert modularity > 0.9 * brute_force.modularity(edges, brute_force.louvain(edges))
 
 
 @guarantee
