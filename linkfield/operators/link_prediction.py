@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from linkfield.frames import collect_small, side_by_side
 from linkfield.operators.degrees import degrees
-from linkfield.operators.paths import IS_EDGE, close_pairs
 from linkfield.operators.skew import Lookup
+from linkfield.operators.two_steps import IS_EDGE, TwoSteps
 from linkfield.sources.edges import reversed_edges, simple_edges
 from linkfield.storage.scratch import save
 
@@ -54,9 +54,9 @@ def _candidates(rows: DataFrame, observed: DataFrame) -> DataFrame:
     notable, pairs = side_by_side(
         rows.sparkSession,
         lambda: Lookup(accounts.where(f"degree >= {NOTABLE_DEGREE}"), "account_id", weight="degree"),
-        lambda: close_pairs(rows, marks),
+        lambda: TwoSteps(rows).pairs(marks),
     )
-    pairs = pairs.where(f"paths > 0 AND marks & {IS_EDGE} = 0")
+    pairs = pairs.where(f"src != dst AND paths > 0 AND marks & {IS_EDGE} = 0")
     degree_class = f"if({{0}} < {NOTABLE_DEGREE}, 0, int(log2({{0}})))"
     pairs = notable.attach(pairs, "dst", "left", popularity=degree_class.format("in_degree"))
     pairs = notable.attach(pairs, "src", "left", activity=degree_class.format("out_degree"))

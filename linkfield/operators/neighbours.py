@@ -41,7 +41,8 @@ def paged_followers(edges: DataFrame, page_size: int) -> DataFrame:
     if not hubs:
         return ordinary_pages
     of_hubs = edges.where(hubs.contain("dst")).distinct()
-    return ordinary_pages.union(pages(number_rows(of_hubs, "position", ["src"], within=["dst"])))
+    of_hubs = number_rows(of_hubs, "position", ["src"], within=["dst"], groups=len(hubs.slices))
+    return ordinary_pages.union(pages(of_hubs))
 
 
 def mutual_pairs(edges: DataFrame) -> DataFrame:

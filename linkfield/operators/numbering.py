@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkfield.operators.skew import NO_HOT_KEYS, sized_join
 from linkfield.storage.scratch import save
 
 
 def number_rows(
-    rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()
+    rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = (), groups: int = 1
 ) -> DataFrame:
-    """Add ``name``: each row's number from 1, in an order without ties, over all rows or a few groups.
+    """Add ``name``: each row's number from 1, in an order without ties, within at most ``groups`` groups.
 
     A window would send a whole group to one task. Here a range sort spreads it over many, and a
     row's number is its position in its partition plus the group's rows in earlier partitions.
@@ -22,14 +23,14 @@ def number_rows(
     ordered = rows.orderBy(*within, *order).withColumns(
         {"_partition": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     )
-    ordered = save(ordered).table
+    saved = save(ordered, partitions=F.expr("coalesce(max(_partition), 0) + 1"))
     run = [*within, "_partition"]
     rows_so_far = F.sum("rows").over(Window.partitionBy(*within).orderBy("_partition"))
     shifts = (
-        ordered.groupBy(*run)
+        saved.table.groupBy(*run)
         .agg(F.count("*").alias("rows"), F.max("_position").alias("last_position"))
         .select(*run, (rows_so_far - F.col("last_position")).alias("_shift"))
     )
-    # There is one shift per partition, and one more per group.
-    numbered = ordered.join(F.broadcast(shifts), run)
+    # A run begins with each partition and each group, and none is longer than a partition.
+    numbered = sized_join(saved.table, shifts, run, saved.totals["partitions"] + groups, lambda: NO_HOT_KEYS)
     return numbered.select(*rows.columns, F.expr("_position + _shift").alias(name))

@@ -51,12 +51,12 @@ class PageRank:
             "dangling_mass": F.expr("sum(if(out_degree = 0, pagerank, 0))"),
             "total_rank": F.sum("pagerank"),
             "top_rank": F.max("pagerank"),
-            "total_change": F.sum("change"),
-            "largest_change": F.max("change"),
+            "total_change": F.expr("sum(abs(pagerank - previous))"),
+            "largest_change": F.expr("max(abs(pagerank - previous))"),
         }
         self.accounts = accounts.rows if self._favourites else 0
         scale = 1 / (accounts.totals["total_rank"] or 1)
-        start = {"pagerank": F.col("pagerank") * scale, "inflow": F.lit(0.0), "change": F.lit(0.0)}
+        start = {"pagerank": F.col("pagerank") * scale, "inflow": F.lit(0.0), "previous": F.lit(0.0)}
         self._state = Saved(
             accounts.table.where(F.lit(self.accounts > 0)).withColumns(start),
             {"dangling_mass": (accounts.totals["dangling_mass"] or 0) * scale},
@@ -65,8 +65,11 @@ class PageRank:
 
     @property
     def ranks(self) -> DataFrame:
-        """``account_id, in_degree, out_degree, inflow, pagerank``; readable until the next round."""
-        return self._state.table.select("account_id", "in_degree", "out_degree", "inflow", "pagerank")
+        """Each account's degrees and ``pagerank``, and the ``previous`` rank and ``inflow`` behind it.
+
+        The table is readable until the next round.
+        """
+        return self._state.table.select("account_id", "in_degree", "out_degree", "previous", "inflow", "pagerank")
 
     def advance(self) -> Round:
         """Run one round."""
@@ -79,13 +82,13 @@ class PageRank:
         jump = (1 - self._damping + self._damping * dangling_mass) / self._favourites
         # As an array element the jump is data to the generated code, so all rounds share one class.
         rank = f"{self._damping!r}D * coalesce(received, 0) + array(0D, {jump!r}D)[int(is_favourite)]"
-        fixed = [name for name in state.columns if name not in ("pagerank", "inflow", "change")]
+        fixed = [name for name in state.columns if name not in ("pagerank", "inflow", "previous")]
         self._replace(
             state.join(inflows, "account_id", "left").selectExpr(
                 *fixed,
                 f"{rank} AS pagerank",
                 "coalesce(received, 0) AS inflow",
-                f"abs({rank} - pagerank) AS change",
+                "pagerank AS previous",
             )
         )
         measures = {name: self._state.totals[name] for name in self._totals}

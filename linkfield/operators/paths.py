@@ -1,46 +1,41 @@
-"""Two-step paths ``x -> y -> z``: listing them, counting them and what they lead to."""
+"""Two-step paths ``x -> y -> z``: listing them, and counting them without a list."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from linkfield.operators.degrees import degrees, edge_copies, rough_degrees
-from linkfield.operators.skew import NO_HOT_KEYS, HotKeys, Lookup, heaviest, salted_join, shuffled
-from linkfield.session import HOT_KEY_ROWS
-from linkfield.sources.edges import reversed_edges, without_self_follows
-from linkfield.storage.scratch import save
+from linkfield.operators.skew import HotKeys, heaviest, salted_join, shuffled
 
 # Copies of one edge are multiplied out in pieces of this size, which can go to different tasks.
 COPIES_PER_PIECE = 256
 # The rows that the path join reads and writes for an account.
 PATH_VOLUME = "(in_degree + 1D) * (out_degree + 1D)"
-IS_EDGE = 1
 
 
-class PathJoin:
-    """The join of first steps ``x -> y`` with second steps ``y -> z``, planned for one graph.
+def busiest_accounts(account_degrees: DataFrame) -> list[Row]:
+    """The accounts through which too many paths run for one task, with that number as ``weight``."""
+    return heaviest(account_degrees, F.expr(PATH_VOLUME))
 
-    The degrees tell how many paths run through each account. For the busy ones, the side with
-    more steps is sliced over many tasks and the other side is repeated.
-    """
 
-    def __init__(self, account_degrees: DataFrame):
-        busy = heaviest(account_degrees, F.expr(PATH_VOLUME))
-        followed = {a["account_id"]: a["weight"] for a in busy if a["in_degree"] >= a["out_degree"]}
-        following = {a["account_id"]: a["weight"] for a in busy if a["account_id"] not in followed}
-        self._hot_first = HotKeys.sized(account_degrees.sparkSession, followed)
-        self._hot_second = HotKeys.sized(account_degrees.sparkSession, following)
+def join_steps(first: DataFrame, second: DataFrame, busiest: list[Row]) -> DataFrame:
+    """Join steps into an account ``y`` with steps out of it.
 
-    def __call__(self, first: DataFrame, second: DataFrame) -> DataFrame:
-        return salted_join(first, second, ["y"], self._hot_first, self._hot_second)
+    At the busiest accounts, the side with more steps is sliced over many tasks and the other repeated.
+    """
+    followed = {a["account_id"]: a["weight"] for a in busiest if a["in_degree"] >= a["out_degree"]}
+    following = {a["account_id"]: a["weight"] for a in busiest if a["in_degree"] < a["out_degree"]}
+    spark = first.sparkSession
+    return salted_join(first, second, ["y"], HotKeys.sized(spark, followed), HotKeys.sized(spark, following))
 
 
 def distinct_two_paths(edges: DataFrame) -> DataFrame:
     """The paths ``x, y, z`` with x different from z, over edges that are free of repeats."""
-    joined = PathJoin(rough_degrees(edges))(edges.toDF("x", "y"), shuffled(edges.toDF("y", "z")))
+    first, second = edges.toDF("x", "y"), shuffled(edges.toDF("y", "z"))
+    joined = join_steps(first, second, busiest_accounts(rough_degrees(edges)))
     return joined.where("x != z").select("x", "y", "z")
 
 
@@ -55,7 +50,7 @@ def two_paths(edges: DataFrame, returning: bool = False) -> DataFrame:
         .selectExpr("src", "dst", f"int(least(copies - earlier, {COPIES_PER_PIECE}))", "earlier")
     )
     first, second = pieces.toDF("x", "y", "xy", "xy_piece"), pieces.toDF("y", "z", "yz", "yz_piece")
-    paths = PathJoin(degrees(edges))(first, shuffled(second))
+    paths = join_steps(first, shuffled(second), busiest_accounts(degrees(edges)))
     if not returning:
         paths = paths.where("x != z")
     return paths.selectExpr("x", "y", "explode(array_repeat(z, xy * yz)) AS z")
@@ -105,66 +100,3 @@ def path_volumes(edges: DataFrame) -> DataFrame:
         .where("all_paths > 0")
         .withColumn("onward_paths", F.expr("all_paths - returning_paths"))
     )
-
-
-def close_pairs(rows: DataFrame, marks: DataFrame | None = None) -> DataFrame:
-    """``src, dst, paths, marks`` for the pairs of different accounts one or two steps apart.
-
-    Repeats and self-follows are ignored. ``marks`` is a set of bits: ``IS_EDGE``, and any that
-    the rows ``src, dst, marks`` of the argument give to a pair, close or not.
-
-    Paths are never shuffled one by one. Each account receives the lists of the accounts that it
-    follows, and they are unfolded and counted where it is. A long list is kept in several parts,
-    and an account that receives one has its pairs spread over many tasks.
-    """
-    edges, limit = without_self_follows(rows), HOT_KEY_ROWS.of(rows.sparkSession)
-    busy = Lookup(
-        rough_degrees(edges).where(f"{PATH_VOLUME} > {limit}"), "account_id", weight="out_degree"
-    )
-    crowded, parted = NO_HOT_KEYS, edges.withColumn("part", F.lit(0))
-    if busy.hot:
-        received = busy.attach(edges, "dst", out_degree="out_degree").select("src", "out_degree")
-        received = received.union(busy.table.select("account_id", "out_degree"))
-        crowded = HotKeys.weighed(received.groupBy("src").sum("out_degree").toDF("src", "ids"), "src", "ids")
-        parted = busy.attach(edges, "src", "left", parts=f"out_degree div {limit} + 1")
-        parted = parted.withColumn("part", F.expr("pmod(xxhash64(dst), parts)"))
-
-    lists = parted.groupBy("src", "part").agg(F.collect_set("dst").alias("ids")).drop("part")
-    lists = save(lists, ids=F.expr("coalesce(sum(size(ids)), 0)"))
-    first = lists.table.selectExpr("src", "explode(ids) AS y")
-    second = shuffled(lists.table.toDF("y", "ids"), lists.totals["ids"])
-    facts = PathJoin(busy.table)(first, second).selectExpr("src", "ids", "1 AS paths", "0 AS marks")
-    facts = facts.union(lists.table.selectExpr("src", "ids", "0", str(IS_EDGE)))
-    if marks is not None:
-        facts = facts.union(marks.selectExpr("src", "array(dst)", "0", "marks"))
-    busy.discard()
-    singles = facts.withColumn("single", F.explode_outer(F.when(crowded.contain("src"), F.col("ids"))))
-    singles = singles.withColumn("ids", F.expr("nvl2(single, array(single), ids)"))
-    gathered, account = crowded.gather(singles, "src", by="single")
-    return (
-        gathered.withColumn("dst", F.explode("ids"))
-        .where("src != dst")
-        .groupBy(*account, "dst")
-        .agg(F.sum("paths").alias("paths"), F.bit_or("marks").alias("marks"))
-        .select("src", "dst", "paths", "marks")
-    )
-
-
-def suggestions(rows: DataFrame, count: int) -> DataFrame:
-    """For each account, the ``count`` unfollowed accounts that most of its followees follow.
-
-    Spark keeps only the best rows of each account in every task before the window's shuffle.
-    """
-    best_first = Window.partitionBy("account_id").orderBy(F.desc("paths"), "suggested_id")
-    candidates = close_pairs(rows).where(f"marks != {IS_EDGE}")
-    candidates = candidates.selectExpr("src AS account_id", "dst AS suggested_id", "paths")
-    return candidates.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= count)
-
-
-def two_hop_audiences(rows: DataFrame) -> DataFrame:
-    """Per followed account, its ``followers`` and the ``audience`` within two steps of it."""
-    return (
-        close_pairs(reversed_edges(rows))
-        .groupBy(F.col("src").alias("account_id"))
-        .agg(F.expr(f"count_if(marks = {IS_EDGE}) AS followers"), F.expr("count(*) AS audience"))
-    )

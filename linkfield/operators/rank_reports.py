@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkfield.frames import small_table
 from linkfield.operators.degrees import accounts_ahead, edge_copies, top_places
 from linkfield.operators.pagerank import pagerank, pagerank_run
-from linkfield.operators.skew import HotKeys, Lookup, salted_join
+from linkfield.operators.skew import Lookup
 from linkfield.operators.triangle_updates import edges_around
 from linkfield.operators.triangles import corner_counts, cycles
 
@@ -31,16 +31,14 @@ def mass_trace(edges: DataFrame, rounds: int) -> DataFrame:
 
 def contributions(edges: DataFrame, rounds: int) -> DataFrame:
     """Per distinct edge, the rank that it passes on and its ``inflow_share`` at the receiving end."""
-    ranks = pagerank(edges, rounds).withColumnRenamed("account_id", "src")
-    hubs = HotKeys.weighed(ranks, "src", "out_degree")
-    passed_on = salted_join(edge_copies(edges), ranks, ["src"], hubs).selectExpr(
-        "src", "dst", "pagerank * copies / out_degree AS contribution"
+    # What the ranks pass on is the inflow of one more round.
+    ranks = pagerank(edges, rounds + 1).selectExpr(
+        "account_id", "try_divide(previous, out_degree) AS share", "inflow", "in_degree + out_degree AS degree"
     )
-    inflows = passed_on.groupBy("dst").agg(
-        F.sum("contribution").alias("inflow"), F.count("*").alias("followers")
+    flows = Lookup(ranks, "account_id", weight="degree").attach_to_ends(edge_copies(edges), "share", "inflow")
+    return flows.selectExpr(
+        "src", "dst", "src_share * copies AS contribution", "src_share * copies / dst_inflow AS inflow_share"
     )
-    shares = Lookup(inflows, "dst", weight="followers").attach(passed_on, "dst", inflow="inflow")
-    return shares.selectExpr("src", "dst", "contribution", "contribution / inflow AS inflow_share")
 
 
 def influence(edges: DataFrame, rounds: int, count: int) -> DataFrame:
@@ -66,5 +64,5 @@ def influence(edges: DataFrame, rounds: int, count: int) -> DataFrame:
 def look_up(edges: DataFrame, accounts: DataFrame, rounds: int) -> DataFrame:
     """The degrees and rank of each listed account; one that is in no edge has a null rank."""
     listed = accounts.select("account_id").dropna().distinct()
-    ranks = pagerank(edges, rounds).drop("inflow").join(listed, "account_id", "left_semi")
+    ranks = pagerank(edges, rounds).drop("previous", "inflow").join(listed, "account_id", "left_semi")
     return listed.join(ranks, "account_id", "left").fillna(0, ["in_degree", "out_degree"])

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkfield.frames import cached
-from linkfield.operators.skew import MAX_PARTITION_ROWS, HotKeys, Lookup
-from linkfield.session import configured
+from linkfield.operators.skew import HotKeys, Lookup
+from linkfield.session import PARTITION_ROWS, configured
 
 # A smaller partition is not worth a task of its own.
 MIN_PARTITION_ROWS = 50_000
@@ -21,7 +21,7 @@ MIN_PARTITION_ROWS = 50_000
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """Enough partitions for each to fit a task, in whole waves over the cores."""
     cores = spark.sparkContext.defaultParallelism
-    waves = math.ceil(rows / (cores * MAX_PARTITION_ROWS))
+    waves = math.ceil(rows / (cores * PARTITION_ROWS.of(spark)))
     return max(1, min(waves * cores, math.ceil(rows / MIN_PARTITION_ROWS)))
 
 

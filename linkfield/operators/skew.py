@@ -10,14 +10,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from linkfield.session import BROADCAST_ROWS, HOT_KEY_ROWS
+from linkfield.session import BROADCAST_ROWS, HOT_KEY_ROWS, PARTITION_ROWS
 from linkfield.storage.scratch import save
 
 # Any key beyond this many has under a thousandth of the rows, and takes the ordinary path.
 MAX_HOT_KEYS = 1000
 SLICES_PER_TASK = 4
-# The most narrow rows that one task is asked to hold in memory.
-MAX_PARTITION_ROWS = 4_000_000
 
 
 def heaviest(table: DataFrame, weight: Column) -> list[Row]:
@@ -119,8 +117,9 @@ def shuffled(side: DataFrame, rows: float = math.inf) -> DataFrame:
 
     The side is hashed if its ``rows`` are known to fit the tasks, and sorted otherwise.
     """
-    partitions = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return side.hint("shuffle_hash" if rows <= partitions * MAX_PARTITION_ROWS else "merge")
+    spark = side.sparkSession
+    capacity = int(spark.conf.get("spark.sql.shuffle.partitions")) * PARTITION_ROWS.of(spark)
+    return side.hint("shuffle_hash" if rows <= capacity else "merge")
 
 
 def sized_join(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from linkfield.frames import side_by_side, small_table
 from linkfield.operators.degrees import edge_copies, rough_degrees
-from linkfield.operators.paths import PathJoin, link_copies, neighbour_totals
+from linkfield.operators.paths import busiest_accounts, join_steps, link_copies, neighbour_totals
 from linkfield.operators.skew import is_broadcastable, shuffled
 from linkfield.operators.triangles import RankedNeighbours
 from linkfield.sources.edges import within_ceiling
@@ -116,7 +116,7 @@ def closed_walks_by_join(edges: DataFrame, replicate: bool) -> DataFrame:
     if replicate and is_broadcastable(edges.sparkSession, saved.rows):
         walks = first.join(F.broadcast(second), "y").join(F.broadcast(closing), ["z", "x"])
     else:
-        paths = PathJoin(rough_degrees(saved.table))(first, shuffled(second, saved.rows))
+        paths = join_steps(first, shuffled(second, saved.rows), busiest_accounts(rough_degrees(saved.table)))
         walks = paths.join(shuffled(closing, saved.rows), ["z", "x"])
     return walks.selectExpr(
         f"{saved.totals['edges'] or 0}L AS edges", "coalesce(sum(xy * yz * zx), 0) AS walks_hits"

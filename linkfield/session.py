@@ -39,6 +39,8 @@ class Limit:
 BROADCAST_ROWS = Limit("spark.linkfield.broadcastRows", 1_000_000)
 # A key with more rows than this is hot, and its rows are divided among several tasks.
 HOT_KEY_ROWS = Limit("spark.linkfield.hotKeyRows", 50_000)
+# The most narrow rows that one task is asked to hold in memory.
+PARTITION_ROWS = Limit("spark.linkfield.partitionRows", 4_000_000)
 # The most numbers that are collected at once, such as the coordinates of cluster centers.
 COLLECTED_VALUES = Limit("spark.linkfield.collectedValues", 2_000_000)
 

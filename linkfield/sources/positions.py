@@ -70,8 +70,8 @@ def numeric_vectors(lines: DataFrame) -> DataFrame:
 
 def comparable_vectors(rows: DataFrame, column: str) -> DataFrame:
     """The rows whose vector is wholly finite and of the most common length, ties to the greater."""
-    is_finite = f"forall({column}, value -> abs(value) < double('Infinity'))"
-    finite = rows.where(f"size({column}) > 0 AND {is_finite}")
+    # Sorting puts nulls first and NaN last, so the two ends speak for all elements.
+    finite = rows.where(all_finite(f"get(sort_array({column}), 0)", f"array_max({column})"))
     lengths = finite.groupBy(F.size(column).alias("length")).count()
     common = lengths.orderBy(F.desc("count"), F.desc("length")).first()
     return finite.where(F.size(column) == (common["length"] if common else 0))

@@ -1,5 +1,6 @@
 """The graph operators on graphs with known answers, and against brute force on random ones."""
 
+import random
 from collections import Counter
 from itertools import pairwise, permutations
 
@@ -15,7 +16,10 @@ from linkfield.operators.numbering import number_rows
 from linkfield.operators.pagerank import pagerank, pagerank_run
 from linkfield.operators.skew import HotKeys, Lookup
 from linkfield.operators.traversal import hop_distances
+from linkfield.operators.two_steps import TwoSteps, audiences, suggestions
+from linkfield.plans import paths_sql
 from tests import brute_force
+from tests.sql_support import assert_same_table, run_sql
 from tests.tables import edge_table, random_edges, rows_of
 
 ONE_TRIANGLE = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 1), (2, 5)]
@@ -45,7 +49,7 @@ def test_the_paths_through_a_hub_are_spread_over_tasks(spark, as_if_large, hub_e
 
 def test_rows_are_numbered_across_partitions(spark, as_if_large):
     rows = spark.range(1000).selectExpr("id", "int(id >= 900) AS part")
-    numbered = rows_of(number_rows(rows, "n", [F.desc("id")], within=["part"]))
+    numbered = rows_of(number_rows(rows, "n", [F.desc("id")], within=["part"], groups=2))
     assert numbered == [(i, 0, 900 - i) if i < 900 else (i, 1, 1000 - i) for i in range(1000)]
 
 
@@ -97,6 +101,28 @@ def test_triangles_at_a_two_sided_hub_need_no_listing_of_its_paths(spark):
     assert totals["paths"] == spokes**2 + 2 * spokes
 
 
+def test_audiences_and_suggestions_need_no_listing_of_the_paths_through_hubs(spark):
+    """Each of the hubs 0 and -1 has 3.6 billion paths through it."""
+    fans = 60_000
+    edges = spark.range(1, fans + 1).selectExpr("stack(4, id, 0L, 0L, id, id, -1L, -1L, id) AS (src, dst)")
+    assert rows_of(audiences(edges).select("audience").distinct()) == [(fans + 1,)]
+    for_two = suggestions(edges, 3).where("account_id IN (0, 2)")
+    assert rows_of(for_two) == [(0, -1, fans, 1), (2, 1, 2, 1), (2, 3, 2, 2), (2, 4, 2, 3)]
+
+
+def test_overlapping_hubs_leave_audiences_and_suggestions_exact(spark, as_if_large, tmp_path):
+    draw = random.Random(5)
+    edges = [(draw.randrange(300), draw.randrange(300)) for _ in range(500)] + [(7, i) for i in range(60)]
+    for hub in (10, 150, 299):
+        edges += [(fan, hub) for fan in draw.sample(range(300), 120)]
+        edges += [(hub, idol) for idol in draw.sample(range(300), 120)]
+    table = edge_table(spark, [*edges, (7, 10)])
+    assert len(TwoSteps(table).bridges) == 3
+    results = {paths_sql.TWO_HOP_AUDIENCE: audiences(table), paths_sql.FOLLOW_SUGGESTIONS: suggestions(table, 5)}
+    for sql, result in results.items():
+        assert_same_table(result.toArrow(), run_sql(tmp_path, sql, follow_edges=table.toArrow()))
+
+
 def test_the_triangle_estimate_is_sampled_yet_close(spark):
     edges = edge_table(spark, random_edges(2, 300, 15_000))
     truth = triangles.cycles(edges).count()

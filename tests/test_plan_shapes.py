@@ -2,7 +2,7 @@
 
 import pytest
 
-from linkfield.operators.paths import close_pairs
+from linkfield.operators.two_steps import TwoSteps
 from linkfield.plans import named_queries
 from linkfield.plans.inputs import edge_rows
 from linkfield.sources.edges import read_edges, within_ceiling
@@ -47,7 +47,7 @@ def test_text_is_numbered_only_if_the_numbers_are_used(spark, tmp_path):
 
 
 def test_paths_are_counted_where_they_are_unfolded(spark, sample_dir, either_scale):
-    after_last_shuffle = plan_of(close_pairs(edge_rows(spark, sample_dir))).split("Exchange")[0]
+    after_last_shuffle = plan_of(TwoSteps(edge_rows(spark, sample_dir)).pairs()).split("Exchange")[0]
     assert "Generate explode(ids" in after_last_shuffle
 
 
