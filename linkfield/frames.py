@@ -1,4 +1,4 @@
-"""Small helpers for moving model-sized data in and out of DataFrames, and for running actions."""
+"""Small DataFrame helpers that belong to no one subject."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -33,6 +34,16 @@ def collect_small(table: DataFrame) -> list[Row]:
     return rows
 
 
+def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that are evaluated once per row.
+
+    Catalyst copies the expression of an ordinary column into every filter on it; it leaves the
+    output of a generator alone.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that each can use the cores that the others leave idle."""
     with ThreadPoolExecutor(len(actions)) as threads:

@@ -24,7 +24,7 @@ CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text matches; false for null."""
-    return text.isNotNull() & text.rlike(rf"\A(?:{pattern})\z")
+    return text.rlike(rf"\A(?:{pattern})\z").eqNullSafe(True)
 
 
 def tokens(line: Column, separators: str = WHITESPACE) -> Column:

@@ -49,16 +49,13 @@ class DrawnModel:
 
     start: list[dict]
     rounds: int
+    sse: float
     clusters: list[Sequence]
 
     @property
     def centers(self) -> np.ndarray:
         return np.array([cluster[:2] for cluster in self.clusters])
 
-    @property
-    def sse(self) -> float:
-        return sum(sse for *_, sse in self.clusters)
-
 
 def sweep(
     spark: SparkSession,
@@ -224,14 +221,14 @@ def _fit_draws(
     job: Folder, rows: DataFrame, key: list[str], ks: Sequence[int], total: int, distance: float, seed: int
 ) -> dict[int, DrawnModel]:
     """Fit together all ks that have no stored model, and store each as soon as it has converged."""
-    stored = {k: (job / "models").read_note(f"k-{k}.json") for k in ks}
-    models = {k: DrawnModel(note["start"], note["rounds"], note["clusters"]) for k, note in stored.items() if note}
+    stored = job / "models"
+    models = {k: DrawnModel(**note) for k in ks if (note := stored.read_note(f"k-{k}.json"))}
     drawn = random_starts(rows, key, {k: k for k in ks if k not in models}, total, seed)
     with Points(rows) as points:
         for k, fit, is_final in lloyd(points, positions_of(drawn), moved_at_most(distance)):
             if is_final:
-                models[k] = DrawnModel([row.asDict() for row in drawn[k]], fit.rounds, fit.clusters())
-                (job / "models").write_note(f"k-{k}.json", {"k": k, "sse": fit.sse, **asdict(models[k])})
+                models[k] = DrawnModel([row.asDict() for row in drawn[k]], fit.rounds, fit.sse, fit.clusters())
+                stored.write_note(f"k-{k}.json", asdict(models[k]))
                 log.info("k = %d: sse %s after %d rounds", k, fit.sse, fit.rounds)
     return dict(sorted(models.items()))
 
@@ -248,8 +245,8 @@ def _write_curve(fits: dict[int, Fit], folder: Folder) -> None:
 
 def _export_clusters(job: Folder, rows: DataFrame, centers: Centers, sizes: list[int]) -> None:
     if not (job / "composition").is_finished():
-        sizes = zip(centers.numbers, sizes, strict=True)
-        composition = small_table(job.spark, sizes, "cluster_no int, points bigint")
+        numbered = zip(centers.numbers, sizes, strict=True)
+        composition = small_table(job.spark, numbered, "cluster_no int, points bigint")
         write_tuples(composition.coalesce(1), job / "composition")
     if not (job / "members").is_finished():
         members = with_nearest_center(rows, centers).drop("sq_dist")

@@ -44,6 +44,7 @@ def load_edge_files(spark: SparkSession, source: Location, table: Location) -> D
 
     Each edge keeps its file, line and position. The names of the files are stored in the same
     step as their rows, so a file is loaded exactly once, however often the job is stopped or run.
+    The lines of text files are numbered anew in each run, so their ids are unique only per file.
     """
     store = Store(Folder(spark, table), LOADED_TABLES)
     lines = read_lines(spark, source).join(store.read("files"), "file_name", "left_anti")

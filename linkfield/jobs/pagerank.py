@@ -13,6 +13,7 @@ from linkfield.sources.edges import read_edges
 from linkfield.sources.lines import read_lines
 from linkfield.sources.rank_state import check_state_lines, latest_state, read_state, write_state
 from linkfield.storage.folders import Folder, Location, job_folder
+from linkfield.storage.scratch import temporary_tables
 from linkfield.storage.sinks import write_delimited, write_table, write_tuples
 from linkfield.storage.store import Store, StoredTable
 
@@ -69,6 +70,7 @@ def rank_square(spark: SparkSession, output: Location, k: int, rounds: int = 1)
     return _rank_and_write(chain_edges(square_heads(spark, k), k), output, rounds)
 
 
+@temporary_tables()
 def rank_until_converged(
     spark: SparkSession,
     source: Location,
@@ -111,6 +113,7 @@ class RankTable:
         with self.store.replacing() as snapshot:
             snapshot.write("ranks", ranks.select("account_id", "pagerank"))
 
+    @temporary_tables()
     def refresh(self, edges: DataFrame, relative_error: float = 0.01) -> None:
         """Rank the graph as it is now, starting from the stored ranks if there are any.
 

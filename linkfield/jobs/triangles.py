@@ -16,7 +16,7 @@ from linkfield.sources.edges import IS_EDGE, complete_edges, line_records, read_
 from linkfield.sources.lines import read_lines
 from linkfield.sources.tables import SCHEMAS
 from linkfield.storage.folders import Folder, Location, job_folder
-from linkfield.storage.scratch import measured, save
+from linkfield.storage.scratch import measured, save, temporary_tables
 from linkfield.storage.sinks import read_delimited, write_delimited, write_table
 
 PATH_SCHEMA = "x bigint, y bigint, z bigint"
@@ -41,6 +41,7 @@ def count_in_stages(
     return small_table(spark, [(edges, paths, closed, closed // 3)], schema)
 
 
+@temporary_tables()
 def count_walks(
     spark: SparkSession,
     source: Location,
@@ -67,11 +68,10 @@ def count_walks(
         "walks_hits div 3 AS triangles",
         f"{records.totals['skipped']}L AS skipped_lines",
     )
-    report = write_table(report, Folder(spark, output))
-    records.discard()
-    return report
+    return write_table(report, Folder(spark, output))
 
 
+@temporary_tables()
 def count_by_probe(
     spark: SparkSession, source: Location, output: Location, max_id: int | None = None
 ) -> DataFrame:
@@ -80,9 +80,7 @@ def count_by_probe(
     report = ceiling_totals(edges.table).selectExpr(
         "edges", "exists_hits AS closed_paths", "exists_hits div 3 AS triangles"
     )
-    report = write_table(report, Folder(spark, output))
-    edges.discard()
-    return report
+    return write_table(report, Folder(spark, output))
 
 
 def _stage(folder: Folder, compute: Callable[[], DataFrame]) -> int:

@@ -12,8 +12,8 @@ from linkfield.operators.routes import routed
 from linkfield.operators.skew import Lookup, is_broadcastable, sized_join
 from linkfield.storage.scratch import checkpoint, save
 
-# The first steps of a contraction share one hash, under which the winner of a hub's neighbourhood
-# keeps winning and swallows the giant component. Later ones draw anew, which is what shortens chains.
+# The first merging steps share one hash, under which the winner of a hub's neighbourhood keeps
+# winning and swallows the giant component. Later ones draw anew, which is what shortens chains.
 STEPS_WITH_FIRST_HASH = 3
 
 WAYS = ("forward", "backward")
@@ -22,11 +22,11 @@ WAYS = ("forward", "backward")
 def weak_components(edges: DataFrame) -> DataFrame:
     """Per account, the lowest id and the size of the piece of the graph that it belongs to.
 
-    The graph is contracted over and over: each account merges into the one with the lowest hash
+    The graph is shrunk over and over: each account merges into the one with the lowest hash
     among itself and its neighbours. Every step removes a share of the accounts, so even a long
     chain takes only logarithmically many. The merges are then followed back to the accounts.
     """
-    *steps, last = _contract(edges)
+    *steps, last = _merge_steps(edges)
     labels, count = last.table.drop("degree"), last.rows
     for step in reversed(steps):
         if not is_broadcastable(edges.sparkSession, count):
@@ -87,11 +87,11 @@ def describe_groups(members: DataFrame, facts: DataFrame | None = None, **totals
     return groups.attach(members, "label", **{name: name for name in totals}).drop("label")
 
 
-def _contract(edges: DataFrame) -> list[Lookup]:
+def _merge_steps(edges: DataFrame) -> list[Lookup]:
     """For each step until no edge is left, the ``label`` that each of its accounts merges into."""
     steps: list[Lookup] = []
-    contracted = None
-    while contracted is None or contracted.rows:
+    shrunk = None
+    while shrunk is None or shrunk.rows:
         seed = max(len(steps) + 1, STEPS_WITH_FIRST_HASH)
         choices = edges.selectExpr(
             "explode(array(src, dst)) AS account_id",
@@ -107,11 +107,11 @@ def _contract(edges: DataFrame) -> list[Lookup]:
             .where("src_label != dst_label")
             .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
         )
-        previous, contracted = contracted, save(between.distinct())
-        edges = contracted.table
+        previous, shrunk = shrunk, save(between.distinct())
+        edges = shrunk.table
         if previous:
             previous.discard()
-    contracted.discard()
+    shrunk.discard()
     return steps
 
 

@@ -23,7 +23,10 @@ from linkfield.operators.skew import Lookup
 from linkfield.storage.scratch import Saved, checkpoint, save
 
 DAMPING = 0.85
+# Extrapolating over six rounds cancels the swings of closed groups with periods 1, 2, 3 and 6.
 EXTRAPOLATION_SPAN = 6
+# The columns of the state that a round replaces.
+CHANGING = ("previous", "inflow", "pagerank")
 
 
 @dataclass(frozen=True)
@@ -69,7 +72,7 @@ class PageRank:
 
         The table is readable until the next round.
         """
-        return self._state.table.select("account_id", "in_degree", "out_degree", "previous", "inflow", "pagerank")
+        return self._state.table.select("account_id", "in_degree", "out_degree", *CHANGING)
 
     def advance(self) -> Round:
         """Run one round."""
@@ -82,7 +85,7 @@ class PageRank:
         jump = (1 - self._damping + self._damping * dangling_mass) / self._favourites
         # As an array element the jump is data to the generated code, so all rounds share one class.
         rank = f"{self._damping!r}D * coalesce(received, 0) + array(0D, {jump!r}D)[int(is_favourite)]"
-        fixed = [name for name in state.columns if name not in ("pagerank", "inflow", "previous")]
+        fixed = [name for name in state.columns if name not in CHANGING]
         self._replace(
             state.join(inflows, "account_id", "left").selectExpr(
                 *fixed,

@@ -33,7 +33,10 @@ def contributions(edges: DataFrame, rounds: int) -> DataFrame:
     """Per distinct edge, the rank that it passes on and its ``inflow_share`` at the receiving end."""
     # What the ranks pass on is the inflow of one more round.
     ranks = pagerank(edges, rounds + 1).selectExpr(
-        "account_id", "try_divide(previous, out_degree) AS share", "inflow", "in_degree + out_degree AS degree"
+        "account_id",
+        "in_degree + out_degree AS degree",
+        "try_divide(previous, out_degree) AS share",
+        "inflow",
     )
     flows = Lookup(ranks, "account_id", weight="degree").attach_to_ends(edge_copies(edges), "share", "inflow")
     return flows.selectExpr(

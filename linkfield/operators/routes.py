@@ -17,6 +17,14 @@ from linkfield.session import PARTITION_ROWS, configured
 # A smaller partition is not worth a task of its own.
 MIN_PARTITION_ROWS = 50_000
 
+FIXED_PLANS = {
+    "spark.sql.adaptive.enabled": False,
+    # Fixed plans would count the stages that feed a broadcast against its time limit.
+    "spark.sql.broadcastTimeout": -1,
+    # Account ids hardly compress, and are decoded in every round.
+    "spark.sql.inMemoryColumnarStorage.compressed": False,
+}
+
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """Enough partitions for each to fit a task, in whole waves over the cores."""
@@ -56,9 +64,8 @@ def routed(links: DataFrame, accounts: Lookup) -> Iterator[Routes]:
     size = accounts.totals["weight"] or 0
     partitions = partitions_for(spark, size)
     hubs = accounts.hot_above(size / partitions / 2)
-    fixed_plans = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": partitions}
     from_hub = hubs.contain("account_id")
-    with configured(spark, fixed_plans), ExitStack() as caches:
+    with configured(spark, FIXED_PLANS | {"spark.sql.shuffle.partitions": partitions}), ExitStack() as caches:
         ordinary = links.where(~from_hub).repartition(partitions, "account_id")
         ordinary = caches.enter_context(cached(ordinary))
         from_hubs = None

@@ -15,7 +15,8 @@ from linkfield.storage.scratch import save
 
 # Any key beyond this many has under a thousandth of the rows, and takes the ordinary path.
 MAX_HOT_KEYS = 1000
-SLICES_PER_TASK = 4
+# Slices land on partitions by hash, so several per partition even out better than one.
+SLICES_PER_PARTITION = 4
 
 
 def heaviest(table: DataFrame, weight: Column) -> list[Row]:
@@ -34,7 +35,7 @@ class HotKeys:
     @classmethod
     def sized(cls, spark: SparkSession, weights: Mapping[Hashable, float]) -> HotKeys:
         rows_per_slice = HOT_KEY_ROWS.of(spark)
-        most = SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        most = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
         return cls({key: min(math.ceil(rows / rows_per_slice), most) for key, rows in weights.items()})
 
     @classmethod
@@ -55,8 +56,7 @@ class HotKeys:
         return F.col(key).isin(list(self.slices)) if self else F.lit(False)
 
     def slices_of(self, key: str) -> Column:
-        if not self:
-            return F.lit(1)
+        """The number of slices of a row's key; 1 for an ordinary key."""
         by_key = F.create_map(*(F.lit(value) for item in self.slices.items() for value in item))
         return F.when(self.contain(key), by_key[F.col(key)]).otherwise(1)
 
@@ -168,6 +168,7 @@ class Lookup:
         return self.hot_above(0)
 
     def hot_above(self, weight: float) -> HotKeys:
+        """The hot keys that are heavier than that. If the totals show none, no job is run."""
         if (self.totals["heaviest"] or 0) <= max(weight, HOT_KEY_ROWS.of(self.table.sparkSession)):
             return NO_HOT_KEYS
         return HotKeys.weighed(self.table.where(F.col(self.weight) > weight), self.key, self.weight)

@@ -23,7 +23,7 @@ from linkfield.frames import side_by_side, small_table
 from linkfield.operators.degrees import edge_copies, rough_degrees
 from linkfield.operators.paths import busiest_accounts, join_steps, link_copies, neighbour_totals
 from linkfield.operators.skew import is_broadcastable, shuffled
-from linkfield.operators.triangles import RankedNeighbours
+from linkfield.operators.triangles import SIDES, RankedNeighbours
 from linkfield.sources.edges import within_ceiling
 from linkfield.storage.scratch import save
 
@@ -41,6 +41,7 @@ CYCLE_TERMS = {
     )""",
 }
 
+# The edges of mutual follows, and the open paths that repeats give exactly three votes.
 NEIGHBOUR_TOTALS = {
     "mutual_copies": "sum(if(sent > 0 AND received > 0, sent + received, 0))",
     "threefold_paths": """
@@ -70,7 +71,7 @@ def ceiling_totals(edges: DataFrame, ceilings: Sequence[int] = (NO_CEILING,)) ->
     ceilings share one search for cycles, and Catalyst prunes the counts that are not selected.
     """
     edges = within_ceiling(edges, max(ceilings))
-    max_id = F.expr(f"explode(array({', '.join(f'{ceiling}L' for ceiling in sorted(set(ceilings)))}))")
+    max_id = F.explode(F.lit(sorted(set(ceilings))).cast("array<bigint>"))
 
     def under_ceilings(rows: DataFrame, highest_id: str) -> DataFrame:
         return rows.withColumn("max_id", max_id).where(f"{highest_id} <= max_id")
@@ -112,7 +113,7 @@ def closed_walks_by_join(edges: DataFrame, replicate: bool) -> DataFrame:
     if their count allows it, and no path is shuffled.
     """
     saved = save(edge_copies(edges), edges=F.sum("copies"))
-    first, second, closing = (saved.table.toDF(*edge, edge) for edge in ("xy", "yz", "zx"))
+    first, second, closing = (saved.table.toDF(*side) for side in SIDES)
     if replicate and is_broadcastable(edges.sparkSession, saved.rows):
         walks = first.join(F.broadcast(second), "y").join(F.broadcast(closing), ["z", "x"])
     else:

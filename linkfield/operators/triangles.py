@@ -20,6 +20,9 @@ from linkfield.storage.scratch import save
 # Accounts up to this degree are ranked by id alone, which keeps the table of degrees small.
 LIGHT_DEGREE = 64
 
+# The three edges of a cycle: their ends, and the column for a value of theirs.
+SIDES = (("x", "y", "xy"), ("y", "z", "yz"), ("z", "x", "zx"))
+
 SHAPES = ("cycle", "transitive", "pair_followed", "pair_following", "pair_mixed", "two_mutual", "all_mutual")
 
 
@@ -37,9 +40,11 @@ class RankedNeighbours:
         lists = (
             heavy.attach_to_ends(edges, "degree", how="left")
             .selectExpr("src", "dst", f"{rises} AS rises")
-            .selectExpr("if(rises, src, dst) AS account", "if(rises, dst, NULL) AS dst", "if(rises, NULL, src) AS src")
-            .groupBy("account")
-            .agg(F.collect_set("dst").alias("follows"), F.collect_set("src").alias("followed_by"))
+            .groupBy(F.expr("if(rises, src, dst) AS account"))
+            .agg(
+                F.expr("collect_set(if(rises, dst, NULL)) AS follows"),
+                F.expr("collect_set(if(rises, NULL, src)) AS followed_by"),
+            )
         )
         saved = save(lists, edges=F.expr("coalesce(sum(size(follows) + size(followed_by)), 0)"))
         self._lists, self._hubs = saved.table, heavy.hot
@@ -71,7 +76,10 @@ class RankedNeighbours:
 
         A condition ``links`` on those two selects cycles before they are searched for.
         """
-        both_ways = "stack(2, true, follows, followed_by, false, followed_by, follows) AS (onward, ids, closing)"
+        both_ways = """stack(2,
+            true, follows, followed_by,
+            false, followed_by, follows
+        ) AS (onward, ids, closing)"""
         probes = (
             self._lists.where("size(follows) > 0 AND size(followed_by) > 0")
             .selectExpr("account AS x", both_ways)
@@ -86,8 +94,9 @@ class RankedNeighbours:
     def valued_cycles(self, values: DataFrame, count: int) -> DataFrame:
         """The cycles with ``xy, yz, zx`` from ``count`` rows of src, dst and a value; else null."""
         found = self.cycles().drop("account")
-        for edge in ("xy", "yz", "zx"):
-            found = sized_join(found, values.toDF(*edge, edge), edge, count, lambda: self._hubs, "left")
+        for src, dst, value in SIDES:
+            side = values.toDF(src, dst, value)
+            found = sized_join(found, side, [src, dst], count, lambda: self._hubs, "left")
         return found
 
     def _meet(self, probes: DataFrame) -> DataFrame:

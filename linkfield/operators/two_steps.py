@@ -55,6 +55,7 @@ class TwoSteps:
 
     @cached_property
     def hubs(self) -> HotKeys:
+        """The accounts with very many paths through them."""
         return HotKeys.sized(self.lists.sparkSession, {a["account_id"]: a["weight"] for a in self._busiest})
 
     def pairs(self, marks: DataFrame | None = None, over_bridges: bool = True) -> DataFrame:
@@ -73,7 +74,8 @@ class TwoSteps:
         if marks is not None:
             facts = facts.union(marks.selectExpr("src", "array(dst)", "0", "marks"))
         if self.crowded:
-            facts = facts.withColumn("single", F.explode_outer(F.when(self.crowded.contain("src"), F.col("ids"))))
+            to_spread = F.when(self.crowded.contain("src"), F.col("ids"))
+            facts = facts.withColumn("single", F.explode_outer(to_spread))
             facts = facts.withColumn("ids", F.expr("nvl2(single, array(single), ids)"))
         gathered, account = self.crowded.gather(facts, "src", by="single")
         return (
@@ -95,7 +97,8 @@ class Bridged:
         self._steps = steps
         edges = steps.lists.selectExpr("src", "explode(ids) AS dst")
         bits = "map(" + ", ".join(f"{hub}L, {1 << i}L" for i, hub in enumerate(steps.bridges)) + ")"
-        members = edges.groupBy("src").agg(F.expr(f"bit_or({bits}[dst]) AS circle"), F.count("*").alias("degree"))
+        circle = F.expr(f"bit_or({bits}[dst]) AS circle")
+        members = edges.groupBy("src").agg(circle, F.count("*").alias("degree"))
         self.members = save(members.where("circle IS NOT NULL"))
         crossings = (
             self.members.table.select("circle")
@@ -125,7 +128,8 @@ class Bridged:
         blocks = placed.groupBy("circle", F.expr(f"(place - 1) div {SHORTLIST_BLOCK} AS block"))
         blocks = blocks.agg(F.collect_list("dst").alias("ids"))
         wanted = F.expr(f"explode(sequence(0, (degree + {count}) div {SHORTLIST_BLOCK}))")
-        handed = sized_join(self.members.table.withColumn("block", wanted), blocks, ["circle", "block"], self.reach.rows)
+        requests = self.members.table.withColumn("block", wanted)
+        handed = sized_join(requests, blocks, ["circle", "block"], self.reach.rows)
         return handed.selectExpr("src", "explode(ids) AS dst")
 
     def sizes(self) -> DataFrame:
@@ -160,7 +164,7 @@ def audiences(rows: DataFrame) -> DataFrame:
     if steps.bridges:
         bridged = Bridged(steps)
         pairs = bridged.pairs(also=bridged.members.table.selectExpr("src", "src AS dst"))
-        # A pair that the bridges reach is counted with them; that of an account with itself, wrongly.
+        # Whatever the bridges reach is in their size, so it is taken off here: the account itself too.
         counted = pairs.selectExpr("src", "marks", "int(src != dst) - nvl2(bridged_paths, 1, 0) AS reached")
         counted = counted.union(bridged.sizes().selectExpr("src", "0", "reached"))
     else:

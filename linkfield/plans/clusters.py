@@ -1,4 +1,4 @@
-"""Queries that fit, apply and judge K-means clusterings."""
+"""Queries that fit, apply and assess K-means clusterings."""
 
 from __future__ import annotations
 

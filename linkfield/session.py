@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     # A megabyte holds a hundred thousand edges, so much smaller pieces than usual are worth a task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Checkpoints are written with this serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Recording a Python call site for each column expression slows iterative jobs down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

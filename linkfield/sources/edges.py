@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkfield.frames import with_parsed
 from linkfield.functions import text
 from linkfield.sources.lines import read_lines
 from linkfield.storage.folders import Location
@@ -99,7 +100,7 @@ def token_followees(lines: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def _with_ends(rows: DataFrame, record: Column, is_well_formed: Column) -> DataFrame:
-    fields = {"src": text.first_field(record), "dst": text.second_field(record)}
-    return rows.withColumns(
-        {end: F.when(is_well_formed, field.try_cast("bigint")) for end, field in fields.items()}
-    )
+    """Add ``src`` and ``dst``. At least one of them is null unless the record is an edge."""
+    src = F.when(is_well_formed, text.first_field(record).try_cast("bigint"))
+    dst = F.when(F.col("src").isNotNull(), text.second_field(record).try_cast("bigint"))
+    return with_parsed(with_parsed(rows, src=src), dst=dst)

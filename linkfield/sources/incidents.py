@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkfield.frames import with_parsed
 from linkfield.functions import text
 
 # The fields of an export, in order.
@@ -41,30 +42,30 @@ def location_texts(lines: DataFrame) -> DataFrame:
 def located_lines(lines: DataFrame) -> DataFrame:
     """Add ``lat`` and ``lon`` to each line, or else a ``problem``: no_location or unreadable."""
     first, second, has_location = _last_two_fields()
-    lat, lon = F.col("lat"), F.col("lon")
-    is_readable = text.matches(lat, text.PLAIN_NUMBER) & text.matches(lon, text.PLAIN_NUMBER)
-    return (
-        lines.withColumns({"lat": _stripped(first, '"()'), "lon": _stripped(second, '"()')})
-        .withColumn("problem", F.when(~has_location, "no_location").when(~is_readable, "unreadable"))
-        .withColumns({c: F.expr(f"if(problem IS NULL, double({c}), NULL)") for c in ("lat", "lon")})
-    )
+    texts = {"lat_text": _stripped(first, '"()'), "lon_text": _stripped(second, '"()')}
+    is_lat, is_lon = (text.matches(F.col(name), text.PLAIN_NUMBER) for name in texts)
+    problem = F.when(~has_location, "no_location").when(~(is_lat & is_lon), "unreadable")
+    checked = with_parsed(with_parsed(lines, **texts), problem=problem)
+    position = {name: F.expr(f"if(problem IS NULL, double({name}_text), NULL)") for name in ("lat", "lon")}
+    return with_parsed(checked, **position).drop(*texts)
 
 
 def incident_records(lines: DataFrame) -> DataFrame:
     """The well-formed lines as typed reports. Empty texts, bad dates and bad locations are null."""
     line = F.col("line")
-    fields = lines.where(text.matches(line, RECORD)).withColumn("fields", text.csv_fields(line))
-    texts = fields.select(
-        "line_id",
-        *(text.unquoted(F.expr(f"fields[{i}]")).alias(name) for i, name in enumerate(FIELDS)),
-    )
-    return texts.select(
-        F.col("report_no").try_cast("bigint"),
+    fields = with_parsed(lines.where(text.matches(line, RECORD)), fields=text.csv_fields(line))
+    field = {name: text.unquoted(F.expr(f"fields[{i}]")) for i, name in enumerate(FIELDS)}
+    typed = {
+        **{name: text.iso_date(field[name]) for name in ("reported_on", "occurred_on")},
+        **{name: F.nullif(field[name], F.lit("")) for name in ("area", "offence", "address", "notes")},
+    }
+    lat, lon = (F.regexp_extract(field["location"], LOCATION, group).try_cast("double") for group in (1, 2))
+    return with_parsed(fields, lat=lat, lon=lon).select(
+        field["report_no"].try_cast("bigint").alias("report_no"),
         "line_id",
-        *(text.iso_date(F.col(name)).alias(name) for name in ("reported_on", "occurred_on")),
-        *(F.expr(f"nullif({name}, '') AS {name}") for name in ("area", "offence", "address", "notes")),
-        F.regexp_extract("location", LOCATION, 1).try_cast("double").alias("lat"),
-        F.regexp_extract("location", LOCATION, 2).try_cast("double").alias("lon"),
+        *(column.alias(name) for name, column in typed.items()),
+        "lat",
+        "lon",
     )
 
 

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkfield.frames import collect_small
+from linkfield.frames import collect_small, with_parsed
 from linkfield.functions import text
 from linkfield.functions.geometry import all_finite
 from linkfield.sources.tables import SCHEMAS
@@ -106,4 +106,4 @@ def _points(records: DataFrame, number: str) -> DataFrame:
         "lon": text.second_field(record).try_cast("double"),
     }
     pairs = records.where(text.is_pair(record, number))
-    return usable_points(pairs.withColumns(position).drop("record"))
+    return usable_points(with_parsed(pairs, **position).drop("record"))

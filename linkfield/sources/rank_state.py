@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkfield.frames import with_parsed
 from linkfield.functions import text
 from linkfield.functions.geometry import all_finite
 from linkfield.storage.folders import Folder
@@ -20,11 +21,11 @@ RANK_FIELD = "substring_index(state, ',R:', -1)"
 
 def check_state_lines(lines: DataFrame) -> DataFrame:
     """Add ``is_valid`` to lines of unknown origin, and ``node, next_node, pagerank`` if it holds."""
-    parsed = lines.withColumn("state", F.trim("line", F.lit(" \t"))).selectExpr(
-        "*",
-        f"try_cast({NODE_FIELD} AS bigint) AS node",
-        f"nullif(try_cast({NEXT_FIELD} AS bigint), 0) AS next_node",
-        f"try_cast({RANK_FIELD} AS double) AS pagerank",
+    parsed = with_parsed(
+        with_parsed(lines, state=F.trim("line", F.lit(" \t"))),
+        node=F.expr(f"try_cast({NODE_FIELD} AS bigint)"),
+        next_node=F.expr(f"nullif(try_cast({NEXT_FIELD} AS bigint), 0)"),
+        pagerank=F.expr(f"try_cast({RANK_FIELD} AS double)"),
     )
     is_well_formed = text.matches(F.col("state"), STATE_LINE)
     is_valid = is_well_formed & (F.col("node") != 0) & all_finite("pagerank")

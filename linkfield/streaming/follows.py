@@ -93,9 +93,10 @@ def report_closures(
         key = [name for name in rows.columns if name != "change_id"]
         return rows.groupBy(*key).agg(F.min("change_id").alias("change_id"))
 
+    cycle = "x bigint, y bigint, z bigint, new_edges int"
     tables = {
         "new_edges": StoredTable("src bigint, dst bigint, change_id bigint", lowest_number),
-        "closures": StoredTable("x bigint, y bigint, z bigint, new_edges int, change_id bigint", lowest_number),
+        "closures": StoredTable(f"{cycle}, change_id bigint", lowest_number),
     }
     store = Store(Folder(log.sparkSession, table), tables)
 

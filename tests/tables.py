@@ -116,13 +116,14 @@ def _odd_changes(edges: list[tuple]) -> list[tuple]:
     for change_id, pair in enumerate(pairs, start=-70):
         changed_at = start + timedelta(hours=12 * rng.randrange(8))
         received_at = changed_at + timedelta(seconds=rng.choice([-5, 0, 3600, 3601, 10**6]))
-        changes.append((change_id, *pair, rng.choice(kinds), changed_at if change_id % 17 else None, received_at))
+        times = changed_at if change_id % 17 else None, received_at
+        changes.append((change_id, *pair, rng.choice(kinds), *times))
     return changes + changes[::3] + changes[5:6] * 90
 
 
 def _odd_edge_lines() -> list[str | None]:
-    malformed = [None, "", " \t", ",", ",,5", ",5", "5,", "10", "src,dst", "﻿1,2", "1, 2", "7.0,1"]
-    malformed += ["１,２", "1, 2", '"1","2"', "1,NULL", "1,None", f"1,{2**63}", "5,6,7", "1,2\u0085"]
+    malformed = [None, "", " \t", ",", ",,5", ",5", "5,", "10", "src,dst", "\ufeff1,2", "1, 2", "7.0,1"]
+    malformed += ["１,２", "1,\u00a02", '"1","2"', "1,NULL", "1,None", f"1,{2**63}", "5,6,7", "1,2\u0085"]
     unusual = ["1,2 3,4\t2,3", "8,9,,", "2,3\r", "3,1\n", " +3,01\f-4,1000", "0" * 30 + "7,1001", "x 3,1"]
     unusual += [f"{LOWEST_ID},{HIGHEST_ID}", " ".join(f"{fan},9" for fan in range(120))]
     return malformed + unusual + [f"{src},{dst}" for src, dst in random_edges(4, 14, 160)]
@@ -139,8 +140,9 @@ def _odd_incident_lines() -> list[str | None]:
     rng = random.Random(5)
     days = ["2024-02-29", "2023-02-29", "2023-7-4", "", "2023-12-31", "0000-01-01", "0001-01-01"]
     offences = ["THEFT", " theft ", '"THEFT, ""MINOR"""', "ÄRGER", "", '""', "NULL"]
-    locations = ['"(0, 0)"', '"(-0.0,+0)"', '"( 95.5 , .5 )"', "", '"(1e1, 2)"', '"(, 2)"', '"1, 2"', '"(5., 1)"']
-    lines = [HEADER, "﻿" + HEADER, None, "", "x)", "(1,2),,,", '1,2,"torn', 'a,)("3,"(4)")', ",)"]
+    locations = ['"(0, 0)"', '"(-0.0,+0)"', '"( 95.5 , .5 )"']
+    locations += ["", '"(1e1, 2)"', '"(, 2)"', '"1, 2"', '"(5., 1)"']
+    lines = [HEADER, "\ufeff" + HEADER, None, "", "x)", "(1,2),,,", '1,2,"torn', 'a,)("3,"(4)")', ",)"]
     lines += ['R7,,,,,,,"(1, 2)"', '"007",,,,,,,"(1, 2)"', '8,,,a"b,,,,"(1, 2)"', '9,,,,,,,,"(1, 2)"']
     lines += ['99,,,,,,"' + 'long, ""quoted""\n' * 3000 + '","(3, 4)"', '98,,,,,,,"(1, 2)"\r', "97,,,,,,,"]
     for _ in range(120):

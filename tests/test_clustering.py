@@ -53,7 +53,8 @@ def test_an_empty_center_stays_or_is_refilled(spark):
 @pytest.mark.parametrize("k", [1, 9, 40])
 def test_the_nearest_center_matches_brute_force(spark, k):
     centers = np.vstack([SCATTERED[:k], SCATTERED[: k - 1]])
-    labelled = kmeans.with_nearest_center(point_table(spark, SCATTERED), Centers(list(range(2 * k - 1)), centers))
+    numbered = Centers(list(range(len(centers))), centers)
+    labelled = kmeans.with_nearest_center(point_table(spark, SCATTERED), numbered)
     found = np.array(rows_of(labelled.drop("lat", "lon")))
     assert found[:, 1:].T == approx(np.array(brute_force.assign(SCATTERED, centers)))
 

@@ -17,7 +17,7 @@ from linkfield.operators.pagerank import pagerank, pagerank_run
 from linkfield.operators.skew import HotKeys, Lookup
 from linkfield.operators.traversal import hop_distances
 from linkfield.operators.two_steps import TwoSteps, audiences, suggestions
-from linkfield.plans import paths_sql
+from linkfield.plans.paths_sql import FOLLOW_SUGGESTIONS, TWO_HOP_AUDIENCE
 from tests import brute_force
 from tests.sql_support import assert_same_table, run_sql
 from tests.tables import edge_table, random_edges, rows_of
@@ -55,7 +55,8 @@ def test_rows_are_numbered_across_partitions(spark, as_if_large):
 
 def test_counts_are_placed_as_numbers_and_as_text(spark):
     counts = small_table(spark, [(3, 100), (2, 80), (1, 9), (0, 80)], "account_id bigint, followers bigint")
-    assert rows_of(degrees.follower_ranking(counts)) == [(0, 80, 2, 2), (1, 9, 4, 1), (2, 80, 3, 3), (3, 100, 1, 4)]
+    ranking = rows_of(degrees.follower_ranking(counts))
+    assert ranking == [(0, 80, 2, 2), (1, 9, 4, 1), (2, 80, 3, 3), (3, 100, 1, 4)]
 
 
 def test_pages_are_full_except_the_last(spark, either_scale):
@@ -118,7 +119,7 @@ def test_overlapping_hubs_leave_audiences_and_suggestions_exact(spark, as_if_lar
         edges += [(hub, idol) for idol in draw.sample(range(300), 120)]
     table = edge_table(spark, [*edges, (7, 10)])
     assert len(TwoSteps(table).bridges) == 3
-    results = {paths_sql.TWO_HOP_AUDIENCE: audiences(table), paths_sql.FOLLOW_SUGGESTIONS: suggestions(table, 5)}
+    results = {TWO_HOP_AUDIENCE: audiences(table), FOLLOW_SUGGESTIONS: suggestions(table, 5)}
     for sql, result in results.items():
         assert_same_table(result.toArrow(), run_sql(tmp_path, sql, follow_edges=table.toArrow()))
 
@@ -167,7 +168,8 @@ def test_a_long_chain_is_one_weak_component(spark):
 def test_strong_components_match_brute_force(spark):
     row_of_cycles = [e for i in range(200, 212, 2) for e in ((i, i + 1), (i + 1, i), (i + 1, i + 2))]
     edges = random_edges(4, 120, 170) + row_of_cycles
-    assert rows_of(components.strong_components(edge_table(spark, edges))) == brute_force.strong_components(edges)
+    found = components.strong_components(edge_table(spark, edges))
+    assert rows_of(found) == brute_force.strong_components(edges)
 
 
 def test_the_nearest_source_wins_and_then_the_lowest(spark):

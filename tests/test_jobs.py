@@ -91,7 +91,8 @@ def test_the_staged_count_continues_after_its_last_finished_stage(spark, text, o
     monkeypatch.setattr(triangles, "distinct_two_paths", stop)
     assert rows_of(triangles.count_in_stages(spark, source, out, max_id=1000)) == [(3, 3, 3, 1)]
     assert sorted(lines_in(out / "edges")) == ["1,2", "2,3", "3,1"]
-    assert sorted(lines_in(out / "paths")) == sorted(lines_in(out / "closed_paths")) == ["1,2,3", "2,3,1", "3,1,2"]
+    for stage in ("paths", "closed_paths"):
+        assert sorted(lines_in(out / stage)) == ["1,2,3", "2,3,1", "3,1,2"]
 
 
 @pytest.mark.parametrize("method", ["intersect", "shuffle", "replicate"])
@@ -113,7 +114,8 @@ def test_repeats_of_the_closing_edge_do_not_multiply_probes(spark, text, out):
 def test_chains_are_ranked_round_by_stored_round(spark, out):
     pagerank.rank_chains(spark, out, length=2, rounds=1)
     assert sorted(lines_in(out / "heads")) == ["1", "3"]
-    assert sorted(lines_in(out / "round-0000")) == ["1-V:2,R:0.25", "2-V:0,R:0.25", "3-V:4,R:0.25", "4-V:0,R:0.25"]
+    start = sorted(lines_in(out / "round-0000"))
+    assert start == ["1-V:2,R:0.25", "2-V:0,R:0.25", "3-V:4,R:0.25", "4-V:0,R:0.25"]
     first_files = sorted((out / "round-0001").iterdir())
     ranks = [rank for _, _, rank in rows_of(pagerank.rank_chains(spark, out, length=2, rounds=2))]
     assert ranks == approx([0.18890625, 0.31109375] * 2)
@@ -187,7 +189,8 @@ def test_hotspots_reuse_the_finished_cleaning(spark, text, points_and_centers, o
     for _ in range(2):
         assert rows_of(incidents.fit_hotspots(*arguments).select("cluster_no", "points")) == [(3, 3), (7, 3)]
     assert "12.0,10.0" in lines_in(out / "cleaned" / "positions")
-    assert rows_of(spark.read.parquet(str(out / "cleaned" / "skipped"))) == [(1, "a.txt", HEADER, "no_location")]
+    skipped = spark.read.parquet(str(out / "cleaned" / "skipped"))
+    assert rows_of(skipped) == [(1, "a.txt", HEADER, "no_location")]
 
 
 def test_a_sweep_fits_only_the_unfinished_ks(spark, text, tmp_path, monkeypatch):
@@ -240,7 +243,8 @@ def test_the_chosen_k_is_the_number_of_groups(spark, tmp_path, out):
     corners = [(0, 0), (0, 50), (50, 0), (50, 50)]
     positions = [(lat + a / 10, lon + b / 10) for lat, lon in corners for a, b in TWO_GROUPS]
     rows = [(i, None, None, *position) for i, position in enumerate(positions)]
-    chosen = clustering.fit_at_elbow(spark, write_parquet(tmp_path / "in.parquet", "incident_points", rows), out)
+    source = write_parquet(tmp_path / "in.parquet", "incident_points", rows)
+    chosen = clustering.fit_at_elbow(spark, source, out)
     assert rows_of(chosen.select("k", "points")) == [(4, 6)] * 4
     assert len(lines_in(out / "curve")) == 10
 
@@ -256,7 +260,8 @@ def test_an_edge_file_is_loaded_once(spark, text, out):
 
 def test_compaction_reports_what_it_left_out(spark, tmp_path, out):
     rows = [(1, 2)] * 3 + [(2, 1), (4, 4), (None, 1), (None, None), (None, None)]
-    compact = edge_tables.compact_edges(spark, write_parquet(tmp_path / "in.parquet", "follow_edges", rows), out)
+    source = write_parquet(tmp_path / "in.parquet", "follow_edges", rows)
+    compact = edge_tables.compact_edges(spark, source, out)
     assert rows_of(compact) == [(1, 2, 3), (2, 1, 1)]
     assert json.loads((out / "_report.json").read_text()) == {"null_rows": 3, "self_follows": 1, "repeats": 2}
 

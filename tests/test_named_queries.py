@@ -21,3 +21,8 @@ def test_query_equals_its_sql(spark, data_dir, name):
 @pytest.mark.parametrize("name", GUARANTEES)
 def test_query_keeps_its_guarantees(spark, data_dir, name):
     GUARANTEES[name](QUERIES[name](spark, data_dir).toArrow().to_pandas(), data_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in GUARANTEES if name.startswith(("approx", "kmeans_large"))])
+def test_guarantees_hold_once_sketches_and_samples_are_full(spark, medium_dir, name):
+    GUARANTEES[name](QUERIES[name](spark, medium_dir).toArrow().to_pandas(), medium_dir)

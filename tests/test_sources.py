@@ -28,7 +28,12 @@ def test_edge_tokens(spark):
     lines = line_table(spark, "1,2 3,4", "5,6,7", "8,9,", "10", "", None, f"+01,-2\tx,1 1,{2**63}")
     assert rows_of(edges.token_edges(lines)) == [(1, -2), (1, 2), (3, 4), (8, 9)]
     problems = edges.edge_tokens(lines).select("line_id", "token_no", "problem").dropna()
-    assert rows_of(problems) == [(2, 1, "wrong_arity"), (4, 1, "wrong_arity"), (7, 2, "bad_ids"), (7, 3, "bad_ids")]
+    assert rows_of(problems) == [
+        (2, 1, "wrong_arity"),
+        (4, 1, "wrong_arity"),
+        (7, 2, "bad_ids"),
+        (7, 3, "bad_ids"),
+    ]
 
 
 def test_the_three_rules_for_malformed_records(spark):
@@ -43,7 +48,7 @@ def test_the_three_rules_for_malformed_records(spark):
 def test_locations_are_cut_from_the_end_of_a_line(spark):
     lines = line_table(spark, '90001,"(34.05, -118.24)"', "id,location", "", "x)", '"(, n/a)",,', None)
     assert rows_of(incidents.location_texts(lines)) == [(1, "34.05", "-118.24"), (5, "", "n/a")]
-    problems = [problem for _, problem in rows_of(incidents.located_lines(lines).select("line_id", "problem"))]
+    problems = [row["problem"] for row in incidents.located_lines(lines).orderBy("line_id").collect()]
     assert problems == [None, "no_location", "no_location", "no_location", "unreadable", "no_location"]
 
 
@@ -98,6 +103,7 @@ def test_a_head_that_is_no_number_fails(spark, tmp_path):
 def test_a_state_survives_its_text_form(spark, tmp_path):
     state = [(-2, -1, 2.0**-10), (-1, 0, 5e-324), (0, None, 1 / 3), (2**63 - 1, None, 0.25)]
     folder = Folder(spark, tmp_path / "state")
-    rank_state.write_state(small_table(spark, state, "node bigint, next_node bigint, pagerank double"), folder)
+    table = small_table(spark, state, "node bigint, next_node bigint, pagerank double")
+    rank_state.write_state(table, folder)
     assert rows_of(rank_state.read_state(folder)) == state
     assert "-2-V:-1,R:9.765625E-4" in lines_in(tmp_path / "state")

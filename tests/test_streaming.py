@@ -62,7 +62,8 @@ def test_counts_are_current_after_each_text_file(spark, tmp_path):
     inbox, table = tmp_path / "inbox", tmp_path / "counts"
     assert rows_of(streams.count_followers(spark, write_text(inbox), table)) == []
     assert rows_of(streams.count_followers(spark, write_text(inbox, a="1,2 3,2\n"), table)) == [(2, 2)]
-    assert rows_of(streams.count_followers(spark, write_text(inbox, b="1,2\n2,1\n"), table)) == [(1, 1), (2, 3)]
+    write_text(inbox, b="1,2\n2,1\n")
+    assert rows_of(streams.count_followers(spark, inbox, table)) == [(1, 1), (2, 3)]
 
 
 def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
