@@ -1,4 +1,4 @@
-"""The numpy arithmetic that clustering tasks apply to one block of points at a time.
+"""The numpy arithmetic that tasks apply to one block of points or one batch of edges at a time.
 
 A block of points is an array of shape (dimension, points); centers have shape (k, dimension).
 """
@@ -86,6 +86,17 @@ def silhouette_sums(
     return np.bincount(labels, weights * scores, len(centers))
 
 
+def lowest_connected(src: np.ndarray, dst: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes, numbered from 0, the lowest one that the edges connect it to."""
+    roots = np.arange(nodes)
+    while (apart := roots[src] != roots[dst]).any():
+        src, dst = roots[src[apart]], roots[dst[apart]]
+        np.minimum.at(roots, np.maximum(src, dst), np.minimum(src, dst))
+        while not np.array_equal(roots, jumped := roots[roots]):
+            roots = jumped
+    return roots
+
+
 def seed_centers(sample: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
     """Up to k start centers that suit a small weighted sample of distinct points.
 

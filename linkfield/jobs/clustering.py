@@ -227,7 +227,8 @@ def _fit_draws(
     with Points(rows) as points:
         for k, fit, is_final in lloyd(points, positions_of(drawn), moved_at_most(distance)):
             if is_final:
-                models[k] = DrawnModel([row.asDict() for row in drawn[k]], fit.rounds, fit.sse, fit.clusters())
+                start = [row.asDict() for row in drawn[k]]
+                models[k] = DrawnModel(start, fit.rounds, fit.sse, fit.clusters())
                 stored.write_note(f"k-{k}.json", asdict(models[k]))
                 log.info("k = %d: sse %s after %d rounds", k, fit.sse, fit.rounds)
     return dict(sorted(models.items()))

@@ -65,17 +65,14 @@ def _move_accounts(edges: DataFrame, sweeps: int) -> Lookup:
         return accounts
     links = accounts.attach(ends.where("account_id != target"), "target", strength="strength")
     with routed(links, accounts) as routes:
-        current = checkpoint(accounts.table.withColumn("volume", F.col("strength")).repartition("account_id"))
-        for remaining in reversed(range(sweeps)):
-            moved = checkpoint(_sweep(current.table, routes, accounts.totals["strength"]))
-            current.discard()
-            current = moved
-            if remaining:
-                volumes = moved.table.groupBy("label").agg(F.sum("strength").alias("volume"))
-                current = checkpoint(sized_join(moved.table, volumes, ["label"], accounts.rows))
-                moved.discard()
-    labels = Lookup(current.table, "account_id", weight="degree")
-    current.discard()
+        state = checkpoint(accounts.table.withColumn("volume", F.col("strength")).repartition("account_id"))
+        for sweep in range(sweeps):
+            if sweep:
+                volumes = state.table.groupBy("label").agg(F.sum("strength").alias("volume"))
+                state = state.succeeded_by(sized_join(state.table, volumes, ["label"], accounts.rows))
+            state = state.succeeded_by(_sweep(state.table, routes, accounts.totals["strength"]))
+    labels = Lookup(state.table, "account_id", weight="degree")
+    state.discard()
     accounts.discard()
     return labels
 

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkfield.functions.kernels import lowest_connected
 from linkfield.operators.degrees import degrees
 from linkfield.operators.routes import routed
 from linkfield.operators.skew import Lookup, is_broadcastable, sized_join
-from linkfield.storage.scratch import checkpoint, save
+from linkfield.storage.scratch import Saved, checkpoint, save
 
 # The first merging steps share one hash, under which the winner of a hub's neighbourhood keeps
 # winning and swallows the giant component. Later ones draw anew, which is what shortens chains.
 STEPS_WITH_FIRST_HASH = 3
+# Most searches end within this many steps. Longer ones are following a chain, and start to jump.
+STEPS_BEFORE_JUMPING = 20
 
+LOWEST_HASH = -(2**63)
 WAYS = ("forward", "backward")
 
 
@@ -23,16 +31,16 @@ def weak_components(edges: DataFrame) -> DataFrame:
     """Per account, the lowest id and the size of the piece of the graph that it belongs to.
 
     The graph is shrunk over and over: each account merges into the one with the lowest hash
-    among itself and its neighbours. Every step removes a share of the accounts, so even a long
-    chain takes only logarithmically many. The merges are then followed back to the accounts.
+    that any one batch of edges connects it to. Every step removes a share of the accounts, so even
+    a long chain takes only logarithmically many. The merges are then followed back to the accounts.
     """
     *steps, last = _merge_steps(edges)
-    labels, count = last.table.drop("degree"), last.rows
+    labels, size = last.table.drop("degree"), last.rows
     for step in reversed(steps):
-        if not is_broadcastable(edges.sparkSession, count):
+        if not is_broadcastable(edges.sparkSession, size):
             labels = save(labels).table
-        followed = sized_join(step.table, labels.toDF("label", "final"), ["label"], count, how="left")
-        labels, count = followed.selectExpr("account_id", "coalesce(final, label) AS label"), step.rows
+        followed = sized_join(step.table, labels.toDF("label", "final"), ["label"], size, how="left")
+        labels, size = followed.selectExpr("account_id", "coalesce(final, label) AS label"), step.rows
     labels = save(labels).table
     for step in (*steps, last):
         step.discard()
@@ -55,8 +63,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
     busiest = accounts.table.orderBy(F.expr("double(in_degree) * out_degree").desc(), "account_id")
     found = [accounts.table.selectExpr("account_id", "degree", "bigint(NULL) AS label")]
     while accounts.rows:
-        owners = busiest.limit(1) if len(found) == 1 else accounts.table
-        labels = _spread_both_ways(remaining, accounts, owners, seed=len(found))
+        leader = busiest.first()["account_id"] if len(found) == 1 else None
+        labels = _spread_both_ways(remaining, accounts, len(found), leader)
         found.append(labels.table.where("forward = backward").select("account_id", "degree", "forward"))
         undecided = labels.attach_to_ends(remaining, *WAYS).where(
             "src_forward <=> dst_forward AND src_backward <=> dst_backward"
@@ -89,16 +97,28 @@ def describe_groups(members: DataFrame, facts: DataFrame | None = None, **totals
 
 def _merge_steps(edges: DataFrame) -> list[Lookup]:
     """For each step until no edge is left, the ``label`` that each of its accounts merges into."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ends, hashes = np.concatenate(batch.columns[:2]), np.concatenate(batch.columns[2:])
+            _, first, index, degree = np.unique_all(hashes)
+            accounts = ends[first]
+            choice = accounts[lowest_connected(*np.split(index, 2), len(accounts))]
+            yield pa.record_batch({"account_id": accounts, "choice": choice, "degree": degree})
+
     steps: list[Lookup] = []
     shrunk = None
     while shrunk is None or shrunk.rows:
         seed = max(len(steps) + 1, STEPS_WITH_FIRST_HASH)
-        choices = edges.selectExpr(
-            "explode(array(src, dst)) AS account_id",
-            f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst) AS choice",
-        )
-        merges = choices.groupBy("account_id").agg(
-            F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS label"), F.expr("count(*) AS degree")
+        merges = (
+            edges.selectExpr("bigint(src) AS src", "bigint(dst) AS dst")
+            .selectExpr("*", f"xxhash64({seed}, src)", f"xxhash64({seed}, dst)")
+            .mapInArrow(choose, "account_id bigint, choice bigint, degree bigint")
+            .groupBy("account_id")
+            .agg(
+                F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS label"),
+                F.expr("sum(degree) AS degree"),
+            )
         )
         steps.append(Lookup(merges, "account_id", weight="degree"))
         between = (
@@ -115,32 +135,43 @@ def _merge_steps(edges: DataFrame) -> list[Lookup]:
     return steps
 
 
-def _spread_both_ways(edges: DataFrame, accounts: Lookup, owners: DataFrame, seed: int) -> Lookup:
-    """Add to the accounts the first owner that reaches each, and the first that each reaches.
+def _spread_both_ways(edges: DataFrame, accounts: Lookup, seed: int, leader: int | None) -> Lookup:
+    """Add to each account the first account that reaches it, and the first that it reaches.
 
-    These are ``forward`` and ``backward``. Owners are ordered by a hash of their id, and an
-    account passes a label on only in the step after it got it.
+    These are ``forward`` and ``backward``. Accounts are ordered by a hash of their id, after the
+    ``leader`` if there is one. A leader spreads its label alone, unless that takes too long.
     """
     links = edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (account_id, target, is_forward)")
+    own_labels = accounts.table.selectExpr("account_id", *(f"account_id AS {way}" for way in WAYS))
     merged = []
     for way in WAYS:
-        first = f"min_by({way}, nvl2({way}, xxhash64({seed}, {way}), NULL))"
-        known = f"max(if(is_known, {way}, NULL))"
-        merged += [F.expr(f"{first} AS {way}"), F.expr(f"nullif({first}, {known}) AS new_{way}")]
+        label = F.col(way)
+        order = F.when(label == leader, LOWEST_HASH).when(label.isNotNull(), F.xxhash64(F.lit(seed), label))
+        first, known = F.min_by(label, order), F.max(F.when(F.col("is_known"), label))
+        merged += [first.alias(way), F.nullif(first, known).alias(f"new_{way}")]
     has_news = F.expr("coalesce(new_forward, new_backward) IS NOT NULL")
-    own_labels = [f"account_id AS {prefix}{way}" for way in WAYS for prefix in ("", "new_")]
-    state = checkpoint(owners.selectExpr("account_id", *own_labels), news=F.count_if(has_news))
+    start = own_labels if leader is None else own_labels.where(F.col("account_id") == leader)
+    state = checkpoint(start.withColumns({f"new_{way}": F.col(way) for way in WAYS}))
     with routed(links, accounts) as routes:
-        while state.totals["news"]:
-            kept = state.table.selectExpr("account_id", *WAYS, "true AS is_known")
+        for step in count(1):
             offers = routes.send(state.table.where(has_news)).selectExpr(
-                "target", "if(is_forward, new_forward, NULL)", "if(is_forward, NULL, new_backward)", "false"
+                "target", "if(is_forward, new_forward, NULL)", "if(is_forward, NULL, new_backward)"
             )
-            updated = kept.union(offers).where("coalesce(forward, backward) IS NOT NULL")
-            updated = updated.groupBy("account_id").agg(*merged)
-            previous, state = state, checkpoint(updated, news=F.count_if(has_news))
-            previous.discard()
+            if step > STEPS_BEFORE_JUMPING:
+                offers = reduce(DataFrame.union, [offers, own_labels, *(_jumps(state, way) for way in WAYS)])
+            kept = state.table.selectExpr("account_id", *WAYS, "true AS is_known")
+            updated = kept.union(offers.withColumn("is_known", F.lit(False))).dropna("all", subset=WAYS)
+            state = state.succeeded_by(updated.groupBy("account_id").agg(*merged), news=F.count_if(has_news))
+            if not state.totals["news"]:
+                break
     labelled = accounts.table.join(state.table, "account_id", "left")
     labels = Lookup(labelled.select("account_id", "degree", *WAYS), "account_id", weight="degree")
     state.discard()
     return labels
+
+
+def _jumps(state: Saved, way: str) -> DataFrame:
+    """Offer each account the label of its label, which carries labels down a chain in leaps."""
+    holders = state.table.selectExpr("account_id AS holder", f"{way} AS account_id")
+    jumped = sized_join(holders, state.table.select("account_id", way), ["account_id"], state.rows)
+    return jumped.select("holder", *(F.col(way) if name == way else F.lit(None) for name in WAYS))

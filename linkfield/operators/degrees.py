@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkfield.frames import side_by_side
 from linkfield.functions.random import uniform
 from linkfield.operators.numbering import number_rows
 from linkfield.operators.skew import Lookup
@@ -116,7 +117,10 @@ def follower_ranking(counts: DataFrame) -> DataFrame:
 
     Accounts with equal counts keep their order, so one sort gives both places.
     """
-    ahead = Lookup(accounts_ahead(counts), "followers", weight="accounts")
-    ranked = number_rows(counts, "place", follower_order())
+    ahead, ranked = side_by_side(
+        counts.sparkSession,
+        lambda: Lookup(accounts_ahead(counts), "followers", weight="accounts"),
+        lambda: number_rows(counts, "place", follower_order()),
+    )
     ranked = ahead.attach(ranked, "followers", shift="ahead_as_text - ahead")
     return ranked.selectExpr("account_id", "followers", "place", "place + shift AS text_place")

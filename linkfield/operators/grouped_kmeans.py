@@ -36,8 +36,8 @@ NEXT_CENTERS = """
 def fit_groups(rows: DataFrame, group: str, row_id: str, k: int, seed: int = SEED) -> DataFrame:
     """``cluster_no, lat, lon, points, sse`` of k non-empty clusters for each value of ``group``.
 
-    A group with fewer positions has one cluster for each. Every group stops when its own fit has
-    settled, so its result does not depend on the other groups.
+    The group is a text or integer column. A group with fewer positions has one cluster for each.
+    Every group stops when its own fit has settled, so its result does not depend on the others.
     """
     grouped = rows.where(F.col(group).isNotNull())
     positions = save(distinct_positions(grouped, [group, *POSITION], row_id))

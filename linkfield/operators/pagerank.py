@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from linkfield.operators.degrees import degrees
 from linkfield.operators.routes import Routes, routed
 from linkfield.operators.skew import Lookup
-from linkfield.storage.scratch import Saved, checkpoint, save
+from linkfield.storage.scratch import Saved, save
 
 DAMPING = 0.85
 # Extrapolating over six rounds cancels the swings of closed groups with periods 1, 2, 3 and 6.
@@ -129,8 +129,7 @@ class PageRank:
         self._replace(self._state.table.withColumns(columns))
 
     def _replace(self, state: DataFrame) -> None:
-        previous, self._state = self._state, checkpoint(state, **self._totals)
-        previous.discard()
+        self._state = self._state.succeeded_by(state, **self._totals)
 
 
 @contextmanager

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from linkfield.session import BROADCAST_ROWS, HOT_KEY_ROWS, PARTITION_ROWS
 from linkfield.storage.scratch import save
 
+Key = int | str
+
 # Any key beyond this many has under a thousandth of the rows, and takes the ordinary path.
 MAX_HOT_KEYS = 1000
 # Slices land on partitions by hash, so several per partition even out better than one.
@@ -30,10 +32,10 @@ def heaviest(table: DataFrame, weight: Column) -> list[Row]:
 class HotKeys:
     """Keys with too many rows for one task, and the number of slices that each is cut into."""
 
-    slices: Mapping[Hashable, int]
+    slices: Mapping[Key, int]
 
     @classmethod
-    def sized(cls, spark: SparkSession, weights: Mapping[Hashable, float]) -> HotKeys:
+    def sized(cls, spark: SparkSession, weights: Mapping[Key, float]) -> HotKeys:
         rows_per_slice = HOT_KEY_ROWS.of(spark)
         most = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
         return cls({key: min(math.ceil(rows / rows_per_slice), most) for key, rows in weights.items()})
@@ -53,12 +55,13 @@ class HotKeys:
         return bool(self.slices)
 
     def contain(self, key: str) -> Column:
-        return F.col(key).isin(list(self.slices)) if self else F.lit(False)
+        """Whether a row's key is hot."""
+        return F.expr(f"`{key}` IN ({', '.join(map(_literal, self.slices))})" if self else "false")
 
     def slices_of(self, key: str) -> Column:
         """The number of slices of a row's key; 1 for an ordinary key."""
-        by_key = F.create_map(*(F.lit(value) for item in self.slices.items() for value in item))
-        return F.when(self.contain(key), by_key[F.col(key)]).otherwise(1)
+        entries = ", ".join(f"{_literal(value)}, {count}" for value, count in self.slices.items())
+        return F.when(self.contain(key), F.expr(f"map({entries})[`{key}`]")).otherwise(1)
 
     def slice_for(self, key: str, *by: str) -> Column:
         """The slice of a row, chosen by the ``by`` columns; always 0 for an ordinary key."""
@@ -190,3 +193,8 @@ class Lookup:
         for end in ("src", "dst"):
             edges = self.attach(edges, end, how, **{f"{end}_{name}": name for name in names})
         return edges
+
+
+def _literal(key: Key) -> str:
+    """A key as SQL, since a thousand ``lit`` columns take seconds to build. Hex needs no escaping."""
+    return f"string(X'{key.encode().hex()}')" if isinstance(key, str) else f"{key:d}L"

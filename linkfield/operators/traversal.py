@@ -31,8 +31,8 @@ def hop_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
                 "target AS account_id", "hops + 1 AS hops", "source_id AS offer"
             )
             candidates = reached.table.unionByName(offers, allowMissingColumns=True)
-            previous, reached = reached, checkpoint(candidates.groupBy("account_id").agg(*merged))
-            previous.discard()
-            if reached.rows == previous.rows:
+            before = reached.rows
+            reached = reached.succeeded_by(candidates.groupBy("account_id").agg(*merged))
+            if reached.rows == before:
                 break
     return reached.table

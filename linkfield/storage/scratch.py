@@ -10,7 +10,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 from typing import Any
 
@@ -21,6 +21,10 @@ from linkfield.storage.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A checkpoint inherits the size estimate of its plan, and a loop that joins its state to itself
+# squares that number each time, until planning stalls. A written table starts from its true size.
+CHECKPOINTS_IN_A_ROW = 12
+
 _application_roots: dict[tuple[str, str], str] = {}
 _open_scope: ContextVar[ExitStack | None] = ContextVar("open_scope", default=None)
 
@@ -32,11 +36,19 @@ class Saved:
     table: DataFrame
     totals: dict[str, Any]
     discard: Callable[[], None]
+    predecessors: int = 0
 
     @property
     def rows(self) -> int:
         return self.totals["rows"]
 
+    def succeeded_by(self, rows: DataFrame, **totals: Column) -> Saved:
+        """Checkpoint the next state of a loop, and discard this one."""
+        predecessors = self.predecessors + 1
+        successor = (checkpoint if predecessors % CHECKPOINTS_IN_A_ROW else save)(rows, **totals)
+        self.discard()
+        return replace(successor, predecessors=predecessors)
+
 
 def shared_location(spark: SparkSession) -> str:
     """The folder that all executors of the session can read and write."""

@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.ui.retainedExecutions": 10,
+        "spark.sql.codegen.cache.maxEntries": 2000,
         "spark.log.level": "OFF",
     }
     session = build_session("tests", settings)

@@ -14,6 +14,7 @@ from linkfield.operators.communities import communities
 from linkfield.operators.link_prediction import score_candidates
 from linkfield.operators.numbering import number_rows
 from linkfield.operators.pagerank import pagerank, pagerank_run
+from linkfield.operators.routes import Routes
 from linkfield.operators.skew import HotKeys, Lookup
 from linkfield.operators.traversal import hop_distances
 from linkfield.operators.two_steps import TwoSteps, audiences, suggestions
@@ -25,6 +26,10 @@ from tests.tables import edge_table, random_edges, rows_of
 ONE_TRIANGLE = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 1), (2, 5)]
 
 
+def chain(spark, edges: int):
+    return spark.range(edges).selectExpr("id AS src", "id + 1 AS dst")
+
+
 def largest_share(rows) -> float:
     sizes = Counter(row[0] for row in rows.select(F.spark_partition_id()).collect())
     return max(sizes.values()) / sizes.total()
@@ -161,8 +166,17 @@ def test_no_ranks_without_a_favourite_in_the_graph(spark):
 
 
 def test_a_long_chain_is_one_weak_component(spark):
-    pieces = components.weak_components(spark.range(1000).selectExpr("id AS src", "id + 1 AS dst"))
-    assert rows_of(pieces) == [(account, 0, 1001) for account in range(1001)]
+    pieces = components.weak_components(chain(spark, 30_000).repartition(7, "src"))
+    assert rows_of(pieces) == [(account, 0, 30_001) for account in range(30_001)]
+
+
+def test_a_long_ring_is_one_strong_component_within_few_steps(spark, monkeypatch):
+    steps, send = [], Routes.send
+    monkeypatch.setattr(Routes, "send", lambda *arguments: steps.append(1) or send(*arguments))
+    ring = chain(spark, 2000).union(edge_table(spark, [(2000, 3)]))
+    expected = [(a, a, 1, False) if a < 3 else (a, 3, 1998, True) for a in range(2001)]
+    assert rows_of(components.strong_components(ring)) == expected
+    assert len(steps) < 60
 
 
 def test_strong_components_match_brute_force(spark):

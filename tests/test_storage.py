@@ -88,6 +88,15 @@ def test_temporary_tables_end_with_their_block(spark):
     assert outside.table.count() == 2
 
 
+def test_a_loop_that_joins_its_state_to_itself_keeps_a_sane_size_estimate(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "CHECKPOINTS_IN_A_ROW", 3)
+    state = scratch.checkpoint(spark.range(3))
+    for _ in range(6):
+        state = state.succeeded_by(state.table.join(state.table, "id"))
+    assert rows_of(state.table) == [(0,), (1,), (2,)]
+    assert "E+" not in state.table._jdf.queryExecution().optimizedPlan().stats().simpleString()
+
+
 def test_settings_are_restored_after_a_failure(spark):
     before = spark.conf.getAll
     with pytest.raises(KeyError), configured(spark, {"spark.sql.shuffle.partitions": 3, "spark.made.up": 1}):
