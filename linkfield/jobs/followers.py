@@ -28,16 +28,17 @@ def rank_followers(
 
     ``counts`` gets account,followers lines and is reused by a restart. ``ranking`` gets
     "account followers" lines, ordered across its files; with ``textual`` the counts are compared
-    as text and the folder is ``text_ranking``. The counts are returned.
+    as text and the folder is ``text_ranking``.
     """
     job = job_folder(spark, output, source=source)
     counted, ranked = job / "counts", job / ("text_ranking" if textual else "ranking")
     if not counted.is_finished():
         write_delimited(follower_counts(read_edges(spark, source)), counted)
     counts = read_delimited(counted, "account_id bigint, followers bigint")
+    ranking = counts.orderBy(*follower_order(textual))
     if not ranked.is_finished():
-        write_delimited(counts.orderBy(*follower_order(textual)), ranked, separator=" ")
-    return counts
+        write_delimited(ranking, ranked, separator=" ")
+    return ranking
 
 
 def count_by_line(spark: SparkSession, source: Location, output: Location) -> DataFrame:

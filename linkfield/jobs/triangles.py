@@ -53,7 +53,8 @@ def count_walks(
     """Count triangles as closed three-step walks, with one record per line and repeats kept.
 
     The one-row table also tells the number of ``skipped_lines``; with ``strict``, a malformed
-    line fails the run. Every ``method`` gives the same count, but only the first is safe from hubs.
+    line fails the run. Every ``method`` gives the same count: by intersecting neighbour lists,
+    by shuffle joins, or by joins with a copy of the edges in every task.
     """
     records = line_records(read_lines(spark, source), strict).select("src", "dst")
     records = save(records, skipped=F.expr(f"count_if(NOT ({IS_EDGE}))"))

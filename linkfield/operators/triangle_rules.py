@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkfield.frames import side_by_side, small_table
-from linkfield.operators.degrees import edge_copies, rough_degrees
-from linkfield.operators.paths import busiest_accounts, join_steps, link_copies, neighbour_totals
+from linkfield.operators.degrees import edge_copies
+from linkfield.operators.paths import link_copies, neighbour_totals
 from linkfield.operators.skew import is_broadcastable, shuffled
-from linkfield.operators.triangles import SIDES, RankedNeighbours
+from linkfield.operators.triangles import RankedNeighbours, heavy_accounts, with_direction
 from linkfield.sources.edges import within_ceiling
 from linkfield.storage.scratch import save
 
@@ -106,19 +106,28 @@ def compare_rules(edges: DataFrame) -> DataFrame:
 
 
 def closed_walks_by_join(edges: DataFrame, replicate: bool) -> DataFrame:
-    """``edges, walks_hits`` by the plain method: join two steps, then join the closing edge.
+    """``edges, walks_hits`` by joins alone: two steps, and then the edge that closes them.
 
-    Its work grows with the number of paths, so it suits graphs without accounts that have both
-    many followers and many followees. With ``replicate``, the edges are broadcast to every task
-    if their count allows it, and no path is shuffled.
+    Only the rotation of a walk with its lowest-ranked account in the middle is built, so no path
+    leads through a hub. With ``replicate``, the edges are broadcast to every task if their count
+    allows it, and no path is shuffled.
     """
-    saved = save(edge_copies(edges), edges=F.sum("copies"))
-    first, second, closing = (saved.table.toDF(*side) for side in SIDES)
-    if replicate and is_broadcastable(edges.sparkSession, saved.rows):
-        walks = first.join(F.broadcast(second), "y").join(F.broadcast(closing), ["z", "x"])
+    heavy = heavy_accounts(edges)
+    on_the_spot = F.expr("sum(if(src = dst, copies * copies * copies, 0))")
+    ranked = save(with_direction(edge_copies(edges), heavy), edges=F.sum("copies"), loops=on_the_spot)
+    falls = F.expr("NOT rises AND src != dst")
+    first = ranked.table.where(falls).drop("rises").toDF("x", "y", "xy")
+    second = ranked.table.where(~falls).drop("rises").toDF("y", "z", "yz")
+    closing = ranked.table.drop("rises").toDF("z", "x", "zx")
+    if replicate and is_broadcastable(edges.sparkSession, ranked.rows):
+        paths = first.join(F.broadcast(second), "y").withColumn("paths", F.expr("xy * yz"))
+        walks = paths.join(F.broadcast(closing), ["z", "x"])
     else:
-        paths = join_steps(first, shuffled(second, saved.rows), busiest_accounts(rough_degrees(saved.table)))
-        walks = paths.join(shuffled(closing, saved.rows), ["z", "x"])
+        # Very many paths may join the same two hubs, so they are added up before the shuffle.
+        paths = first.join(shuffled(second, ranked.rows), "y").groupBy("z", "x")
+        walks = paths.agg(F.expr("sum(xy * yz) AS paths")).join(shuffled(closing, ranked.rows), ["z", "x"])
+    heavy.discard()
     return walks.selectExpr(
-        f"{saved.totals['edges'] or 0}L AS edges", "coalesce(sum(xy * yz * zx), 0) AS walks_hits"
+        f"{ranked.totals['edges'] or 0}L AS edges",
+        f"3 * coalesce(sum(paths * zx), 0) + {ranked.totals['loops'] or 0} AS walks_hits",
     )

@@ -26,6 +26,18 @@ SIDES = (("x", "y", "xy"), ("y", "z", "yz"), ("z", "x", "zx"))
 SHAPES = ("cycle", "transitive", "pair_followed", "pair_following", "pair_mixed", "two_mutual", "all_mutual")
 
 
+def heavy_accounts(edges: DataFrame) -> Lookup:
+    """The accounts that rank by their ``degree``, above all others."""
+    degrees = rough_degrees(edges).selectExpr("account_id", "in_degree + out_degree AS degree")
+    return Lookup(degrees.where(f"degree > {LIGHT_DEGREE}"), "account_id", weight="degree")
+
+
+def with_direction(edges: DataFrame, heavy: Lookup) -> DataFrame:
+    """Add whether each edge ``rises``: whether its dst ranks above its src, ties going by id."""
+    rises = "if(src_degree <=> dst_degree, src < dst, nvl(src_degree, 0) < nvl(dst_degree, 0)) AS rises"
+    return heavy.attach_to_ends(edges, "degree", how="left").selectExpr(*edges.columns, rises)
+
+
 class RankedNeighbours:
     """For every account, the higher-ranked accounts that it ``follows`` and is ``followed_by``.
 
@@ -34,12 +46,9 @@ class RankedNeighbours:
 
     def __init__(self, rows: DataFrame):
         edges = without_self_follows(rows)
-        degrees = rough_degrees(edges).selectExpr("account_id", "in_degree + out_degree AS degree")
-        heavy = Lookup(degrees.where(f"degree > {LIGHT_DEGREE}"), "account_id", weight="degree")
-        rises = "if(src_degree <=> dst_degree, src < dst, nvl(src_degree, 0) < nvl(dst_degree, 0))"
+        heavy = heavy_accounts(edges)
         lists = (
-            heavy.attach_to_ends(edges, "degree", how="left")
-            .selectExpr("src", "dst", f"{rises} AS rises")
+            with_direction(edges, heavy)
             .groupBy(F.expr("if(rises, src, dst) AS account"))
             .agg(
                 F.expr("collect_set(if(rises, dst, NULL)) AS follows"),

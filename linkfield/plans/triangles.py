@@ -33,12 +33,12 @@ def triangle_probe_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triangle_count_walks_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed walks of the edge table by two shuffle joins, as a check on the other methods."""
-    return _walk_count(triangle_rules.closed_walks_by_join(edge_rows(spark, data_dir), False))
+    return _join_walks(spark, data_dir, replicate=False)
 
 
 def triangle_count_walks_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed walks of the edge table by replicated joins, the quickest way on a small graph."""
-    return _walk_count(triangle_rules.closed_walks_by_join(edge_rows(spark, data_dir), True))
+    return _join_walks(spark, data_dir, replicate=True)
 
 
 def triangle_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,5 +88,6 @@ def approx_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.triangle_count(edge_rows(spark, data_dir), relative_error=0.05)
 
 
-def _walk_count(totals: DataFrame) -> DataFrame:
+def _join_walks(spark: SparkSession, data_dir: str, replicate: bool) -> DataFrame:
+    totals = triangle_rules.closed_walks_by_join(edge_rows(spark, data_dir), replicate)
     return totals.selectExpr("edges", "walks_hits AS closed_walks", "walks_hits div 3 AS triangles")

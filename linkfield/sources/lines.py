@@ -7,11 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkfield.session import BROADCAST_ROWS
 from linkfield.sources.tables import stream_parquet
 from linkfield.storage.folders import Location
 
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
 
+SPLIT = ["file_path", "file_block_start", "file_block_length"]
+# Small inputs are split by the number of cores, which can change between two scans.
+RESPLIT = "text files were split anew while being numbered; set spark.sql.files.minPartitionNum"
+
 
 def is_table(source: Location) -> bool:
     """Locations whose name ends in ``.parquet`` are tables; all others are text."""
@@ -33,19 +38,17 @@ def stream_lines(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def _number_lines(text: DataFrame) -> DataFrame:
-    """Number lines from 1 by file path and position, without shuffling them.
+    """Number lines from 1 by file path and position.
 
     A line's number is its position in its file split plus the lines of all earlier splits. Only
     the table of splits is sorted, and Catalyst drops the join if nobody reads ``line_id``.
     """
-    split = ["file_path", "file_block_start"]
-    lines = text.selectExpr("value", *(f"_metadata.{name}" for name in [*split, "file_name"]))
+    lines = text.selectExpr("value", *(f"_metadata.{name}" for name in [*SPLIT, "file_name"]))
     lines = lines.withColumn("position", F.monotonically_increasing_id())
-    lines_so_far = F.sum("lines").over(Window.orderBy(*split))
-    shifts = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-        .select(*split, (lines_so_far - F.col("last_position")).alias("shift"))
-    )
-    numbered = lines.join(shifts, split, "left")
-    return numbered.selectExpr("position + shift AS line_id", "file_name", "value AS line")
+    splits = lines.groupBy(*SPLIT).agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    splits = splits.withColumn("so_far", F.expr("sum(last - first + 1)").over(Window.orderBy(*SPLIT)))
+    most_splits = len(text.inputFiles()) + text.rdd.getNumPartitions()
+    if most_splits <= BROADCAST_ROWS.of(text.sparkSession):
+        splits = F.broadcast(splits)
+    line_id = f"if(position BETWEEN first AND last, so_far - (last - position), raise_error('{RESPLIT}'))"
+    return lines.join(splits, SPLIT, "left").selectExpr(f"{line_id} AS line_id", "file_name", "value AS line")

@@ -105,6 +105,7 @@ def test_triangles_at_a_two_sided_hub_need_no_listing_of_its_paths(spark):
     totals = triangle_rules.ceiling_totals(edges).first()
     assert totals["simple_hits"] == 3 * spokes
     assert totals["paths"] == spokes**2 + 2 * spokes
+    assert triangle_rules.closed_walks_by_join(edges, replicate=False).first()["walks_hits"] == 3 * spokes
 
 
 def test_audiences_and_suggestions_need_no_listing_of_the_paths_through_hubs(spark):

@@ -1,6 +1,8 @@
 """Streams give the batch result, however their rows are ordered, cut into batches and replayed."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -66,6 +68,24 @@ def test_counts_are_current_after_each_text_file(spark, tmp_path):
     assert rows_of(streams.count_followers(spark, inbox, table)) == [(1, 1), (2, 3)]
 
 
+def test_a_continuous_stream_takes_files_until_it_is_stopped(spark, tmp_path):
+    inbox, table = tmp_path / "inbox", tmp_path / "counts"
+    with ThreadPoolExecutor() as threads:
+        running = threads.submit(streams.count_followers, spark, write_text(inbox), table, "100 milliseconds")
+        try:
+            for number in range(2):
+                write_text(tmp_path, delivery="1,2\n")
+                (tmp_path / "delivery.txt").rename(inbox / f"{number}.txt")
+                deadline = time.monotonic() + 60
+                while not (table / f"load-{number:08d}").exists() and time.monotonic() < deadline:
+                    time.sleep(0.1)
+                spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result()) == [(2, 2)]
+
+
 def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
     (tmp_path / "counts" / "load-00000003").mkdir(parents=True)
     with pytest.raises(Exception, match="ahead of its checkpoint"):
