@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkfield.frames import cached, small_table
-from linkfield.operators.cluster_reports import as_starts, cluster_table, elbow
+from linkfield.operators.cluster_reports import as_starts, cluster_table, elbow, fit_from
 from linkfield.operators.kmeans import (
     CONVERGENCE_DISTANCE,
     SEED,
@@ -205,12 +205,6 @@ def fit_at_elbow(
     return clusters.select(F.lit(k).alias("k"), "*", curve.alias("sse_curve"))
 
 
-def fit_from(rows: DataFrame, start: Centers) -> Fit | None:
-    """The customary fit from stored centers, or None if there are none."""
-    with Points(rows) as points:
-        return fit_models(points, as_starts({0: start})).get(0)
-
-
 def write_centers(clusters: DataFrame, job: Folder) -> None:
     """Write ``centers`` in the form of a table of start centers, so that other jobs can use them."""
     centers = clusters.selectExpr("int(count(*) OVER ()) AS k", "cluster_no", *POSITION)

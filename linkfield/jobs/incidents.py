@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkfield.frames import side_by_side
-from linkfield.jobs.clustering import fit_from, write_centers
-from linkfield.operators.cluster_reports import cluster_table
+from linkfield.jobs.clustering import write_centers
+from linkfield.operators.cluster_reports import cluster_table, fit_from
 from linkfield.sources.incidents import (
     incident_records,
     latest_reports,

@@ -37,6 +37,18 @@ def cluster_table(spark: SparkSession, fit: Fit | None, numbers: Sequence[int] =
     return small_table(spark, [(number, *cluster) for number, cluster in numbered], schema)
 
 
+def fit_from(rows: DataFrame, start: Centers) -> Fit | None:
+    """The customary fit from stored centers, or None if there are none."""
+    with Points(rows) as points:
+        return fit_models(points, as_starts({0: start})).get(0)
+
+
+def fitted_members(rows: DataFrame, start: Centers) -> DataFrame:
+    """Add to each row the ``cluster_no`` and ``sq_dist`` of its center after that fit."""
+    fit = fit_from(rows, start)
+    return with_nearest_center(rows, Centers(start.numbers, fit.centers) if fit else start)
+
+
 def one_round(rows: DataFrame, center_sets: Mapping[int, Centers]) -> DataFrame:
     """For each stored center: its points, their error, their mean and how far off that is."""
     report = [

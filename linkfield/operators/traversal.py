@@ -2,37 +2,36 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkfield.operators.degrees import degrees
 from linkfield.operators.routes import routed
 from linkfield.operators.skew import Lookup
-from linkfield.storage.scratch import checkpoint
+from linkfield.storage.scratch import Saved
 
 
 def hop_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The fewest ``hops`` from any source to each reachable account, and the lowest such source.
 
     ``sources`` lists ``account_id`` values; those that are in no edge are ignored. The search is
-    breadth-first: only the accounts found in one step send messages in the next.
+    breadth-first: a step shuffles only the offers of the accounts that the step before has found.
     """
-    accounts = Lookup(degrees(edges), "account_id", weight="out_degree")
-    known = accounts.table.join(sources, "account_id", "left_semi")
-    reached = checkpoint(known.selectExpr("account_id", "0 AS hops", "account_id AS source_id"))
-    links = edges.selectExpr("src AS account_id", "dst AS target")
-    merged = F.min("hops").alias("hops"), F.expr("coalesce(min(source_id), min(offer)) AS source_id")
-    with routed(links, accounts) as routes:
-        accounts.discard()
-        for hops in count():
-            offers = routes.send(reached.table.where(f"hops = {hops}")).selectExpr(
-                "target AS account_id", "hops + 1 AS hops", "source_id AS offer"
+    listed = sources.selectExpr("account_id", "0 AS hops", "account_id AS source_id").distinct()
+    start = degrees(edges).join(listed, "account_id", "left").withColumn("is_new", F.expr("hops = 0"))
+    found = F.count_if("is_new")
+    accounts = Lookup(start, "account_id", weight="out_degree", found=found)
+    state = Saved(accounts.table, accounts.totals, accounts.discard)
+    nearest = F.expr("min(hops) + 1 AS offered_hops"), F.expr("min(source_id) AS offered_source")
+    with routed(edges.selectExpr("src AS account_id", "dst AS target"), accounts) as routes:
+        while state.totals["found"]:
+            offers = routes.send(state.table.where("is_new")).groupBy(F.col("target").alias("account_id"))
+            updated = state.table.join(offers.agg(*nearest).hint("shuffle_hash"), "account_id", "left")
+            updated = updated.selectExpr(
+                "account_id",
+                "coalesce(hops, offered_hops) AS hops",
+                "coalesce(source_id, offered_source) AS source_id",
+                "hops IS NULL AND offered_hops IS NOT NULL AS is_new",
             )
-            candidates = reached.table.unionByName(offers, allowMissingColumns=True)
-            before = reached.rows
-            reached = reached.succeeded_by(candidates.groupBy("account_id").agg(*merged))
-            if reached.rows == before:
-                break
-    return reached.table
+            state = state.succeeded_by(updated, found=found)
+    return state.table.where("hops IS NOT NULL").select("account_id", "hops", "source_id")

@@ -38,6 +38,12 @@ def cluster_composition_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.export_composition(spark, source, centers, new_output(spark), HOT_SPOTS)
 
 
+def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each located incident with its hot spot after the fit from the stored centers."""
+    points = incident_points(spark, data_dir).select("point_id", "lat", "lon")
+    return cluster_reports.fitted_members(points, stored_centers(spark, data_dir))
+
+
 def elbow_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error curve over k from the stored centers, for a person to read the elbow from."""
     source, centers = table_path(data_dir, "incident_points"), table_path(data_dir, "start_centers")

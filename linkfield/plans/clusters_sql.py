@@ -42,6 +42,11 @@ WITH RECURSIVE {POINTS}, {HOT_SPOTS}, {_fit("points")}
 SELECT cluster_no, lat, lon, points, sse, rounds FROM {_tallied("points", "fitted")}
 """
 
+CLUSTER_MEMBERS = f"""
+WITH RECURSIVE {POINTS}, {HOT_SPOTS}, {_fit("points")}
+SELECT point_id, lat, lon, cluster_no, sq_dist FROM {assigned("points", "fitted")}
+"""
+
 ELBOW_TABLE_JOB = f"""
 WITH RECURSIVE {POINTS}, {CENTERS}, {_fit("points")}
 SELECT k, rounds, sum(sse) AS sse, sum(sse) / nullif(lag(sum(sse)) OVER (ORDER BY k), 0) AS sse_ratio

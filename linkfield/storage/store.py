@@ -22,6 +22,7 @@ from linkfield.storage.folders import Folder
 Merge = Callable[[DataFrame], DataFrame]
 
 LOADS_BEFORE_COMPACTION = 16
+MOST_UNMERGED_LOADS = 256
 
 
 @dataclass(frozen=True)
@@ -85,63 +86,65 @@ class Store:
 
     def last_load(self) -> int:
         """The number of the latest finished load, -1 before the first."""
-        return max(self._numbers("load") + self._numbers("snapshot"), default=-1)
+        return max((number for number, _ in self._history()), default=-1)
 
     def holds(self, name: str) -> bool:
         """Whether any load has written to a table."""
-        return bool(self._paths(name))
+        return bool(self._parts(name))
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. Later loads do not change the returned DataFrame."""
-        spark, table, paths = self.folder.spark, self.tables[name], self._paths(name)
-        if not paths:
+        spark, table, parts = self.folder.spark, self.tables[name], self._parts(name)
+        if not parts:
             return small_table(spark, [], table.schema)
-        rows = spark.read.schema(table.schema).parquet(*paths)
-        return table.merge(rows) if table.merge and len(paths) > 1 else rows
+        rows = spark.read.schema(table.schema).parquet(*(part.path for part in parts))
+        return table.merge(rows) if table.merge and len(parts) > 1 else rows
 
     @contextmanager
     def loading(self, number: int | None = None) -> Iterator[Load]:
         """Write a load in a ``with`` block. It takes the next number, or a stream's batch id."""
         number = self.last_load() + 1 if number is None else number
-        with self._at("load", number).publishing() as draft:
+        with self._at(number, "load").publishing() as draft:
             yield Load(draft)
-        oldest, *later = self._current()
-        # Waiting until the later loads are a fair share of the table keeps all rewriting linear.
-        is_due = later and len(later) % LOADS_BEFORE_COMPACTION == 0
-        if is_due and 4 * sum(folder.size() for folder in later) >= oldest.size():
-            self.compact()
+        if due := [name for name in self.tables if self._is_due_for_compaction(name)]:
+            with self.replacing(number) as snapshot:
+                snapshot.write_all(**{name: self.read(name) for name in due})
 
     @contextmanager
     def replacing(self, number: int | None = None) -> Iterator[Load]:
-        """Like ``loading``, for a snapshot that takes the place of everything before it."""
+        """Like ``loading``, for a snapshot: the tables that it writes replace their earlier rows."""
         number = self.last_load() + 1 if number is None else number
-        with self._at("snapshot", number).publishing() as draft:
+        with self._at(number, "snapshot").publishing() as draft:
             yield Load(draft)
 
-    def compact(self) -> None:
-        """Merge all loads so far into a snapshot, so that reading need not merge them again."""
-        if len(self._current()) > 1:
-            with self.replacing(self.last_load()) as snapshot:
-                for name in filter(self.holds, self.tables):
-                    snapshot.write(name, self.read(name))
-
     def superseded(self) -> list[str]:
-        """The folders that a snapshot has replaced. Their owner may expire them."""
-        current = {folder.path for folder in self._current()}
-        stored = (self._at(kind, no) for kind in ("snapshot", "load") for no in self._numbers(kind))
-        return [folder.path for folder in stored if folder.path not in current]
-
-    def _paths(self, name: str) -> list[str]:
-        return [(load / name).path for load in self._current() if (load / name).exists()]
-
-    def _current(self) -> list[Folder]:
-        snapshot = max(self._numbers("snapshot"), default=-1)
-        loads = [self._at("load", no) for no in self._numbers("load") if no > snapshot]
-        return loads if snapshot < 0 else [self._at("snapshot", snapshot), *loads]
-
-    def _numbers(self, kind: str) -> list[int]:
-        matches = (re.fullmatch(rf"{kind}-([0-9]+)", name) for name in self.folder.names())
-        return sorted(int(match[1]) for match in matches if match)
-
-    def _at(self, kind: str, number: int) -> Folder:
+        """The folders whose rows a snapshot has replaced. Their owner may expire them."""
+        current = {part.path for name in self.tables for part in self._parts(name)}
+        stored = (self._at(*entry) / name for entry in self._history() for name in self.tables)
+        return [part.path for part in stored if part.path not in current and part.exists()]
+
+    def _is_due_for_compaction(self, name: str) -> bool:
+        """Waiting until the later loads are a fair share of a table keeps the rewriting linear."""
+        parts = self._parts(name)
+        later = parts[1:]
+        if not later or len(later) % LOADS_BEFORE_COMPACTION:
+            return False
+        return len(later) >= MOST_UNMERGED_LOADS or 4 * sum(part.size() for part in later) >= parts[0].size()
+
+    def _parts(self, name: str) -> list[Folder]:
+        """The folders with the current rows of a table: its last snapshot and the loads since."""
+        parts = []
+        for number, kind in reversed(self._history()):
+            if (part := self._at(number, kind) / name).exists():
+                parts.append(part)
+                if kind == "snapshot":
+                    break
+        return parts[::-1]
+
+    def _history(self) -> list[tuple[int, str]]:
+        """The finished folders in order. A snapshot sorts after the load with its number."""
+        matches = (re.fullmatch("(load|snapshot)-([0-9]+)", name) for name in self.folder.names())
+        return sorted((int(match[2]), match[1]) for match in matches if match)
+
+    def _at(self, number: int, kind: str) -> Folder:
         return self.folder / f"{kind}-{number:08d}"

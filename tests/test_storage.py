@@ -139,7 +139,19 @@ def test_many_loads_are_compacted_without_removing_any(counts, monkeypatch):
     assert folders == {"snapshot-00000002", "load-00000003"}
     assert rows_of(counts.read("counts")) == [("a", 4)]
     assert counts.read("log").count() == 4
-    assert [Path(path).exists() for path in counts.superseded()] == [True] * 3
+    replaced = [f"{counts.folder.path}/load-{no:08d}/{name}" for no in range(3) for name in ("counts", "log")]
+    assert counts.superseded() == replaced
+    assert all(Path(path).exists() for path in replaced)
+
+
+def test_compaction_leaves_a_table_without_new_loads_alone(spark, counts, monkeypatch):
+    monkeypatch.setattr(store, "LOADS_BEFORE_COMPACTION", 1)
+    add(counts, ("a", 1))
+    with counts.loading() as load:
+        load.write("counts", small_table(spark, [("a", 2)], COUNTS))
+    assert {file.parent.parent.name for file in files_of(counts.read("log"))} == {"load-00000000"}
+    assert {file.parent.parent.name for file in files_of(counts.read("counts"))} == {"snapshot-00000001"}
+    assert rows_of(counts.read("counts")) == [("a", 3)]
 
 
 @pytest.mark.parametrize("ids", [[], [7], [-(2**63), 0, 0, 5, 2**63 - 1]])
