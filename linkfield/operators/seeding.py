@@ -91,7 +91,8 @@ def importance_sample(
     importance = sum(F.nanvl(F.coalesce(share, F.lit(0.0)), F.lit(0.0)) for share in shares)
     chances = positions.withColumn("chance", F.least(importance * (size / len(shares)), F.lit(1.0)))
     sample = chances.where(uniform(seed, *columns) <= F.col("chance"))
-    return sample.withColumn("weight", F.expr("weight / chance"))
+    # The last bits of a chance depend on the order of summing, and would decide ties between seeds.
+    return sample.withColumn("weight", F.expr("round(weight / chance, 3)"))
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Every named query on sample data, on odd rows and on empty tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkfield.plans import named_queries
 from tests.guarantees import GUARANTEES
@@ -26,3 +27,10 @@ def test_query_keeps_its_guarantees(spark, data_dir, name):
 @pytest.mark.parametrize("name", [name for name in GUARANTEES if name.startswith(("approx", "kmeans_large"))])
 def test_guarantees_hold_once_sketches_and_samples_are_full(spark, medium_dir, name):
     GUARANTEES[name](QUERIES[name](spark, medium_dir).toArrow().to_pandas(), medium_dir)
+
+
+@pytest.mark.parametrize("name", ["kmeans_large_k", "kmeans_per_area"])
+def test_seeded_fits_do_not_depend_on_the_layout_of_the_table(spark, medium_dir, tmp_path, name):
+    points = spark.read.parquet(f"{medium_dir}/incident_points.parquet")
+    points.orderBy(F.rand(1)).repartition(5).write.parquet(f"{tmp_path}/incident_points.parquet")
+    assert_same_table(*(QUERIES[name](spark, folder).toArrow() for folder in (medium_dir, str(tmp_path))))
