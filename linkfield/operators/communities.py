@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from linkfield.operators.components import describe_groups
 from linkfield.operators.paths import link_copies
 from linkfield.operators.routes import Routes, routed
-from linkfield.operators.skew import Lookup, sized_join
+from linkfield.operators.skew import HotKeys, Lookup, sized_join
 from linkfield.storage.scratch import checkpoint, save
 
 # Accounts move all at once, so neighbours could trade places for ever. Two rules prevent that.
@@ -70,14 +70,14 @@ def _move_accounts(edges: DataFrame, sweeps: int) -> Lookup:
             if sweep:
                 volumes = state.table.groupBy("label").agg(F.sum("strength").alias("volume"))
                 state = state.succeeded_by(sized_join(state.table, volumes, ["label"], accounts.rows))
-            state = state.succeeded_by(_sweep(state.table, routes, accounts.totals["strength"]))
+            state = state.succeeded_by(_sweep(state.table, routes, accounts.hot, accounts.totals["strength"]))
     labels = Lookup(state.table, "account_id", weight="degree")
     state.discard()
     accounts.discard()
     return labels
 
 
-def _sweep(state: DataFrame, routes: Routes, total_strength: int) -> DataFrame:
+def _sweep(state: DataFrame, routes: Routes, hubs: HotKeys, total_strength: int) -> DataFrame:
     """Let each account choose among its own community and those of its neighbours.
 
     An account's ``strength`` is the weight of its links, and ``volume`` is that of its community.
@@ -87,7 +87,7 @@ def _sweep(state: DataFrame, routes: Routes, total_strength: int) -> DataFrame:
     offers = routes.send(state.drop("strength")).where(HAS_TURN).select("target", *offer, "weight")
     choices = state.selectExpr("account_id", *offer, "0L AS weight").union(offers)
     # Offers hardly repeat within a task, so they go to their account before they are added up.
-    choices, account = routes.hubs.gather(choices, "account_id", by="label")
+    choices, account = hubs.gather(choices, "account_id", by="label")
     gain = f"shared - strength * ((volume - if(is_own, strength, 0)) / {total_strength}) + {TIE_BREAK}"
     best = (
         choices.groupBy(*account, *offer)

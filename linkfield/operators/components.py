@@ -15,7 +15,7 @@ from linkfield.functions.kernels import lowest_connected
 from linkfield.operators.degrees import degrees
 from linkfield.operators.routes import routed
 from linkfield.operators.skew import Lookup, is_broadcastable, sized_join
-from linkfield.storage.scratch import Saved, checkpoint, save
+from linkfield.storage.scratch import Saved, checkpoint, releasing_scratch, save
 
 # The first merging steps share one hash, under which the winner of a hub's neighbourhood keeps
 # winning and swallows the giant component. Later ones draw anew, which is what shortens chains.
@@ -28,7 +28,13 @@ WAYS = ("forward", "backward")
 
 
 def weak_components(edges: DataFrame) -> DataFrame:
-    """Per account, the lowest id and the size of the piece of the graph that it belongs to.
+    """Per account, the lowest id and the size of the piece of the graph that it belongs to."""
+    return describe_groups(component_labels(edges)).toDF("account_id", "component_id", "component_size")
+
+
+@releasing_scratch
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``account_id, label``, where the label is one of the accounts that edges connect it to.
 
     The graph is shrunk over and over: each account merges into the one with the lowest hash
     that any one batch of edges connects it to. Every step removes a share of the accounts, so even
@@ -41,10 +47,7 @@ def weak_components(edges: DataFrame) -> DataFrame:
             labels = save(labels).table
         followed = sized_join(step.table, labels.toDF("label", "final"), ["label"], size, how="left")
         labels, size = followed.selectExpr("account_id", "coalesce(final, label) AS label"), step.rows
-    labels = save(labels).table
-    for step in (*steps, last):
-        step.discard()
-    return describe_groups(labels).toDF("account_id", "component_id", "component_size")
+    return labels
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -66,7 +69,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         leader = busiest.first()["account_id"] if len(found) == 1 else None
         labels = _spread_both_ways(remaining, accounts, len(found), leader)
         found.append(labels.table.where("forward = backward").select("account_id", "degree", "forward"))
-        undecided = labels.attach_to_ends(remaining, *WAYS).where(
+        undecided = labels.attach_to_ends(labels.thinned(remaining), *WAYS).where(
             "src_forward <=> dst_forward AND src_backward <=> dst_backward"
             " AND (src_forward = src_backward) IS NOT TRUE"
         )
@@ -76,7 +79,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     members = reduce(DataFrame.union, found).groupBy("account_id")
     members = members.agg(F.expr("max(degree) AS degree"), F.expr("nvl(max(label), account_id) AS label"))
     members = Lookup(members, "account_id", weight="degree")
-    exits = members.attach_to_ends(edges, "label")
+    exits = members.attach_to_ends(members.thinned(edges), "label")
     exits = exits.selectExpr("src_label AS label", "src_label = dst_label AS stays_inside")
     described = describe_groups(members.table, exits, is_trap=F.expr("every(stays_inside) IS TRUE"))
     return described.toDF("account_id", "component_id", "component_size", "is_trap")
@@ -123,7 +126,7 @@ def _merge_steps(edges: DataFrame) -> list[Lookup]:
         steps.append(Lookup(merges, "account_id", weight="degree"))
         between = (
             steps[-1]
-            .attach_to_ends(edges, "label")
+            .attach_to_ends(edges if shrunk else steps[-1].thinned(edges), "label")
             .where("src_label != dst_label")
             .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
         )

@@ -28,6 +28,7 @@ def paged_followers(edges: DataFrame, page_size: int) -> DataFrame:
     of hubs are range-sorted across many tasks instead.
     """
     hubs = HotKeys.counted(edges, "dst")
+    marked = hubs.with_slices(edges, "dst")
 
     def pages(numbered: DataFrame) -> DataFrame:
         page_no = F.expr(f"int((position - 1) div {page_size}) + 1 AS page_no")
@@ -35,13 +36,13 @@ def paged_followers(edges: DataFrame, page_size: int) -> DataFrame:
             F.expr("sort_array(collect_list(src)) AS follower_ids")
         )
 
-    ordinary = edges.where(~hubs.contain("dst")).repartition("dst").distinct()
+    ordinary = marked.where("_slices = 1").drop("_slices").repartition("dst").distinct()
     position = F.row_number().over(Window.partitionBy("dst").orderBy("src"))
     ordinary_pages = pages(ordinary.withColumn("position", position))
     if not hubs:
         return ordinary_pages
-    of_hubs = edges.where(hubs.contain("dst")).distinct()
-    of_hubs = number_rows(of_hubs, "position", ["src"], within=["dst"], groups=len(hubs.slices))
+    of_hubs = marked.where("_slices > 1").drop("_slices").distinct()
+    of_hubs = number_rows(of_hubs, "position", ["src"], within=["dst"], groups=hubs.count)
     return ordinary_pages.union(pages(of_hubs))
 
 

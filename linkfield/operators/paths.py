@@ -2,40 +2,52 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkfield.operators.degrees import degrees, edge_copies, rough_degrees
-from linkfield.operators.skew import HotKeys, heaviest, salted_join, shuffled
+from linkfield.operators.skew import NO_HOT_KEYS, HotKeys, Lookup, salted_join
+from linkfield.session import HOT_KEY_ROWS
 
 # Copies of one edge are multiplied out in pieces of this size, which can go to different tasks.
 COPIES_PER_PIECE = 256
 # The rows that the path join reads and writes for an account.
 PATH_VOLUME = "(in_degree + 1D) * (out_degree + 1D)"
+IS_FOLLOWED = "in_degree >= out_degree"
+
+
+def busiest_accounts(account_degrees: DataFrame) -> Lookup:
+    """The accounts through which too many paths run for one task, with that number as ``volume``."""
+    volumes = account_degrees.withColumn("volume", F.expr(PATH_VOLUME))
+    return Lookup(
+        volumes.where(F.col("volume") > HOT_KEY_ROWS.of(volumes.sparkSession)),
+        "account_id",
+        weight="volume",
+        followed=F.count_if(F.expr(IS_FOLLOWED)),
+        most_followees=F.expr("nvl(max(out_degree), 0)"),
+    )
 
 
-def busiest_accounts(account_degrees: DataFrame) -> list[Row]:
-    """The accounts through which too many paths run for one task, with that number as ``weight``."""
-    return heaviest(account_degrees, F.expr(PATH_VOLUME))
-
-
-def join_steps(first: DataFrame, second: DataFrame, busiest: list[Row]) -> DataFrame:
-    """Join steps into an account ``y`` with steps out of it.
+def join_steps(first: DataFrame, second: DataFrame, busiest: Lookup, second_rows: float = math.inf) -> DataFrame:
+    """Join steps into an account ``y`` with steps out of it, by shuffle.
 
     At the busiest accounts, the side with more steps is sliced over many tasks and the other repeated.
     """
-    followed = {a["account_id"]: a["weight"] for a in busiest if a["in_degree"] >= a["out_degree"]}
-    following = {a["account_id"]: a["weight"] for a in busiest if a["in_degree"] < a["out_degree"]}
-    spark = first.sparkSession
-    return salted_join(first, second, ["y"], HotKeys.sized(spark, followed), HotKeys.sized(spark, following))
+
+    def hot(accounts: int, condition: str) -> HotKeys:
+        return HotKeys.weighed(busiest.table.where(condition), "account_id", "volume") if accounts else NO_HOT_KEYS
+
+    followed = hot(busiest.totals["followed"], IS_FOLLOWED)
+    following = hot(busiest.rows - busiest.totals["followed"], f"NOT {IS_FOLLOWED}")
+    return salted_join(first, second, ["y"], followed, following, right_rows=second_rows)
 
 
 def distinct_two_paths(edges: DataFrame) -> DataFrame:
     """The paths ``x, y, z`` with x different from z, over edges that are free of repeats."""
-    first, second = edges.toDF("x", "y"), shuffled(edges.toDF("y", "z"))
-    joined = join_steps(first, second, busiest_accounts(rough_degrees(edges)))
+    joined = join_steps(edges.toDF("x", "y"), edges.toDF("y", "z"), busiest_accounts(rough_degrees(edges)))
     return joined.where("x != z").select("x", "y", "z")
 
 
@@ -50,7 +62,7 @@ def two_paths(edges: DataFrame, returning: bool = False) -> DataFrame:
         .selectExpr("src", "dst", f"int(least(copies - earlier, {COPIES_PER_PIECE}))", "earlier")
     )
     first, second = pieces.toDF("x", "y", "xy", "xy_piece"), pieces.toDF("y", "z", "yz", "yz_piece")
-    paths = join_steps(first, shuffled(second), busiest_accounts(degrees(edges)))
+    paths = join_steps(first, second, busiest_accounts(degrees(edges)))
     if not returning:
         paths = paths.where("x != z")
     return paths.selectExpr("x", "y", "explode(array_repeat(z, xy * yz)) AS z")

@@ -7,12 +7,12 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkfield.frames import cached
-from linkfield.operators.skew import HotKeys, Lookup
-from linkfield.session import PARTITION_ROWS, configured
+from linkfield.frames import cached, collect_small
+from linkfield.operators.skew import Lookup
+from linkfield.session import HOT_KEY_ROWS, PARTITION_ROWS, configured
 
 # A smaller partition is not worth a task of its own.
 MIN_PARTITION_ROWS = 50_000
@@ -39,15 +39,15 @@ class Routes:
 
     ordinary: DataFrame
     from_hubs: DataFrame | None
-    hubs: HotKeys
+    is_hub: Column
 
     def send(self, state: DataFrame) -> DataFrame:
         """Each row of a one-row-per-account state, once for every ``target`` of its account."""
         messages = self.ordinary.join(state.hint("shuffle_hash"), "account_id")
         if self.from_hubs is None:
             return messages
-        # At most MAX_HOT_KEYS rows are broadcast.
-        hub_state = F.broadcast(state.where(self.hubs.contain("account_id")))
+        # A hub fills half a partition, so at most two rows per partition are broadcast.
+        hub_state = F.broadcast(state.where(self.is_hub))
         return messages.union(self.from_hubs.join(hub_state, "account_id"))
 
 
@@ -63,12 +63,15 @@ def routed(links: DataFrame, accounts: Lookup) -> Iterator[Routes]:
     spark = links.sparkSession
     size = accounts.totals["weight"] or 0
     partitions = partitions_for(spark, size)
-    hubs = accounts.hot_above(size / partitions / 2)
-    from_hub = hubs.contain("account_id")
+    hubs, most_links = [], max(size / partitions / 2, HOT_KEY_ROWS.of(spark))
+    if (accounts.totals["heaviest"] or 0) > most_links:
+        hubs = collect_small(accounts.table.where(F.col(accounts.weight) > most_links).select("account_id"))
+    # One SQL text, since thousands of literal columns take seconds to build.
+    from_hub = F.expr(f"account_id IN ({', '.join(f'{hub}L' for (hub,) in hubs)})" if hubs else "false")
     with configured(spark, FIXED_PLANS | {"spark.sql.shuffle.partitions": partitions}), ExitStack() as caches:
         ordinary = links.where(~from_hub).repartition(partitions, "account_id")
         ordinary = caches.enter_context(cached(ordinary))
         from_hubs = None
         if hubs:
             from_hubs = caches.enter_context(cached(links.where(from_hub).repartition(partitions)))
-        yield Routes(ordinary, from_hubs, hubs)
+        yield Routes(ordinary, from_hubs, from_hub)

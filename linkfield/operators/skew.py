@@ -3,48 +3,42 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkfield.session import BROADCAST_ROWS, HOT_KEY_ROWS, PARTITION_ROWS
 from linkfield.storage.scratch import save
 
-Key = int | str
-
-# Any key beyond this many has under a thousandth of the rows, and takes the ordinary path.
-MAX_HOT_KEYS = 1000
 # Slices land on partitions by hash, so several per partition even out better than one.
 SLICES_PER_PARTITION = 4
 
 
-def heaviest(table: DataFrame, weight: Column) -> list[Row]:
-    """The rows of a one-row-per-key table that are hot, heaviest first, with their ``weight``."""
-    weighed = table.withColumn("weight", weight)
-    hot = weighed.where(F.col("weight") > HOT_KEY_ROWS.of(table.sparkSession))
-    return hot.orderBy(F.desc("weight")).take(MAX_HOT_KEYS)
-
-
 @dataclass(frozen=True)
 class HotKeys:
-    """Keys with too many rows for one task, and the number of slices that each is cut into."""
+    """Keys with too many rows for one task: a table of ``count`` keys and their numbers of slices."""
 
-    slices: Mapping[Key, int]
+    table: DataFrame | None
+    count: int
 
     @classmethod
-    def sized(cls, spark: SparkSession, weights: Mapping[Key, float]) -> HotKeys:
-        rows_per_slice = HOT_KEY_ROWS.of(spark)
-        most = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return cls({key: min(math.ceil(rows / rows_per_slice), most) for key, rows in weights.items()})
+    def listed(cls, slices: DataFrame) -> HotKeys:
+        """From rows of a key and its number of slices."""
+        saved = save(slices.toDF("key", "slices").selectExpr("key", "int(slices)"))
+        if saved.rows:
+            return cls(saved.table, saved.rows)
+        saved.discard()
+        return NO_HOT_KEYS
 
     @classmethod
     def weighed(cls, table: DataFrame, key: str, weight: str) -> HotKeys:
-        """From a table that tells, for each key, how many rows it has."""
-        rows = heaviest(table.select(key, weight), F.col(weight))
-        return cls.sized(table.sparkSession, {row[key]: row["weight"] for row in rows})
+        """From a table in which the expression ``weight`` tells, for each key, how many rows it has."""
+        spark, rows = table.sparkSession, F.expr(weight)
+        per_slice, most = HOT_KEY_ROWS.of(spark), SLICES_PER_PARTITION * shuffle_partitions(spark)
+        return cls.listed(table.where(rows > per_slice).select(key, F.least(F.ceil(rows / per_slice), F.lit(most))))
 
     @classmethod
     def counted(cls, rows: DataFrame, key: str) -> HotKeys:
@@ -52,23 +46,35 @@ class HotKeys:
         return cls.weighed(rows.where(F.col(key).isNotNull()).groupBy(key).count(), key, "count")
 
     def __bool__(self) -> bool:
-        return bool(self.slices)
-
-    def contain(self, key: str) -> Column:
-        """Whether a row's key is hot."""
-        return F.expr(f"`{key}` IN ({', '.join(map(_literal, self.slices))})" if self else "false")
-
-    def slices_of(self, key: str) -> Column:
-        """The number of slices of a row's key; 1 for an ordinary key."""
-        entries = ", ".join(f"{_literal(value)}, {count}" for value, count in self.slices.items())
-        return F.when(self.contain(key), F.expr(f"map({entries})[`{key}`]")).otherwise(1)
+        return self.count > 0
 
-    def slice_for(self, key: str, *by: str) -> Column:
-        """The slice of a row, chosen by the ``by`` columns; always 0 for an ordinary key."""
+    def with_slices(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add ``_slices``, the number of slices of each row's key. It is 1 unless the key is hot."""
         if not self:
-            return F.lit(0)
-        chosen = F.pmod(F.xxhash64(*by), self.slices_of(key)).cast("int")
-        return F.when(self.contain(key), chosen).otherwise(0)
+            return rows.withColumn("_slices", F.lit(1))
+        spark, side = rows.sparkSession, self.table.toDF(key, "_slices")
+        if is_broadcastable(spark, self.count):
+            joined = rows.join(F.broadcast(side), key, "left")
+        else:
+            # No key is repeated more often than it has rows.
+            lanes = min(shuffle_partitions(spark), HOT_KEY_ROWS.of(spark))
+            side = side.withColumn("_lane", F.expr(f"explode(sequence(0L, {lanes - 1}L))"))
+            joined = rows.withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), F.lit(lanes)))
+            joined = joined.join(shuffled(side, self.count * lanes), [key, "_lane"], "left")
+        return joined.select(*rows.columns, F.expr("nvl(_slices, 1) AS _slices"))
+
+    def sliced(self, rows: DataFrame, key: str, *by: Column | str) -> DataFrame:
+        """Add each row's ``_slice``, chosen by the ``by`` columns. It is 0 unless the key is hot."""
+        chosen = F.when(F.col("_slices") > 1, F.pmod(F.xxhash64(*by), "_slices").cast("int")).otherwise(0)
+        return self.with_slices(rows, key).withColumn("_slice", chosen).drop("_slices")
+
+    def repeated(self, rows: DataFrame, key: str) -> DataFrame:
+        """Repeat each row for every ``_slice`` of its key. Rows that are sliced already keep theirs."""
+        first = F.col("_slice") if "_slice" in rows.columns else F.lit(0)
+        if not self:
+            return rows.withColumn("_slice", first)
+        every = F.explode(F.sequence(first, first + F.col("_slices") - 1))
+        return self.with_slices(rows, key).withColumn("_slice", every).drop("_slices")
 
     def gather(self, rows: DataFrame, key: str, by: str) -> tuple[DataFrame, list[str]]:
         """Repartition by key, slicing hot keys ``by`` another column; also name the columns used.
@@ -77,11 +83,10 @@ class HotKeys:
         """
         if not self:
             return rows.repartition(key), [key]
-        sliced = rows.withColumn("_slice", self.slice_for(key, by))
-        return sliced.repartition(key, "_slice"), [key, "_slice"]
+        return self.sliced(rows, key, by).repartition(key, "_slice"), [key, "_slice"]
 
 
-NO_HOT_KEYS = HotKeys({})
+NO_HOT_KEYS = HotKeys(None, 0)
 
 
 def salted_join(
@@ -91,24 +96,23 @@ def salted_join(
     hot_left: HotKeys,
     hot_right: HotKeys = NO_HOT_KEYS,
     how: str = "inner",
+    right_rows: float | None = None,
 ) -> DataFrame:
     """An equi-join in which each hot value of ``on[0]`` is sliced on one side and repeated on the other.
 
     No key may be hot on both sides, and ``hot_right`` is for inner joins only. The salt is a hash
     of the row, so a retried task sends every row where it went before; aggregate equal rows first.
+    With ``right_rows``, the right side is ``shuffled`` even if Spark would broadcast it.
     """
-    if not (hot_left or hot_right):
-        return left.join(right, list(on), how)
+    if hot_left or hot_right:
+        left = hot_right.repeated(hot_left.sliced(left, on[0], *left.columns), on[0])
+        right = hot_left.repeated(hot_right.sliced(right, on[0], *right.columns), on[0])
+        on = [*on, "_slice"]
+    return left.join(right if right_rows is None else shuffled(right, right_rows), list(on), how).drop("_slice")
 
-    def salted(rows: DataFrame, sliced: HotKeys, repeated: HotKeys) -> DataFrame:
-        rows = rows.withColumn("_salt", sliced.slice_for(on[0], *rows.columns))
-        if not repeated:
-            return rows
-        salts = F.sequence("_salt", F.col("_salt") + repeated.slices_of(on[0]) - 1)
-        return rows.withColumn("_salt", F.explode(salts))
 
-    left, right = salted(left, hot_left, hot_right), salted(right, hot_right, hot_left)
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def is_broadcastable(spark: SparkSession, rows: int) -> bool:
@@ -121,7 +125,7 @@ def shuffled(side: DataFrame, rows: float = math.inf) -> DataFrame:
     The side is hashed if its ``rows`` are known to fit the tasks, and sorted otherwise.
     """
     spark = side.sparkSession
-    capacity = int(spark.conf.get("spark.sql.shuffle.partitions")) * PARTITION_ROWS.of(spark)
+    capacity = shuffle_partitions(spark) * PARTITION_ROWS.of(spark)
     return side.hint("shuffle_hash" if rows <= capacity else "merge")
 
 
@@ -141,7 +145,7 @@ def sized_join(
     if is_broadcastable(rows.sparkSession, side_rows):
         return rows.join(F.broadcast(side), list(on), how)
     hot_keys = hot() if hot else HotKeys.counted(rows, on[0])
-    return salted_join(rows, shuffled(side, side_rows), on, hot_keys, how=how)
+    return salted_join(rows, side, on, hot_keys, how=how, right_rows=side_rows)
 
 
 class Lookup:
@@ -167,14 +171,10 @@ class Lookup:
 
     @cached_property
     def hot(self) -> HotKeys:
-        """The hot keys according to ``weight``."""
-        return self.hot_above(0)
-
-    def hot_above(self, weight: float) -> HotKeys:
-        """The hot keys that are heavier than that. If the totals show none, no job is run."""
-        if (self.totals["heaviest"] or 0) <= max(weight, HOT_KEY_ROWS.of(self.table.sparkSession)):
+        """The hot keys according to ``weight``. If the totals show none, no job is run."""
+        if (self.totals["heaviest"] or 0) <= HOT_KEY_ROWS.of(self.table.sparkSession):
             return NO_HOT_KEYS
-        return HotKeys.weighed(self.table.where(F.col(self.weight) > weight), self.key, self.weight)
+        return HotKeys.weighed(self.table, self.key, self.weight)
 
     def attach(self, rows: DataFrame, on: str, how: str = "inner", **columns: str) -> DataFrame:
         """Join ``rows.on`` to the key. ``columns`` maps new names to expressions over the table."""
@@ -184,17 +184,11 @@ class Lookup:
         return sized_join(rows, side, [on], self.rows * self._width, hot, how)
 
     def attach_to_ends(self, edges: DataFrame, *names: str, how: str = "inner") -> DataFrame:
-        """Add columns for both ends of a set of edges, as ``src_<name>`` and ``dst_<name>``.
-
-        Equal rows may be merged, because no salt could separate them.
-        """
-        if not self.is_small:
-            edges = edges.distinct()
+        """Add columns for both ends of every edge row, as ``src_<name>`` and ``dst_<name>``."""
         for end in ("src", "dst"):
             edges = self.attach(edges, end, how, **{f"{end}_{name}": name for name in names})
         return edges
 
-
-def _literal(key: Key) -> str:
-    """A key as SQL, since a thousand ``lit`` columns take seconds to build. Hex needs no escaping."""
-    return f"string(X'{key.encode().hex()}')" if isinstance(key, str) else f"{key:d}L"
+    def thinned(self, rows: DataFrame) -> DataFrame:
+        """For callers that ignore repeats: merge equal rows before a shuffle, as no salt can part them."""
+        return rows if self.is_small else rows.distinct()

@@ -31,7 +31,7 @@ def edges_around(edges: DataFrame, chosen: DataFrame) -> DataFrame:
     """
     ends = chosen.selectExpr("posexplode(array(src, dst)) AS (side, account)").groupBy("account")
     ends = Lookup(ends.agg(F.expr("min(side) = 0 AS is_tail"), F.expr("max(side) = 1 AS is_head")), "account")
-    marked = ends.attach_to_ends(edges.select(PAIR), "is_tail", "is_head", how="left")
+    marked = ends.attach_to_ends(ends.thinned(edges.select(PAIR)), "is_tail", "is_head", how="left")
     around = marked.where("src_is_head OR dst_is_tail OR (src_is_tail AND dst_is_head)").select(PAIR)
     return around if ends.is_small else save(around).table
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkfield.frames import small_table
 from linkfield.operators.degrees import rough_degrees
-from linkfield.operators.skew import Lookup, salted_join, shuffled, sized_join
+from linkfield.operators.skew import Lookup, salted_join, sized_join
 from linkfield.sources.edges import without_self_follows
 from linkfield.storage.scratch import save
 
@@ -48,7 +48,7 @@ class RankedNeighbours:
         edges = without_self_follows(rows)
         heavy = heavy_accounts(edges)
         lists = (
-            with_direction(edges, heavy)
+            with_direction(heavy.thinned(edges), heavy)
             .groupBy(F.expr("if(rises, src, dst) AS account"))
             .agg(
                 F.expr("collect_set(if(rises, dst, NULL)) AS follows"),
@@ -109,7 +109,7 @@ class RankedNeighbours:
         return found
 
     def _meet(self, probes: DataFrame) -> DataFrame:
-        return salted_join(probes, shuffled(self._lists, self.edges), ["account"], self._hubs)
+        return salted_join(probes, self._lists, ["account"], self._hubs, right_rows=self.edges)
 
 
 def cycles(rows: DataFrame) -> DataFrame:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkfield.operators.degrees import rough_degrees
 from linkfield.operators.numbering import number_rows
-from linkfield.operators.paths import PATH_VOLUME, busiest_accounts, join_steps
-from linkfield.operators.skew import NO_HOT_KEYS, HotKeys, Lookup, salted_join, shuffled, sized_join
+from linkfield.operators.paths import busiest_accounts, join_steps
+from linkfield.operators.skew import NO_HOT_KEYS, HotKeys, Lookup, salted_join, sized_join
 from linkfield.session import HOT_KEY_ROWS
 from linkfield.sources.edges import reversed_edges, without_self_follows
 from linkfield.storage.scratch import save
@@ -19,8 +17,8 @@ IS_EDGE = 1
 
 # A bridge has this many times more paths than edges, and more than a hot key has rows.
 BRIDGE_FACTOR = 16
-# A set of bridges is kept as the bits of one number. Further ones are treated like any account.
-MAX_BRIDGES = 63
+# The followees of a bridge are read in blocks of this many, the most promising first.
+FOLLOWEE_BLOCK = 32
 # The best candidates that bridges offer are handed to their followers in blocks of this many.
 SHORTLIST_BLOCK = 16
 
@@ -34,9 +32,9 @@ class TwoSteps:
 
     def __init__(self, rows: DataFrame):
         edges, limit = without_self_follows(rows), HOT_KEY_ROWS.of(rows.sparkSession)
-        busy = Lookup(rough_degrees(edges).where(f"{PATH_VOLUME} > {limit}"), "account_id", "out_degree")
+        self.busiest = busy = busiest_accounts(rough_degrees(edges))
         self.crowded, parted = NO_HOT_KEYS, edges.withColumn("part", F.lit(0))
-        if busy.hot:
+        if busy.totals["most_followees"] > limit:
             received = busy.attach(edges, "dst", ids="out_degree").select("src", "ids")
             held = received.union(busy.table.select("account_id", "out_degree"))
             self.crowded = HotKeys.weighed(held.groupBy("src").agg(F.sum("ids").alias("ids")), "src", "ids")
@@ -45,18 +43,11 @@ class TwoSteps:
         lists = parted.groupBy("src", "part").agg(F.collect_set("dst").alias("ids")).drop("part")
         saved = save(lists, ids=F.expr("coalesce(sum(size(ids)), 0)"))
         self.lists, self._size = saved.table, saved.totals["ids"]
-        self._busiest = busiest_accounts(busy.table) if busy.rows else []
-        self.bridges = [
-            account["account_id"]
-            for account in self._busiest
-            if account["weight"] > BRIDGE_FACTOR * max(account["in_degree"] + account["out_degree"], limit)
-        ][:MAX_BRIDGES]
-        busy.discard()
-
-    @cached_property
-    def hubs(self) -> HotKeys:
-        """The accounts with very many paths through them."""
-        return HotKeys.sized(self.lists.sparkSession, {a["account_id"]: a["weight"] for a in self._busiest})
+        self.bridges = None
+        if (busy.totals["heaviest"] or 0) > BRIDGE_FACTOR * limit:
+            is_bridge = f"volume > {BRIDGE_FACTOR} * greatest(in_degree + out_degree, {limit})"
+            bridges = Lookup(busy.table.where(is_bridge), "account_id", weight="volume")
+            self.bridges = bridges if bridges.rows else None
 
     def pairs(self, marks: DataFrame | None = None, over_bridges: bool = True) -> DataFrame:
         """``src, dst, paths, marks`` for all pairs that are one or two steps apart, or in ``marks``.
@@ -67,16 +58,16 @@ class TwoSteps:
         """
         first, second = self.lists.selectExpr("src", "explode(ids) AS y"), self.lists.toDF("y", "ids")
         if not over_bridges:
-            first, second = (side.where(~F.col("y").isin(self.bridges)) for side in (first, second))
-        received = join_steps(first, shuffled(second, self._size), self._busiest)
+            second = self.bridges.attach(second, "y", "left_anti")
+        received = join_steps(first, second, self.busiest, self._size)
         facts = received.selectExpr("src", "ids", "1 AS paths", "0 AS marks")
         facts = facts.union(self.lists.selectExpr("src", "ids", "0", str(IS_EDGE)))
         if marks is not None:
             facts = facts.union(marks.selectExpr("src", "array(dst)", "0", "marks"))
         if self.crowded:
-            to_spread = F.when(self.crowded.contain("src"), F.col("ids"))
-            facts = facts.withColumn("single", F.explode_outer(to_spread))
-            facts = facts.withColumn("ids", F.expr("nvl2(single, array(single), ids)"))
+            facts = self.crowded.with_slices(facts, "src")
+            facts = facts.withColumn("single", F.expr("explode_outer(if(_slices > 1, ids, NULL))"))
+            facts = facts.withColumn("ids", F.expr("nvl2(single, array(single), ids)")).drop("_slices")
         gathered, account = self.crowded.gather(facts, "src", by="single")
         return (
             gathered.withColumn("dst", F.explode("ids"))
@@ -89,53 +80,112 @@ class TwoSteps:
 class Bridged:
     """What is reached over bridges: accounts with both very many followers and very many followees.
 
-    Their paths are too many to list. But all ``members`` that follow the same set of bridges, a
-    ``circle``, reach the same accounts over them, so that ``reach`` is worked out once per circle.
+    Their paths are too many to list, and are never stored. Each of the ``members`` has the set of
+    ``bridges`` that it follows, and each of the ``targets`` the set of ``sponsors`` that follow it.
+    The paths between the two are what these sets share. Members with the same set, a ``circle``,
+    reach the same accounts, so that is worked out once for all of them.
     """
 
     def __init__(self, steps: TwoSteps):
         self._steps = steps
         edges = steps.lists.selectExpr("src", "explode(ids) AS dst")
-        bits = "map(" + ", ".join(f"{hub}L, {1 << i}L" for i, hub in enumerate(steps.bridges)) + ")"
-        circle = F.expr(f"bit_or({bits}[dst]) AS circle")
-        members = edges.groupBy("src").agg(circle, F.count("*").alias("degree"))
-        self.members = save(members.where("circle IS NOT NULL"))
-        crossings = (
-            self.members.table.select("circle")
-            .distinct()
-            .selectExpr("circle", f"explode({bits}) AS (src, bit)")
-            .where("circle & bit > 0")
+        members = (
+            steps.bridges.attach(edges, "dst", "left", bridge="account_id")
+            .groupBy("src")
+            .agg(F.expr("sort_array(collect_list(bridge)) AS bridges"), F.expr("count(*) AS degree"))
+            .where("size(bridges) > 0")
+            .withColumn("circle", F.expr("md5(string(bridges))"))
         )
-        onward = edges.where(F.col("src").isin(steps.bridges))
-        reached = salted_join(onward, shuffled(crossings), ["src"], steps.hubs)
-        self.reach = save(reached.groupBy("circle", "dst").agg(F.count("*").alias("bridged_paths")))
+        onward = steps.bridges.attach(steps.lists, "src", "left_semi").selectExpr("src", "explode(ids) AS dst")
+        targets = onward.groupBy("dst").agg(F.expr("sort_array(collect_list(src)) AS sponsors"))
+        self.members = save(members, ids=F.expr("nvl(sum(size(bridges) + 4), 0)"))
+        self.targets = save(targets, ids=F.expr("nvl(sum(size(sponsors)), 0)"))
 
     def pairs(self, also: DataFrame) -> DataFrame:
         """The pairs that are close without bridges, and ``also`` the given ones, with all their paths.
 
-        ``bridged_paths`` tells how many of those lead over a bridge, and is null if none does.
+        ``bridged_paths`` tells how many of those lead over a bridge.
         """
-        steps, members, reach = self._steps, self.members, self.reach
+        steps, members, targets = self._steps, self.members, self.targets
         pairs = steps.pairs(also.withColumn("marks", F.lit(0)), over_bridges=False)
-        pairs = sized_join(pairs, members.table, ["src"], members.rows, lambda: steps.crowded, "left")
-        pairs = sized_join(pairs, reach.table, ["dst", "circle"], reach.rows, lambda: steps.hubs, "left")
-        return pairs.withColumn("paths", F.expr("paths + coalesce(bridged_paths, 0)"))
+        pairs = sized_join(pairs, members.table, ["src"], members.totals["ids"], lambda: steps.crowded, "left")
+        pairs = sized_join(pairs, targets.table, ["dst"], targets.totals["ids"], how="left")
+        pairs = pairs.withColumn("bridged_paths", F.expr("nvl(array_size(array_intersect(bridges, sponsors)), 0)"))
+        return pairs.withColumn("paths", F.expr("paths + bridged_paths"))
 
     def shortlists(self, count: int) -> DataFrame:
-        """For each member, enough of its circle's best-reached accounts to hold ``count`` new ones."""
-        order = [F.desc("bridged_paths"), "dst"]
-        placed = number_rows(self.reach.table, "place", order, within=["circle"], groups=self.members.rows)
-        blocks = placed.groupBy("circle", F.expr(f"(place - 1) div {SHORTLIST_BLOCK} AS block"))
-        blocks = blocks.agg(F.collect_list("dst").alias("ids"))
-        wanted = F.expr(f"explode(sequence(0, (degree + {count}) div {SHORTLIST_BLOCK}))")
-        requests = self.members.table.withColumn("block", wanted)
-        handed = sized_join(requests, blocks, ["circle", "block"], self.reach.rows)
+        """For each member, enough of its circle's best-reached accounts to hold ``count`` new ones.
+
+        A circle first reads the leading blocks of its bridges, whose last wanted place sets a bar.
+        No target has more paths than sponsors, so only blocks that might clear the bar are read on.
+        """
+        circles = self.members.table.groupBy("circle", "bridges").agg(F.expr(f"max(degree) + {count + 1} AS wanted"))
+        blocks = self._followee_blocks()
+        is_leading = F.col("block") * FOLLOWEE_BLOCK < F.col("wanted")
+
+        def read(circles: DataFrame, condition: Column) -> DataFrame:
+            found = self._cross(circles, blocks).where(condition).selectExpr("*", "inline(targets)")
+            return found.withColumn("rank", _rank(F.size(F.array_intersect("bridges", "sponsors")), F.col("dst")))
+
+        def placed(found: DataFrame) -> DataFrame:
+            found = found.select("circle", "wanted", "rank").distinct()
+            return number_rows(found, "place", ["rank"], ["circle"], self.members.rows).where("place <= wanted")
+
+        leading = placed(read(circles, is_leading))
+        barred = circles.join(leading.where("place = wanted").selectExpr("circle", "rank AS bar"), "circle")
+        best_case = _rank(F.least("most_sponsors", F.size("bridges")), F.col("lowest_id"))
+        better = read(barred, ~is_leading & (best_case < F.col("bar"))).where("rank < bar")
+        best = placed(leading.drop("place").union(better.select("circle", "wanted", "rank")))
+        handouts = best.groupBy("circle", F.expr(f"(place - 1) div {SHORTLIST_BLOCK} AS block"))
+        handouts = save(handouts.agg(F.collect_list("rank.id").alias("ids")))
+        wanted = F.expr(f"explode(sequence(0, (degree + {count}) div {SHORTLIST_BLOCK})) AS block")
+        requests = self.members.table.select("src", "circle", wanted)
+        handed = sized_join(requests, handouts.table, ["circle", "block"], handouts.rows * SHORTLIST_BLOCK)
         return handed.selectExpr("src", "explode(ids) AS dst")
 
     def sizes(self) -> DataFrame:
-        """For each member, the number of accounts that it has ``reached`` over bridges."""
-        sizes = self.reach.table.groupBy("circle").agg(F.count("*").alias("reached"))
-        return Lookup(sizes, "circle").attach(self.members.table, "circle", reached="reached")
+        """For each member, the number of accounts that it has ``reached`` over bridges.
+
+        The followees of a bridge are bitmaps over the numbered targets. A circle unites those of
+        its bridges bucket by bucket, and keeps only the counts.
+        """
+        bitmaps = (
+            number_rows(self.targets.table, "number", ["sponsors", "dst"])
+            .selectExpr("explode(sponsors) AS bridge", "number")
+            .groupBy("bridge", F.bitmap_bucket_number("number").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bitmap"))
+        )
+        sizes = (
+            self._cross(self.members.table.select("circle", "bridges").distinct(), bitmaps)
+            .groupBy("circle", "bucket")
+            .agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("reached"))
+            .groupBy("circle")
+            .agg(F.sum("reached").alias("reached"))
+        )
+        return Lookup(sizes, "circle").attach(self.members.table.select("src", "circle"), "circle", reached="reached")
+
+    def _followee_blocks(self) -> DataFrame:
+        """The ``targets`` of each ``bridge`` in numbered blocks, those with most sponsors first."""
+        listed = self.targets.table.selectExpr("explode(sponsors) AS bridge", "*")
+        order = [F.size("sponsors").desc(), "dst"]
+        listed = number_rows(listed, "place", order, ["bridge"], self._steps.bridges.rows)
+        blocks = listed.groupBy("bridge", F.expr(f"(place - 1) div {FOLLOWEE_BLOCK} AS block")).agg(
+            F.expr("collect_list(struct(dst, sponsors)) AS targets"),
+            F.expr("max(size(sponsors)) AS most_sponsors"),
+            F.expr("min(dst) AS lowest_id"),
+        )
+        return save(blocks).table
+
+    def _cross(self, circles: DataFrame, per_bridge: DataFrame) -> DataFrame:
+        """Each circle with the rows of each of its bridges."""
+        crossings = circles.withColumn("bridge", F.explode("bridges"))
+        hubs, size = self._steps.bridges.hot, self.members.totals["ids"]
+        return salted_join(per_bridge, crossings, ["bridge"], hubs, right_rows=size)
+
+
+def _rank(paths: Column, account: Column) -> Column:
+    """A value that is lower for more paths, and then for the lower id."""
+    return F.struct((-paths).alias("lack"), account.alias("id"))
 
 
 def suggestions(rows: DataFrame, count: int) -> DataFrame:
@@ -165,7 +215,7 @@ def audiences(rows: DataFrame) -> DataFrame:
         bridged = Bridged(steps)
         pairs = bridged.pairs(also=bridged.members.table.selectExpr("src", "src AS dst"))
         # Whatever the bridges reach is in their size, so it is taken off here: the account itself too.
-        counted = pairs.selectExpr("src", "marks", "int(src != dst) - nvl2(bridged_paths, 1, 0) AS reached")
+        counted = pairs.selectExpr("src", "marks", "int(src != dst) - int(bridged_paths > 0) AS reached")
         counted = counted.union(bridged.sizes().selectExpr("src", "0", "reached"))
     else:
         counted = steps.pairs().selectExpr("src", "marks", "int(src != dst) AS reached")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -53,6 +54,27 @@ def build_session(name: str, settings: Mapping[str, object] | None = None) -> Sp
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
+def own_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like the given one but for ``settings``, which then affect nobody else's queries."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
+def moved_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows as a DataFrame of another session of the application."""
+    view = f"linkfield_{uuid.uuid4().hex}"
+    # Dropping a view also drops the cache of its plan, so the view gets a plan of its own.
+    rows.where("true").createGlobalTempView(view)
+    try:
+        return session.sql(f"SELECT * FROM {session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply settings to the session for the length of a ``with`` block."""

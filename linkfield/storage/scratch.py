@@ -9,8 +9,9 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass, replace
+from functools import wraps
 from pathlib import Path
 from typing import Any
 
@@ -79,6 +80,18 @@ def temporary_tables() -> Iterator[None]:
         yield
 
 
+def releasing_scratch[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator save its result, and discard all else that it has saved on the way."""
+
+    @wraps(operator)
+    def released(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outside = copy_context()
+        with temporary_tables():
+            return outside.run(save, operator(*args, **kwargs)).table
+
+    return released
+
+
 def measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on the returned rows also compute ``totals`` and a count, ``rows``."""
     observation = Observation()
