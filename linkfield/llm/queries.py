@@ -13,9 +13,13 @@ from linkfield.frames import small_table
 from linkfield.llm.columns import text_or_empty
 from linkfield.llm.decontamination import find_contamination
 from linkfield.llm.exact_dedup import exact_duplicates
+from linkfield.llm.language_id import fit_text_model, identify_languages
+from linkfield.llm.language_model import fit_language_model
 from linkfield.llm.mixing import plan_mix
 from linkfield.llm.sharding import assign_shards
+from linkfield.llm.simhash import near_duplicates
 from linkfield.llm.substring_dedup import remove_repeated_spans
+from linkfield.llm.toxicity import ToxicityModel, fit_toxicity
 from linkfield.llm.url_filter import judge_urls
 from linkfield.operators.numbering import number_rows
 from linkfield.sources.tables import table_path
@@ -60,6 +64,11 @@ def source_weights(docs: DataFrame) -> DataFrame:
     return sources.select("source", F.lit(list(SOURCE_WEIGHTS))[turn].alias("weight"))
 
 
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of those of the documents that have a label and are not held out."""
+    return fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~in_fold(TOXICITY_FOLD)))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document quote the benchmark, and from which items."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -81,6 +90,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each page. The documents, whose languages are known, teach the text model."""
+    model = fit_text_model(read_corpus_table(spark, data_dir, "documents"))
+    return identify_languages(read_corpus_table(spark, data_dir, "pages"), model)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and for which passages."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scores = toxicity_model(spark, docs, data_dir).score(docs)
+    return scores.select("doc_id", in_fold(TOXICITY_FOLD).alias("held_out"), "score", predicted, "passages")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of sentences that the corpus has had before."""
     return remove_repeated_spans(read_corpus_table(spark, data_dir, "documents"))
@@ -110,3 +133,27 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule. A page without a rule is allowed."""
     rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of each document, and the lowest doc_id that near copies lead to."""
+    groups = near_duplicates(read_corpus_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return groups.selectExpr(
+        "doc_id", "printf('%016x', fingerprint) AS fingerprint", "keep_id AS component_id", "group_size", "kept"
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability and perplexity of each document, under a model of four fifths of them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_language_model(docs.where(~in_fold(LANGUAGE_MODEL_FOLD)))
+    return model.score(docs).select(
+        "doc_id",
+        in_fold(LANGUAGE_MODEL_FOLD).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.sampler.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
