@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -58,7 +57,9 @@ def own_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSes
     """A session like the given one but for ``settings``, which then affect nobody else's queries."""
     session = spark.newSession()
     inherited = session.conf.getAll
-    for key, value in (spark.conf.getAll | dict(settings)).items():
+    # With isolated artifacts, every session would start Python workers and compile code of its own.
+    shared_workers = {"spark.sql.artifact.isolation.enabled": False}
+    for key, value in (spark.conf.getAll | shared_workers | dict(settings)).items():
         if inherited.get(key) != value:
             session.conf.set(key, value)
     return session
@@ -66,13 +67,8 @@ def own_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSes
 
 def moved_to(session: SparkSession, rows: DataFrame) -> DataFrame:
     """The same rows as a DataFrame of another session of the application."""
-    view = f"linkfield_{uuid.uuid4().hex}"
-    # Dropping a view also drops the cache of its plan, so the view gets a plan of its own.
-    rows.where("true").createGlobalTempView(view)
-    try:
-        return session.sql(f"SELECT * FROM {session.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        session.catalog.dropGlobalTempView(view)
+    datasets = getattr(session._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(session._jsparkSession, rows._jdf.logicalPlan()), session)
 
 
 @contextmanager
