@@ -52,8 +52,8 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
-def translated(texts: pa.Array, table: bytes) -> tuple[bytes, np.ndarray]:
-    """The UTF-8 bytes of all texts mapped through a byte table, and the bounds of each text."""
+def translated(texts: pa.Array, table: bytes | None) -> tuple[bytes, np.ndarray]:
+    """The UTF-8 bytes of all texts mapped through a byte table, if any, and the bounds of each text."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]

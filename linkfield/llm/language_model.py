@@ -96,6 +96,8 @@ class Sampler:
             counts.append(parcel["count"])
             if (pending := pending + len(keys[-1])) > max(len(keys[0]), TILE_TOKENS // 4):
                 (keys, counts), pending = ([merged] for merged in _added_up(keys, counts)), 0
+        if not keys:
+            return
         keys, customers = _added_up(keys, counts)
         context, word = np.divmod(keys, len(words))
         fixed = {"context": context, "word": word, "customers": customers, "sampled_tables": np.zeros_like(keys)}
@@ -226,7 +228,7 @@ class LanguageModel:
             "score",
             "pow(10, -score / n_tokens) AS perplexity",
         )
-        return moved_to(docs.sparkSession, scored)
+        return moved_to(docs.sparkSession, save(scored).table)
 
 
 def fit_language_model(

@@ -25,6 +25,8 @@ from linkfield.storage.scratch import save
 BLOCK_DOCUMENTS = 20_000
 # Within a task, documents fly in squads of this size, all squads at once.
 SQUAD = 64
+# For the last so many of a source, the count of documents is given up in favour of their words.
+LANDING_DOCUMENTS = 16
 # A probability this close to 0 or 1 has arrived.
 ARRIVED = 1e-9
 
@@ -70,29 +72,28 @@ def mix(
     return taken.withColumn("copies", times("copies")).select("document.*")
 
 
-def flight(chances: np.ndarray, balances: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Round all but one probability per row of ``balances``, keeping ``balances @ chances``.
+def flight(chances: np.ndarray, balances: np.ndarray, random: np.random.Generator, leave: int = 0) -> np.ndarray:
+    """Round probabilities, keeping ``balances @ chances``, until ``leave`` or one per balance are open.
 
     Each probability keeps its expectation. Those that come first are settled first.
     """
-    chances = chances.copy()
-    while len(units := np.flatnonzero((chances > 0) & (chances < 1))) > len(balances):
+    chances, leave = chances.copy(), max(leave, len(balances))
+    while len(units := np.flatnonzero((chances > 0) & (chances < 1))) > leave:
         width = min(SQUAD, len(units))
         squads = units[: len(units) - len(units) % width].reshape(width, -1).T
-        chances[squads] = _fly_squads(chances[squads], balances[:, squads], random)
+        chances[squads] = _fly_squads(chances[squads], balances[:, squads], random, leave)
     return chances
 
 
-def landing(chances: np.ndarray, balances: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Give up the balances from the last to the first, and round the one probability that remains."""
-    for kept in range(len(balances) - 1, 0, -1):
-        chances = flight(chances, balances[:kept], random)
-    return np.round(chances)
+def cube_draw(chances: np.ndarray, balances: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Fly until few are open. Then land: keep only the first balance, and round the last probability."""
+    chances = flight(chances, balances, random, LANDING_DOCUMENTS)
+    return np.round(flight(chances, balances[:1], random))
 
 
-def _fly_squads(chances: np.ndarray, balances: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def _fly_squads(chances: np.ndarray, balances: np.ndarray, random: np.random.Generator, leave: int) -> np.ndarray:
     """The flight of each row of ``chances``. Every step takes at least one of a row to 0 or 1."""
-    while len(flying := np.flatnonzero(((chances > 0) & (chances < 1)).sum(axis=1) > len(balances))):
+    while len(flying := np.flatnonzero(((chances > 0) & (chances < 1)).sum(axis=1) > leave)):
         current = chances[flying]
         freedom = current * (1 - current)
         # The noise keeps a row moving when its first open probability is pinned by the balances.
@@ -172,10 +173,9 @@ def _balanced_draw(units: DataFrame, block_documents: int) -> DataFrame:
         block = block.sort_by([("size", "descending"), ("lot", "ascending")])
         repeats, size, lots = (block[name].to_numpy() for name in ("repeats", "size", "lot"))
         balances = np.array([repeats * size, repeats], np.float64)
-        random = np.random.default_rng([np.bitwise_xor.reduce(lots.view(np.uint64)), block["open"][0].as_py()])
-        chances = flight(block["chance"].to_numpy(), balances, random)
-        if block["open"][0].as_py() <= block_documents:
-            chances = landing(chances, balances, random)
+        undecided = block["open"][0].as_py()
+        random = np.random.default_rng([np.bitwise_xor.reduce(lots.view(np.uint64)), undecided])
+        chances = (cube_draw if undecided <= block_documents else flight)(block["chance"].to_numpy(), balances, random)
         return block.set_column(block.schema.get_field_index("chance"), "chance", pa.array(chances))
 
     blocks, is_open = F.ceil(F.col("open") / block_documents), ~F.col("chance").isin(0, 1)

@@ -43,7 +43,7 @@ def draw_tables(
         alike = np.flatnonzero((customers > width // 2) & (customers <= width))
         for dishes in np.array_split(alike, len(alike) * width // CHANCES_AT_ONCE + 1):
             weights = stirling[customers[dishes], 1 : width + 1]
-            weights[:, 1:] += np.log(opening(dishes[:, None], np.arange(1, width))).cumsum(axis=1)
+            weights[:, 1:] += np.log(opening(dishes[:, None], np.arange(1, width))).cumsum(axis=-1)
             running = np.exp(weights - weights.max(axis=1, keepdims=True)).cumsum(axis=1)
             tables[dishes] = 1 + (running < random.random((len(dishes), 1)) * running[:, -1:]).sum(axis=1)
     if len(crowded := np.flatnonzero(customers > TABULATED_CUSTOMERS)):
@@ -73,4 +73,6 @@ def _draw_crowded(
         low, high = np.where(wants_more, low, middle), np.where(wants_more, middle, high)
     (mode, gain), (further, further_gain) = at(high), at(0.999 * high)
     variance = np.minimum((further - mode) / np.maximum(gain - further_gain, 1e-12), (mode / 2) ** 2)
-    return np.clip(np.round(random.normal(mode + 0.5, np.sqrt(np.abs(variance)))), 1, customers)
+    # As z nears 1, one table takes nearly all customers, and the mode counts only the others.
+    mean = mode - np.expm1(-high)
+    return np.clip(np.round(random.normal(mean, np.sqrt(np.abs(variance)))), 1, customers)
