@@ -33,6 +33,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "count-by-line": followers.count_by_line,
     "count-by-token": followers.count_by_token,
     "triangles-staged": triangles.count_in_stages,
+    "triangles-votes": triangles.list_by_votes,
     "triangles-walks": triangles.count_walks,
     "triangles-probe": triangles.count_by_probe,
     "pagerank": pagerank.rank_graph,
@@ -43,15 +44,18 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "pagerank-refresh": pagerank.refresh_ranks,
     "clean-locations": incidents.clean_locations,
     "hotspots": incidents.fit_hotspots,
+    "dense-hotspots": incidents.find_dense_hotspots,
     "kmeans-sweep": clustering.sweep,
     "kmeans-list": clustering.cluster_for_listed_ks,
     "kmeans-composition": clustering.export_composition,
     "kmeans-elbow-table": clustering.export_elbow_table,
+    "kmeans-read-curve": clustering.elbow_of_curve,
     "kmeans-choose-k": clustering.fit_at_elbow,
     "kmeans-best-start": clustering.best_of_starts,
     "kmeans-zones": clustering.fit_zones,
     "load-edges": edge_tables.load_edge_files,
     "compact-edges": edge_tables.compact_edges,
+    "renumber-accounts": edge_tables.renumber_accounts,
     "merge-changes": edge_tables.merge_changes,
     "upsert-incidents": incidents.upsert_reports,
     "stream-followers": streams.count_followers,

@@ -17,6 +17,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SEEDING_ATTEMPTS = 2
 SEEDING_ROUNDS = 15
+RIVAL_SHARE = 0.7
 
 
 def as_block(columns: Sequence[pa.Array]) -> np.ndarray:
@@ -97,19 +98,64 @@ def lowest_connected(src: np.ndarray, dst: np.ndarray, nodes: int) -> np.ndarray
     return roots
 
 
+def strongly_connected(src: np.ndarray, dst: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes, one node of its strong component, by Kosaraju's two searches."""
+    onward, back = _lists(src, dst, nodes).to_pylist(), _lists(dst, src, nodes).to_pylist()
+    finished, is_seen = [], [False] * nodes
+    path = [(-1, iter(range(nodes)))]
+    while path:
+        unseen = next((node for node in path[-1][1] if not is_seen[node]), None)
+        if unseen is None:
+            finished.append(path.pop()[0])
+        else:
+            is_seen[unseen] = True
+            path.append((unseen, iter(onward[unseen])))
+    roots = [-1] * nodes
+    for root in reversed(finished[:-1]):
+        pending = [root]
+        while pending:
+            if roots[node := pending.pop()] < 0:
+                roots[node] = root
+                pending += back[node]
+    return np.array(roots)
+
+
+def peel(corners: np.ndarray, counts: np.ndarray, least: int) -> np.ndarray:
+    """Which rows of ``corners`` remain once all with a node whose count is under ``least`` are gone.
+
+    Each row that goes lowers the ``counts`` of its nodes, which may take further rows with it.
+    """
+    rows_of = _lists(corners.ravel(), np.arange(len(corners)).repeat(corners.shape[1]), len(counts))
+    remains, counts, short = np.ones(len(corners), bool), counts.copy(), np.flatnonzero(counts < least)
+    while len(short):
+        going = np.unique(rows_of.take(short).flatten())
+        touched = corners[going[remains[going]]].ravel()
+        remains[going] = False
+        np.subtract.at(counts, touched, 1)
+        short = np.unique(touched[counts[touched] < least])
+    return remains
+
+
+def _lists(keys: np.ndarray, values: np.ndarray, count: int) -> pa.Array:
+    """For each key from 0 to ``count``, the list of its values."""
+    order = keys.argsort()
+    return pa.LargeListArray.from_arrays(keys[order].searchsorted(np.arange(count + 1)), values[order])
+
+
 def seed_centers(sample: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
     """Up to k start centers that suit a small weighted sample of distinct points.
 
     The best of a farthest-first traversal and a few k-means++ draws, each refined on the sample.
     """
     random = np.random.default_rng(seed)
-    starts = [_farthest_first(sample, k)]
+    starts = [farthest_first(sample, k)]
     starts += [_greedy_plus_plus(sample, weights, k, random) for _ in range(SEEDING_ATTEMPTS)]
     refined = [_refine(sample, weights, centers) for centers in starts]
     return min(refined, key=lambda centers: weights @ nearest(sample, centers)[1])
 
 
-def _farthest_first(sample: np.ndarray, k: int) -> np.ndarray:
+def farthest_first(sample: np.ndarray, k: int) -> np.ndarray:
+    """Up to k points: the first, and then always the one farthest from those chosen."""
     chosen, least = [0], squared_distances(sample, sample[:, 0])
     while len(chosen) < k and least.any():
         chosen.append(least.argmax())
@@ -117,6 +163,21 @@ def _farthest_first(sample: np.ndarray, k: int) -> np.ndarray:
     return sample.T[chosen]
 
 
+def rivals(points: np.ndarray, centers: np.ndarray, k: int, count: int) -> tuple[np.ndarray, ...]:
+    """Step, index and squared distance of the points that come near to winning a farthest-first step.
+
+    ``centers`` is a supposed traversal towards k. Each of its steps gets at most ``count`` rivals.
+    """
+    least, found = np.full(points.shape[1], np.inf), []
+    for step in range(1, min(len(centers) + 1, k)):
+        np.minimum(least, squared_distances(points, centers[step - 1]), out=least)
+        winning = squared_distances(centers[:step].T, centers[step]).min() if step < len(centers) else 0.0
+        near = np.flatnonzero((least >= RIVAL_SHARE * winning) & (least > 0))
+        near = near[np.argsort(-least[near], kind="stable")[:count]]
+        found.append((np.full(len(near), step), near, least[near]))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
 def _greedy_plus_plus(
     sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:

@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkfield.frames import cached, small_table
+from linkfield.frames import cached, collect_small, small_table
+from linkfield.functions.text import require
 from linkfield.operators.cluster_reports import as_starts, cluster_table, elbow, fit_from
 from linkfield.operators.kmeans import (
     CONVERGENCE_DISTANCE,
@@ -26,6 +27,7 @@ from linkfield.operators.kmeans import (
     with_nearest_center,
 )
 from linkfield.operators.seeding import positions_of, random_starts, seeded_points
+from linkfield.session import COLLECTED_VALUES
 from linkfield.sources.lines import read_lines
 from linkfield.sources.positions import (
     POSITION,
@@ -37,11 +39,14 @@ from linkfield.sources.positions import (
     read_points,
     token_points,
 )
-from linkfield.storage.folders import Folder, Location, job_folder
+from linkfield.storage.folders import Folder, Location, job_folder, whole_input
 from linkfield.storage.sinks import read_delimited, write_csv, write_delimited, write_table, write_tuples
 
 log = logging.getLogger(__name__)
 
+# The numbers that are collected for a drawn start center, which is more than for its sums.
+VALUES_PER_CENTER = 6
+
 
 @dataclass(frozen=True)
 class DrawnModel:
@@ -104,8 +109,7 @@ def cluster_for_listed_ks(
         total = rows.count()
         ks = cluster_counts(read_lines(spark, k_list), at_most=total)
         models = _fit_draws(job, rows, ["line_id", "token_no"], ks, total, distance, seed)
-        written = (job / "points").names()
-        if unwritten := {k: model.centers for k, model in models.items() if f"k={k}" not in written}:
+        if unwritten := {k: models[k].centers for k in models if not (job / "points" / f"k={k}").is_finished()}:
             labelled = label_points(rows.select(*POSITION), POSITION, unwritten)
             with (job / "points").publishing_partitions() as draft:
                 write_delimited(labelled.selectExpr("model AS k", "cluster_no", *POSITION), draft, by=["k"])
@@ -151,8 +155,23 @@ def export_elbow_table(
 
 
 def read_curve(spark: SparkSession, source: Location) -> DataFrame:
-    """A k,sse CSV as two numeric columns."""
-    return read_delimited(Folder(spark, source), "k int, sse double")
+    """A k,sse CSV as two numeric columns. A k may be written like 3.0, but has to be whole."""
+    curve = read_delimited(Folder(spark, whole_input(spark, source)), "k double, sse double")
+    return curve.where(require(F.expr("k = int(k) AND sse IS NOT NULL"), "no k,sse line", F.col("k"))).selectExpr("int(k)", "sse")
+
+
+def elbow_of_curve(spark: SparkSession, source: Location) -> DataFrame:
+    """Read any k,sse CSV, and show each error as a ratio to the one before and where the curve bends.
+
+    Of several lines for one k, the lowest error counts.
+    """
+    curve = dict(sorted(collect_small(read_curve(spark, source).groupBy("k").min("sse"))))
+    bend = elbow(curve) if curve else None
+    report = [
+        (k, sse, sse / lower_sse if lower_sse else None, k == bend)
+        for (_, lower_sse), (k, sse) in pairwise([(None, None), *curve.items()])
+    ]
+    return small_table(spark, report, "k int, sse double, sse_ratio double, is_elbow boolean")
 
 
 def best_of_starts(
@@ -170,6 +189,8 @@ def best_of_starts(
         (number, total, [row["point_id"] for row in drawn[number]], fit.rounds, fit.sse, number == best)
         for number, fit in fits.items()
     ]
+    # Without points, every start is empty and ends after one round in which nothing moves.
+    report = report or [(number, 0, [], 1, 0.0, number == 1) for number in range(1, starts + 1)]
     schema = "start_no int, points bigint, start_ids array<bigint>, rounds int, sse double, is_best boolean"
     return small_table(spark, report, schema)
 
@@ -217,17 +238,30 @@ def _fit_draws(
     """Fit together all ks that have no stored model, and store each as soon as it has converged."""
     stored = job / "models"
     models = {k: DrawnModel(**note) for k in ks if (note := stored.read_note(f"k-{k}.json"))}
-    drawn = random_starts(rows, key, {k: k for k in ks if k not in models}, total, seed)
     with Points(rows) as points:
-        for k, fit, is_final in lloyd(points, positions_of(drawn), moved_at_most(distance)):
-            if is_final:
-                start = [row.asDict() for row in drawn[k]]
-                models[k] = DrawnModel(start, fit.rounds, fit.sse, fit.clusters())
-                stored.write_note(f"k-{k}.json", asdict(models[k]))
-                log.info("k = %d: sse %s after %d rounds", k, fit.sse, fit.rounds)
+        for together in _runs_up_to(COLLECTED_VALUES.of(job.spark) // VALUES_PER_CENTER, sorted({*ks} - {*models})):
+            drawn = random_starts(rows, key, {k: k for k in together}, total, seed)
+            for k, fit, is_final in lloyd(points, positions_of(drawn), moved_at_most(distance)):
+                if is_final:
+                    start = [row.asDict() for row in drawn[k]]
+                    models[k] = DrawnModel(start, fit.rounds, fit.sse, fit.clusters())
+                    stored.write_note(f"k-{k}.json", asdict(models[k]))
+                    log.info("k = %d: sse %s after %d rounds", k, fit.sse, fit.rounds)
     return dict(sorted(models.items()))
 
 
+def _runs_up_to(most: int, ks: Sequence[int]) -> list[list[int]]:
+    """The ks in runs that sum to at most ``most``, or are a single k."""
+    runs, room = [], 0
+    for k in ks:
+        if k > room:
+            runs.append([])
+            room = most
+        runs[-1].append(k)
+        room -= k
+    return runs
+
+
 def _fit_seeded(rows: DataFrame, ks: Sequence[int], seed: int) -> dict[int, Fit]:
     with seeded_points(rows, "point_id", ks, seed=seed) as (points, starts):
         return fit_models(points, starts, is_settled, refill_empty=True)

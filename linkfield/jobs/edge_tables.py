@@ -8,29 +8,34 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkfield.operators.degrees import edge_copies, follower_counts
-from linkfield.sources.changes import apply_changes, counting_changes, latest_changes, rejected_changes
+from linkfield.operators.degrees import degrees, edge_copies, follower_counts
+from linkfield.operators.numbering import number_rows
+from linkfield.operators.paths import edge_pieces
+from linkfield.operators.skew import Lookup
+from linkfield.sources.changes import counting_changes, latest_changes, rejected_changes
 from linkfield.sources.edges import IS_EDGE, edge_tokens, read_edges
-from linkfield.sources.lines import read_lines
+from linkfield.sources.lines import is_table, read_lines
 from linkfield.sources.tables import SCHEMAS
-from linkfield.storage.folders import Folder, Location
-from linkfield.storage.scratch import measured
+from linkfield.storage.folders import Folder, Location, whole_input
+from linkfield.storage.scratch import measured, save, temporary_tables
+from linkfield.storage.sinks import read_delimited, write_delimited
 from linkfield.storage.store import Store, StoredTable, adding_up, in_loads, without_repeats
 
 log = logging.getLogger(__name__)
 
 ORIGIN = "line_id bigint, token_no int, file_name string"
 LOADED_TABLES = {
-    "files": StoredTable("file_name string"),
+    "files": StoredTable("file_name string, last_line bigint"),
     "edges": StoredTable(f"{ORIGIN}, src bigint, dst bigint"),
     "rejected": StoredTable(f"{ORIGIN}, token string, problem string"),
 }
 
 FOLLOW_TABLES = {
-    "crawl": StoredTable(SCHEMAS["follow_edges"]),
-    "latest": StoredTable(
-        "src bigint, dst bigint, changed_at timestamp_ntz, change_id bigint, is_following boolean",
-        latest_changes,
+    "pairs": StoredTable(
+        "src bigint, dst bigint, changed_at timestamp_ntz, change_id bigint, "
+        "is_following boolean, was_crawled boolean",
+        lambda pairs: latest_changes(pairs, was_crawled=F.max("was_crawled")),
+        buckets=("src", "dst"),
     ),
     "rejected": StoredTable(f"{SCHEMAS['follow_changes']}, problem string", without_repeats),
     "counts": StoredTable(
@@ -38,32 +43,82 @@ FOLLOW_TABLES = {
     ),
 }
 
+RENUMBERED_TABLES = {
+    "dictionary": StoredTable("account_id bigint, account_no bigint, degree bigint"),
+    "edges": StoredTable(SCHEMAS["follow_edges"]),
+}
+
 
+@temporary_tables()
 def load_edge_files(spark: SparkSession, source: Location, table: Location) -> DataFrame:
     """Add the files that are not yet in it to a typed edge table, quarantining bad tokens.
 
-    Each edge keeps its file, line and position. The names of the files are stored in the same
-    step as their rows, so a file is loaded exactly once, however often the job is stopped or run.
-    The lines of text files are numbered anew in each run, so their ids are unique only per file.
+    Each edge keeps its file, line and position. The files are recorded in the same step as their
+    rows, so each is loaded exactly once, however often the job is stopped or run. A text file is
+    known by its full path, and its lines are numbered on from the highest stored line. A table of
+    lines brings its own names and ids, and is refused if new files reuse the ids of stored edges.
     """
     store = Store(Folder(spark, table), LOADED_TABLES)
-    lines = read_lines(spark, source).join(store.read("files"), "file_name", "left_anti")
+    lines, known = read_lines(spark, source, by_file=True), store.read("files")
+    files = lines.groupBy("file_name").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
+    shift = F.lit(0)
+    if not is_table(source):
+        highest = known.selectExpr("nvl(max(last_line), 0)").first()[0]
+        shift = highest + F.expr("sum(last) OVER (ORDER BY file_name) - last")
+    files = files.join(known, "file_name", "left_anti").withColumn("shift", shift)
+    files = Lookup(files, "file_name", lowest=F.expr("min(first + shift)"))
+    lines = files.attach(lines, "file_name", shift="shift").withColumn("line_id", F.expr("line_id + shift"))
+    if store.holds("edges"):
+        stored = store.read("edges").where(F.col("line_id") >= files.totals["lowest"])
+        if clash := stored.join(lines, "line_id", "left_semi").first():
+            raise ValueError(f"line {clash['line_id']} of {source} is in the table already, from {clash['file_name']}")
     tokens, origin = edge_tokens(lines), ("line_id", "token_no", "file_name")
     with store.loading() as load:
         load.write_all(
             edges=tokens.where(IS_EDGE).select(*origin, "src", "dst"),
             rejected=tokens.where(f"NOT ({IS_EDGE})").select(*origin, "token", "problem"),
-            files=lines.select("file_name").distinct(),
+            files=files.table.selectExpr("file_name", "last + shift AS last_line"),
         )
     return store.read("edges")
 
 
+def renumber_accounts(spark: SparkSession, source: Location, output: Location) -> DataFrame:
+    """Number the accounts from 1, best connected first, and publish the graph under these numbers.
+
+    A run adds one snapshot with a ``dictionary`` table and the ``edges`` as src,dst lines, repeats
+    kept. Until both are complete, readers go on seeing the snapshot before. The published graph
+    is returned, read back through its dictionary.
+    """
+    edges = read_edges(spark, source)
+    accounts = degrees(edges).selectExpr("account_id", "in_degree + out_degree AS degree")
+    with temporary_tables(), Store(Folder(spark, output), RENUMBERED_TABLES).replacing() as snapshot:
+        numbers = Lookup(number_rows(accounts, "account_no", [F.desc("degree"), "account_id"]), "account_id", "degree")
+        snapshot.write("dictionary", numbers.table)
+        renumbered = _translated(edges, numbers, "account_no").select("src_account_no", "dst_account_no")
+        write_delimited(renumbered, snapshot.draft / "edges")
+    return read_renumbered(spark, output)
+
+
+def read_renumbered(spark: SparkSession, location: Location) -> DataFrame:
+    """The latest complete renumbered graph, as ``src_no, dst_no`` and the original ``src, dst``."""
+    store = Store(Folder(spark, location), RENUMBERED_TABLES)
+    snapshot = store.folder / f"snapshot-{store.last_load():08d}"
+    dictionary = Lookup(spark.read.parquet((snapshot / "dictionary").path), "account_no", "degree")
+    edges = _translated(read_delimited(snapshot / "edges", SCHEMAS["follow_edges"]), dictionary, "account_id")
+    return edges.select("src", "dst", "src_account_id", "dst_account_id").toDF("src_no", "dst_no", "src", "dst")
+
+
+def _translated(edges: DataFrame, dictionary: Lookup, name: str) -> DataFrame:
+    """Look up both ends of every edge. The copies of a frequent edge travel as a few rows."""
+    return dictionary.attach_to_ends(edge_pieces(edges), name).withColumn("copies", F.expr("explode(array_repeat(1, copies))"))
+
+
 def compact_edges(spark: SparkSession, source: Location, output: Location) -> DataFrame:
     """Write an edge table without null ends, self-follows and repeats, with each edge's copies.
 
     What was left out is logged and stored as ``_report.json``.
     """
-    rows = spark.read.schema(SCHEMAS["follow_edges"]).parquet(os.fspath(source))
+    rows = spark.read.schema(SCHEMAS["follow_edges"]).parquet(whole_input(spark, source))
     dropped = {
         "null_rows": f"if({IS_EDGE}, 0, copies)",
         "self_follows": "if(src = dst, copies, 0)",
@@ -83,7 +138,8 @@ class FollowTable:
     """A stored edge table: one crawl of the graph, and the changes merged into it since.
 
     The winning change of every changed pair is kept, an unfollow too, so that an older change
-    that arrives later cannot undo it. The crawl itself is never shuffled again by a load.
+    that arrives later cannot undo it. The pairs are bucketed, so neither a load nor a read shuffles
+    them, and a compaction folds the changes in.
     """
 
     def __init__(self, spark: SparkSession, location: Location):
@@ -94,7 +150,10 @@ class FollowTable:
         if self.store.last_load() >= 0:
             return
         with self.store.loading() as load:
-            crawl = load.write("crawl", edges.distinct())
+            # Without a time, a crawled pair is older than any change.
+            unchanged = ("CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS change_id")
+            pairs = edges.distinct().selectExpr("*", *unchanged, "true AS is_following", "true AS was_crawled")
+            crawl = load.write("pairs", pairs)
             if keep_counts:
                 counts = follower_counts(crawl).toDF("account_id", "followers_before")
                 load.write("counts", counts.selectExpr("*", "0L AS gained", "0L AS lost"))
@@ -103,7 +162,7 @@ class FollowTable:
         """Apply a load of the change log. Applying it again changes nothing."""
         with self.store.loading() as load:
             latest, _ = load.write_all(
-                latest=latest_changes(counting_changes(log_rows)),
+                pairs=latest_changes(counting_changes(log_rows)).withColumn("was_crawled", F.lit(False)),
                 rejected=rejected_changes(log_rows).distinct(),
             )
             if self.store.holds("counts"):
@@ -111,7 +170,7 @@ class FollowTable:
 
     def edges(self) -> DataFrame:
         """The present edges, with the ``change_id`` that last made them so, if any."""
-        return apply_changes(self.store.read("crawl"), self.store.read("latest"))
+        return self.store.read("pairs").where("is_following").select("src", "dst", "change_id")
 
     def counts(self) -> DataFrame:
         """Per account: its followers in the crawl, those gained and lost since, and those now."""
@@ -124,18 +183,15 @@ class FollowTable:
 
     def _count_corrections(self, latest: DataFrame) -> DataFrame:
         """For the pairs in a load: the effect of their new winners, less that of their old ones."""
-        pair = ["src", "dst"]
-        old = self.store.read("latest").join(latest, pair, "left_semi")
-        new = latest_changes(old.unionByName(latest))
-        crawled = self.store.read("crawl").join(latest, pair, "left_semi")
+        old = self.store.read("pairs").join(latest, ["src", "dst"], "left_semi")
+        new = FOLLOW_TABLES["pairs"].merge(old.unionByName(latest))
         return (
             new.withColumn("sign", F.lit(1))
             .unionByName(old.withColumn("sign", F.lit(-1)))
-            .join(crawled.withColumn("was_crawled", F.lit(True)), pair, "left")
             .groupBy(F.col("dst").alias("account_id"))
             .agg(
                 F.expr("0L AS followers_before"),
-                F.expr("sum(if(is_following AND was_crawled IS NULL, sign, 0)) AS gained"),
+                F.expr("sum(if(is_following AND NOT was_crawled, sign, 0)) AS gained"),
                 F.expr("sum(if(NOT is_following AND was_crawled, sign, 0)) AS lost"),
             )
             .where("gained != 0 OR lost != 0")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkfield.frames import side_by_side
 from linkfield.jobs.clustering import write_centers
 from linkfield.operators.cluster_reports import cluster_table, fit_from
+from linkfield.operators.density import density_clusters
 from linkfield.sources.incidents import (
     incident_records,
     latest_reports,
@@ -14,8 +18,8 @@ from linkfield.sources.incidents import (
     location_texts,
     rejected_lines,
 )
-from linkfield.sources.lines import read_lines
-from linkfield.sources.positions import POSITION, read_centers, usable_points
+from linkfield.sources.lines import is_table, read_lines
+from linkfield.sources.positions import POSITION, read_centers, read_points, usable_points
 from linkfield.sources.tables import SCHEMAS
 from linkfield.storage.folders import Folder, Location, job_folder
 from linkfield.storage.sinks import read_delimited, write_csv, write_delimited, write_table
@@ -23,7 +27,7 @@ from linkfield.storage.store import Store, StoredTable, in_loads, without_repeat
 
 REPORT_SCHEMA = (
     "report_no bigint, line_id bigint, reported_on date, occurred_on date, area string, "
-    "offence string, address string, notes string, lat double, lon double"
+    "offence string, address string, notes string, lat double, lon double, origin string"
 )
 
 
@@ -66,6 +70,24 @@ def fit_hotspots(
     return clusters
 
 
+def find_dense_hotspots(
+    spark: SparkSession, source: Location, output: Location, radius: float = 0.05005, min_points: int = 10
+) -> DataFrame:
+    """Find hot spots of any shape and number by density, and set scattered incidents aside.
+
+    The table ``members`` gets the points of the hot spots, ``noise`` the others, and ``sizes`` the
+    number of points and core points in each hot spot.
+    """
+    labelled = density_clusters(read_points(spark, source).select("point_id", *POSITION), radius, min_points)
+    members = labelled.where("role != 'noise'")
+    sizes = members.groupBy("hotspot_id").agg(F.expr("count(*) AS points"), F.expr("count_if(role = 'core') AS core_points"))
+    noise = labelled.where("role = 'noise'").select("point_id", *POSITION)
+    with Folder(spark, output).publishing() as draft:
+        tables = {"members": members, "sizes": sizes, "noise": noise}
+        side_by_side(spark, *(partial(write_table, rows, draft / name) for name, rows in tables.items()))
+    return labelled.drop(*POSITION)
+
+
 class IncidentTable:
     """A stored table with the latest version of each report, whatever the order of the loads."""
 
@@ -76,13 +98,17 @@ class IncidentTable:
         }
         self.store = Store(Folder(spark, location), tables)
 
-    def upsert(self, lines: DataFrame) -> None:
-        """Merge in a load of export lines. Loading the same lines again changes nothing."""
+    def upsert(self, lines: DataFrame, by_file: bool = False) -> None:
+        """Merge in a load of export lines. Loading the same lines again changes nothing.
+
+        If the lines are numbered ``by_file``, a tie between files goes to the later file name.
+        """
+        records = incident_records(lines.withColumn("origin", F.col("file_name") if by_file else F.lit("")), "origin")
         with self.store.loading() as load:
-            load.write_all(reports=latest_reports(incident_records(lines)), rejected=rejected_lines(lines))
+            load.write_all(reports=latest_reports(records), rejected=rejected_lines(lines))
 
     def reports(self) -> DataFrame:
-        return self.store.read("reports")
+        return self.store.read("reports").drop("origin")
 
     def rejected(self) -> DataFrame:
         """The lines that were neither records nor headers, with their ``problem``."""
@@ -90,8 +116,12 @@ class IncidentTable:
 
 
 def upsert_reports(spark: SparkSession, source: Location, table: Location, loads: int = 1) -> DataFrame:
-    """Upsert export lines into a stored table of the latest reports, in one or several loads."""
+    """Upsert export lines into a stored table of the latest reports, in one or several loads.
+
+    A line of text is known by the full path of its file and its number there, so files may be
+    loaded alone or together, in any order and more than once.
+    """
     incidents = IncidentTable(spark, table)
-    for lines in in_loads(read_lines(spark, source), "line_id", loads):
-        incidents.upsert(lines)
+    for lines in in_loads(read_lines(spark, source, by_file=True), "line_id", loads):
+        incidents.upsert(lines, by_file=not is_table(source))
     return incidents.reports()

@@ -12,7 +12,7 @@ from linkfield.sources.chains import chain_edges, chain_nodes, read_heads, squar
 from linkfield.sources.edges import read_edges
 from linkfield.sources.lines import read_lines
 from linkfield.sources.rank_state import check_state_lines, latest_state, read_state, write_state
-from linkfield.storage.folders import Folder, Location, job_folder
+from linkfield.storage.folders import Folder, Location, job_folder, whole_input
 from linkfield.storage.scratch import temporary_tables
 from linkfield.storage.sinks import write_delimited, write_table, write_tuples
 from linkfield.storage.store import Store, StoredTable
@@ -88,8 +88,8 @@ def rank_until_converged(
     job = job_folder(spark, output, source=source, tolerance=tolerance)
     if (job / "ranks").is_finished():
         return spark.read.parquet((job / "ranks").path)
-    stored = (name.removeprefix("round-") for name in job.names() if name.startswith("round-"))
-    last = max(map(int, stored), default=0)
+    stored = sorted(int(name.removeprefix("round-")) for name in job.names() if name.startswith("round-"))
+    last = next((number for number in reversed(stored) if _round_folder(job, number).is_finished()), 0)
     start = spark.read.schema(RANK_SCHEMA).parquet(_round_folder(job, last).path) if last else None
     with pagerank_run(read_edges(spark, source), start) as run:
         for rounds in count(last + 1):
@@ -101,13 +101,28 @@ def rank_until_converged(
 
 
 class RankTable:
-    """The stored ranks of a graph that changes."""
+    """The stored ranks of a graph that changes.
+
+    The location may be new, a folder of ``account_id, pagerank`` Parquet files, or the output of
+    ``rank_until_converged``. What it holds stays; each refresh adds a snapshot, and the latest counts.
+    """
 
     def __init__(self, spark: SparkSession, location: Location):
         self.store = Store(Folder(spark, location), {"ranks": StoredTable(RANK_SCHEMA)})
 
     def ranks(self) -> DataFrame:
-        return self.store.read("ranks")
+        """The current ranks. A location that holds something else is an error."""
+        folder = self.store.folder
+        given = [name for name in folder.names() if not name.startswith(("_", ".", "snapshot-"))]
+        if self.store.holds("ranks") or not given:
+            return self.store.read("ranks")
+        paths = [(folder / name).path for name in (["ranks"] if "ranks" in given else given)]
+        if "ranks" in given or all(name.endswith(".parquet") for name in given):
+            whole_input(folder.spark, paths[0] if "ranks" in given else folder.path)
+            table = folder.spark.read.parquet(*paths)
+            if {"account_id", "pagerank"} <= set(table.columns):
+                return table.selectExpr("bigint(account_id)", "double(pagerank)")
+        raise ValueError(f"{folder.path} holds no table of account_id and pagerank")
 
     def replace(self, ranks: DataFrame) -> None:
         with self.store.replacing() as snapshot:
@@ -119,7 +134,8 @@ class RankTable:
 
         New accounts are added and vanished ones removed.
         """
-        start = self.ranks() if self.store.holds("ranks") else None
+        usable = self.ranks().where("pagerank > 0 AND pagerank < double('Infinity')")
+        start = usable.groupBy("account_id").agg(F.max("pagerank").alias("pagerank"))
         with pagerank_run(edges, start) as run:
             run.settle(relative_error)
         self.replace(run.ranks)
@@ -128,7 +144,11 @@ class RankTable:
 def refresh_ranks(
     spark: SparkSession, source: Location, table: Location, relative_error: float = 0.01
 ) -> DataFrame:
-    """Bring a stored table of ranks up to date with the current edges, or create it."""
+    """Bring a stored table of ranks up to date with the current edges, or create it.
+
+    The table may be any folder of account_id, pagerank Parquet files, or the output of a converged
+    run. The new ranks go to a numbered snapshot in it.
+    """
     stored = RankTable(spark, table)
     stored.refresh(read_edges(spark, source), relative_error)
     return stored.ranks()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from typing import Literal
 
@@ -9,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkfield.frames import small_table
-from linkfield.operators.paths import distinct_two_paths
+from linkfield.operators.paths import distinct_two_paths, two_paths
 from linkfield.operators.triangle_rules import ceiling_totals, closed_walks_by_join
-from linkfield.operators.triangles import closed_paths
+from linkfield.operators.triangles import closed_paths, count_votes
 from linkfield.sources.edges import IS_EDGE, complete_edges, line_records, read_edges, within_ceiling
 from linkfield.sources.lines import read_lines
 from linkfield.sources.tables import SCHEMAS
@@ -19,6 +20,8 @@ from linkfield.storage.folders import Folder, Location, job_folder
 from linkfield.storage.scratch import measured, save, temporary_tables
 from linkfield.storage.sinks import read_delimited, write_delimited, write_table
 
+log = logging.getLogger(__name__)
+
 PATH_SCHEMA = "x bigint, y bigint, z bigint"
 LINE_COUNT_NOTE = "_lines.json"
 
@@ -41,6 +44,29 @@ def count_in_stages(
     return small_table(spark, [(edges, paths, closed, closed // 3)], schema)
 
 
+def list_by_votes(
+    spark: SparkSession, source: Location, output: Location, max_id: int | None = None, returning: bool = False
+) -> DataFrame:
+    """List the triples that get exactly three votes from the 2-paths, with repeated edges kept.
+
+    ``edges``, ``paths`` and ``triples`` get comma-separated lines, and the number of triples is
+    logged as the triangle count. The table ``verdicts`` also has the cycles that the rule loses,
+    and marks the triples that it invents. With ``returning``, the paths that end at their start
+    go to ``returning_paths``; they do not vote. A restart skips the stages that are finished.
+    """
+    job = job_folder(spark, output, source=source, max_id=max_id)
+    _stage(job / "edges", lambda: within_ceiling(read_edges(spark, source), max_id))
+    edges = read_delimited(job / "edges", SCHEMAS["follow_edges"])
+    _stage(job / "paths", lambda: two_paths(edges))
+    if returning:
+        _stage(job / "returning_paths", lambda: two_paths(edges, returning=True).where("x = z"))
+    if not (job / "verdicts").is_finished():
+        write_table(count_votes(read_delimited(job / "paths", PATH_SCHEMA)), job / "verdicts")
+    verdicts = spark.read.parquet((job / "verdicts").path)
+    log.info("triangles: %d", _stage(job / "triples", lambda: verdicts.where("votes = 3").select("x", "y", "z")))
+    return verdicts
+
+
 @temporary_tables()
 def count_walks(
     spark: SparkSession,
@@ -84,6 +110,7 @@ def count_by_probe(
     return write_table(report, Folder(spark, output))
 
 
+@temporary_tables()
 def _stage(folder: Folder, compute: Callable[[], DataFrame]) -> int:
     """Write a stage unless it is finished, and return its number of lines."""
     if not folder.is_finished():

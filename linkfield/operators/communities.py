@@ -8,93 +8,117 @@ Subtracting the expected edges keeps a hub from pulling all its followers into o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkfield.operators.components import describe_groups
 from linkfield.operators.paths import link_copies
 from linkfield.operators.routes import Routes, routed
-from linkfield.operators.skew import HotKeys, Lookup, sized_join
-from linkfield.storage.scratch import checkpoint, save
+from linkfield.operators.skew import Lookup, sized_join
+from linkfield.session import moved_to
+from linkfield.storage.scratch import checkpoint, releasing_scratch, save
+
+MIN_GAIN = 0.001
+# A level hands over to the next once its open moves promise less than this share of what it has gained.
+HANDOVER_SHARE = 0.05
 
 # Accounts move all at once, so neighbours could trade places for ever. Two rules prevent that.
-# The two halves of the accounts, drawn anew for every two sweeps, take turns.
-HAS_TURN = "(xxhash64(target, sweep div 2) > 0) = (sweep & 1 = 0)"
+# Each account sits out one sweep of every cycle, drawn anew each time.
+CYCLE = 3
+HAS_TURN = f"pmod(xxhash64(account_id, sweep div {CYCLE}), {CYCLE}) != sweep % {CYCLE}"
 # Of two accounts that are both on their own, only one may join the other.
-MUST_WAIT = "is_alone AND best_is_alone AND xxhash64(best) > xxhash64(label)"
+MUST_WAIT = "is_alone AND best_is_alone AND xxhash64(best, sweep) > xxhash64(label, sweep)"
 
 # Among equally good communities an account keeps its own, or else takes one by hash.
 TIE_BREAK = "if(is_own, 1e-9, xxhash64(label) * 1e-29)"
 
 
-def communities(edges: DataFrame, sweeps: Sequence[int] = (4, 4, 4)) -> DataFrame:
+@releasing_scratch
+def communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """Per account, ``community_id``, the lowest id in its community, and ``community_size``.
 
-    Direction and repeats are ignored, but a mutual follow weighs double. ``sweeps`` tells how often
-    the accounts of each level may move: more levels give larger communities, more sweeps better ones.
+    Direction and repeats are ignored, but a mutual follow weighs double. Sweeps and levels go on
+    for as long as they raise the modularity by ``min_gain``.
     """
+    if not min_gain > 0:
+        raise ValueError("the gain must be positive")
     weight = "bigint(up > 0) + bigint(down > 0) AS weight"
     graph = save(link_copies(edges).selectExpr("low AS src", "high AS dst", weight))
-    labels = _move_accounts(graph.table, sweeps[0])
+    labels, gain = _move_accounts(graph.table, min_gain)
     members = labels.table
-    for level_sweeps in sweeps[1:]:
+    while gain >= min_gain:
         between = labels.attach_to_ends(graph.table, "label").groupBy(
             F.expr("least(src_label, dst_label) AS src"), F.expr("greatest(src_label, dst_label) AS dst")
         )
         finer, graph = graph, save(between.agg(F.sum("weight").alias("weight")))
         finer.discard()
-        labels = _move_accounts(graph.table, level_sweeps)
-        members = labels.attach(members, "label", merged="label").selectExpr("account_id", "merged AS label")
-    graph.discard()
+        labels, gain = _move_accounts(graph.table, min_gain)
+        if gain > 0:
+            members = labels.attach(members, "label", merged="label").selectExpr("account_id", "merged AS label")
     return describe_groups(members).toDF("account_id", "community_id", "community_size")
 
 
-def _move_accounts(edges: DataFrame, sweeps: int) -> Lookup:
-    """The community ``label`` of every account of a weighted graph, each starting on its own."""
+def _move_accounts(edges: DataFrame, min_gain: float) -> tuple[Lookup, float]:
+    """The ``label`` of every account of a weighted graph, and the modularity gained over all being alone."""
     ends = edges.selectExpr("stack(2, src, dst, dst, src) AS (account_id, target)", "weight")
     accounts = ends.groupBy("account_id").agg(
         F.expr("count_if(account_id != target) AS degree"),
         F.expr("sum(weight) AS strength"),
         F.expr("account_id AS label"),
-        F.expr("0 AS sweep"),
     )
     accounts = Lookup(accounts, "account_id", weight="degree", strength=F.sum("strength"))
     if not accounts.totals["weight"]:
-        return accounts
+        return accounts, 0.0
     links = accounts.attach(ends.where("account_id != target"), "target", strength="strength")
+    total = accounts.totals["strength"]
+    measures = {"gain": F.sum("own_gain") / total, "promise": 2 * F.expr("sum(best_gain - own_gain)") / total}
     with routed(links, accounts) as routes:
-        state = checkpoint(accounts.table.withColumn("volume", F.col("strength")).repartition("account_id"))
-        for sweep in range(sweeps):
-            if sweep:
-                volumes = state.table.groupBy("label").agg(F.sum("strength").alias("volume"))
-                state = state.succeeded_by(sized_join(state.table, volumes, ["label"], accounts.rows))
-            state = state.succeeded_by(_sweep(state.table, routes, accounts.hot, accounts.totals["strength"]))
-    labels = Lookup(state.table, "account_id", weight="degree")
+        state = checkpoint(routes.adopt(accounts.table).selectExpr("*", "label AS chosen", "0 AS sweep"))
+        gains: list[float] = []
+        while len(gains) <= CYCLE or gains[-1] - gains[-1 - CYCLE] >= min_gain:
+            state = state.succeeded_by(_sweep(state.table, routes, accounts), **measures)
+            gains.append(state.totals["gain"])
+            if state.totals["promise"] < max(min_gain, HANDOVER_SHARE * gains[-1]):
+                break
+    settled = moved_to(edges.sparkSession, state.table.select("account_id", "degree", "label"))
+    labels = Lookup(settled, "account_id", weight="degree")
     state.discard()
     accounts.discard()
-    return labels
+    return labels, gains[-1]
 
 
-def _sweep(state: DataFrame, routes: Routes, hubs: HotKeys, total_strength: int) -> DataFrame:
-    """Let each account choose among its own community and those of its neighbours.
+def _sweep(state: DataFrame, routes: Routes, accounts: Lookup) -> DataFrame:
+    """Move each account to its ``chosen`` community, measure that, and let it choose again.
 
     An account's ``strength`` is the weight of its links, and ``volume`` is that of its community.
     """
-    state = state.withColumn("is_alone", F.expr("volume = strength"))
+    state = state.selectExpr("account_id", "degree", "strength", "chosen AS label", "sweep")
+    volumes = state.groupBy("label").agg(F.sum("strength").alias("volume"), F.expr("count(*) = 1 AS is_alone"))
+    state = sized_join(state, volumes, ["label"], accounts.rows)
     offer = ("strength", "label", "volume", "is_alone")
-    offers = routes.send(state.drop("strength")).where(HAS_TURN).select("target", *offer, "weight")
-    choices = state.selectExpr("account_id", *offer, "0L AS weight").union(offers)
+    offers = routes.send(state.drop("strength")).selectExpr("target", *offer, "weight", "NULL", "NULL")
+    choices = state.selectExpr("account_id", *offer, "0L AS weight", "degree", "sweep").union(offers)
     # Offers hardly repeat within a task, so they go to their account before they are added up.
-    choices, account = hubs.gather(choices, "account_id", by="label")
-    gain = f"shared - strength * ((volume - if(is_own, strength, 0)) / {total_strength}) + {TIE_BREAK}"
-    best = (
+    choices, account = accounts.hot.gather(choices, "account_id", by="label")
+    carried = [F.max(name).alias(name) for name in ("degree", "sweep")]
+    gain = f"shared - strength * ((volume - if(is_own, strength, 0)) / {accounts.totals['strength']})"
+    outcomes = (
+        "max(strength) AS strength",
+        "max(if(is_own, label, NULL)) AS label",
+        "any(is_own AND is_alone) AS is_alone",
+        f"sum(if(is_own, {gain}, 0)) AS own_gain",
+        f"max({gain}) AS best_gain",
+        f"max_by(label, {gain} + {TIE_BREAK}) AS best",
+        f"max_by(is_alone, {gain} + {TIE_BREAK}) AS best_is_alone",
+    )
+    return (
         choices.groupBy(*account, *offer)
-        .agg(F.expr("sum(weight) AS shared"), F.expr("min(weight) = 0 AS is_own"))
+        .agg(F.expr("sum(weight) AS shared"), F.expr("min(weight) = 0 AS is_own"), *carried)
         .groupBy("account_id")
-        .agg(F.expr(f"max_by(label, {gain}) AS best"), F.expr(f"max_by(is_alone, {gain}) AS best_is_alone"))
-    )
-    return state.join(best.hint("shuffle_hash"), "account_id").selectExpr(
-        "account_id", "degree", "strength", f"if({MUST_WAIT}, label, best) AS label", "sweep + 1 AS sweep"
+        .agg(*map(F.expr, outcomes), *carried)
+        .selectExpr(
+            *("account_id", "degree", "strength", "label", "own_gain", "best_gain"),
+            f"if({HAS_TURN} AND NOT ({MUST_WAIT}), best, label) AS chosen",
+            "sweep + 1 AS sweep",
+        )
     )

@@ -11,18 +11,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkfield.functions.kernels import lowest_connected
+from linkfield.functions.kernels import lowest_connected, strongly_connected
 from linkfield.operators.degrees import degrees
-from linkfield.operators.routes import routed
+from linkfield.operators.routes import Minima, routed
 from linkfield.operators.skew import Lookup, is_broadcastable, sized_join
-from linkfield.storage.scratch import Saved, checkpoint, releasing_scratch, save
+from linkfield.session import HOT_KEY_ROWS
+from linkfield.storage.scratch import Saved, releasing_scratch, save
 
 # The first merging steps share one hash, under which the winner of a hub's neighbourhood keeps
 # winning and swallows the giant component. Later ones draw anew, which is what shortens chains.
 STEPS_WITH_FIRST_HASH = 3
 # Most searches end within this many steps. Longer ones are following a chain, and start to jump.
 STEPS_BEFORE_JUMPING = 20
+# About so many labels spread before all others.
+EARLY_LABELS = 256
+# Trimming pays for its pass over the edges while dead ends have this share of them.
+TRIMMED_SHARE = 1 / 3
 
+IS_INNER = "in_degree > self_follows AND out_degree > self_follows"
 LOWEST_HASH = -(2**63)
 WAYS = ("forward", "backward")
 
@@ -50,6 +56,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     return labels
 
 
+@releasing_scratch
 def strong_components(edges: DataFrame) -> DataFrame:
     """Per account, the group in which all reach each other, and whether that group traps rank.
 
@@ -57,24 +64,30 @@ def strong_components(edges: DataFrame) -> DataFrame:
     same label both ways is in the component of that label's owner. Other accounts can share a
     component only if they share both labels, so all other edges are cut before the next phase.
     The first phase spreads only the label of the busiest account, to peel off the giant component.
-    """
-
-    def with_degree(accounts: DataFrame) -> Lookup:
-        return Lookup(accounts.selectExpr("*", "in_degree + out_degree AS degree"), "account_id", "degree")
 
-    remaining, accounts = edges.where("src != dst"), with_degree(degrees(edges))
-    busiest = accounts.table.orderBy(F.expr("double(in_degree) * out_degree").desc(), "account_id")
+    Dead ends are trimmed before each phase. What a phase leaves mostly falls into small pieces,
+    which tasks finish on their own (Hong, Rodia and Olukotun, "On Fast Parallel Detection of
+    Strongly Connected Components in Small-World Graphs", 2013).
+    """
+    accounts, remaining = _accounts_of(edges), edges.where("src != dst")
     found = [accounts.table.selectExpr("account_id", "degree", "bigint(NULL) AS label")]
-    while accounts.rows:
-        leader = busiest.first()["account_id"] if len(found) == 1 else None
-        labels = _spread_both_ways(remaining, accounts, len(found), leader)
+    piece_edges, size_when_whole = HOT_KEY_ROWS.of(edges.sparkSession), accounts.totals["edges"]
+    for phase in count():
+        remaining, accounts = _trimmed(remaining, accounts, piece_edges)
+        if accounts.totals["inner"] and accounts.totals["edges"] <= max(piece_edges, size_when_whole / 2):
+            solved, remaining = _solve_small_pieces(remaining, accounts.totals["edges"], piece_edges)
+            found.append(solved.selectExpr("account_id", "0L", "label"))
+            accounts = _accounts_of(remaining)
+            size_when_whole = accounts.totals["edges"]
+        if not accounts.totals["inner"]:
+            break
+        labels = _spread_both_ways(remaining, accounts, phase)
         found.append(labels.table.where("forward = backward").select("account_id", "degree", "forward"))
-        undecided = labels.attach_to_ends(labels.thinned(remaining), *WAYS).where(
-            "src_forward <=> dst_forward AND src_backward <=> dst_backward"
-            " AND (src_forward = src_backward) IS NOT TRUE"
-        )
-        remaining = save(undecided.select("src", "dst").distinct()).table
-        accounts = with_degree(degrees(remaining).where("in_degree > 0 AND out_degree > 0"))
+        undecided = Lookup(labels.table.where("(forward = backward) IS NOT TRUE"), "account_id", weight="degree")
+        remaining = undecided.attach_to_ends(undecided.thinned(remaining), *WAYS)
+        remaining = remaining.where("src_forward <=> dst_forward AND src_backward <=> dst_backward")
+        remaining = save(remaining.select("src", "dst")).table
+        accounts = _accounts_of(remaining)
 
     members = reduce(DataFrame.union, found).groupBy("account_id")
     members = members.agg(F.expr("max(degree) AS degree"), F.expr("nvl(max(label), account_id) AS label"))
@@ -138,43 +151,80 @@ def _merge_steps(edges: DataFrame) -> list[Lookup]:
     return steps
 
 
-def _spread_both_ways(edges: DataFrame, accounts: Lookup, seed: int, leader: int | None) -> Lookup:
-    """Add to each account the first account that reaches it, and the first that it reaches.
+def _accounts_of(edges: DataFrame) -> Lookup:
+    """The accounts with their degrees. Only the ``inner`` ones can lie on a cycle."""
+    return Lookup(
+        degrees(edges).selectExpr("*", "in_degree + out_degree AS degree"),
+        "account_id",
+        weight="degree",
+        inner=F.expr(f"count_if({IS_INNER})"),
+        edges=F.expr("nvl(sum(out_degree), 0)"),
+        dead_ends=F.expr(f"nvl(sum(if({IS_INNER}, 0, degree)), 0)"),
+    )
+
+
+def _trimmed(edges: DataFrame, accounts: Lookup, enough: int) -> tuple[DataFrame, Lookup]:
+    """Drop the edges of accounts that are not inner, again and again while that shrinks a large graph."""
+    while enough < accounts.totals["edges"] < accounts.totals["dead_ends"] / TRIMMED_SHARE:
+        inner = Lookup(accounts.table.where(IS_INNER), "account_id", weight="degree")
+        edges = save(inner.attach_to_ends(inner.thinned(edges)).select("src", "dst")).table
+        accounts = _accounts_of(edges)
+    return edges, accounts
+
+
+def _solve_small_pieces(edges: DataFrame, size: int, piece_edges: int) -> tuple[DataFrame, DataFrame]:
+    """``account_id, label`` for the disconnected pieces of at most ``piece_edges``, and the other edges."""
 
-    These are ``forward`` and ``backward``. Accounts are ordered by a hash of their id, after the
-    ``leader`` if there is one. A leader spreads its label alone, unless that takes too long.
+    def solve(batch: pa.Table) -> pa.Table:
+        accounts, index = np.unique(np.concatenate([batch["src"], batch["dst"]]), return_inverse=True)
+        labels = accounts[strongly_connected(*np.split(index, 2), len(accounts))]
+        return pa.table({"account_id": accounts, "label": labels})
+
+    small, large = edges.withColumn("piece", F.lit(0)), edges.limit(0)
+    if size > piece_edges:
+        placed = save(Lookup(component_labels(edges), "account_id").attach(edges, "src", piece="label")).table
+        sizes = Lookup(placed.groupBy("piece").count().where(f"count > {piece_edges}"), "piece", weight="count")
+        small, large = (sizes.attach(placed, "piece", how) for how in ("left_anti", "left_semi"))
+    batched = small.selectExpr("bigint(src)", "bigint(dst)", f"pmod(xxhash64(piece), {size // piece_edges + 1}) AS batch")
+    return batched.groupBy("batch").applyInArrow(solve, "account_id bigint, label bigint"), large.select("src", "dst")
+
+
+def _spread_both_ways(edges: DataFrame, accounts: Lookup, phase: int) -> Saved:
+    """Add to each inner account the first one that reaches it, and the first that it reaches.
+
+    These are ``forward`` and ``backward``, by a hash order that the busiest account leads in the
+    first phase. The first few spread their labels alone, which spares the others most of their
+    offers. Those join in when that takes too long or, in later phases, has come to an end.
     """
+    inner = accounts.table.where(IS_INNER)
+    busiest = inner.orderBy(F.expr("double(in_degree) * out_degree").desc(), "account_id")
+    leader = None if phase else busiest.first()["account_id"]
+
+    def order(label: Column) -> Column:
+        return F.when(label == leader, LOWEST_HASH).otherwise(F.xxhash64(F.lit(phase), label))
+
     links = edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (account_id, target, is_forward)")
-    own_labels = accounts.table.selectExpr("account_id", *(f"account_id AS {way}" for way in WAYS))
-    merged = []
-    for way in WAYS:
-        label = F.col(way)
-        order = F.when(label == leader, LOWEST_HASH).when(label.isNotNull(), F.xxhash64(F.lit(seed), label))
-        first, known = F.min_by(label, order), F.max(F.when(F.col("is_known"), label))
-        merged += [first.alias(way), F.nullif(first, known).alias(f"new_{way}")]
-    has_news = F.expr("coalesce(new_forward, new_backward) IS NOT NULL")
-    start = own_labels if leader is None else own_labels.where(F.col("account_id") == leader)
-    state = checkpoint(start.withColumns({f"new_{way}": F.col(way) for way in WAYS}))
+    own_labels = inner.selectExpr("account_id", *(f"account_id AS {way}" for way in WAYS))
+    is_early = F.col("account_id") == leader
+    if phase:
+        is_early = order(F.col("account_id")) <= LOWEST_HASH + 2**64 * EARLY_LABELS / accounts.totals["inner"]
+    have_joined = bool(phase) and accounts.totals["inner"] <= EARLY_LABELS
     with routed(links, accounts) as routes:
-        for step in count(1):
-            offers = routes.send(state.table.where(has_news)).selectExpr(
-                "target", "if(is_forward, new_forward, NULL)", "if(is_forward, NULL, new_backward)"
-            )
+        labels, step = Minima(routes.adopt(own_labels.where(is_early)), order), 0
+        while labels.has_news or (phase and not have_joined):
+            step += 1
+            sent = routes.send(labels.news)
+            offers = [sent.selectExpr("target", "if(is_forward, forward, NULL)", "if(is_forward, NULL, backward)")]
             if step > STEPS_BEFORE_JUMPING:
-                offers = reduce(DataFrame.union, [offers, own_labels, *(_jumps(state, way) for way in WAYS)])
-            kept = state.table.selectExpr("account_id", *WAYS, "true AS is_known")
-            updated = kept.union(offers.withColumn("is_known", F.lit(False))).dropna("all", subset=WAYS)
-            state = state.succeeded_by(updated.groupBy("account_id").agg(*merged), news=F.count_if(has_news))
-            if not state.totals["news"]:
-                break
-    labelled = accounts.table.join(state.table, "account_id", "left")
-    labels = Lookup(labelled.select("account_id", "degree", *WAYS), "account_id", weight="degree")
-    state.discard()
-    return labels
+                offers += [_jumps(labels.current, way, accounts.rows) for way in WAYS]
+            if not have_joined and (step > STEPS_BEFORE_JUMPING or not labels.has_news):
+                offers, have_joined = [*offers, own_labels], True
+            labels.offer(reduce(DataFrame.union, offers))
+    return save(inner.join(labels.current, "account_id", "left").select("account_id", "degree", *WAYS))
 
 
-def _jumps(state: Saved, way: str) -> DataFrame:
+def _jumps(labels: DataFrame, way: str, size: int) -> DataFrame:
     """Offer each account the label of its label, which carries labels down a chain in leaps."""
-    holders = state.table.selectExpr("account_id AS holder", f"{way} AS account_id")
-    jumped = sized_join(holders, state.table.select("account_id", way), ["account_id"], state.rows)
+    holders = labels.selectExpr("account_id AS holder", f"{way} AS account_id")
+    jumped = sized_join(holders, labels.select("account_id", way), ["account_id"], size).where(f"{way} != account_id")
     return jumped.select("holder", *(F.col(way) if name == way else F.lit(None) for name in WAYS))

@@ -20,7 +20,7 @@ from linkfield.operators.kmeans import NEGLIGIBLE_ERROR, SEED, SETTLED_GAIN
 from linkfield.operators.seeding import distinct_positions, importance_sample
 from linkfield.operators.skew import Lookup
 from linkfield.sources.positions import POSITION
-from linkfield.storage.scratch import save
+from linkfield.storage.scratch import releasing_scratch, save
 
 MODEL = "positions bigint, centers array<struct<cluster_no: int, lat: double, lon: double>>"
 
@@ -33,6 +33,7 @@ NEXT_CENTERS = """
 """
 
 
+@releasing_scratch
 def fit_groups(rows: DataFrame, group: str, row_id: str, k: int, seed: int = SEED) -> DataFrame:
     """``cluster_no, lat, lon, points, sse`` of k non-empty clusters for each value of ``group``.
 
@@ -51,7 +52,6 @@ def fit_groups(rows: DataFrame, group: str, row_id: str, k: int, seed: int = SEE
         joined = models.attach(positions.table, group, centers="centers").where("centers IS NOT NULL")
         models = as_models(_advance(joined, group, k))
         settled.append(models.table.where("centers IS NULL"))
-    positions.discard()
     clusters = reduce(DataFrame.union, settled).select(
         group, F.posexplode("clusters").alias("cluster_no", "cluster")
     )

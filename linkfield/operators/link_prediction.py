@@ -16,18 +16,16 @@ from linkfield.operators.degrees import degrees
 from linkfield.operators.skew import Lookup
 from linkfield.operators.two_steps import IS_EDGE, TwoSteps
 from linkfield.sources.edges import reversed_edges, simple_edges
-from linkfield.storage.scratch import save
+from linkfield.storage.scratch import releasing_scratch
 
 # Each feature is a class from 0 to 63, and each class has a weight of its own.
 CLASS_FEATURES = ("follows_back", "popularity", "activity")
 CLASSES = 64
-# Lower degrees all fall in class 0, which keeps the table of degrees small.
-NOTABLE_DEGREE = 16
 # Marks on a pair, beside IS_EDGE.
 FOLLOWS_BACK, WAS_FOLLOWED = 2, 4
 
 RIDGE = 2.0
-NEWTON_STEPS = 100
+CONVERGED_STEP = 1e-8
 
 
 def score_candidates(rows: DataFrame, observed: DataFrame) -> DataFrame:
@@ -45,27 +43,25 @@ def score_candidates(rows: DataFrame, observed: DataFrame) -> DataFrame:
     return candidates.select("src", "dst", "paths", (1 / (1 + F.exp(-log_odds))).alias("score"))
 
 
+@releasing_scratch
 def _candidates(rows: DataFrame, observed: DataFrame) -> DataFrame:
     """The open pairs with their features and labels, saved to be read for fitting and for scoring."""
     edges = simple_edges(rows)
     accounts = degrees(edges).withColumn("degree", F.expr("in_degree + out_degree"))
     marks = reversed_edges(edges).withColumn("marks", F.lit(FOLLOWS_BACK))
     marks = marks.union(observed.selectExpr("src", "dst", str(WAS_FOLLOWED)).distinct())
-    notable, pairs = side_by_side(
+    known, pairs = side_by_side(
         rows.sparkSession,
-        lambda: Lookup(accounts.where(f"degree >= {NOTABLE_DEGREE}"), "account_id", weight="degree"),
+        lambda: Lookup(accounts, "account_id", weight="degree"),
         lambda: TwoSteps(rows).pairs(marks),
     )
     pairs = pairs.where(f"src != dst AND paths > 0 AND marks & {IS_EDGE} = 0")
-    degree_class = f"if({{0}} < {NOTABLE_DEGREE}, 0, int(log2({{0}})))"
-    pairs = notable.attach(pairs, "dst", "left", popularity=degree_class.format("in_degree"))
-    pairs = notable.attach(pairs, "src", "left", activity=degree_class.format("out_degree"))
-    candidates = pairs.fillna(0).selectExpr(
+    pairs = known.attach(pairs, "src", activity="int(log2(out_degree))")
+    return known.attach(pairs, "dst", popularity="int(log2(in_degree))").selectExpr(
         *("src", "dst", "paths", "popularity", "activity"),
         f"int(marks & {FOLLOWS_BACK} > 0) AS follows_back",
         f"marks & {WAS_FOLLOWED} > 0 AS was_followed",
     )
-    return save(candidates).table
 
 
 def _fit(cells: list[Row]) -> Column:
@@ -92,14 +88,19 @@ def _logistic(design: np.ndarray, trials: np.ndarray, successes: np.ndarray) ->
     """Ridge logistic regression on counts by Newton's method: the weights and their log loss."""
     penalty = np.full(design.shape[1], RIDGE)
     penalty[0] = 1e-6
-    weights = np.zeros(design.shape[1])
-    for _ in range(NEWTON_STEPS):
+
+    def loss(weights: np.ndarray, ridge: float = 1.0) -> float:
+        log_odds = design @ weights
+        return trials @ np.logaddexp(0, log_odds) - successes @ log_odds + ridge * penalty @ weights**2 / 2
+
+    weights, step = np.zeros(design.shape[1]), np.ones(design.shape[1])
+    while np.abs(step).max() > CONVERGED_STEP:
         chance = 1 / (1 + np.exp(-design @ weights))
         gradient = design.T @ (trials * chance - successes) + penalty * weights
         curvature = (design.T * (trials * chance * (1 - chance))) @ design + np.diag(penalty)
         step = np.linalg.solve(curvature, gradient)
-        weights -= step / max(1.0, np.abs(step).max())
-        if np.abs(step).max() < 1e-8:
-            break
-    log_odds = design @ weights
-    return weights, float(trials @ np.logaddexp(0, log_odds) - successes @ log_odds)
+        # The loss is convex, so steps that never raise it converge.
+        while np.abs(step).max() > CONVERGED_STEP and loss(weights - step) >= loss(weights):
+            step /= 2
+        weights -= step
+    return weights, float(loss(weights, ridge=0.0))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from linkfield.operators.degrees import degrees
 from linkfield.operators.routes import Routes, routed
 from linkfield.operators.skew import Lookup
+from linkfield.session import moved_to
 from linkfield.storage.scratch import Saved, save
 
 DAMPING = 0.85
@@ -48,7 +49,7 @@ class PageRank:
     """
 
     def __init__(self, routes: Routes, accounts: Lookup, damping: float):
-        self._routes, self._damping = routes, damping
+        self._routes, self._damping, self._home = routes, damping, accounts.table.sparkSession
         self._favourites = accounts.totals["favourites"]
         self._totals = {
             "dangling_mass": F.expr("sum(if(out_degree = 0, pagerank, 0))"),
@@ -61,7 +62,7 @@ class PageRank:
         scale = 1 / (accounts.totals["total_rank"] or 1)
         start = {"pagerank": F.col("pagerank") * scale, "inflow": F.lit(0.0), "previous": F.lit(0.0)}
         self._state = Saved(
-            accounts.table.where(F.lit(self.accounts > 0)).withColumns(start),
+            routes.adopt(accounts.table).where(F.lit(self.accounts > 0)).withColumns(start),
             {"dangling_mass": (accounts.totals["dangling_mass"] or 0) * scale},
             accounts.discard,
         )
@@ -72,7 +73,7 @@ class PageRank:
 
         The table is readable until the next round.
         """
-        return self._state.table.select("account_id", "in_degree", "out_degree", *CHANGING)
+        return moved_to(self._home, self._state.table.select("account_id", "in_degree", "out_degree", *CHANGING))
 
     def advance(self) -> Round:
         """Run one round."""

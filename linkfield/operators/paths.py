@@ -51,16 +51,21 @@ def distinct_two_paths(edges: DataFrame) -> DataFrame:
     return joined.where("x != z").select("x", "y", "z")
 
 
+def edge_pieces(edges: DataFrame) -> DataFrame:
+    """``src, dst, copies, earlier``: the copies of each edge in pieces, all different, that a salt can spread."""
+    return (
+        edge_copies(edges)
+        .selectExpr("*", f"explode(sequence(0, copies - 1, {COPIES_PER_PIECE})) AS earlier")
+        .selectExpr("src", "dst", f"int(least(copies - earlier, {COPIES_PER_PIECE})) AS copies", "earlier")
+    )
+
+
 def two_paths(edges: DataFrame, returning: bool = False) -> DataFrame:
     """One row ``x, y, z`` per pair of edge rows, so that repeated edges multiply.
 
     Paths that end where they start are left out unless ``returning`` is set.
     """
-    pieces = (
-        edge_copies(edges)
-        .selectExpr("*", f"explode(sequence(0, copies - 1, {COPIES_PER_PIECE})) AS earlier")
-        .selectExpr("src", "dst", f"int(least(copies - earlier, {COPIES_PER_PIECE}))", "earlier")
-    )
+    pieces = edge_pieces(edges)
     first, second = pieces.toDF("x", "y", "xy", "xy_piece"), pieces.toDF("y", "z", "yz", "yz_piece")
     paths = join_steps(first, second, busiest_accounts(degrees(edges)))
     if not returning:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from linkfield.frames import cached, collect_small
 from linkfield.operators.skew import Lookup
-from linkfield.session import HOT_KEY_ROWS, PARTITION_ROWS, configured
+from linkfield.session import HOT_KEY_ROWS, PARTITION_ROWS, moved_to, own_session
+from linkfield.storage.scratch import Saved, checkpoint, save
 
 # A smaller partition is not worth a task of its own.
 MIN_PARTITION_ROWS = 50_000
@@ -41,6 +42,10 @@ class Routes:
     from_hubs: DataFrame | None
     is_hub: Column
 
+    def adopt(self, state: DataFrame) -> DataFrame:
+        """A start state in the session of the routes, where all that is derived from it then runs."""
+        return moved_to(self.ordinary.sparkSession, state)
+
     def send(self, state: DataFrame) -> DataFrame:
         """Each row of a one-row-per-account state, once for every ``target`` of its account."""
         messages = self.ordinary.join(state.hint("shuffle_hash"), "account_id")
@@ -55,7 +60,7 @@ class Routes:
 def routed(links: DataFrame, accounts: Lookup) -> Iterator[Routes]:
     """Lay out links for the length of a ``with`` block. The weight of each account counts its links.
 
-    Inside the block the session runs fixed plans with a fixed number of partitions. A checkpoint
+    The routes have a session of their own, with fixed plans and a fixed number of partitions. A checkpoint
     of the per-account state then stays partitioned like the links, so a round of an algorithm
     shuffles nothing but its pre-aggregated messages. The links of hubs, which would overfill
     a partition, are dealt out over all of them.
@@ -68,10 +73,82 @@ def routed(links: DataFrame, accounts: Lookup) -> Iterator[Routes]:
         hubs = collect_small(accounts.table.where(F.col(accounts.weight) > most_links).select("account_id"))
     # One SQL text, since thousands of literal columns take seconds to build.
     from_hub = F.expr(f"account_id IN ({', '.join(f'{hub}L' for (hub,) in hubs)})" if hubs else "false")
-    with configured(spark, FIXED_PLANS | {"spark.sql.shuffle.partitions": partitions}), ExitStack() as caches:
+    links = moved_to(own_session(spark, FIXED_PLANS | {"spark.sql.shuffle.partitions": partitions}), links)
+    with ExitStack() as caches:
         ordinary = links.where(~from_hub).repartition(partitions, "account_id")
         ordinary = caches.enter_context(cached(ordinary))
         from_hubs = None
         if hubs:
             from_hubs = caches.enter_context(cached(links.where(from_hub).repartition(partitions)))
         yield Routes(ordinary, from_hubs, from_hub)
+
+
+class Minima:
+    """For each account and value column, the lowest value by ``order`` that it has been offered.
+
+    A step shuffles and writes only its offers and the recent changes. It looks up the rest in a
+    settled table with the same partitioning. Recent changes are folded into that table once
+    rewriting them has cost as much as rewriting it would.
+    """
+
+    def __init__(self, start: DataFrame, order: Callable[[Column], Column] = lambda value: value):
+        self._names = start.columns[1:]
+        self._order = lambda value: F.when(value.isNotNull(), order(value))
+        self._is_news = F.coalesce(*(f"new_{name}" for name in self._names)).isNotNull()
+        self._settled: Saved | None = None
+        first = start.withColumns({f"new_{name}": F.col(name) for name in self._names})
+        self._recent = checkpoint(first, news=F.count_if(self._is_news))
+        self._rewritten = self._recent.rows
+
+    @property
+    def has_news(self) -> bool:
+        return self._recent.totals["news"] > 0
+
+    @property
+    def news(self) -> DataFrame:
+        """The accounts that the last step has changed, with null for a value that it has not."""
+        changed = self._recent.table.where(self._is_news)
+        return changed.selectExpr("account_id", *(f"new_{name} AS {name}" for name in self._names))
+
+    @property
+    def current(self) -> DataFrame:
+        recent = self._recent.table.select("account_id", *self._names)
+        if self._settled is None:
+            return recent
+        return recent.union(self._settled.table).groupBy("account_id").agg(*map(self._lowest, self._names))
+
+    def offer(self, offers: DataFrame) -> None:
+        """Take one step, with rows of an account and a value or null for each column."""
+        kept = self._recent.table.selectExpr("account_id", *self._names, "true AS is_known")
+        if not self._rewritten:
+            # All recent changes have just been settled.
+            kept = kept.limit(0)
+        known = [F.expr(f"max(if(is_known, {name}, NULL)) AS known_{name}") for name in self._names]
+        merged = kept.union(offers.withColumn("is_known", F.lit(False))).dropna("all", subset=self._names)
+        merged = merged.groupBy("account_id").agg(*map(self._lowest, self._names), *known, F.expr("any(is_known) AS is_known"))
+        if self._settled:
+            settled = self._settled.table.toDF("account_id", *(f"settled_{name}" for name in self._names))
+            merged = merged.hint("shuffle_hash").join(settled, "account_id", "left")
+            merged = merged.withColumns({f"known_{name}": F.nvl(f"known_{name}", f"settled_{name}") for name in self._names})
+        values, news = [], []
+        for name in self._names:
+            offered, before = F.col(name), F.col(f"known_{name}")
+            new = F.when(before.isNull() | (self._order(offered) < self._order(before)), offered)
+            values.append(F.coalesce(new, before).alias(name))
+            news.append(new.alias(f"new_{name}"))
+        changed = merged.select("account_id", *values, *news, "is_known").where(F.col("is_known") | self._is_news)
+        self._recent = self._recent.succeeded_by(changed.drop("is_known"), news=F.count_if(self._is_news))
+        self._rewritten += self._recent.rows
+        least = max(HOT_KEY_ROWS.of(kept.sparkSession), self._settled.rows if self._settled else 0)
+        if self.has_news and self._rewritten > least:
+            self._settle()
+
+    def _lowest(self, name: str) -> Column:
+        return F.min_by(name, self._order(F.col(name))).alias(name)
+
+    def _settle(self) -> None:
+        # By way of a written table, so that the size estimate of the plan starts afresh.
+        written, earlier = save(self.current), self._settled
+        self._settled, self._rewritten = checkpoint(written.table.repartition("account_id")), 0
+        for spent in filter(None, (written, earlier)):
+            spent.discard()

@@ -6,12 +6,14 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from linkfield.frames import collect_small
-from linkfield.functions.kernels import seed_centers
+from linkfield.functions.kernels import as_block, farthest_first, rivals, seed_centers
 from linkfield.functions.random import uniform
+from linkfield.functions.text import require
 from linkfield.operators.kmeans import SEED, Points, label_points, score
 from linkfield.sources.positions import POSITION
 from linkfield.storage.scratch import save
@@ -19,6 +21,10 @@ from linkfield.storage.scratch import save
 # The expected number of positions from which start centers are worked out.
 SAMPLE_PER_CENTER = 40
 MIN_SAMPLE = 600
+# A pass of the farthest-first traversal collects about so many positions, and at least one per step.
+RIVALS_PER_PASS = 10_000
+# Up to so many rows per window, Spark picks them before the shuffle.
+MOST_RIVALS = 1000
 
 
 def draw_rows(
@@ -28,7 +34,7 @@ def draw_rows(
 
     ``sizes`` maps the number of each ``draw`` to its size, and ``cluster_no`` counts its rows
     from 0. A draw takes the rows with the lowest hashes. Only hashes that can be among those are
-    shuffled; the chance that too few pass is below 1e-30.
+    shuffled. The chance that too few pass is below 1e-30, and would fail the run.
     """
     draws = F.lit(list(sizes)).cast("array<int>").alias("draw")
     wanted = F.lit(list(sizes.values())).cast("array<int>").alias("size")
@@ -38,6 +44,8 @@ def draw_rows(
         .withColumn("hash", uniform(seed, "draw", *key))
         .where(f"hash * {total} <= 2 * size + 150")
         .withColumn("cluster_no", F.row_number().over(in_hash_order) - 1)
+        .withColumn("passed", F.count("*").over(Window.partitionBy("draw")))
+        .where(require(F.expr(f"passed >= least(size, {total})"), "too few rows for draw", F.col("draw")))
         .where("cluster_no < size")
         .select("draw", "cluster_no", *rows.columns)
     )
@@ -95,6 +103,35 @@ def importance_sample(
     return sample.withColumn("weight", F.expr("round(weight / chance, 3)"))
 
 
+def traverse_farthest_first(positions: DataFrame, columns: Sequence[str], k: int, hints: DataFrame) -> np.ndarray:
+    """Exactly the position with the lowest ``first_id``, and then k - 1 times the farthest one.
+
+    The traversal is guessed from a few ``hints``. One pass over all positions then tests all its
+    steps at once, and collects their rivals for the next guess. Every pass proves at least one more
+    step, and a handful usually prove them all.
+    """
+
+    def challenge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            batch = batch.sort_by("first_id")
+            step, index, distance = rivals(as_block(batch.columns[1:]), centers, k, per_step)
+            yield batch.take(index).append_column("step", pa.array(step)).append_column("distance", pa.array(distance))
+
+    def guess() -> np.ndarray:
+        return farthest_first(np.ascontiguousarray(np.array([row[1:] for row in sorted(known)]).T), k)
+
+    positions, per_step = positions.select("first_id", *columns), min(max(1, RIVALS_PER_PASS // k), MOST_RIVALS)
+    known = set(collect_small(positions.orderBy("first_id").limit(1).union(hints.select(positions.columns))))
+    schema = positions.selectExpr("*", "0L AS step", "0D AS distance").schema
+    place = F.row_number().over(Window.partitionBy("step").orderBy(F.desc("distance"), "first_id"))
+    proven, centers = None, guess()
+    while k > 1 and not np.array_equal(proven, centers):
+        best = positions.mapInArrow(challenge, schema).withColumn("place", place).where(f"place <= {per_step}")
+        known.update(collect_small(best.select(positions.columns)))
+        proven, centers = centers, guess()
+    return centers
+
+
 @contextmanager
 def seeded_points(
     rows: DataFrame,
@@ -105,25 +142,31 @@ def seeded_points(
 ) -> Iterator[tuple[Points, dict[int, np.ndarray]]]:
     """The weighted distinct positions of the rows, with well-spread start centers for each k.
 
-    A k above the number of positions gets one center for each. Two samples are taken in turn,
-    so that the second picks up whatever the centers from the first serve badly.
+    A k above the number of positions gets one center for each. A farthest-first traversal of all
+    positions finds every outlying place. Each of its clusters then has its share in a sample, from
+    which a second start is worked out. Of the two, the one with the lower error on all points is
+    taken, so no fit ends worse than the traversal.
     """
     positions = save(distinct_positions(rows, columns, row_id), **{c: F.avg(c) for c in columns})
-    weight, starts = F.col("weight"), {}
+
+    def sample_around(centers: np.ndarray) -> DataFrame:
+        fit, weight = score(points, {0: centers})[0], F.col("weight")
+        shares = [
+            F.lit(1 / positions.rows),
+            weight / (F.lit(fit.points)[F.col("cluster_no")] * float(len(centers))),
+            F.try_divide(weight * F.col("sq_dist"), F.lit(fit.sse)),
+        ]
+        return importance_sample(label_points(positions.table, columns, {0: centers}), columns, shares, max(ks), seed)
+
+    def best_starts() -> dict[int, np.ndarray]:
+        mean = np.array([[positions.totals[name] for name in columns]])
+        spread = traverse_farthest_first(positions.table, columns, max(ks), hints=sample_around(mean))
+        sample = sorted(collect_small(sample_around(spread).select("first_id", "weight", *columns)))
+        block = np.ascontiguousarray(np.array([row[1:] for row in sample]).T)
+        options = {k: (spread[:k], seed_centers(block[1:], block[0], k, seed)) for k in ks}
+        fits = score(points, {(k, i): start for k, starts in options.items() for i, start in enumerate(starts)})
+        return {k: min(fits[k, 0], fits[k, 1], key=lambda fit: (-len(fit.centers), fit.sse)).centers for k in ks}
+
     with Points(positions.table, columns, "weight") as points:
-        centers = np.array([[positions.totals[name] for name in columns]])
-        for wanted in ([max(ks)], ks) if positions.rows else ():
-            fit = score(points, {0: centers})[0]
-            shares = [
-                F.lit(1 / positions.rows),
-                weight / int(fit.points.sum()),
-                F.try_divide(weight * F.col("sq_dist"), F.lit(fit.sse)),
-            ]
-            labelled = label_points(positions.table, columns, {0: centers})
-            sample = importance_sample(labelled, columns, shares, max(ks), seed)
-            sample = sorted(collect_small(sample.select("first_id", "weight", *columns)))
-            block = np.ascontiguousarray(np.array([row[1:] for row in sample]).T)
-            starts = {k: seed_centers(block[1:], block[0], k, seed) for k in wanted}
-            centers = starts[max(ks)]
-        yield points, starts
+        yield points, best_starts() if positions.rows else {}
     positions.discard()

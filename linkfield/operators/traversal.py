@@ -3,35 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linkfield.operators.degrees import degrees
-from linkfield.operators.routes import routed
+from linkfield.operators.routes import Minima, routed
 from linkfield.operators.skew import Lookup
-from linkfield.storage.scratch import Saved
+from linkfield.session import moved_to
+from linkfield.storage.scratch import releasing_scratch
 
 
+@releasing_scratch
 def hop_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The fewest ``hops`` from any source to each reachable account, and the lowest such source.
 
     ``sources`` lists ``account_id`` values; those that are in no edge are ignored. The search is
-    breadth-first: a step shuffles only the offers of the accounts that the step before has found.
+    breadth-first: a step sends offers only from the accounts just found, and writes only what is new.
     """
-    listed = sources.selectExpr("account_id", "0 AS hops", "account_id AS source_id").distinct()
-    start = degrees(edges).join(listed, "account_id", "left").withColumn("is_new", F.expr("hops = 0"))
-    found = F.count_if("is_new")
-    accounts = Lookup(start, "account_id", weight="out_degree", found=found)
-    state = Saved(accounts.table, accounts.totals, accounts.discard)
-    nearest = F.expr("min(hops) + 1 AS offered_hops"), F.expr("min(source_id) AS offered_source")
+    accounts = Lookup(degrees(edges), "account_id", weight="out_degree")
+    start = accounts.table.join(sources, "account_id", "left_semi")
+    start = start.selectExpr("account_id", "struct(0 AS hops, account_id AS source_id) AS way")
     with routed(edges.selectExpr("src AS account_id", "dst AS target"), accounts) as routes:
-        while state.totals["found"]:
-            offers = routes.send(state.table.where("is_new")).groupBy(F.col("target").alias("account_id"))
-            updated = state.table.join(offers.agg(*nearest).hint("shuffle_hash"), "account_id", "left")
-            updated = updated.selectExpr(
-                "account_id",
-                "coalesce(hops, offered_hops) AS hops",
-                "coalesce(source_id, offered_source) AS source_id",
-                "hops IS NULL AND offered_hops IS NOT NULL AS is_new",
-            )
-            state = state.succeeded_by(updated, found=found)
-    return state.table.where("hops IS NOT NULL").select("account_id", "hops", "source_id")
+        shortest = Minima(routes.adopt(start))
+        while shortest.has_news:
+            offers = routes.send(shortest.news)
+            shortest.offer(offers.selectExpr("target", "struct(way.hops + 1 AS hops, way.source_id AS source_id)"))
+    return moved_to(edges.sparkSession, shortest.current).select("account_id", "way.*")

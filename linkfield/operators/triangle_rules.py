@@ -14,6 +14,7 @@ with their numbers of copies, or involves one account and its direct neighbours.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,8 @@ from linkfield.operators.triangles import RankedNeighbours, heavy_accounts, with
 from linkfield.sources.edges import within_ceiling
 from linkfield.storage.scratch import save
 
+log = logging.getLogger(__name__)
+
 RULES = ("simple", "walks", "exists", "rotation")
 NO_CEILING = 2**63 - 1
 
@@ -110,7 +113,7 @@ def closed_walks_by_join(edges: DataFrame, replicate: bool) -> DataFrame:
 
     Only the rotation of a walk with its lowest-ranked account in the middle is built, so no path
     leads through a hub. With ``replicate``, the edges are broadcast to every task if their count
-    allows it, and no path is shuffled.
+    allows it, and no path is shuffled. The column ``method`` tells which way was taken.
     """
     heavy = heavy_accounts(edges)
     on_the_spot = F.expr("sum(if(src = dst, copies * copies * copies, 0))")
@@ -119,7 +122,10 @@ def closed_walks_by_join(edges: DataFrame, replicate: bool) -> DataFrame:
     first = ranked.table.where(falls).drop("rises").toDF("x", "y", "xy")
     second = ranked.table.where(~falls).drop("rises").toDF("y", "z", "yz")
     closing = ranked.table.drop("rises").toDF("z", "x", "zx")
-    if replicate and is_broadcastable(edges.sparkSession, ranked.rows):
+    method = "replicate" if replicate and is_broadcastable(edges.sparkSession, ranked.rows) else "shuffle"
+    if replicate and method == "shuffle":
+        log.warning("%d edges are too many to replicate; they are joined by shuffle", ranked.rows)
+    if method == "replicate":
         paths = first.join(F.broadcast(second), "y").withColumn("paths", F.expr("xy * yz"))
         walks = paths.join(F.broadcast(closing), ["z", "x"])
     else:
@@ -130,4 +136,5 @@ def closed_walks_by_join(edges: DataFrame, replicate: bool) -> DataFrame:
     return walks.selectExpr(
         f"{ranked.totals['edges'] or 0}L AS edges",
         f"3 * coalesce(sum(paths * zx), 0) + {ranked.totals['loops'] or 0} AS walks_hits",
+        f"'{method}' AS method",
     )

@@ -5,13 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkfield.operators.skew import Lookup, is_broadcastable
+from linkfield.frames import with_parsed
+from linkfield.operators.degrees import rough_degrees
+from linkfield.operators.skew import HotKeys, Lookup, is_broadcastable
 from linkfield.operators.triangles import RankedNeighbours, lowest_first
-from linkfield.storage.scratch import save
+from linkfield.sources.edges import simple_edges
+from linkfield.storage.buckets import read_bucketed, write_bucketed
+from linkfield.storage.folders import Folder
+from linkfield.storage.scratch import save, temporary_tables
 
 PAIR = ["src", "dst"]
 
 
+class StoredGraph:
+    """The simple edges of a graph, stored once under both of their ends and bucketed by account.
+
+    The edges of a hub are sliced over several buckets. A lookup shuffles only its requests.
+    """
+
+    def __init__(self, folder: Folder, edges: DataFrame):
+        if not folder.is_finished():
+            with temporary_tables(), folder.publishing() as draft:
+                hubs = HotKeys.weighed(rough_degrees(edges), "account_id", "in_degree + out_degree")
+                ends = "stack(2, src, true, dst, dst, false, src) AS (account, is_outgoing, other)"
+                links = hubs.sliced(simple_edges(edges).selectExpr(ends), "account", "other")
+                write_bucketed(links, draft / "links", ["account", "_slice"])
+                draft.write_note("_hubs.json", hubs.count)
+                if hubs:
+                    hubs.table.write.parquet((draft / "hubs").path)
+        self._links = read_bucketed(folder / "links", "account bigint, is_outgoing boolean, other bigint, _slice int")
+        count = folder.read_note("_hubs.json")
+        self._hubs = HotKeys(folder.spark.read.parquet((folder / "hubs").path) if count else None, count)
+
+    def around(self, pairs: DataFrame) -> DataFrame:
+        """The edges that leave an end of a pair or enter its tail, some of them twice."""
+        ends = pairs.selectExpr("stack(2, src, true, dst, false) AS (account, is_tail)")
+        requests = self._hubs.repeated(ends.groupBy("account").agg(F.max("is_tail").alias("is_tail")), "account")
+        # A plain constant would be folded out of the join key, and the buckets would no longer match.
+        requests = with_parsed(requests.withColumnRenamed("_slice", "wanted"), _slice=F.col("wanted"))
+        found = self._links.join(requests, ["account", "_slice"]).where("is_outgoing OR is_tail")
+        return found.selectExpr("if(is_outgoing, account, other) AS src", "if(is_outgoing, other, account) AS dst")
+
+
 def with_presence(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to distinct pairs whether each ``is_present`` among the edges.
 

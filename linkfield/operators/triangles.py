@@ -8,17 +8,27 @@ linked accounts is then found exactly once, where the lists of its two lower acc
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkfield.frames import small_table
+from linkfield.functions.kernels import peel
 from linkfield.operators.degrees import rough_degrees
-from linkfield.operators.skew import Lookup, salted_join, sized_join
+from linkfield.operators.skew import HotKeys, Lookup, salted_join, sized_join
 from linkfield.sources.edges import without_self_follows
-from linkfield.storage.scratch import save
+from linkfield.storage.scratch import releasing_scratch, save
 
 # Accounts up to this degree are ranked by id alone, which keeps the table of degrees small.
 LIGHT_DEGREE = 64
+# An account with under this many times the triangles that a core asks for may soon fall short.
+FRAGILE_FACTOR = 4
+# A task peels so many Arrow batches of cycles at once.
+PEELED_BATCHES = 100
 
 # The three edges of a cycle: their ends, and the column for a value of theirs.
 SIDES = (("x", "y", "xy"), ("y", "z", "yz"), ("z", "x", "zx"))
@@ -80,11 +90,8 @@ class RankedNeighbours:
         found = self._meet(probes).selectExpr("*", f"explode({common}) AS c")
         return found.selectExpr("a", "account AS b", "c", "ab", "ba", *present)
 
-    def cycles(self, links: Column | None = None) -> DataFrame:
-        """Each directed cycle ``x, y, z`` once: x ranks lowest, and ``account`` is the second lowest.
-
-        A condition ``links`` on those two selects cycles before they are searched for.
-        """
+    def cycles(self) -> DataFrame:
+        """Each directed cycle ``x, y, z`` once, with x ranking lowest."""
         both_ways = """stack(2,
             true, follows, followed_by,
             false, followed_by, follows
@@ -95,14 +102,14 @@ class RankedNeighbours:
             .selectExpr("x", "explode(ids) AS account", "onward", "closing")
         )
         return (
-            self._meet(probes if links is None else probes.where(links))
+            self._meet(probes)
             .selectExpr("*", "explode(array_intersect(closing, if(onward, follows, followed_by))) AS third")
-            .selectExpr("x", "if(onward, account, third) AS y", "if(onward, third, account) AS z", "account")
+            .selectExpr("x", "if(onward, account, third) AS y", "if(onward, third, account) AS z")
         )
 
     def valued_cycles(self, values: DataFrame, count: int) -> DataFrame:
         """The cycles with ``xy, yz, zx`` from ``count`` rows of src, dst and a value; else null."""
-        found = self.cycles().drop("account")
+        found = self.cycles()
         for src, dst, value in SIDES:
             side = values.toDF(src, dst, value)
             found = sized_join(found, side, [src, dst], count, lambda: self._hubs, "left")
@@ -114,7 +121,7 @@ class RankedNeighbours:
 
 def cycles(rows: DataFrame) -> DataFrame:
     """Each directed cycle ``x, y, z`` through three different accounts, in one of its rotations."""
-    return RankedNeighbours(rows).cycles().drop("account")
+    return RankedNeighbours(rows).cycles()
 
 
 def lowest_first(triples: DataFrame) -> DataFrame:
@@ -134,6 +141,20 @@ def closed_paths(paths: DataFrame) -> DataFrame:
     return rotations(votes.where("count = 3"))
 
 
+def count_votes(paths: DataFrame) -> DataFrame:
+    """The ``votes`` and a ``verdict`` for the triples with exactly three votes, and for all cycles.
+
+    Every path ``x, y, z`` votes for the first rotation of its triple. A cycle with three votes is
+    'found', one with more is 'lost', and any other triple with three is 'invented'.
+    """
+    # Paths from two of three different accounts hold all three edges.
+    is_cycle = "x != y AND y != z AND min(start) != max(start)"
+    votes = lowest_first(paths.withColumn("start", F.col("x"))).groupBy("x", "y", "z")
+    votes = votes.agg(F.expr("count(*) AS votes"), F.expr(f"{is_cycle} AS is_cycle")).where("votes = 3 OR is_cycle")
+    verdict = "CASE WHEN NOT is_cycle THEN 'invented' WHEN votes = 3 THEN 'found' ELSE 'lost' END AS verdict"
+    return votes.selectExpr("x", "y", "z", "votes", verdict)
+
+
 def corner_counts(found: DataFrame) -> DataFrame:
     """For each account on a cycle, its number of ``triangles``."""
     corners = found.selectExpr("explode(array(x, y, z)) AS account_id")
@@ -184,29 +205,67 @@ def shape_census(rows: DataFrame) -> DataFrame:
     return found.union(none).groupBy("shape").agg(F.sum("triples").alias("triples"))
 
 
+@releasing_scratch
 def core(rows: DataFrame, min_triangles: int) -> DataFrame:
     """The largest set of accounts that each lie on ``min_triangles`` cycles within the set.
 
-    The cycles are listed once. Those with a corner that falls short are peeled off, which may
-    make other corners fall short, until none does.
+    The cycles are listed and counted once. Those with a corner that falls short are peeled off and
+    subtracted, which may make other corners fall short. That goes on within the fringe, the cycles
+    with a fragile corner; the others are looked at again only if a sturdy account falls short too.
     """
-    neighbours = RankedNeighbours(rows)
-    listed = save(neighbours.cycles().drop("account"))
-    neighbours.discard()
-    totals = {"short": F.count_if(F.col("triangles") < min_triangles), "corners": F.sum("triangles")}
-    counts = Lookup(corner_counts(listed.table), "account_id", "triangles", **totals)
+    listed = save(cycles(rows)).table
+    counts = _tallied(corner_counts(listed), min_triangles)
     hubs = counts.hot
     while counts.totals["short"]:
-        kept = listed.table
-        members = counts.table.where(F.col("triangles") >= min_triangles).select("account_id")
-        for corner in "xyz":
-            kept = sized_join(kept, members.toDF(corner), [corner], counts.rows, lambda: hubs)
-        # The list is rewritten only when half of it is gone.
-        if counts.totals["corners"] / 3 < listed.rows / 2:
-            longer, listed = listed, save(kept)
-            kept = listed.table
-            longer.discard()
-        earlier, counts = counts, Lookup(corner_counts(kept), "account_id", **totals)
-        earlier.discard()
-    listed.discard()
+        fragile = _tallied(counts.table.where(f"triangles < {FRAGILE_FACTOR * min_triangles}"), min_triangles)
+        marked = save(_with_counts(listed, fragile, hubs)).table
+        in_fringe = F.expr("coalesce(at_x, at_y, at_z) IS NOT NULL")
+        remaining = _peeled(marked.where(in_fringe), fragile, hubs, min_triangles)
+        restored = counts.table.union(corner_counts(remaining))
+        counts = _tallied(_less(restored, marked.where(in_fringe)), min_triangles)
+        listed = marked.where(~in_fringe).select("x", "y", "z").union(remaining)
     return counts.table
+
+
+def _peeled(fringe: DataFrame, fragile: Lookup, hubs: HotKeys, min_triangles: int) -> DataFrame:
+    """The cycles of the fringe that remain when no fragile account falls short any more.
+
+    A count less what one task has removed is still an upper bound, so each task peels its own
+    cycles for as long as it can. Cycles of nearby ids are brought together to let it get far.
+    """
+
+    def peel_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in map(pa.concat_batches, batched(batches, PEELED_BATCHES)):
+            _, first, corners, _ = np.unique_all(np.column_stack(batch.columns[:3]))
+            counts = np.column_stack([column.fill_null(2**62) for column in batch.columns[3:]]).ravel()[first]
+            yield batch.select([0, 1, 2]).append_column("remains", pa.array(peel(corners, counts, min_triangles)))
+
+    peeled = None
+    while fragile.totals["short"]:
+        nearby = fringe.repartitionByRange(F.least("x", "y", "z"), F.greatest("x", "y", "z"))
+        spent = [fragile, peeled] if peeled else [fragile]
+        peeled = save(nearby.mapInArrow(peel_batches, "x bigint, y bigint, z bigint, remains boolean"))
+        fragile = _tallied(_less(fragile.table, peeled.table.where("NOT remains")), min_triangles)
+        remaining = peeled.table.where("remains").drop("remains")
+        fringe = _with_counts(remaining, fragile, hubs)
+        for table in spent:
+            table.discard()
+    return remaining
+
+
+def _with_counts(found: DataFrame, counts: Lookup, hubs: HotKeys) -> DataFrame:
+    """Add to cycles the counts ``at_x, at_y, at_z`` of those corners that have one."""
+    for corner in "xyz":
+        side = counts.table.toDF(corner, f"at_{corner}")
+        found = sized_join(found, side, [corner], counts.rows, lambda: hubs, "left")
+    return found.select("x", "y", "z", "at_x", "at_y", "at_z")
+
+
+def _less(counts: DataFrame, gone: DataFrame) -> DataFrame:
+    """The counts that stay positive without some cycles."""
+    changes = counts.union(gone.selectExpr("explode(array(x, y, z))", "-1L"))
+    return changes.groupBy("account_id").agg(F.sum("triangles").alias("triangles")).where("triangles > 0")
+
+
+def _tallied(counts: DataFrame, min_triangles: int) -> Lookup:
+    return Lookup(counts, "account_id", "triangles", short=F.count_if(F.col("triangles") < min_triangles))

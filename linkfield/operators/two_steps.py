@@ -11,7 +11,7 @@ from linkfield.operators.paths import busiest_accounts, join_steps
 from linkfield.operators.skew import NO_HOT_KEYS, HotKeys, Lookup, salted_join, sized_join
 from linkfield.session import HOT_KEY_ROWS
 from linkfield.sources.edges import reversed_edges, without_self_follows
-from linkfield.storage.scratch import save
+from linkfield.storage.scratch import releasing_scratch, save
 
 IS_EDGE = 1
 
@@ -188,6 +188,7 @@ def _rank(paths: Column, account: Column) -> Column:
     return F.struct((-paths).alias("lack"), account.alias("id"))
 
 
+@releasing_scratch
 def suggestions(rows: DataFrame, count: int) -> DataFrame:
     """For each account, the ``count`` unfollowed accounts that most of its followees follow.
 
@@ -208,6 +209,7 @@ def suggestions(rows: DataFrame, count: int) -> DataFrame:
     )
 
 
+@releasing_scratch
 def audiences(rows: DataFrame) -> DataFrame:
     """Per followed account, its ``followers`` and the ``audience`` within two steps of it."""
     steps = TwoSteps(reversed_edges(rows))

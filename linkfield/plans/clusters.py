@@ -125,6 +125,11 @@ def kmeans_large_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.fit_zones(spark, source, new_output(spark), k=100)
 
 
+def density_hotspot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each incident as core or border of a dense hot spot, or as noise: ten points within 0.05005 degrees."""
+    return incidents.find_dense_hotspots(spark, table_path(data_dir, "incident_points"), new_output(spark))
+
+
 def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters of the k at which the error curve bends, with that curve."""
     return clustering.fit_at_elbow(spark, table_path(data_dir, "incident_points"), new_output(spark))

@@ -35,6 +35,11 @@ def edge_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return edge_tables.compact_edges(spark, table_path(data_dir, "follow_edges"), new_output(spark))
 
 
+def account_renumbering_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The graph published under dense account numbers, and read back through its dictionary."""
+    return edge_tables.renumber_accounts(spark, table_path(data_dir, "follow_edges"), new_output(spark))
+
+
 def follow_edges_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored edge table after the change log has been merged into the crawl."""
     return _merge_changes(spark, data_dir, loads=BACKLOG_LOADS, keep_counts=False)

@@ -32,6 +32,16 @@ WITH {TOKEN_EDGES} SELECT line_id, token_no::INTEGER AS token_no, file_name, src
 
 EDGE_COMPACTION = "SELECT src, dst, count(*) AS copies FROM follow_edges WHERE src <> dst GROUP BY ALL"
 
+ACCOUNT_RENUMBERING_JOB = """
+WITH edges AS (FROM follow_edges WHERE src IS NOT NULL AND dst IS NOT NULL),
+numbers AS (
+    SELECT id, row_number() OVER (ORDER BY count(*) DESC, id) AS number
+    FROM (SELECT unnest([src, dst]) AS id FROM edges) GROUP BY id
+)
+SELECT a.number AS src_no, b.number AS dst_no, src, dst
+FROM edges JOIN numbers a ON a.id = src JOIN numbers b ON b.id = dst
+"""
+
 FOLLOW_EDGES_MERGE = f"WITH {BEFORE_AND_AFTER} SELECT src, dst, change_id FROM pairs WHERE is_now"
 
 FOLLOWER_COUNT_UPSERT = f"""

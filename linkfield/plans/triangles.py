@@ -20,6 +20,11 @@ def triangle_staged_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.count_in_stages(spark, table_path(data_dir, "edge_lines"), new_output(spark))
 
 
+def triangle_vote_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The triples that three votes elect in the raw edge list, and the triangles that repeats cost it."""
+    return jobs.list_by_votes(spark, table_path(data_dir, "edge_lines"), new_output(spark))
+
+
 def triangle_walk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed three-step walks of the raw edge list, in which repeated lines multiply."""
     report = jobs.count_walks(spark, table_path(data_dir, "edge_lines"), new_output(spark))

@@ -28,6 +28,14 @@ SELECT (SELECT count(DISTINCT (src, dst)) FROM edges) AS edges,
 FROM (FROM onward INTERSECT SELECT y, z, x FROM onward INTERSECT SELECT z, x, y FROM onward)
 """
 
+TRIANGLE_VOTE_JOB = f"""
+WITH {TOKEN_EDGES}, {WALKS}, {CYCLE_ROTATIONS},
+ballots AS (SELECT least([x, y, z], [y, z, x], [z, x, y]) AS t, count(*) AS votes FROM paths WHERE x <> z GROUP BY t)
+SELECT t[1] AS x, t[2] AS y, t[3] AS z, votes,
+    CASE WHEN r.x IS NULL THEN 'invented' WHEN votes = 3 THEN 'found' ELSE 'lost' END AS verdict
+FROM ballots LEFT JOIN rotations r ON t = [r.x, r.y, r.z] WHERE votes = 3 OR r.x IS NOT NULL
+"""
+
 TRIANGLE_WALK_JOB = f"""
 WITH edges AS (
     FROM (SELECT {ENDS_OF_FIELDS} FROM (SELECT string_split(line, ',') AS fields FROM edge_lines))

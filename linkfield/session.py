@@ -45,6 +45,8 @@ HOT_KEY_ROWS = Limit("spark.linkfield.hotKeyRows", 50_000)
 PARTITION_ROWS = Limit("spark.linkfield.partitionRows", 4_000_000)
 # The most numbers that are collected at once, such as the coordinates of cluster centers.
 COLLECTED_VALUES = Limit("spark.linkfield.collectedValues", 2_000_000)
+# The most bytes of files that a stream takes in one batch. A larger file is a batch of its own.
+BATCH_BYTES = Limit("spark.linkfield.batchBytes", 8 << 30)
 
 
 def build_session(name: str, settings: Mapping[str, object] | None = None) -> SparkSession:

@@ -50,8 +50,11 @@ def located_lines(lines: DataFrame) -> DataFrame:
     return with_parsed(checked, **position).drop(*texts)
 
 
-def incident_records(lines: DataFrame) -> DataFrame:
-    """The well-formed lines as typed reports. Empty texts, bad dates and bad locations are null."""
+def incident_records(lines: DataFrame, *also: str) -> DataFrame:
+    """The well-formed lines as typed reports. Empty texts, bad dates and bad locations are null.
+
+    The columns named in ``also`` are handed on.
+    """
     line = F.col("line")
     fields = with_parsed(lines.where(text.matches(line, RECORD)), fields=text.csv_fields(line))
     field = {name: text.unquoted(F.expr(f"fields[{i}]")) for i, name in enumerate(FIELDS)}
@@ -66,6 +69,7 @@ def incident_records(lines: DataFrame) -> DataFrame:
         *(column.alias(name) for name, column in typed.items()),
         "lat",
         "lon",
+        *also,
     )
 
 
@@ -81,8 +85,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def latest_reports(records: DataFrame) -> DataFrame:
-    """The version of each report with the latest ``reported_on``, ties to the highest line."""
-    order = ["reported_on", "line_id"]
+    """The version of each report with the latest ``reported_on``, ties to the last ``origin`` and line."""
+    order = ["reported_on", "origin", "line_id"]
     others = [name for name in records.columns if name not in ("report_no", *order)]
     latest = records.groupBy("report_no").agg(F.max(F.struct(*order, *others)).alias("latest"))
     return latest.select("report_no", "latest.*").select(*records.columns)

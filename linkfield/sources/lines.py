@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkfield.session import BROADCAST_ROWS
-from linkfield.sources.tables import stream_parquet
-from linkfield.storage.folders import Location
+from linkfield.sources.tables import stream_parquet, stream_reader
+from linkfield.storage.folders import Location, whole_input
 
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
 
@@ -23,21 +23,25 @@ def is_table(source: Location) -> bool:
     return os.fspath(source).rstrip("/").endswith(".parquet")
 
 
-def read_lines(spark: SparkSession, source: Location) -> DataFrame:
-    """The lines of a table of lines, of a text file or of a folder of text files."""
-    source = os.fspath(source)
-    return spark.read.parquet(source) if is_table(source) else _number_lines(spark.read.text(source))
+def read_lines(spark: SparkSession, source: Location, by_file: bool = False) -> DataFrame:
+    """The lines of a table of lines, of a text file or of a folder of text files.
+
+    With ``by_file``, a line of text is known by the full path of its file and its number in that
+    file. Both stay the same whatever is read along with it.
+    """
+    source = whole_input(spark, source)
+    return spark.read.parquet(source) if is_table(source) else _number_lines(spark.read.text(source), by_file)
 
 
 def stream_lines(spark: SparkSession, source: Location) -> DataFrame:
     """The lines that arrive in a table, or in a folder of text files. Those have no ``line_id``."""
     if is_table(source):
         return stream_parquet(spark, source, LINE_SCHEMA)
-    files = spark.readStream.schema("line string").text(os.fspath(source))
+    files = stream_reader(spark, "line string").text(os.fspath(source))
     return files.select("_metadata.file_name", "line")
 
 
-def _number_lines(text: DataFrame) -> DataFrame:
+def _number_lines(text: DataFrame, by_file: bool) -> DataFrame:
     """Number lines from 1 by file path and position.
 
     A line's number is its position in its file split plus the lines of all earlier splits. Only
@@ -46,9 +50,11 @@ def _number_lines(text: DataFrame) -> DataFrame:
     lines = text.selectExpr("value", *(f"_metadata.{name}" for name in [*SPLIT, "file_name"]))
     lines = lines.withColumn("position", F.monotonically_increasing_id())
     splits = lines.groupBy(*SPLIT).agg(F.min("position").alias("first"), F.max("position").alias("last"))
-    splits = splits.withColumn("so_far", F.expr("sum(last - first + 1)").over(Window.orderBy(*SPLIT)))
+    in_order = (Window.partitionBy("file_path") if by_file else Window).orderBy(*SPLIT)
+    splits = splits.withColumn("so_far", F.expr("sum(last - first + 1)").over(in_order))
     most_splits = len(text.inputFiles()) + text.rdd.getNumPartitions()
     if most_splits <= BROADCAST_ROWS.of(text.sparkSession):
         splits = F.broadcast(splits)
     line_id = f"if(position BETWEEN first AND last, so_far - (last - position), raise_error('{RESPLIT}'))"
-    return lines.join(splits, SPLIT, "left").selectExpr(f"{line_id} AS line_id", "file_name", "value AS line")
+    file_name = "file_path AS file_name" if by_file else "file_name"
+    return lines.join(splits, SPLIT, "left").selectExpr(f"{line_id} AS line_id", file_name, "value AS line")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -14,7 +13,7 @@ from linkfield.frames import collect_small, with_parsed
 from linkfield.functions import text
 from linkfield.functions.geometry import all_finite
 from linkfield.sources.tables import SCHEMAS
-from linkfield.storage.folders import Location
+from linkfield.storage.folders import Location, whole_input
 
 POSITION = ("lat", "lon")
 
@@ -38,7 +37,7 @@ def usable_points(rows: DataFrame) -> DataFrame:
 def read_points(spark: SparkSession, source: Location) -> DataFrame:
     """``point_id, lat, lon`` of the rows of a Parquet table that have a finite position."""
     schema = "point_id bigint, lat double, lon double"
-    return usable_points(spark.read.schema(schema).parquet(os.fspath(source)))
+    return usable_points(spark.read.schema(schema).parquet(whole_input(spark, source)))
 
 
 def line_points(lines: DataFrame) -> DataFrame:
@@ -86,7 +85,7 @@ def cluster_counts(lines: DataFrame, at_most: int) -> list[int]:
 
 def read_center_sets(spark: SparkSession, source: Location) -> dict[int, Centers]:
     """A table of ``k, cluster_no, lat, lon`` as one set of centers per k, in ascending order."""
-    table = spark.read.schema(SCHEMAS["start_centers"]).parquet(os.fspath(source))
+    table = spark.read.schema(SCHEMAS["start_centers"]).parquet(whole_input(spark, source))
     rows = sorted(collect_small(usable_points(table)))
     sets = {k: list(members) for k, members in groupby(rows, key=lambda row: row["k"])}
     return {

@@ -6,7 +6,9 @@ import os
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from linkfield.session import BATCH_BYTES
 from linkfield.storage.folders import Location
 
 SCHEMAS = {
@@ -38,6 +40,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader that works through a backlog in bounded batches, each of which is committed."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
@@ -46,4 +53,4 @@ def stream_parquet(spark: SparkSession, source: Location, schema: str) -> DataFr
     """A Parquet table as a stream, to which every new file in it is a delivery."""
     parent, name = posixpath.split(os.fspath(source).rstrip("/"))
     # A file stream takes a folder or a pattern; the braces let it match a single file too.
-    return spark.readStream.schema(schema).parquet(posixpath.join(parent, f"{{{name}}}"))
+    return stream_reader(spark, schema).parquet(posixpath.join(parent, f"{{{name}}}"))

@@ -1,10 +1,15 @@
-"""Folders on any file system that Spark can reach, and all-or-nothing writes to them."""
+"""Folders on any file system that Spark can reach, and all-or-nothing writes to them.
+
+A result is written as a draft, moved into place, and only then given its manifest. An object store
+moves file by file, so readers trust the manifest alone, never a folder's name or Spark's marker.
+"""
 
 from __future__ import annotations
 
 import json
 import os
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,7 +20,9 @@ from pyspark.sql import SparkSession
 
 Location = str | os.PathLike
 
-FINISHED_MARKER = "_SUCCESS"
+MANIFEST = "_manifest.json"
+# Marks a folder as the library's own, whether or not its move came to an end.
+DRAFT_MARKER = "_DRAFTED"
 SETTINGS_NOTE = "_settings.json"
 
 
@@ -40,12 +47,33 @@ class Folder:
     def _files(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def _parent(self) -> Folder:
+        return Folder(self.spark, posixpath.dirname(self.path) or ".")
+
+    @property
+    def _draft_label(self) -> str:
+        # The leading underscore hides an unfinished draft from Spark's readers.
+        return "_draft-" + posixpath.basename(self.path).replace("=", "-")
+
+    @property
+    def uri(self) -> str:
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
     def is_finished(self) -> bool:
-        """Whether a write to this folder ran to its end."""
-        return (self / FINISHED_MARKER).exists()
+        """Whether the folder has its manifest, and all the files that this counts."""
+        manifest = self.read_note(MANIFEST)
+        return manifest is not None and self._file_count() > manifest["files"]
+
+    def is_torn(self) -> bool:
+        """Whether the folder is what a stop in the middle of publishing has left."""
+        if not self.exists() or self.is_finished():
+            return False
+        drafts = self._parent / f"{re.escape(self._draft_label)}-{'[0-9a-f]' * 32}"
+        return (self / DRAFT_MARKER).exists() or bool(self._files.globStatus(drafts._location))
 
     def names(self) -> list[str]:
         """The names of the entries in the folder, sorted; none if there is no folder."""
@@ -63,26 +91,28 @@ class Folder:
 
     @contextmanager
     def publishing(self) -> Iterator[Folder]:
-        """Yield a draft folder that becomes this folder, by one rename, if the block succeeds.
+        """Yield a draft folder that becomes this folder if the block succeeds.
 
-        Readers see the whole result or nothing, and an existing folder is never replaced.
+        An existing folder is never replaced. A torn one is kept under a hidden name beside it.
         """
+        self._set_aside_if_torn()
         with self._drafting() as draft:
             yield draft
-            if not draft.is_finished():
-                (draft / FINISHED_MARKER)._write(b"")
+            (draft / DRAFT_MARKER)._write(b"")
+        self._write_manifest()
 
     @contextmanager
     def publishing_partitions(self) -> Iterator[Folder]:
-        """Yield a draft for a partitioned write, whose partitions then join this folder one by one."""
-        draft = self.new_subfolder("_draft")
+        """Yield a draft for a partitioned write, whose partitions are then published one by one."""
+        written = self.new_subfolder("_draft")
         try:
-            yield draft
-            for name in draft.names():
+            yield written
+            for name in written.names():
                 if "=" in name:
-                    (draft / name)._move_to(self / name)
+                    with (self / name).publishing() as draft:
+                        (written / name)._move_to(draft)
         finally:
-            draft.remove()
+            written.remove()
 
     def write_note(self, name: str, value: Any) -> None:
         """Store a small value, such as a fitted model, as a JSON file in the folder."""
@@ -115,19 +145,33 @@ class Folder:
     def _drafting(self) -> Iterator[Folder]:
         if self.exists():
             raise FileExistsError(f"{self.path} already exists")
-        # The leading underscore hides an unfinished draft from Spark's readers.
-        draft = Folder(self.spark, posixpath.dirname(self.path) or ".").new_subfolder("_draft")
+        draft = self._parent.new_subfolder(self._draft_label)
         try:
             yield draft
-            draft._move_to(self)
         except BaseException:
             draft.remove()
             raise
+        draft._move_to(self)
+
+    def _set_aside_if_torn(self) -> None:
+        if self.is_torn():
+            self._move_to(self._parent / f"_torn-{uuid.uuid4().hex}")
+
+    def _write_manifest(self) -> None:
+        self.write_note(MANIFEST, {"files": self._file_count()})
+
+    def _file_count(self) -> int:
+        return self._files.getContentSummary(self._location).getFileCount()
 
 
 class OwnFolder(Folder):
     """A folder that this run created under a new name: the only kind that the library removes."""
 
+    @contextmanager
+    def publishing(self) -> Iterator[Folder]:
+        """Nobody else knows of the folder, so it is written in place."""
+        yield self
+
     def remove(self) -> None:
         self._files.delete(self._location, True)
 
@@ -136,6 +180,14 @@ class OwnFolder(Folder):
         self._files.deleteOnExit(self._location)
 
 
+def whole_input(spark: SparkSession, source: Location) -> str:
+    """The path of an input, unless it is a torn output of an earlier job."""
+    folder = Folder(spark, source)
+    if folder._files.isDirectory(folder._location) and folder.is_torn():
+        raise ValueError(f"{folder.path} is incomplete; run the job that writes it again")
+    return os.fspath(source)
+
+
 def job_folder(spark: SparkSession, path: Location, **settings: Any) -> Folder:
     """The output folder of a restartable job.
 

@@ -1,15 +1,15 @@
 """Parquet tables that are kept current by a series of loads.
 
 A load writes only its own rows, to a numbered folder, so its cost does not grow with the table.
-Reading merges the loads with an aggregation, such as "latest wins" or "add up". All tables of a
-store receive a load through one rename, so a stopped load leaves no trace in any of them.
+Reading merges the loads with an aggregation, such as "latest wins" or "add up". Each load lists the
+live parts of all tables, and counts only once it is published, so a stopped one changes none.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,23 +17,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkfield.frames import side_by_side, small_table
+from linkfield.storage.buckets import read_bucketed, write_bucketed
 from linkfield.storage.folders import Folder
 
 Merge = Callable[[DataFrame], DataFrame]
 
 LOADS_BEFORE_COMPACTION = 16
 MOST_UNMERGED_LOADS = 256
+PARTS_NOTE = "_parts.json"
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """The schema of a table, and how the rows of several loads become one row per key.
 
-    ``merge`` must accept its own output. Without it, loads are appended.
+    ``merge`` must accept its own output. Without it, loads are appended. With ``buckets``, the
+    columns of the key, the first part is bucketed: a read merges only the keys of the later loads,
+    and never shuffles the bulk of the table.
     """
 
     schema: str
     merge: Merge | None = None
+    buckets: Sequence[str] = ()
 
 
 def adding_up(*key: str) -> Merge:
@@ -66,10 +71,14 @@ class Load:
     """A load that is being written."""
 
     draft: Folder
+    buckets: Mapping[str, Sequence[str]]
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table's new rows, merged among themselves. They can be read until the load ends."""
-        rows.write.parquet((self.draft / name).path)
+        if key := self.buckets.get(name):
+            write_bucketed(rows, self.draft / name, key)
+        else:
+            rows.write.parquet((self.draft / name).path)
         return self.draft.spark.read.schema(rows.schema).parquet((self.draft / name).path)
 
     def write_all(self, **tables: DataFrame) -> list[DataFrame]:
@@ -86,65 +95,83 @@ class Store:
 
     def last_load(self) -> int:
         """The number of the latest finished load, -1 before the first."""
-        return max((number for number, _ in self._history()), default=-1)
+        return self._latest()[0]
 
     def holds(self, name: str) -> bool:
         """Whether any load has written to a table."""
-        return bool(self._parts(name))
+        return bool(self.parts(name))
+
+    def parts(self, name: str) -> list[Folder]:
+        """The folders with the current rows of a table: its last snapshot and the loads since."""
+        return [self.folder / entry / name for entry in self._latest()[1].get(name, [])]
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. Later loads do not change the returned DataFrame."""
-        spark, table, parts = self.folder.spark, self.tables[name], self._parts(name)
+        spark, table, parts = self.folder.spark, self.tables[name], self.parts(name)
+
+        def rows_in(folders: list[Folder]) -> DataFrame:
+            return spark.read.schema(table.schema).parquet(*(folder.path for folder in folders))
+
         if not parts:
             return small_table(spark, [], table.schema)
-        rows = spark.read.schema(table.schema).parquet(*(part.path for part in parts))
-        return table.merge(rows) if table.merge and len(parts) > 1 else rows
+        if not table.buckets:
+            return table.merge(rows_in(parts)) if table.merge and len(parts) > 1 else rows_in(parts)
+        bulk = read_bucketed(parts[0], table.schema)
+        if len(parts) == 1:
+            return bulk
+        key, later = list(table.buckets), rows_in(parts[1:])
+        changed = table.merge(bulk.join(later, key, "left_semi").unionByName(later))
+        return bulk.join(later, key, "left_anti").unionByName(changed)
 
     @contextmanager
     def loading(self, number: int | None = None) -> Iterator[Load]:
         """Write a load in a ``with`` block. It takes the next number, or a stream's batch id."""
         number = self.last_load() + 1 if number is None else number
-        with self._at(number, "load").publishing() as draft:
-            yield Load(draft)
-        if due := [name for name in self.tables if self._is_due_for_compaction(name)]:
+        with self._writing(number, "load") as load:
+            yield load
+        if due := [name for name, entries in self._latest()[1].items() if self._is_due(name, entries)]:
             with self.replacing(number) as snapshot:
                 snapshot.write_all(**{name: self.read(name) for name in due})
 
-    @contextmanager
-    def replacing(self, number: int | None = None) -> Iterator[Load]:
+    def replacing(self, number: int | None = None) -> AbstractContextManager[Load]:
         """Like ``loading``, for a snapshot: the tables that it writes replace their earlier rows."""
-        number = self.last_load() + 1 if number is None else number
-        with self._at(number, "snapshot").publishing() as draft:
-            yield Load(draft)
+        return self._writing(self.last_load() + 1 if number is None else number, "snapshot")
 
     def superseded(self) -> list[str]:
         """The folders whose rows a snapshot has replaced. Their owner may expire them."""
-        current = {part.path for name in self.tables for part in self._parts(name)}
-        stored = (self._at(*entry) / name for entry in self._history() for name in self.tables)
-        return [part.path for part in stored if part.path not in current and part.exists()]
-
-    def _is_due_for_compaction(self, name: str) -> bool:
-        """Waiting until the later loads are a fair share of a table keeps the rewriting linear."""
-        parts = self._parts(name)
-        later = parts[1:]
+        first_live = {name: _place_of(entries[0]) for name, entries in self._latest()[1].items()}
+        older = [(entry, name) for entry in self._entries() for name in first_live if _place_of(entry) < first_live[name]]
+        return [part.path for entry, name in older if (part := self.folder / entry / name).exists()]
+
+    @contextmanager
+    def _writing(self, number: int, kind: str) -> Iterator[Load]:
+        entry, live = f"{kind}-{number:08d}", self._latest()[1]
+        continued = live if kind == "load" else {}
+        with (self.folder / entry).publishing() as draft:
+            yield Load(draft, {name: table.buckets for name, table in self.tables.items() if name not in continued})
+            written = {name: [*continued.get(name, []), entry] for name in draft.names() if name in self.tables}
+            draft.write_note(PARTS_NOTE, live | written)
+
+    def _is_due(self, name: str, entries: list[str]) -> bool:
+        """Compacting only once the later loads are a fair share of a table keeps the rewriting linear."""
+        first, *later = (self.folder / entry / name for entry in entries)
         if not later or len(later) % LOADS_BEFORE_COMPACTION:
             return False
-        return len(later) >= MOST_UNMERGED_LOADS or 4 * sum(part.size() for part in later) >= parts[0].size()
+        return len(later) >= MOST_UNMERGED_LOADS or 4 * sum(part.size() for part in later) >= first.size()
 
-    def _parts(self, name: str) -> list[Folder]:
-        """The folders with the current rows of a table: its last snapshot and the loads since."""
-        parts = []
-        for number, kind in reversed(self._history()):
-            if (part := self._at(number, kind) / name).exists():
-                parts.append(part)
-                if kind == "snapshot":
-                    break
-        return parts[::-1]
-
-    def _history(self) -> list[tuple[int, str]]:
-        """The finished folders in order. A snapshot sorts after the load with its number."""
-        matches = (re.fullmatch("(load|snapshot)-([0-9]+)", name) for name in self.folder.names())
-        return sorted((int(match[2]), match[1]) for match in matches if match)
-
-    def _at(self, number: int, kind: str) -> Folder:
-        return self.folder / f"{kind}-{number:08d}"
+    def _latest(self) -> tuple[int, dict[str, list[str]]]:
+        """The number of the latest finished entry, and its list of each table's live entries."""
+        for entry in reversed(self._entries()):
+            if (self.folder / entry).is_finished():
+                return _place_of(entry)[0], (self.folder / entry).read_note(PARTS_NOTE)
+        return -1, {}
+
+    def _entries(self) -> list[str]:
+        names = (name for name in self.folder.names() if re.fullmatch("(load|snapshot)-[0-9]+", name))
+        return sorted(names, key=_place_of)
+
+
+def _place_of(entry: str) -> tuple[int, str]:
+    """The order of entries. A snapshot comes after the load with its number."""
+    kind, number = entry.split("-")
+    return int(number), kind

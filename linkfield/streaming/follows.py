@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkfield.operators.degrees import follower_counts
-from linkfield.operators.triangle_updates import closures, with_presence
+from linkfield.operators.triangle_updates import StoredGraph, closures, with_presence
 from linkfield.sources.changes import counting_changes, latest_changes
 from linkfield.sources.edges import token_edges
 from linkfield.storage.folders import Folder, Location
@@ -85,8 +85,9 @@ def report_closures(
 ) -> DataFrame:
     """Keep the cycles that streamed follows close, with their ``new_edges`` and last ``change_id``.
 
-    A new edge is numbered by its lowest change id. Each batch searches only around the edges that
-    it adds or renumbers. A cycle's number can only fall, so the lowest stored one is current.
+    A new edge is numbered by its lowest change id. The first run stores the known graph, from which
+    each batch fetches only what lies around the edges that it adds or renumbers. A cycle's number
+    can only fall, so the lowest stored one is current.
     """
 
     def lowest_number(rows: DataFrame) -> DataFrame:
@@ -99,14 +100,17 @@ def report_closures(
         "closures": StoredTable(f"{cycle}, change_id bigint", lowest_number),
     }
     store = Store(Folder(log.sparkSession, table), tables)
+    graph = StoredGraph(store.folder / "known", known)
 
     def write_batch(follows: DataFrame, load: Load) -> None:
-        arrived = with_presence(lowest_number(follows), known).where("NOT is_present")
+        batch = save(lowest_number(follows)).table
+        nearby = save(graph.around(batch)).table
+        arrived = with_presence(batch, nearby).where("NOT is_present")
         arrived = load.write("new_edges", arrived.drop("is_present"))
         new_edges = lowest_number(store.read("new_edges").union(arrived))
-        load.write("closures", closures(known, new_edges, around=arrived))
+        load.write("closures", closures(nearby, new_edges, around=arrived))
 
-    follows = counting_changes(log).where("is_following").select("src", "dst", "change_id")
+    follows = counting_changes(log).where("is_following AND src != dst").select("src", "dst", "change_id")
     run(into_store(follows, store, write_batch), every=every)
     return store.read("closures")
 

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from linkfield.frames import cached, collect_small, small_table
-from linkfield.operators.kmeans import Points, score, with_nearest_center
-from linkfield.session import configured
+from linkfield.frames import collect_small, small_table
+from linkfield.operators.kmeans import with_nearest_center
+from linkfield.session import moved_to, own_session
 from linkfield.sources.incidents import located_lines
 from linkfield.sources.positions import POSITION, Centers, usable_points
 from linkfield.storage.folders import Folder, Location
-from linkfield.storage.store import Store, StoredTable
+from linkfield.storage.store import Load, Store, StoredTable, adding_up
 from linkfield.streaming.runner import into_store, run
 
 # The state of the sliding windows is one row per day and cluster, however many points arrive.
@@ -68,51 +70,63 @@ def watch_clusters(
         .where("points > 0")
         .selectExpr("date(window.start) AS window_start", "cluster_no", "points", "mean_sq_dist")
     )
+    windows = moved_to(own_session(spark, {"spark.sql.shuffle.partitions": WINDOW_STATE_PARTITIONS}), windows)
     writer = into_store(windows, store, lambda updated, load: load.write("windows", updated))
-    with configured(spark, {"spark.sql.shuffle.partitions": WINDOW_STATE_PARTITIONS}):
-        run(writer.outputMode("update"), every=every)
+    run(writer.outputMode("update"), every=every)
     return store.read("windows")
 
 
 def learn_centers(
-    points: DataFrame, start: Centers, output: Location, every: str | None = None
+    points: DataFrame, start: Centers, output: Location, every: str | None = None, open_quarters: int = 3
 ) -> DataFrame:
-    """Move each center to the mean of all points ever assigned to it, without revisiting any.
+    """Move each center to the mean of all points ever assigned to it, one calendar quarter at a time.
+
+    Batches only land their points, so their boundaries and order do not matter. A running stream
+    applies a quarter once it is older than the latest ``open_quarters``, and a stream that ends
+    applies the rest. Each update stores the centers and counts in ``updates/<quarter>``, in a file
+    named by the number of points so far, and is never made twice.
 
-    A batch is applied one calendar quarter at a time, oldest first. After each such update the
-    centers and counts go to a JSON file in ``updates``, whose name marks the update as done.
+    A point that arrives after its quarter was applied is not lost: that quarter and the later ones
+    are replayed, and get a further file each.
     """
     job = Folder(points.sparkSession, output)
-    updates = job / "updates"
-
-    def current() -> tuple[np.ndarray, np.ndarray]:
-        names = [name for name in updates.names() if name.endswith(".json")]
-        if not names:
-            return start.positions, np.zeros(len(start.numbers), dtype=np.int64)
-        model = updates.read_note(names[-1])
-        return np.array(model["centers"]), np.array(model["points"])
-
-    def update(rows: DataFrame, name: str) -> None:
-        centers, counts = current()
-        fit = score(Points(rows), {0: centers})[0]
-        counts = counts + fit.points
-        centers = centers + (fit.means - centers) * (fit.points / np.maximum(counts, 1))[:, None]
-        model = {"cluster_no": start.numbers, "centers": centers.tolist(), "points": counts.tolist()}
-        updates.write_note(name, model)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # Sorted, the cached batch lets each update skip the blocks of the other quarters.
-        with cached(batch.sortWithinPartitions("quarter")) as rows:
-            quarters = sorted(collect_small(rows.select("quarter").distinct()))
-            for step, (quarter,) in enumerate(quarters):
-                name = f"{batch_id:08d}-{step:06d}-{quarter // 4}Q{quarter % 4 + 1}.json"
-                if start.numbers and not (updates / name).exists():
-                    update(rows.where(F.col("quarter") == quarter), name)
+    tables = {
+        "points": StoredTable("quarter int, lat double, lon double"),
+        "quarters": StoredTable("quarter int, points bigint", adding_up("quarter")),
+    }
+    store = Store(job, tables)
+
+    def land(batch: DataFrame, load: Load) -> None:
+        # Sorted, the files let each update skip the pages of the other quarters.
+        landed = load.write("points", batch.sortWithinPartitions("quarter"))
+        load.write("quarters", landed.groupBy("quarter").agg(F.count("*").alias("points")))
+
+    def apply_quarters(still_open: int) -> dict:
+        model = {"cluster_no": start.numbers, "centers": start.positions.tolist(), "points": [0] * len(start.numbers)}
+        quarters, landed, so_far = sorted(collect_small(store.read("quarters"))), store.read("points"), 0
+        for quarter, count in quarters:
+            if not start.numbers or quarter + still_open > quarters[-1]["quarter"]:
+                break
+            so_far += count
+            updates, name = job / "updates" / f"{quarter // 4}Q{quarter % 4 + 1}", f"{so_far:015d}.json"
+            if not (updates / name).exists():
+                updates.write_note(name, _updated(model, landed.where(F.col("quarter") == quarter)))
+            model = updates.read_note(name)
+        return model
 
     dated = usable_points(points).where("occurred_at IS NOT NULL")
-    stream = dated.selectExpr(*POSITION, "4 * year(occurred_at) + quarter(occurred_at) - 1 AS quarter")
-    writer = stream.writeStream.option("checkpointLocation", (job / "_checkpoint").path)
-    run(writer.foreachBatch(apply_batch), every=every)
-    centers, counts = current()
-    model = zip(start.numbers, *centers.T, counts, strict=True)
-    return small_table(job.spark, model, "cluster_no int, lat double, lon double, points bigint")
+    stream = dated.selectExpr("4 * year(occurred_at) + quarter(occurred_at) - 1 AS quarter", *POSITION)
+    run(into_store(stream, store, land, then=partial(apply_quarters, open_quarters) if every else None), every=every)
+    final = apply_quarters(still_open=0)
+    clusters = [(number, *center, count) for number, center, count in zip(*final.values(), strict=True)]
+    return small_table(job.spark, clusters, "cluster_no int, lat double, lon double, points bigint")
+
+
+def _updated(model: dict, rows: DataFrame) -> dict:
+    """A model after some more points have been assigned to it."""
+    centers, counts = np.array(model["centers"]), list(model["points"])
+    assigned = with_nearest_center(rows, Centers(list(range(len(counts))), centers)).groupBy("cluster_no")
+    for index, count, *mean in collect_small(assigned.agg(F.count("*"), *map(F.avg, POSITION))):
+        counts[index] += count
+        centers[index] += (mean - centers[index]) * (count / counts[index])
+    return model | {"centers": centers.tolist(), "points": counts}

@@ -32,9 +32,15 @@ def run(*writers: DataStreamWriter, every: str | None = None) -> None:
 
 
 def into_store(
-    stream: DataFrame, store: Store, write_batch: Callable[[DataFrame, Load], None]
+    stream: DataFrame,
+    store: Store,
+    write_batch: Callable[[DataFrame, Load], None],
+    then: Callable[[], object] | None = None,
 ) -> DataStreamWriter:
-    """A writer that makes each batch the load with its id, and skips a batch that is replayed."""
+    """A writer that makes each batch the load with its id, and skips a batch that is replayed.
+
+    ``then`` is called after each new load.
+    """
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id < store.last_load():
@@ -45,6 +51,8 @@ def into_store(
             return
         with temporary_tables(), store.loading(batch_id) as load:
             write_batch(batch, load)
+        if then:
+            then()
 
     checkpoint = store.folder / "_checkpoint"
     return stream.writeStream.option("checkpointLocation", checkpoint.path).foreachBatch(store_batch)

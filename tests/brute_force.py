@@ -40,6 +40,21 @@ def strong_components(edges: list[Edge]) -> list[tuple]:
     return sorted(rows.values())
 
 
+def cycles(edges: Iterable[Edge]) -> set[tuple[int, int, int]]:
+    """The directed cycles through three accounts, lowest first."""
+    lists = neighbours(edge for edge in edges if edge[0] != edge[1])
+    return {(x, y, z) for x in list(lists) for y in lists[x] for z in lists[y] if x in lists[z] and x < min(y, z)}
+
+
+def core(edges: Iterable[Edge], least: int) -> dict[int, int]:
+    found = cycles(edges)
+    while True:
+        counts = Counter(corner for cycle in found for corner in cycle)
+        if min(counts.values(), default=least) >= least:
+            return dict(counts)
+        found = {cycle for cycle in found if min(map(counts.get, cycle)) >= least}
+
+
 def rule_hits(edges: list[Edge]) -> dict[str, int]:
     copies = Counter(edges)
     paths = [(x, y, z) for x, y in edges for middle, z in edges if middle == y]
@@ -123,6 +138,18 @@ def farthest_first_error(points: np.ndarray, k: int) -> float:
     return distances.sum()
 
 
+def density_clusters(ids: np.ndarray, points: np.ndarray, radius: float, least: int) -> list[tuple]:
+    with np.errstate(over="ignore"):
+        near = {i: set(ids[np.sqrt(((points - point) ** 2).sum(axis=1)) <= radius]) for i, point in zip(ids, points)}
+    cores = {i for i in ids if len(near[i]) >= least}
+    near_cores, hotspot = {i: near[i] & cores for i in ids}, {}
+    for first in sorted(cores):
+        if first not in hotspot:
+            hotspot |= dict.fromkeys(reachable(near_cores, first), first)
+    roles = {i: "core" if i in cores else "border" if near_cores[i] else "noise" for i in sorted(ids)}
+    return [(i, role, min(map(hotspot.get, near_cores[i]), default=None)) for i, role in roles.items()]
+
+
 def silhouettes(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
     scores = []
     for point, label in zip(points, labels, strict=True):

@@ -64,6 +64,9 @@ def assert_mostly_within(estimates: pd.Series, truth: pd.Series, usual: tuple, w
 
 def assert_follows_from_draw(fit, points: pd.DataFrame, k: int) -> None:
     assert len(set(fit.start_ids)) == len(fit.start_ids) == min(k, len(points))
+    if points.empty:
+        assert (fit.points, fit.rounds, fit.sse) == (0, 1, 0)
+        return
     positions = points[POSITION].to_numpy()
     centers, rounds = brute_force.lloyd(positions, points.loc[fit.start_ids, POSITION].to_numpy())
     assert (fit.points, fit.rounds) == (len(points), rounds)
@@ -189,7 +192,7 @@ def follow_communities(result, data_dir):
     if edges:
         modularity = brute_force.modularity(edges, dict(tuples(result.iloc[:, :2])))
         assert modularity > 0.3
-        assert modularity > 0.9 * brute_force.modularity(edges, brute_force.louvain(edges))
+        assert modularity > 0.98 * brute_force.modularity(edges, brute_force.louvain(edges))
 
 
 @guarantee
@@ -224,7 +227,7 @@ def kmeans_k_list_job(result, data_dir):
 @guarantee
 def kmeans_best_of_starts(result, data_dir):
     points = points_in(data_dir)
-    assert sorted(result.start_no) == ([1, 2, 3, 4, 5] if len(points) else [])
+    assert sorted(result.start_no) == [1, 2, 3, 4, 5]
     for place, fit in enumerate(result.sort_values(["sse", "start_no"]).itertuples()):
         assert_follows_from_draw(fit, points, 9)
         assert fit.is_best == (place == 0)
@@ -238,6 +241,13 @@ def kmeans_large_k(result, data_dir):
         assert result.sse.sum() <= brute_force.farthest_first_error(points[POSITION].to_numpy(), 100) + 1e-9
 
 
+@guarantee
+def density_hotspot_job(result, data_dir):
+    points = points_in(data_dir)
+    expected = brute_force.density_clusters(points.index.to_numpy(), points[POSITION].to_numpy(), 0.05005, 10)
+    assert tuples(result.replace({np.nan: None})) == expected
+
+
 @guarantee
 def kmeans_choose_k(result, data_dir):
     points = points_in(data_dir)

@@ -5,7 +5,9 @@ import pytest
 from pytest import approx
 
 from linkfield.frames import small_table
+from linkfield.functions import kernels
 from linkfield.operators import cluster_reports, grouped_kmeans, kmeans, seeding, segments
+from linkfield.operators.density import density_clusters
 from linkfield.operators.kmeans import Points
 from linkfield.session import COLLECTED_VALUES, configured
 from linkfield.sources.positions import Centers
@@ -86,6 +88,23 @@ def test_seeding_finds_small_places_among_large_ones(spark):
         assert sorted(np.round(starts[20]).tolist()) == places.tolist()
 
 
+def test_the_traversal_in_passes_equals_the_one_over_all_points(spark):
+    positions = np.random.default_rng(4).integers(200, size=(20_000, 2)).astype(float)
+    rows = point_table(spark, positions).withColumnRenamed("point_id", "first_id")
+    found = seeding.traverse_farthest_first(rows, ["lat", "lon"], 40, hints=rows.limit(0))
+    assert np.array_equal(found, kernels.farthest_first(positions.T, 40))
+
+
+@pytest.mark.parametrize(("radius", "least"), [(0.05005, 10), (0.087, 4)])
+def test_dense_hot_spots_match_the_comparison_of_all_pairs(spark, radius, least):
+    along = np.linspace(0, 0.2, 150)[:, None]
+    stripes = [along + (3 + gap * radius / 2**0.5, -gap * radius / 2**0.5) for gap in (0, 1.01, 2.009)]
+    far_out = [(1e300, -1e300)] * 10 + [(-1e300, 1e17), (2**48, 0), (2**48 + 1 / 16, 0), (-1e-300, 9), (0, 9), (-0.0, 9)] * 4
+    positions = np.vstack([SCATTERED / 70, SCATTERED[:40] / 70, *stripes, far_out])
+    found = density_clusters(point_table(spark, positions), radius, least).drop("lat", "lon")
+    assert rows_of(found) == brute_force.density_clusters(np.arange(len(positions)), positions, radius, least)
+
+
 def test_the_elbow_is_where_the_curve_flattens():
     assert cluster_reports.elbow({1: 100, 2: 60, 3: 25, 4: 5, 5: 4, 6: 3.5, 7: 3, 8: 2.8}) == 4
     assert cluster_reports.elbow({1: 0, 2: 0}) == 1

@@ -19,6 +19,8 @@ from linkfield.operators.skew import HotKeys, Lookup
 from linkfield.operators.traversal import hop_distances
 from linkfield.operators.two_steps import TwoSteps, audiences, suggestions
 from linkfield.plans.paths_sql import FOLLOW_SUGGESTIONS, TWO_HOP_AUDIENCE
+from linkfield.session import HOT_KEY_ROWS, configured
+from linkfield.storage import scratch
 from tests import brute_force
 from tests.sql_support import assert_same_table, run_sql
 from tests.tables import edge_table, random_edges, rows_of
@@ -39,11 +41,24 @@ def test_a_hot_key_is_spread_over_tasks(spark, as_if_large):
     rows = spark.range(3000).selectExpr("id", "CASE WHEN id < 2000 THEN 0 WHEN id < 2990 THEN id END AS key")
     table = Lookup(spark.range(2500).selectExpr("id AS key", "2 * id AS double"), "key")
     joined = table.attach(rows, "key", "left", double="double")
-    assert HotKeys.counted(rows, "key").slices.keys() == {0}
+    assert rows_of(HotKeys.counted(rows, "key").table.select("key")) == [(0,)]
     assert rows_of(joined) == rows_of(rows.join(table.table, "key", "left"))
     assert largest_share(joined) < 0.3
 
 
+def test_thousands_of_hot_keys_are_all_split(spark, either_scale):
+    rows = spark.range(75_000).selectExpr("id", "id % 2500 AS key")
+    with configured(spark, {HOT_KEY_ROWS.key: 8}):
+        sliced = HotKeys.counted(rows, "key").sliced(rows, "key", "id")
+    per_key = sliced.groupBy("key").agg(F.count("*"), F.count_distinct("_slice") > 1)
+    assert rows_of(per_key) == [(key, 30, True) for key in range(2500)]
+
+
+def test_repeated_edges_keep_their_rows_whatever_the_join(spark, either_scale):
+    table = Lookup(spark.range(3).selectExpr("id", "2 * id AS double"), "id")
+    assert rows_of(table.attach_to_ends(edge_table(spark, [(1, 1)] * 20), "double")) == [(1, 1, 2, 2)] * 20
+
+
 @pytest.mark.parametrize("hub_edge", ["id, 0L", "0L, id", "5L, 0L"])
 def test_the_paths_through_a_hub_are_spread_over_tasks(spark, as_if_large, hub_edge):
     of_hub = spark.range(10, 9010).selectExpr(*hub_edge.split(", "))
@@ -124,12 +139,47 @@ def test_overlapping_hubs_leave_audiences_and_suggestions_exact(spark, as_if_lar
         edges += [(fan, hub) for fan in draw.sample(range(300), 120)]
         edges += [(hub, idol) for idol in draw.sample(range(300), 120)]
     table = edge_table(spark, [*edges, (7, 10)])
-    assert len(TwoSteps(table).bridges) == 3
+    assert TwoSteps(table).bridges.rows == 3
     results = {TWO_HOP_AUDIENCE: audiences(table), FOLLOW_SUGGESTIONS: suggestions(table, 5)}
     for sql, result in results.items():
         assert_same_table(result.toArrow(), run_sql(tmp_path, sql, follow_edges=table.toArrow()))
 
 
+def test_the_paths_over_seventy_overlapping_hubs_are_never_stored(spark, tmp_path, monkeypatch):
+    draw, hubs = random.Random(6), range(-70, 0)
+    edges = [(fan, hub) for hub in hubs for fan in draw.sample(range(700), 200)]
+    edges += [(hub, idol) for hub in hubs for idol in draw.sample(range(600, 1300), 200)]
+    table, stored, measured = edge_table(spark, edges + random_edges(7, 1300, 300)), [], scratch.measured
+    monkeypatch.setattr(scratch, "measured", lambda *rows, **totals: stored.append(measured(*rows, **totals)) or stored[-1])
+    with configured(spark, {HOT_KEY_ROWS.key: 300}):
+        assert TwoSteps(table).bridges.rows == 70
+        results = {TWO_HOP_AUDIENCE: audiences(table), FOLLOW_SUGGESTIONS: suggestions(table, 5)}
+    for sql, result in results.items():
+        assert_same_table(result.toArrow(), run_sql(tmp_path, sql, follow_edges=table.toArrow()))
+    assert max(observation.get["rows"] for _, observation in stored) < 700 * 700 / 2
+
+
+def test_the_core_matches_brute_force(spark, either_scale):
+    sturdy = [(900, i) for i in range(1000, 1020)] + [(i, 901) for i in range(1000, 1020)] + [(901, 900)]
+    edges = random_edges(8, 60, 560) + sturdy + [(900, 1), (1, 2), (2, 900), (900, 3), (3, 2)]
+    expected = brute_force.core(edges, 3)
+    assert expected and dict(rows_of(triangles.core(edge_table(spark, edges), 3))) == expected
+
+
+def test_a_long_strip_of_triangles_is_peeled_within_tasks(spark, monkeypatch):
+    passes, less = [], triangles._less
+    monkeypatch.setattr(triangles, "_less", lambda *tables: passes.append(1) or less(*tables))
+    strip = [pair for i in range(500) for j in (1, 2) for pair in ((i, i + j), (i + j, i))]
+    assert rows_of(triangles.core(edge_table(spark, strip), 3)) == []
+    assert len(passes) == 2
+
+
+def test_three_votes_find_lose_and_invent_triangles(spark):
+    edges = [(1, 2)] * 3 + [(2, 3), (5, 4), (4, 6), (6, 5), (7, 8), (7, 8), (8, 9), (9, 7)]
+    verdicts = triangles.count_votes(paths.two_paths(edge_table(spark, edges)))
+    assert rows_of(verdicts) == [(1, 2, 3, 3, "invented"), (4, 6, 5, 3, "found"), (7, 8, 9, 5, "lost")]
+
+
 def test_the_triangle_estimate_is_sampled_yet_close(spark):
     edges = edge_table(spark, random_edges(2, 300, 15_000))
     truth = triangles.cycles(edges).count()
@@ -161,6 +211,14 @@ def test_pagerank_survives_the_loss_of_everything_cached(spark):
     assert ranks == approx(brute_force.pagerank(ONE_TRIANGLE, rounds=3))
 
 
+def test_a_run_leaves_the_settings_of_its_caller_alone(spark):
+    before = spark.conf.getAll
+    with pagerank_run(edge_table(spark, ONE_TRIANGLE)) as run:
+        run.advance()
+        assert spark.conf.getAll == before
+    assert run.ranks.sparkSession is spark
+
+
 def test_no_ranks_without_a_favourite_in_the_graph(spark):
     unknown = small_table(spark, [[99], [None]], "account_id bigint")
     assert pagerank(edge_table(spark, ONE_TRIANGLE), 3, favourites=unknown).count() == 0
@@ -176,14 +234,18 @@ def test_a_long_ring_is_one_strong_component_within_few_steps(spark, monkeypatch
     monkeypatch.setattr(Routes, "send", lambda *arguments: steps.append(1) or send(*arguments))
     ring = chain(spark, 2000).union(edge_table(spark, [(2000, 3)]))
     expected = [(a, a, 1, False) if a < 3 else (a, 3, 1998, True) for a in range(2001)]
-    assert rows_of(components.strong_components(ring)) == expected
-    assert len(steps) < 60
+    with configured(spark, {HOT_KEY_ROWS.key: 1000}):
+        assert rows_of(components.strong_components(ring)) == expected
+    assert 0 < len(steps) < 60
 
 
-def test_strong_components_match_brute_force(spark):
+@pytest.mark.parametrize("piece_edges", [8, 50_000])
+def test_strong_components_match_brute_force(spark, monkeypatch, piece_edges):
+    monkeypatch.setattr(components, "EARLY_LABELS", 4)
     row_of_cycles = [e for i in range(200, 212, 2) for e in ((i, i + 1), (i + 1, i), (i + 1, i + 2))]
     edges = random_edges(4, 120, 170) + row_of_cycles
-    found = components.strong_components(edge_table(spark, edges))
+    with configured(spark, {HOT_KEY_ROWS.key: piece_edges}):
+        found = components.strong_components(edge_table(spark, edges))
     assert rows_of(found) == brute_force.strong_components(edges)
 
 
@@ -193,6 +255,22 @@ def test_the_nearest_source_wins_and_then_the_lowest(spark):
     assert rows_of(reached) == [(1, 0, 1), (2, 1, 1), (9, 0, 9), (10, 1, 9), (11, 2, 1), (12, 3, 1)]
 
 
+def test_late_hops_do_not_rewrite_what_was_reached_early(spark, monkeypatch):
+    written, succeeded_by = [], scratch.Saved.succeeded_by
+    monkeypatch.setattr(scratch.Saved, "succeeded_by", lambda state, *rows, **totals: written.append(state.rows) or succeeded_by(state, *rows, **totals))
+    edges = chain(spark, 8).union(spark.range(100, 3100).selectExpr("0L", "id")).union(edge_table(spark, [(8, 100)]))
+    with configured(spark, {HOT_KEY_ROWS.key: 1000}):
+        reached = hop_distances(edges, spark.range(1).toDF("account_id"))
+    assert rows_of(reached) == [(i, i, 0) for i in range(9)] + [(i, 1, 0) for i in range(100, 3100)]
+    assert sum(written) < 3100
+
+
+def test_a_long_chain_is_divided_as_well_as_by_the_sequential_method(spark):
+    edges = list(pairwise(range(5001)))
+    found = dict(rows_of(communities(chain(spark, 5000)).drop("community_size")))
+    assert brute_force.modularity(edges, found) > 0.98 * brute_force.modularity(edges, brute_force.louvain(edges))
+
+
 def test_circles_stay_apart_although_all_follow_one_hub(spark):
     circles = [range(start, start + 8) for start in range(10, 70, 10)]
     edges = [pair for circle in circles for pair in permutations(circle, 2)]

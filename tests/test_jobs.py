@@ -1,6 +1,8 @@
 """What the batch jobs write, and how they restart. The damaged lines are made up for the tests."""
 
 import json
+import shutil
+from contextlib import contextmanager
 from datetime import datetime
 from itertools import islice
 
@@ -10,10 +12,12 @@ from pytest import approx
 from linkfield.frames import small_table
 from linkfield.jobs import clustering, edge_tables, followers, incidents, pagerank, triangles
 from linkfield.operators.pagerank import PageRank
+from linkfield.session import COLLECTED_VALUES, configured
 from linkfield.sources.positions import read_centers
 from linkfield.sources.tables import SCHEMAS
+from linkfield.storage.folders import Folder
 from tests import brute_force
-from tests.tables import HEADER, edge_table, lines_in, rows_of, write_parquet, write_text
+from tests.tables import HEADER, edge_table, lines_in, random_edges, rows_of, write_parquet, write_text
 
 TWO_GROUPS = [(0, 0), (0, 2), (2, 0), (10, 10), (10, 12), (12, 10)]
 
@@ -26,6 +30,22 @@ def stop(*_):
     raise Stopped
 
 
+@contextmanager
+def stopping_while_moving(monkeypatch, name: str):
+    """Stop a job as an object store moves the folder ``name`` into place: all but the data has been copied."""
+    move_to = Folder._move_to
+
+    def copy_part(draft: Folder, target: Folder) -> None:
+        if not target.path.endswith(f"/{name}"):
+            return move_to(draft, target)
+        shutil.copytree(draft.path, target.path, ignore=shutil.ignore_patterns("part-*"))
+        stop()
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "_move_to", copy_part)
+        yield
+
+
 def change(change_id, src, dst, kind, day):
     return change_id, src, dst, kind, datetime(2024, 3, day), datetime(2024, 3, 30)
 
@@ -95,6 +115,35 @@ def test_the_staged_count_continues_after_its_last_finished_stage(spark, text, o
         assert sorted(lines_in(out / stage)) == ["1,2,3", "2,3,1", "3,1,2"]
 
 
+def test_the_vote_job_redoes_a_half_copied_stage(spark, text, out, monkeypatch):
+    source = text(a="1,2 1,2 1,2 2,3 2,1 3,2000\n")
+    with stopping_while_moving(monkeypatch, "paths"):
+        triangles.list_by_votes(spark, source, out, max_id=1000)
+    with pytest.raises(ValueError, match="is incomplete"):
+        followers.filter_edges(spark, out / "paths", out.parent / "filtered")
+    monkeypatch.setattr(triangles, "read_edges", stop)
+    verdicts = triangles.list_by_votes(spark, source, out, max_id=1000, returning=True)
+    assert rows_of(verdicts) == [(1, 2, 3, 3, "invented")]
+    assert (lines_in(out / "paths"), lines_in(out / "triples")) == (["1,2,3"] * 3, ["1,2,3"])
+    assert sorted(lines_in(out / "returning_paths")) == ["1,2,1"] * 3 + ["2,1,2"] * 3
+
+
+def test_a_half_copied_round_is_not_resumed_from(spark, text, tmp_path, monkeypatch):
+    edges, settings = [(1, 2), (2, 3), (3, 1), (3, 4)], {"tolerance": 0.05, "save_every": 1}
+    source = text(a=" ".join(f"{src},{dst}" for src, dst in edges))
+    with stopping_while_moving(monkeypatch, "round-0002"):
+        pagerank.rank_until_converged(spark, source, tmp_path / "out", **settings)
+    ranks = rows_of(pagerank.rank_until_converged(spark, source, tmp_path / "out", **settings))
+    assert {account: rank for account, rank, _ in ranks} == approx(brute_force.pagerank(edges, ranks[0][2]))
+
+
+def test_a_half_copied_load_is_loaded_again(spark, text, out, monkeypatch):
+    edge_tables.load_edge_files(spark, text(a="1,2\n"), out)
+    with stopping_while_moving(monkeypatch, "load-00000001"):
+        edge_tables.load_edge_files(spark, text(b="3,4\n"), out)
+    assert rows_of(edge_tables.load_edge_files(spark, text(), out).select("src", "dst")) == [(1, 2), (3, 4)]
+
+
 @pytest.mark.parametrize("method", ["intersect", "shuffle", "replicate"])
 def test_walks_under_a_ceiling_by_each_method(spark, text, out, method):
     source = text(a="1,2\n1,2,x\n2,3\n3,1\n3,2000\n2000,2\n1, 2\n\n")
@@ -172,6 +221,29 @@ def test_a_refresh_adds_and_removes_accounts_and_starts_from_stored_ranks(spark,
     assert len(calls) == 1
 
 
+def test_a_refresh_of_converged_ranks_is_quicker_than_a_cold_start(spark, tmp_path, monkeypatch):
+    common = random_edges(1, 40, 120) + [(0, 50), (50, 51), (51, 50)]
+    before, after = [*common, (60, 1)], [*common, (61, 1)]
+    earlier, later = (write_parquet(tmp_path / f"{i}.parquet", "follow_edges", e) for i, e in enumerate([before, after]))
+    pagerank.rank_until_converged(spark, earlier, tmp_path / "warm", tolerance=0.001)
+    calls, advance, rounds = [], PageRank.advance, {}
+    monkeypatch.setattr(PageRank, "advance", lambda run: calls.append(run) or advance(run))
+    for start in ("warm", "cold"):
+        ranks = dict(rows_of(pagerank.refresh_ranks(spark, later, tmp_path / start, relative_error=0.1)))
+        assert ranks == approx(brute_force.pagerank(after, 200), rel=0.1)
+        rounds[start] = calls.count(calls[-1])
+    assert rounds["warm"] < rounds["cold"]
+
+
+def test_any_table_of_ranks_is_accepted_and_nothing_else(spark, text, tmp_path):
+    small_table(spark, [(1, 0.5, "x")], "account_id int, pagerank float, note string").write.parquet(f"{tmp_path}/ranks")
+    assert rows_of(pagerank.RankTable(spark, tmp_path / "ranks").ranks()) == [(1, 0.5)]
+    write_parquet(tmp_path / "edges" / "a.parquet", "follow_edges", [])
+    for other in (tmp_path / "edges", text(a="1,0.5")):
+        with pytest.raises(ValueError, match="holds no table of account_id and pagerank"):
+            pagerank.refresh_ranks(spark, text(), other)
+
+
 def test_cleaned_locations_as_one_file(spark, text, out):
     source = text(a=f'{HEADER}\n1,"(34.05, -118.24)"\n', b='2,"(, x)"\n3,\n')
     incidents.clean_locations(spark, source, out, single_file=True)
@@ -239,6 +311,18 @@ def test_the_elbow_table_is_written_in_order(spark, points_and_centers, out):
     assert rows_of(clustering.read_curve(spark, out)) == rows_of(report.select("k", "sse"))
 
 
+def test_the_elbow_of_a_curve_from_elsewhere(spark, text):
+    report = clustering.elbow_of_curve(spark, text(a="3.0,8\n1,100.0\n2.0,1e1\n"))
+    assert rows_of(report) == [(1, 100, None, False), (2, 10, 0.1, True), (3, 8, 0.8, False)]
+
+
+def test_a_k_list_too_long_for_one_pass_is_fitted_in_several(spark, text, tmp_path, out):
+    source, ks = text(a=" ".join(f"{a},{b}" for a, b in TWO_GROUPS)), write_text(tmp_path / "ks", a="1\n2\n3\n")
+    with configured(spark, {COLLECTED_VALUES.key: 20}):
+        clusters = clustering.cluster_for_listed_ks(spark, source, ks, out)
+    assert rows_of(clusters.groupBy("k").sum("points")) == [(1, 6), (2, 6), (3, 6)]
+
+
 def test_the_chosen_k_is_the_number_of_groups(spark, tmp_path, out):
     corners = [(0, 0), (0, 50), (50, 0), (50, 50)]
     positions = [(lat + a / 10, lon + b / 10) for lat, lon in corners for a, b in TWO_GROUPS]
@@ -253,9 +337,39 @@ def test_an_edge_file_is_loaded_once(spark, text, out):
     edge_tables.load_edge_files(spark, text(a="x 1,2\n"), out)
     for _ in range(2):
         loaded = edge_tables.load_edge_files(spark, text(b="1,2 3,y\n"), out)
-        assert rows_of(loaded) == [(1, 2, "a.txt", 1, 2), (2, 1, "b.txt", 1, 2)]
+        a, b = (f"file:{text()}/{name}.txt" for name in "ab")
+        assert rows_of(loaded) == [(1, 2, a, 1, 2), (2, 1, b, 1, 2)]
     rejected = spark.read.parquet(str(out / "load-*" / "rejected"))
-    assert rows_of(rejected) == [(1, 1, "a.txt", "x", "wrong_arity"), (2, 2, "b.txt", "3,y", "bad_ids")]
+    assert rows_of(rejected) == [(1, 1, a, "x", "wrong_arity"), (2, 2, b, "3,y", "bad_ids")]
+
+
+def test_edge_files_of_one_name_are_all_loaded_under_distinct_line_ids(spark, tmp_path, out):
+    for day, files in enumerate([{"edges": "1,2\n3,4\n"}, {"edges": "5,6\n"}, {"a": "7,8\n", "b": "9,9"}]):
+        loaded = edge_tables.load_edge_files(spark, write_text(tmp_path / f"day{day}", **files), out)
+    assert rows_of(loaded.select("line_id", "src")) == [(1, 1), (2, 3), (3, 5), (4, 7), (5, 9)]
+    assert rows_of(edge_tables.load_edge_files(spark, tmp_path / "day1" / "edges.txt", out)) == rows_of(loaded)
+    with pytest.raises(ValueError, match="line 3 of"):
+        edge_tables.load_edge_files(spark, write_parquet(tmp_path / "c.parquet", "edge_lines", [(3, "c", "1,1")]), out)
+
+
+def test_export_files_are_upserted_alike_alone_and_together(spark, text, out):
+    folder = text(a=f"{HEADER}\ntorn\n7,2024-05-02,,,from a,,,\n", b="7,2024-05-02,,,from b,,,\n")
+    table, states = incidents.IncidentTable(spark, out), []
+    for source in (f"{folder}/b.txt", f"{folder}/a.txt", folder):
+        incidents.upsert_reports(spark, source, out)
+        states.append((rows_of(table.reports().select("line_id", "offence")), table.rejected().count()))
+    assert states == [([(1, "from b")], 0), ([(1, "from b")], 1), ([(1, "from b")], 1)]
+
+
+def test_a_stopped_renumbering_leaves_the_published_graph(spark, tmp_path, out, monkeypatch):
+    first = edge_tables.renumber_accounts(spark, write_text(tmp_path / "old", a="70,-5 70,-5 9,9 0,70"), out)
+    assert rows_of(first) == [(1, 2, 70, -5), (1, 2, 70, -5), (3, 3, 9, 9), (4, 1, 0, 70)]
+    assert sorted(lines_in(out / "snapshot-00000000" / "edges")) == ["1,2", "1,2", "3,3", "4,1"]
+    source = write_text(tmp_path / "new", a="8,6")
+    with stopping_while_moving(monkeypatch, "snapshot-00000001"):
+        edge_tables.renumber_accounts(spark, source, out)
+    assert rows_of(edge_tables.read_renumbered(spark, out)) == rows_of(first)
+    assert rows_of(edge_tables.renumber_accounts(spark, source, out)) == [(2, 1, 8, 6)]
 
 
 def test_compaction_reports_what_it_left_out(spark, tmp_path, out):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from linkfield.plans import named_queries
 from tests.guarantees import GUARANTEES
 from tests.sql_support import assert_same_table, run_sql, sql_forms
+from tests.tables import write_tables
 
 QUERIES, SQL = named_queries(), sql_forms()
 
@@ -24,11 +25,32 @@ def test_query_keeps_its_guarantees(spark, data_dir, name):
     GUARANTEES[name](QUERIES[name](spark, data_dir).toArrow().to_pandas(), data_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in GUARANTEES if name.startswith(("approx", "kmeans_large"))])
+@pytest.mark.parametrize("name", [name for name in GUARANTEES if name.startswith(("approx", "kmeans_large", "follow_comm"))])
 def test_guarantees_hold_once_sketches_and_samples_are_full(spark, medium_dir, name):
     GUARANTEES[name](QUERIES[name](spark, medium_dir).toArrow().to_pandas(), medium_dir)
 
 
+def test_the_triangle_estimate_holds_where_it_samples(spark, large_dir):
+    estimate = QUERIES["approx_triangle_count"](spark, large_dir).toArrow().to_pandas()
+    GUARANTEES["approx_triangle_count"](estimate, large_dir)
+    assert estimate.triangles_estimate[0] != run_sql(large_dir, SQL["triangle_list"]).num_rows
+
+
+# Positions that have lost their decimal point, and ever farther ones, are made up for the test.
+@pytest.mark.parametrize(
+    "outliers",
+    [[(410312, -97.455), (388821, -90.1), (296604, -114.2)], [(41 * 2**i, -97) for i in range(41)]],
+    ids=["three", "doubling"],
+)
+def test_zones_beat_the_farthest_first_centers_despite_outliers(spark, large_dir, tmp_path, outliers):
+    located = run_sql(large_dir, "SELECT point_id, NULL, NULL, lat, lon FROM incident_points")
+    rows = [*zip(*(column.to_pylist() for column in located.columns), strict=True)]
+    assert len({row[3:] for row in rows}) >= 50_000
+    rows += [(10**12 + i, None, None, *position) for i, position in enumerate(outliers)]
+    data_dir = write_tables(tmp_path, incident_points=rows)
+    GUARANTEES["kmeans_large_k"](QUERIES["kmeans_large_k"](spark, data_dir).toArrow().to_pandas(), data_dir)
+
+
 @pytest.mark.parametrize("name", ["kmeans_large_k", "kmeans_per_area"])
 def test_seeded_fits_do_not_depend_on_the_layout_of_the_table(spark, medium_dir, tmp_path, name):
     points = spark.read.parquet(f"{medium_dir}/incident_points.parquet")

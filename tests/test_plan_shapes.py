@@ -2,11 +2,14 @@
 
 import pytest
 
-from linkfield.operators.two_steps import TwoSteps
+from linkfield.operators.triangle_updates import StoredGraph
+from linkfield.operators.two_steps import TwoSteps, suggestions
 from linkfield.plans import named_queries
 from linkfield.plans.inputs import edge_rows
+from linkfield.session import HOT_KEY_ROWS, configured
 from linkfield.sources.edges import read_edges, within_ceiling
-from tests.tables import write_text
+from linkfield.storage.folders import Folder
+from tests.tables import edge_table, random_edges, rows_of, write_text
 
 QUERIES = named_queries()
 
@@ -19,6 +22,13 @@ def shuffles_in(table) -> int:
     return plan_of(table).count("- Exchange ")
 
 
+def assert_buckets_are_joined_in_place(table) -> None:
+    """No shuffle lies between a bucketed scan and the join above it."""
+    before_scans = plan_of(table).split("Bucketed: true")[:-1]
+    assert before_scans and "Bucketed: false" not in plan_of(table)
+    assert not any("Exchange" in steps.rsplit("Join", 1)[1] for steps in before_scans)
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
@@ -51,10 +61,24 @@ def test_paths_are_counted_where_they_are_unfolded(spark, sample_dir, either_sca
     assert "Generate explode(ids" in after_last_shuffle
 
 
-@pytest.mark.parametrize("name", ["follow_suggestions", "cluster_outliers"])
-def test_top_rows_are_chosen_before_the_shuffle(spark, sample_dir, as_if_large, name):
-    steps = plan_of(QUERIES[name](spark, sample_dir)).splitlines()
-    assert any("WindowGroupLimit" in step and "Partial" in step for step in steps)
+def test_top_rows_are_chosen_before_the_shuffle(spark, sample_dir, as_if_large):
+    unsaved_suggestions = suggestions.__wrapped__(edge_rows(spark, sample_dir), 5)
+    for result in (unsaved_suggestions, QUERIES["cluster_outliers"](spark, sample_dir)):
+        assert any("WindowGroupLimit" in step and "Partial" in step for step in plan_of(result).splitlines())
+
+
+def test_a_read_of_the_merged_edges_shuffles_only_the_changes(spark, sample_dir, as_if_large):
+    assert_buckets_are_joined_in_place(QUERIES["follow_edges_merge"](spark, sample_dir))
+
+
+@pytest.mark.parametrize("hot_key_rows", [8, 50_000])
+def test_a_batch_fetches_its_surroundings_without_shuffling_the_graph(spark, as_if_large, tmp_path, hot_key_rows):
+    edges = random_edges(1, 60, 400)
+    with configured(spark, {HOT_KEY_ROWS.key: hot_key_rows}):
+        graph = StoredGraph(Folder(spark, tmp_path / "it's known"), edge_table(spark, edges))
+    nearby = graph.around(edge_table(spark, [(0, 7)]))
+    assert_buckets_are_joined_in_place(nearby)
+    assert set(rows_of(nearby)) == {(src, dst) for src, dst in edges if src != dst and (src in (0, 7) or dst == 0)}
 
 
 @pytest.mark.parametrize("name", ["triangle_rule_comparison", "pagerank_contributions"])

@@ -5,10 +5,14 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from linkfield.jobs import streams
 from linkfield.plans import streams_sql
+from linkfield.session import BATCH_BYTES, configured
+from linkfield.storage.folders import Folder
+from linkfield.storage.store import Store
 from tests.sql_support import assert_same_table, run_sql
 from tests.tables import odd_rows, rows_of, write_parquet, write_text
 
@@ -20,6 +24,7 @@ STREAMS = {
     streams.report_closures: ("follow_changes", "follow_edges", streams_sql.STREAM_TRIANGLE_CLOSURES),
     streams.assign_reports: ("incident_lines", "start_centers", streams_sql.STREAM_INCIDENT_ASSIGNMENT),
     streams.watch_clusters: ("incident_points", "start_centers", streams_sql.STREAM_CLUSTER_WEEKLY_COUNTS),
+    streams.learn_centers: ("incident_points", "start_centers", streams_sql.STREAM_KMEANS),
 }
 
 
@@ -48,16 +53,19 @@ def test_shuffled_deliveries_with_a_replayed_batch(spark, odd_dir, tmp_path, job
     assert_same_table(result.drop("file_name").toArrow(), run_sql(odd_dir, sql))
 
 
-def test_centers_learn_each_quarter_once(spark, odd_dir, tmp_path):
-    rows, inbox, output = odd_rows()["incident_points"], tmp_path / "inbox", tmp_path / "out"
-    earlier = [row for row in rows if row[2] and row[2].year < 2024]
-    write_parquet(inbox / "earlier.parquet", "incident_points", earlier)
-    streams.learn_centers(spark, inbox, f"{odd_dir}/start_centers.parquet", output)
-    forget_last_commit(output)
-    max((output / "updates").glob("*.json")).unlink()
-    write_parquet(inbox / "later.parquet", "incident_points", [row for row in rows if row not in earlier])
-    result = streams.learn_centers(spark, inbox, f"{odd_dir}/start_centers.parquet", output)
-    assert_same_table(result.toArrow(), run_sql(odd_dir, streams_sql.STREAM_KMEANS))
+def test_centers_learn_each_quarter_once_from_a_backlog_with_late_rows(spark, medium_dir, tmp_path):
+    points = pq.read_table(f"{medium_dir}/incident_points.parquet").sort_by("point_id")
+    inbox, output, third = tmp_path / "inbox", tmp_path / "out", len(points) // 3 + 1
+    inbox.mkdir()
+    for delivery in range(3):
+        pq.write_table(points.slice(delivery * third, third), inbox / f"{delivery}.parquet")
+    with configured(spark, {BATCH_BYTES.key: 1}):
+        streams.learn_centers(spark, inbox, f"{medium_dir}/start_centers.parquet", output)
+        forget_last_commit(output)
+        max(output.glob("updates/*/*.json")).unlink()
+        result = streams.learn_centers(spark, inbox, f"{medium_dir}/start_centers.parquet", output)
+    assert (len(list(output.glob("load-*"))), len(list(output.glob("updates/*/*.json")))) == (3, 8)
+    assert_same_table(result.toArrow(), run_sql(medium_dir, streams_sql.STREAM_KMEANS))
 
 
 def test_counts_are_current_after_each_text_file(spark, tmp_path):
@@ -87,6 +95,7 @@ def test_a_continuous_stream_takes_files_until_it_is_stopped(spark, tmp_path):
 
 
 def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
-    (tmp_path / "counts" / "load-00000003").mkdir(parents=True)
+    with Store(Folder(spark, tmp_path / "counts"), {}).loading(3):
+        pass
     with pytest.raises(Exception, match="ahead of its checkpoint"):
         streams.count_followers(spark, write_text(tmp_path / "inbox", a="1,2\n"), tmp_path / "counts")
