@@ -1,109 +1,126 @@
 """Substring deduplication by sliding spans of sentences.
 
 This follows the three-sentence rule of Raffel et al., "Exploring the Limits of Transfer Learning
-with a Unified Text-to-Text Transformer", 2020. Spans of the whole corpus meet by their hash, and
-only the first of each hash is reported back to its document, which drops what its other spans
-cover. Tasks reduce their spans to the first before the shuffle, so a passage in every document
-costs one row per task.
+with a Unified Text-to-Text Transformer", 2020. The spans of the whole corpus meet by their hash.
+Each hash is then joined back to the first document that has it, and a document drops what its
+other spans cover. Tasks reduce their spans before the shuffle, so a passage that is in every
+document costs one row per task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkfield.frames import with_parsed
-from linkfield.llm.columns import identity, let, runs, single_spaced, text_or_empty
+from linkfield.llm.batches import bounds_of, grouped_lists, owners, text_function, translated
+from linkfield.llm.columns import identity, runs
 
-# A sentence runs to a line break, a full-width stop, or stops before white space, and takes that
-# white space with it. The sentences of a text therefore add up to the text.
-SENTENCE = r"(?!\z)(?:[^.!?。！？\n]++|[.!?]++(?!\s))*+[.!?。！？]*+\s*+"
+# A sentence ends with a line, with one of these stops before white space, or with a full-width stop.
+STOPS, FULL_WIDTH_STOPS = b".!?", "。！？"
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """From each sentence, a span is the shortest run with ``sentences`` sentences and ``min_chars``.
+    """From each sentence, a span is the shortest run with ``sentences`` sentences and ``min_bytes``.
 
-    Shorter runs recur by chance. A run with ``sure_chars`` never does, and is a span however few
-    its sentences are.
+    Shorter runs recur by chance. A run with ``sure_bytes`` never does, and is a span however few
+    its sentences are. White space does not count.
     """
 
     sentences: int = 3
-    min_chars: int = 120
-    sure_chars: int = 200
-
-    def sizes(self, sentences: Column) -> Column:
-        """For each sentence, the number of sentences in the span that it starts; null if none fits."""
-
-        def is_span(run: Column) -> Column:
-            is_usual = (run.size >= self.sentences) & (run.chars >= self.min_chars)
-            return is_usual | (run.chars >= self.sure_chars)
-
-        def extended(run: Column, chars: Column) -> Column:
-            longer = F.struct((run.size + 1).alias("size"), (run.chars + chars).alias("chars"))
-            return F.when(is_span(run), run).otherwise(longer)
-
-        def from_each(lengths: Column) -> Column:
-            nothing = F.struct(F.lit(0).alias("size"), F.lit(0).alias("chars"))
-
-            def within(i: Column, reach: int) -> Column:
-                ahead = F.slice(lengths, i + 1, reach)
-                return F.aggregate(ahead, nothing, extended, lambda run: F.when(is_span(run), run.size))
-
-            # Nearly every span ends within the first reach, and every span within the second.
-            reaches = (2 * self.sentences, max(self.sentences, self.min_chars))
-            return F.transform(lengths, lambda _, i: F.coalesce(*(within(i, reach) for reach in reaches)))
-
-        return let(F.transform(sentences, lambda sentence: F.length(sentence) + 1), from_each)
+    min_bytes: int = 100
+    sure_bytes: int = 160
+
+
+class Spans:
+    """The sentences of some texts, and the spans that they start."""
+
+    def __init__(self, texts: pa.Array, rule: SpanRule):
+        content, self.bounds = translated(texts, None)
+        self.data = data = np.frombuffer(content, np.uint8)
+        is_space = (data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t"))
+        # Sentences are measured and compared in the printed bytes, those that are no white space.
+        printed = np.flatnonzero(~is_space)
+        cuts = np.unique(printed.searchsorted(np.concatenate([self.bounds, *_sentence_ends(data, is_space)])))
+        self.starts = printed[cuts[:-1]]
+        self.text = self.bounds.searchsorted(self.starts, "right") - 1
+        usual = np.maximum(np.arange(len(self.starts)) + rule.sentences, cuts.searchsorted(cuts[:-1] + rule.min_bytes))
+        stops = np.minimum(usual, cuts.searchsorted(cuts[:-1] + rule.sure_bytes))
+        self.first = np.flatnonzero(stops <= self.text.searchsorted(self.text, "right"))
+        self.stop = stops[self.first]
+        letters = data[printed].tobytes()
+        spans = map(letters.__getitem__, map(slice, cuts[self.first].tolist(), cuts[self.stop].tolist()))
+        self.hash, self.check = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spans)), "<i8").reshape(-1, 2).T
+
+    def hashes(self) -> pa.Array:
+        """Per text, 96 bits of ``hash`` and ``check`` for each span."""
+        spans = pa.StructArray.from_arrays([self.hash, self.check.astype(np.int32)], ["hash", "check"])
+        return grouped_lists(spans, self.text[self.first], len(self.bounds) - 1)
+
+    def without_repeats(self, originals: pa.Array) -> pa.Array:
+        """Per text, what is left if only the first use of each hash in ``originals`` is no repeat."""
+        texts, sentences = len(self.bounds) - 1, len(self.starts)
+        keys, first_use = np.unique(self.hash ^ self.text[self.first], return_index=True)
+        granted = originals.flatten().to_numpy() ^ owners(bounds_of(originals.value_lengths().fill_null(0)))
+        repeats = np.delete(np.arange(len(self.first)), first_use[np.isin(keys, granted, assume_unique=True)])
+        opened, closed = (np.bincount(ends[repeats], minlength=sentences + 1) for ends in (self.first, self.stop))
+        removed = np.flatnonzero((opened - closed).cumsum())
+        text, first_sentence = self.text[removed], self.text.searchsorted(np.arange(texts + 1))
+        ends = np.minimum(np.append(self.starts, len(self.data))[removed + 1], self.bounds[text + 1])
+        stretches = np.diff(np.column_stack([self.starts[removed], ends]).ravel(), prepend=0, append=len(self.data))
+        kept = self.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
+        bounds = self.bounds - bounds_of(np.bincount(text, stretches[1::2], texts))
+        left = {
+            "text": pa.LargeStringArray.from_buffers(texts, pa.py_buffer(bounds), pa.py_buffer(kept)),
+            "n_sentences": np.diff(first_sentence),
+            "removed": grouped_lists(removed - first_sentence[text], text, texts),
+        }
+        return pa.StructArray.from_arrays(list(left.values()), list(left))
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Per document, its ``text`` without the sentences of spans that occurred before.
 
     Occurrences are ordered by doc_id and position, so a repeat within a document goes too, and
-    sentences are compared up to white space. Of its ``n_sentences``, a document loses ``n_removed``
-    with ``removed_chars``; ``removed`` lists their runs, counting sentences from 0. All that stays
-    is unchanged, and a null text stays null. A text too short for a span is never touched. Rows
-    equal in doc_id and text are one occurrence, and all get its result.
+    sentences are compared without their white space. Of its ``n_sentences``, a document loses
+    ``n_removed`` with ``removed_bytes``; ``removed`` lists their runs, counting sentences from 0.
+
+    All that stays is unchanged, and a null text stays null. A text too short for a span is never
+    touched. Rows with the same doc_id, or with none, are tied and remove nothing from each other.
     """
-    documents = docs.select("doc_id", "text", identity())
-    firsts = span_hashes(documents, rule).groupBy("hash", "check").agg(F.min("place").alias("place"))
-    firsts = firsts.groupBy(F.struct("place.number", "place.text_hash").alias("identity"))
-    joined = documents.join(firsts.agg(F.collect_list("place.start").alias("firsts")), "identity", "left")
-
-    sentences, sizes, removed = F.col("sentences"), F.col("sizes"), F.col("removed")
-    starts = F.array_compact(F.transform(sizes, lambda size, i: F.when(size.isNotNull(), i)))
-    repeated = F.array_except(starts, F.coalesce("firsts", F.array()))
-    covered = F.flatten(F.transform(repeated, lambda i: F.sequence(i, i + sizes[i] - 1)))
-    kept = F.array_except(F.transform(sentences, lambda _, i: i), removed)
-    shortened = F.array_join(F.transform(kept, lambda i: sentences[i]), "")
-    return with_parsed(_with_spans(joined, rule), removed=F.array_distinct(covered)).select(
+    if min(rule.sentences, rule.sure_bytes) < 1:
+        raise ValueError("a span needs a sentence and a byte")
+    hashes = text_function(lambda texts: Spans(texts, rule).hashes(), "array<struct<hash: bigint, check: int>>")
+    shortened = text_function(
+        lambda texts, originals: Spans(texts, rule).without_repeats(originals),
+        "text string, n_sentences int, removed array<int>",
+    )
+    documents = docs.select("doc_id", "text", identity().number.alias("number"))
+    # The outer form keeps Catalyst from hashing each text a second time, to test for an empty list.
+    spans = documents.select("number", F.inline_outer(hashes("text")))
+    firsts = spans.groupBy("hash", "check").agg(F.min("number").alias("number"))
+    originals = firsts.repartition("number").groupBy("number").agg(F.collect_list("hash").alias("originals"))
+    cut = documents.join(originals, "number", "left").withColumn("left", shortened("text", "originals"))
+    return cut.select(
         "doc_id",
-        F.when(F.size(removed) > 0, shortened).otherwise(F.col("text")).alias("text"),
-        F.size(sentences).alias("n_sentences"),
-        F.size(removed).alias("n_removed"),
-        F.aggregate(removed, F.lit(0), lambda chars, i: chars + F.length(sentences[i])).alias("removed_chars"),
-        runs(removed).alias("removed"),
+        F.when(F.col("text").isNotNull(), F.col("left.text")).alias("text"),
+        "left.n_sentences",
+        F.size("left.removed").alias("n_removed"),
+        F.nvl(F.octet_length(documents["text"]) - F.octet_length("left.text"), F.lit(0)).alias("removed_bytes"),
+        runs(F.col("left.removed")).alias("removed"),
     )
 
 
-def span_hashes(documents: DataFrame, rule: SpanRule) -> DataFrame:
-    """One row per span, with its ``place`` in the corpus and 96 bits of ``hash`` and ``check``."""
-
-    def hashed(size: Column, i: Column) -> Column:
-        def both(span: Column) -> Column:
-            return F.struct(F.xxhash64(span).alias("hash"), F.hash(span).alias("check"), i.alias("start"))
-
-        return F.when(size.isNotNull(), let(F.slice("plain", i + 1, size), both))
-
-    spans = _with_spans(documents, rule).select("identity", F.inline(F.array_compact(F.transform("sizes", hashed))))
-    return spans.select("hash", "check", F.struct("identity.*", "start").alias("place"))
-
-
-def _with_spans(documents: DataFrame, rule: SpanRule) -> DataFrame:
-    """Add the ``sentences``, their ``plain`` forms and the ``sizes`` of the spans that they start."""
-    rows = with_parsed(documents, sentences=F.regexp_extract_all(text_or_empty(), F.lit(SENTENCE), 0))
-    rows = with_parsed(rows, plain=F.transform("sentences", lambda sentence: F.trim(single_spaced(sentence))))
-    return with_parsed(rows, sizes=rule.sizes(F.col("plain")))
+def _sentence_ends(data: np.ndarray, is_space: np.ndarray) -> list[np.ndarray]:
+    """The positions just after each kind of sentence end."""
+    is_stop = np.logical_or.reduce([data[:-1] == stop for stop in STOPS])
+    ends = [np.flatnonzero(data == ord("\n")), np.flatnonzero(is_stop & is_space[1:]) + 1]
+    for lead, second, third in map(str.encode, FULL_WIDTH_STOPS):
+        leads = np.flatnonzero(data[:-2] == lead)
+        ends.append(leads[(data[leads + 1] == second) & (data[leads + 2] == third)] + 3)
+    return ends
