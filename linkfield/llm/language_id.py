@@ -118,7 +118,8 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     """
     html, host = F.col("html"), F.nullif(url_host(F.col("url")), F.lit(""))
     declared = F.coalesce(*(F.nullif(F.regexp_extract(html, form, 1), F.lit("")) for form in DECLARATIONS))
-    facts = ["page_id", F.regexp_replace(host, r"^.*@|\.?(:\d*)?$", "").alias("host"), F.lower(declared).alias("declared_lang")]
+    bare_host = F.regexp_replace(host, r"^.*@|\.?(:\d*)?$", "")
+    facts = ["page_id", bare_host.alias("host"), F.lower(declared).alias("declared_lang")]
     if not model.languages:
         unknown = ("string(NULL) AS text_lang", "string(NULL) AS lang", "double(NULL) AS confidence")
         return pages.select(*facts, *map(F.expr, unknown))
@@ -136,7 +137,8 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     voters = save(salted(voters, "page_id", "url").drop("url"), votes=tally)
     rows = voters.table
     for level in keys:
-        rows = rows.join(group_totals(voters.table, f"{level}_key", **{f"{level}_votes": tally}), [f"{level}_key", "salt"])
+        totals = group_totals(voters.table, f"{level}_key", **{f"{level}_votes": tally})
+        rows = rows.join(totals, [f"{level}_key", "salt"])
 
     all_votes = F.lit([votes or 0.0 for votes in voters.totals["votes"]])
     languages = F.lit(list(model.languages))
@@ -169,7 +171,7 @@ def _address_prior(languages: Column, all_votes: Column) -> Column:
     local = F.try_element_at(F.map_from_arrays(F.lit(list(spoken)), F.lit(list(spoken.values()))), "suffix_key")
     boost = SUFFIX_TRUST / (1 - SUFFIX_TRUST)
     prior = updated(even, all_votes, votes[0])
-    prior = _normalised(F.zip_with(prior, languages, lambda p, language: p + F.when(language == local, boost).otherwise(0)))
+    prior = _normalised(F.zip_with(prior, languages, lambda p, name: F.when(name == local, p + boost).otherwise(p)))
     for outer, inner in zip(votes, votes[1:]):
         prior = updated(prior, outer, inner)
     return F.when(F.col("host").isNull(), updated(even, all_votes, votes[-1])).otherwise(prior)
@@ -180,7 +182,8 @@ def _declaration_chance(language: Column, i: Column, all_votes: Column) -> Colum
     declared, own = F.col("declared_lang"), F.col("vote")[i]
     expected = F.when(declared == language, DECLARATION_TRUST).otherwise((1 - DECLARATION_TRUST) / F.size(all_votes))
     alike = F.greatest(F.col("declared_votes")[i] - own, F.lit(0))
-    return F.when(declared.isNull(), 1.0).otherwise((alike + PRIOR_PAGES * expected) / (all_votes[i] - own + PRIOR_PAGES))
+    share = (alike + PRIOR_PAGES * expected) / (all_votes[i] - own + PRIOR_PAGES)
+    return F.when(declared.isNull(), 1.0).otherwise(share)
 
 
 def _normalised(weights: Column) -> Column:
@@ -194,7 +197,8 @@ def _normalised(weights: Column) -> Column:
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed trigram around each byte of a letter, and the number of its text."""
     space = pa.scalar(" ", texts.type)
-    data, bounds = translated(pc.binary_join_element_wise(space, texts.fill_null(space), space, space), ALPHABETIC_WORDS)
+    padded = pc.binary_join_element_wise(space, texts.fill_null(space), space, space)
+    data, bounds = translated(padded, ALPHABETIC_WORDS)
     data = np.frombuffer(data, np.uint8).astype(np.uint32)
     is_letter = data[1:-1] != ord(" ")
     codes = (data[:-2] << 16 | data[1:-1] << 8 | data[2:])[is_letter]

@@ -11,6 +11,7 @@ one count per arc. The rows themselves are shuffled once, to be numbered within
 from __future__ import annotations
 
 import math
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -78,8 +79,8 @@ def assign_shards(
     most one apart; with more, fewer rows move when shards or rows are added. Rows with equal keys
     start at one node and part only by overflowing. A null key is a key like any other.
 
-    The result does not depend on the order or partitioning of the rows. Those with one doc_id get
-    neighbouring places, by the order of their plain columns. Texts are not looked at otherwise.
+    The result does not depend on the order or partitioning of the rows. Those with one doc_id are
+    ordered by their plain columns, and get slots far apart. Texts are not looked at otherwise.
     Columns that are already named shard or slot are replaced.
     """
     spark = docs.sparkSession
@@ -92,17 +93,20 @@ def assign_shards(
     rows = rows.select("row.*", ring.arc_of(F.col("key")), uniform(1, "row.doc_id")).toDF(*kept, "arc", "turn")
 
     arrivals = np.zeros(len(ring.positions), np.int64)
-    for arc, count in collect_small(rows.groupBy("arc").count()):
-        arrivals[arc] = count
+    for arc, size in collect_small(rows.groupBy("arc").count()):
+        arrivals[arc] = size
     room = math.ceil((1 + slack) * arrivals.sum())
     routes = ring.overflow(arrivals, room // shards + (np.arange(shards) < room % shards))
     routes["first_rank"] = routes.groupby("arc")["rows"].cumsum() - routes["rows"]
     routes["first_slot"] = routes.groupby("shard")["rows"].cumsum() - routes["rows"]
+    routes["load"] = routes.groupby("shard")["rows"].transform("sum")
+    routes["stride"] = routes["load"].map(_stride)
 
     ties = [name for name in kept if isinstance(rows.schema[name].dataType, AtomicType)]
     placed = _ranked_in_arcs(rows, arrivals, ties).join(_broadcast(docs, routes), "arc")
     placed = placed.where("rank >= first_rank AND rank < first_rank + rows")
-    return placed.selectExpr(*kept, "int(shard)", "first_slot + rank - first_rank").toDF(*names, "shard", "slot")
+    slot = "bigint(CAST(first_slot + rank - first_rank AS decimal(19)) * stride % load)"
+    return placed.selectExpr(*kept, "int(shard)", slot).toDF(*names, "shard", "slot")
 
 
 def write_shards(assigned: DataFrame, folder: Folder) -> None:
@@ -111,6 +115,11 @@ def write_shards(assigned: DataFrame, folder: Folder) -> None:
         assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(draft.path)
 
 
+def _stride(load: int) -> int:
+    """A step that visits all slots of a shard, near the golden section, so that neighbours land far apart."""
+    return next(step for step in count(round(0.618 * load)) if math.gcd(step, load) == 1)
+
+
 def _ranked_in_arcs(rows: DataFrame, arrivals: np.ndarray, ties: list[str]) -> DataFrame:
     """Add each row's ``rank`` in its arc, from 0. A crowded arc is numbered in stretches of its turns."""
     per_task = max(1, PARTITION_ROWS.of(rows.sparkSession) // DOCUMENT_ROWS)

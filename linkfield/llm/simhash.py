@@ -60,7 +60,7 @@ def simhash(text: Column, shingle_words: int = 4) -> Column:
 
 @releasing_scratch
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Per document: its ``fingerprint``, and ``keep_id``, ``group_size`` and ``kept`` for its group.
+    """Per document: its ``identity`` and ``fingerprint``, and ``keep_id``, ``group_size`` and ``kept``.
 
     A group is all that chains of fingerprints within ``max_distance`` bits connect, and its lowest
     doc_id stays. Null and empty texts have fingerprint 0 and are grouped like any other. Exactly

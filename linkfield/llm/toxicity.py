@@ -152,7 +152,8 @@ class ToxicityModel:
             return segment.withField("p_value", F.exp(-self.law.surprise(segment)))
 
         passages = F.filter(F.transform("segments", passage), lambda one: one.p_value <= SIGNIFICANCE)
-        return self._scored(docs.select("doc_id", "text")).select("document.doc_id", "score", passages.alias("passages"))
+        scored = self._scored(docs.select("doc_id", "text"))
+        return scored.select("document.doc_id", "score", passages.alias("passages"))
 
     def without_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The documents that score below the threshold."""

@@ -23,7 +23,8 @@ def seatings(customers: int) -> list[list[int]]:
 
 
 def seating_weight(customers: int, tables: int, discount: float) -> float:
-    joinings = ([i - discount for size in way for i in range(1, size)] for way in seatings(customers) if len(way) == tables)
+    ways = [way for way in seatings(customers) if len(way) == tables]
+    joinings = ([i - discount for size in way for i in range(1, size)] for way in ways)
     return sum(map(math.prod, joinings))
 
 
@@ -82,7 +83,8 @@ def test_texts_without_repeated_pairs_get_the_closed_form(spark):
         in_root = ((word != "new") * (1 - root.discount) + root.opening(31) / 32) / (root.strength + 31)
         if before == "new":
             return in_root
-        return (((before, word) in seen) * (1 - context.discount) + context.opening(1) * in_root) / (context.strength + 1)
+        own = ((before, word) in seen) * (1 - context.discount)
+        return (own + context.opening(1) * in_root) / (context.strength + 1)
 
     assert sum(chance("w3", word) for word in ["", "new", *words]) == approx(1)
     texts = [list(text) for size in range(4) for text in product(["w0", "w1", "w29", "new"], repeat=size)]

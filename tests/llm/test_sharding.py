@@ -35,6 +35,11 @@ def test_odd_rows_all_get_a_place(spark):
     assert surviving_texts(assigned.drop("shard", "slot"), docs) == Counter(odd_texts())
 
 
+def test_the_copies_of_a_document_lie_far_apart(spark):
+    slots = np.array(rows_of(assign_shards(spark.range(1000).selectExpr("id div 2 AS doc_id"), 1)))[:, 2]
+    assert (slots[1::2] - slots[::2]).min() > 300
+
+
 def test_one_more_shard_moves_few_rows(spark):
     docs = spark.range(20_000).toDF("doc_id")
     before, after = (np.array(rows_of(assign_shards(docs, shards)))[:, 1] for shards in (16, 17))
