@@ -157,7 +157,8 @@ def export_elbow_table(
 def read_curve(spark: SparkSession, source: Location) -> DataFrame:
     """A k,sse CSV as two numeric columns. A k may be written like 3.0, but has to be whole."""
     curve = read_delimited(Folder(spark, whole_input(spark, source)), "k double, sse double")
-    return curve.where(require(F.expr("k = int(k) AND sse IS NOT NULL"), "no k,sse line", F.col("k"))).selectExpr("int(k)", "sse")
+    is_whole = F.expr("k = int(k) AND sse IS NOT NULL")
+    return curve.where(require(is_whole, "no k,sse line", F.col("k"))).selectExpr("int(k)", "sse")
 
 
 def elbow_of_curve(spark: SparkSession, source: Location) -> DataFrame:

@@ -110,7 +110,8 @@ def read_renumbered(spark: SparkSession, location: Location) -> DataFrame:
 
 def _translated(edges: DataFrame, dictionary: Lookup, name: str) -> DataFrame:
     """Look up both ends of every edge. The copies of a frequent edge travel as a few rows."""
-    return dictionary.attach_to_ends(edge_pieces(edges), name).withColumn("copies", F.expr("explode(array_repeat(1, copies))"))
+    pieces = dictionary.attach_to_ends(edge_pieces(edges), name)
+    return pieces.withColumn("copies", F.expr("explode(array_repeat(1, copies))"))
 
 
 def compact_edges(spark: SparkSession, source: Location, output: Location) -> DataFrame:

@@ -80,7 +80,8 @@ def find_dense_hotspots(
     """
     labelled = density_clusters(read_points(spark, source).select("point_id", *POSITION), radius, min_points)
     members = labelled.where("role != 'noise'")
-    sizes = members.groupBy("hotspot_id").agg(F.expr("count(*) AS points"), F.expr("count_if(role = 'core') AS core_points"))
+    counts = F.expr("count(*) AS points"), F.expr("count_if(role = 'core') AS core_points")
+    sizes = members.groupBy("hotspot_id").agg(*counts)
     noise = labelled.where("role = 'noise'").select("point_id", *POSITION)
     with Folder(spark, output).publishing() as draft:
         tables = {"members": members, "sizes": sizes, "noise": noise}

@@ -185,7 +185,8 @@ def _solve_small_pieces(edges: DataFrame, size: int, piece_edges: int) -> tuple[
         placed = save(Lookup(component_labels(edges), "account_id").attach(edges, "src", piece="label")).table
         sizes = Lookup(placed.groupBy("piece").count().where(f"count > {piece_edges}"), "piece", weight="count")
         small, large = (sizes.attach(placed, "piece", how) for how in ("left_anti", "left_semi"))
-    batched = small.selectExpr("bigint(src)", "bigint(dst)", f"pmod(xxhash64(piece), {size // piece_edges + 1}) AS batch")
+    batch = f"pmod(xxhash64(piece), {size // piece_edges + 1}) AS batch"
+    batched = small.selectExpr("bigint(src)", "bigint(dst)", batch)
     return batched.groupBy("batch").applyInArrow(solve, "account_id bigint, label bigint"), large.select("src", "dst")
 
 

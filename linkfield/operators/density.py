@@ -68,7 +68,8 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
     positions = save(distinct_positions(points, POSITION, "point_id").withColumn("cell", _square(grid.side))).table
     totals = F.sum("weight").alias("points"), F.count("*").alias("positions")
     cells = Lookup(positions.groupBy("cell").agg(*totals), "cell", weight="positions")
-    placed = save(cells.attach(positions, "cell", is_core=f"points >= {min_points}"), sparse=F.expr("count_if(NOT is_core)"))
+    placed = cells.attach(positions, "cell", is_core=f"points >= {min_points}")
+    placed = save(placed, sparse=F.expr("count_if(NOT is_core)"))
 
     def neighbours(probes: DataFrame, targets: DataFrame) -> DataFrame:
         """Each target once for every ``probe`` near it. A cell has fewer than ``min_points`` probes."""
@@ -82,7 +83,8 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
     sparse = save(counted.agg((F.sum("weight") >= min_points).alias("is_core")).select("probe.*", "is_core")).table
     cores = placed.table.unionByName(sparse).where("is_core")
     boxes = save(_boxes(cores, grid.side)).table
-    links = reduce(DataFrame.union, _touching_cells(cores, boxes, grid), boxes.selectExpr("first_id AS src", "first_id AS dst"))
+    own_links = boxes.selectExpr("first_id AS src", "first_id AS dst")
+    links = reduce(DataFrame.union, _touching_cells(cores, boxes, grid), own_links)
     hotspots = weak_components(links).toDF("first_id", "hotspot_id", "cells").join(boxes, "first_id")
     hotspots = hotspots.selectExpr("box.square AS cell", "hotspot_id")
     cores = sized_join(cores, save(hotspots).table, ["cell"], cells.rows, lambda: cells.hot)
@@ -95,15 +97,17 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
 def _touching_cells(cores: DataFrame, boxes: DataFrame, grid: Grid) -> Iterator[DataFrame]:
     """Links ``src, dst`` between the first ids of cells that have neighbouring core points."""
     a, b = F.col("a"), F.col("b")
-    ours = boxes.select(F.col("first_id").alias("src"), F.col("box").alias("a"), grid.around(F.col("box.square")).alias("near"))
+    ours = boxes.toDF("src", "a").withColumn("near", grid.around(a.square))
     pairs = ours.join(boxes.selectExpr("first_id AS dst", "box AS b", "box.square AS near"), "near").where("src < dst")
-    gaps = (F.greatest(a[low] - b[high], b[low] - a[high], F.lit(0.0)) for low, high in (("south", "north"), ("west", "east")))
+    axes = ("south", "north"), ("west", "east")
+    gaps = (F.greatest(a[low] - b[high], b[low] - a[high], F.lit(0.0)) for low, high in axes)
     may_touch, side = grid.reaches(*gaps), grid.side
     while True:
-        judged = pairs.where(may_touch).select("src", "dst", a, b, grid.reaches(a.lat - b.lat, a.lon - b.lon).alias("touch"))
-        judged = save(judged).table
+        touch = grid.reaches(a.lat - b.lat, a.lon - b.lon).alias("touch")
+        judged = save(pairs.where(may_touch).select("src", "dst", a, b, touch)).table
         yield (links := judged.where("touch").select("src", "dst").distinct())
-        undecided = save(judged.join(links, ["src", "dst"], "left_anti").selectExpr("src", "dst", "a.square AS a", "b.square AS b"))
+        unlinked = judged.join(links, ["src", "dst"], "left_anti")
+        undecided = save(unlinked.withColumns({"a": a.square, "b": b.square}).drop("touch"))
         if not undecided.rows:
             return
         squares = undecided.table.selectExpr("explode(array(a, b)) AS parent").distinct()
@@ -111,7 +115,8 @@ def _touching_cells(cores: DataFrame, boxes: DataFrame, grid: Grid) -> Iterator[
         side /= DIVISIONS
         parts, pairs = save(_boxes(inside, side, "parent")).table, undecided.table
         for name in "ab":
-            pairs = pairs.join(parts.selectExpr(f"parent AS {name}", "box"), name).drop(name).withColumnRenamed("box", name)
+            divided = pairs.join(parts.selectExpr(f"parent AS {name}", "box"), name)
+            pairs = divided.drop(name).withColumnRenamed("box", name)
 
 
 def _boxes(positions: DataFrame, side: float, *by: str) -> DataFrame:

@@ -125,11 +125,13 @@ class Minima:
             kept = kept.limit(0)
         known = [F.expr(f"max(if(is_known, {name}, NULL)) AS known_{name}") for name in self._names]
         merged = kept.union(offers.withColumn("is_known", F.lit(False))).dropna("all", subset=self._names)
-        merged = merged.groupBy("account_id").agg(*map(self._lowest, self._names), *known, F.expr("any(is_known) AS is_known"))
+        known.append(F.expr("any(is_known) AS is_known"))
+        merged = merged.groupBy("account_id").agg(*map(self._lowest, self._names), *known)
         if self._settled:
             settled = self._settled.table.toDF("account_id", *(f"settled_{name}" for name in self._names))
             merged = merged.hint("shuffle_hash").join(settled, "account_id", "left")
-            merged = merged.withColumns({f"known_{name}": F.nvl(f"known_{name}", f"settled_{name}") for name in self._names})
+            latest = {f"known_{name}": F.nvl(f"known_{name}", f"settled_{name}") for name in self._names}
+            merged = merged.withColumns(latest)
         values, news = [], []
         for name in self._names:
             offered, before = F.col(name), F.col(f"known_{name}")

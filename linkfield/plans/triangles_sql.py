@@ -29,7 +29,8 @@ FROM (FROM onward INTERSECT SELECT y, z, x FROM onward INTERSECT SELECT z, x, y
 """
 
 TRIANGLE_VOTE_JOB = f"""
-WITH {TOKEN_EDGES}, {WALKS}, {CYCLE_ROTATIONS},
+WITH {TOKEN_EDGES}, {WALKS},
+rotations AS (SELECT DISTINCT * FROM walks WHERE x <> y AND y <> z AND z <> x),
 ballots AS (SELECT least([x, y, z], [y, z, x], [z, x, y]) AS t, count(*) AS votes FROM paths WHERE x <> z GROUP BY t)
 SELECT t[1] AS x, t[2] AS y, t[3] AS z, votes,
     CASE WHEN r.x IS NULL THEN 'invented' WHEN votes = 3 THEN 'found' ELSE 'lost' END AS verdict

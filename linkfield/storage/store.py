@@ -139,8 +139,8 @@ class Store:
 
     def superseded(self) -> list[str]:
         """The folders whose rows a snapshot has replaced. Their owner may expire them."""
-        first_live = {name: _place_of(entries[0]) for name, entries in self._latest()[1].items()}
-        older = [(entry, name) for entry in self._entries() for name in first_live if _place_of(entry) < first_live[name]]
+        starts = [(name, _place_of(entries[0])) for name, entries in self._latest()[1].items()]
+        older = [(entry, name) for entry in self._entries() for name, start in starts if _place_of(entry) < start]
         return [part.path for entry, name in older if (part := self.folder / entry / name).exists()]
 
     @contextmanager

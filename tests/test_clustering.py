@@ -99,7 +99,8 @@ def test_the_traversal_in_passes_equals_the_one_over_all_points(spark):
 def test_dense_hot_spots_match_the_comparison_of_all_pairs(spark, radius, least):
     along = np.linspace(0, 0.2, 150)[:, None]
     stripes = [along + (3 + gap * radius / 2**0.5, -gap * radius / 2**0.5) for gap in (0, 1.01, 2.009)]
-    far_out = [(1e300, -1e300)] * 10 + [(-1e300, 1e17), (2**48, 0), (2**48 + 1 / 16, 0), (-1e-300, 9), (0, 9), (-0.0, 9)] * 4
+    far_out = [(-1e300, 1e17), (2**48, 0), (2**48 + 1 / 16, 0), (-1e-300, 9), (0, 9), (-0.0, 9)] * 4
+    far_out += [(1e300, -1e300)] * 10
     positions = np.vstack([SCATTERED / 70, SCATTERED[:40] / 70, *stripes, far_out])
     found = density_clusters(point_table(spark, positions), radius, least).drop("lat", "lon")
     assert rows_of(found) == brute_force.density_clusters(np.arange(len(positions)), positions, radius, least)

@@ -150,7 +150,12 @@ def test_the_paths_over_seventy_overlapping_hubs_are_never_stored(spark, tmp_pat
     edges = [(fan, hub) for hub in hubs for fan in draw.sample(range(700), 200)]
     edges += [(hub, idol) for hub in hubs for idol in draw.sample(range(600, 1300), 200)]
     table, stored, measured = edge_table(spark, edges + random_edges(7, 1300, 300)), [], scratch.measured
-    monkeypatch.setattr(scratch, "measured", lambda *rows, **totals: stored.append(measured(*rows, **totals)) or stored[-1])
+
+    def recorded(rows, **totals):
+        stored.append(measured(rows, **totals))
+        return stored[-1]
+
+    monkeypatch.setattr(scratch, "measured", recorded)
     with configured(spark, {HOT_KEY_ROWS.key: 300}):
         assert TwoSteps(table).bridges.rows == 70
         results = {TWO_HOP_AUDIENCE: audiences(table), FOLLOW_SUGGESTIONS: suggestions(table, 5)}
@@ -257,7 +262,12 @@ def test_the_nearest_source_wins_and_then_the_lowest(spark):
 
 def test_late_hops_do_not_rewrite_what_was_reached_early(spark, monkeypatch):
     written, succeeded_by = [], scratch.Saved.succeeded_by
-    monkeypatch.setattr(scratch.Saved, "succeeded_by", lambda state, *rows, **totals: written.append(state.rows) or succeeded_by(state, *rows, **totals))
+
+    def recorded(state, rows, **totals):
+        written.append(state.rows)
+        return succeeded_by(state, rows, **totals)
+
+    monkeypatch.setattr(scratch.Saved, "succeeded_by", recorded)
     edges = chain(spark, 8).union(spark.range(100, 3100).selectExpr("0L", "id")).union(edge_table(spark, [(8, 100)]))
     with configured(spark, {HOT_KEY_ROWS.key: 1000}):
         reached = hop_distances(edges, spark.range(1).toDF("account_id"))

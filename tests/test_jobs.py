@@ -224,7 +224,8 @@ def test_a_refresh_adds_and_removes_accounts_and_starts_from_stored_ranks(spark,
 def test_a_refresh_of_converged_ranks_is_quicker_than_a_cold_start(spark, tmp_path, monkeypatch):
     common = random_edges(1, 40, 120) + [(0, 50), (50, 51), (51, 50)]
     before, after = [*common, (60, 1)], [*common, (61, 1)]
-    earlier, later = (write_parquet(tmp_path / f"{i}.parquet", "follow_edges", e) for i, e in enumerate([before, after]))
+    earlier = write_parquet(tmp_path / "before.parquet", "follow_edges", before)
+    later = write_parquet(tmp_path / "after.parquet", "follow_edges", after)
     pagerank.rank_until_converged(spark, earlier, tmp_path / "warm", tolerance=0.001)
     calls, advance, rounds = [], PageRank.advance, {}
     monkeypatch.setattr(PageRank, "advance", lambda run: calls.append(run) or advance(run))
@@ -236,7 +237,8 @@ def test_a_refresh_of_converged_ranks_is_quicker_than_a_cold_start(spark, tmp_pa
 
 
 def test_any_table_of_ranks_is_accepted_and_nothing_else(spark, text, tmp_path):
-    small_table(spark, [(1, 0.5, "x")], "account_id int, pagerank float, note string").write.parquet(f"{tmp_path}/ranks")
+    ranks = small_table(spark, [(1, 0.5, "x")], "account_id int, pagerank float, note string")
+    ranks.write.parquet(f"{tmp_path}/ranks")
     assert rows_of(pagerank.RankTable(spark, tmp_path / "ranks").ranks()) == [(1, 0.5)]
     write_parquet(tmp_path / "edges" / "a.parquet", "follow_edges", [])
     for other in (tmp_path / "edges", text(a="1,0.5")):

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkfield.plans import named_queries
+from tests.definitions import DEFINITIONS, assert_as_defined
 from tests.guarantees import GUARANTEES
 from tests.sql_support import assert_same_table, run_sql, sql_forms
 from tests.tables import write_tables
@@ -13,11 +14,15 @@ QUERIES, SQL = named_queries(), sql_forms()
 
 def test_every_query_is_checked():
     assert sorted(QUERIES) == sorted([*SQL, *GUARANTEES])
+    assert DEFINITIONS.keys() <= SQL.keys()
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_query_equals_its_sql(spark, data_dir, name):
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, SQL[name]))
+def test_query_equals_its_sql_and_its_definition(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir).toArrow()
+    assert_same_table(result, run_sql(data_dir, SQL[name]))
+    if name in DEFINITIONS:
+        assert_as_defined(result, name, data_dir)
 
 
 @pytest.mark.parametrize("name", GUARANTEES)
@@ -25,7 +30,9 @@ def test_query_keeps_its_guarantees(spark, data_dir, name):
     GUARANTEES[name](QUERIES[name](spark, data_dir).toArrow().to_pandas(), data_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in GUARANTEES if name.startswith(("approx", "kmeans_large", "follow_comm"))])
+@pytest.mark.parametrize(
+    "name", ["kmeans_large_k", "follow_communities", *(name for name in GUARANTEES if name.startswith("approx"))]
+)
 def test_guarantees_hold_once_sketches_and_samples_are_full(spark, medium_dir, name):
     GUARANTEES[name](QUERIES[name](spark, medium_dir).toArrow().to_pandas(), medium_dir)
 
