@@ -19,13 +19,14 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkfield.llm.batches import SPACED_WORDS, owners, pieces, split_words, xxh64
+from linkfield.llm.batches import SPACED_WORDS, pieces, split_words, xxh64
 from linkfield.llm.columns import identity
 from linkfield.llm.seating import draw_tables
 from linkfield.llm.tiles import MESSAGES, Arrays, deliver, message, to_tiles
@@ -34,10 +35,16 @@ from linkfield.session import moved_to, own_session
 from linkfield.storage.scratch import Saved, save
 
 TILE_TOKENS = 3_000_000
-# The larger a piece, the more of its words and pairs repeat and are sent only once.
-PIECE_BYTES = 16 << 20
-# Every step is saved, so its shuffle files can go as soon as it ends.
-PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+# Texts are sent on in runs of so many tokens. The longer a run, the more of its words and pairs repeat.
+RUN_TOKENS = 4_000_000
+# What a text counts for in a run beside its tokens. It keeps a key of two words and a text within 63 bits.
+ROW_TOKENS = 32
+SETTINGS = {
+    # Every step is saved, so its shuffle files can go as soon as it ends.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    # Texts and messages are large rows, and are taken a few at a time anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 # No word is empty. This token ends a text, and is the context of its first word.
 BOUNDARY = b""
 # Log probabilities are rounded to multiples of this, so that their sums do not depend on order.
@@ -86,7 +93,9 @@ class Sampler:
     distinct_tokens: int
     seed: int
 
-    def count_pairs(self, tile: int, given: Mapping[str, Arrays], parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
+    def count_pairs(
+        self, tile: int, given: Mapping[str, Arrays], parcels: Iterator[Arrays]
+    ) -> Iterator[pa.RecordBatch]:
         """Add up the parcels of a tile, and seat the customers of each pair at one table."""
         contexts, words = given["row_vocabulary"]["hash"], given["column_vocabulary"]["hash"]
         keys, counts, pending = [], [], 0
@@ -128,13 +137,14 @@ class Sampler:
         """Reseat the customers of every pair of a tile."""
         pairs, dishes = given["pairs"], given["column_seating"]
         context, word, customers, before = (pairs[name] for name in ("context", "word", "customers", "tables"))
-        other_tables = given["row_seating"]["tables"][context] - before
-        other_customers, root_tables = dishes["root_customers"][word] - before, dishes["root_tables"][word]
+        all_tables = given["row_seating"]["tables"]
+        root_customers, root_tables = dishes["root_customers"], dishes["root_tables"]
 
         def opening(pair: np.ndarray, tables: np.ndarray) -> np.ndarray:
-            in_root = other_customers[pair] + tables
-            chance = root.predict(in_root, np.minimum(root_tables[pair], in_root), tables - before[pair])
-            return self.context_prior.opening(other_tables[pair] + tables) * chance
+            added, dish = tables - before[pair], word[pair]
+            in_root = root_customers[dish] + added
+            chance = root.predict(in_root, np.minimum(root_tables[dish], in_root), added)
+            return self.context_prior.opening(all_tables[context[pair]] + added) * chance
 
         random = np.random.default_rng([self.seed, sweep, self.grid + tile])
         after = draw_tables(customers, self.context_prior.discount, opening, random)
@@ -249,7 +259,7 @@ def fit_language_model(
     """
     if burn_in < 0 or samples < 1:
         raise ValueError("the burn-in may not be negative, and one sample is needed")
-    texts = moved_to(own_session(docs.sparkSession, PROMPT_CLEANUP), docs.select("text"))
+    texts = moved_to(own_session(docs.sparkSession, SETTINGS), docs.select("text"))
     counts = texts.mapInArrow(_count_tokens, "hash bigint, count bigint").groupBy("hash")
     ends = F.sum(F.when(F.col("hash") == F.xxhash64(F.lit(BOUNDARY)), F.col("count")))
     counts = save(counts.agg(F.sum("count").alias("count")), tokens=F.expr("nvl(sum(count), 0)"), documents=ends)
@@ -282,20 +292,48 @@ def fit_language_model(
     return LanguageModel(sampler, counts.totals["documents"] or 0, roots, reduce(DataFrame.union, stripes), pairs)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct hashes of some texts' tokens, each token's number among them, and the texts' bounds."""
-    words, bounds = split_words(texts, SPACED_WORDS)
-    encoded = words.dictionary_encode()
-    hashes = xxh64(pa.concat_arrays([encoded.dictionary, pa.array([BOUNDARY], words.type)])).view(np.int64)
-    tokens = np.insert(encoded.indices.to_numpy(), bounds[1:], len(hashes) - 1)
-    return hashes, tokens, bounds + np.arange(len(bounds))
+class Run(NamedTuple):
+    """Some texts as ``tokens``, which are positions in ``hashes``, and their ``rows`` without the texts."""
+
+    hashes: np.ndarray
+    tokens: np.ndarray
+    lengths: np.ndarray
+    rows: dict[str, np.ndarray]
+
+    @classmethod
+    def of(cls, piece: pa.RecordBatch) -> Run:
+        words, bounds = split_words(piece["text"], SPACED_WORDS)
+        encoded = words.dictionary_encode()
+        hashes = xxh64(pa.concat_arrays([encoded.dictionary, pa.array([BOUNDARY], words.type)]))
+        tokens = np.insert(encoded.indices.to_numpy(), bounds[1:], len(hashes) - 1)
+        rows = {name: piece[name].to_numpy().copy() for name in piece.schema.names if name != "text"}
+        return cls(hashes.view(np.int64), tokens, np.diff(bounds) + 1, rows)
+
+    @classmethod
+    def joined(cls, runs: Sequence[Run]) -> Run:
+        hashes, numbers = np.unique(np.concatenate([run.hashes for run in runs]), return_inverse=True)
+        renumbered = np.split(numbers.astype(np.int32), np.cumsum([len(run.hashes) for run in runs])[:-1])
+        tokens = np.concatenate([new[run.tokens] for new, run in zip(renumbered, runs, strict=True)])
+        rows = {name: np.concatenate([run.rows[name] for run in runs]) for name in runs[0].rows}
+        return cls(hashes, tokens, np.concatenate([run.lengths for run in runs]), rows)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Run]:
+    """Split small pieces of text into words, and join their numbered tokens into long runs."""
+    waiting, size = [], 0
+    for run in (Run.of(batch[rows]) for batch in batches for rows in pieces(batch["text"])):
+        added = len(run.tokens) + ROW_TOKENS * len(run.lengths)
+        if waiting and size + added > RUN_TOKENS:
+            yield Run.joined(waiting)
+            waiting, size = [], 0
+        waiting.append(run)
+        size += added
+    if waiting:
+        yield Run.joined(waiting)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in pieces(batch["text"], PIECE_BYTES):
-            hashes, tokens, _ = _tokens(batch["text"][rows])
-            yield pa.record_batch({"hash": hashes, "count": np.bincount(tokens)})
+    return (pa.record_batch({"hash": run.hashes, "count": np.bincount(run.tokens)}) for run in _runs(batches))
 
 
 def _vocabulary_stripe(words: pa.Table) -> pa.Table:
@@ -305,18 +343,16 @@ def _vocabulary_stripe(words: pa.Table) -> pa.Table:
 
 
 def _parcels(grid: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each piece of texts and each tile, the counts of its pairs; by document, if these are named."""
-    for piece in (batch[rows] for batch in batches for rows in pieces(batch["text"], PIECE_BYTES)):
-        names = {name: piece[name].to_numpy() for name in piece.schema.names if name != "text"}
-        hashes, tokens, bounds = _tokens(piece["text"])
-        hashes, numbers = np.unique(hashes, return_inverse=True)
-        tokens, stripes, docs = numbers[tokens], (hashes % grid).astype(np.int32), len(piece) if names else 1
-        # Texts end in the boundary, so each token's context is the one before it, all the way round.
-        keys = (np.roll(tokens, 1) * len(hashes) + tokens) * docs + (owners(bounds) if names else 0)
-        tiles = stripes[np.roll(tokens, 1)] * grid + stripes[tokens]
+    """For each run of texts and each tile, the counts of its pairs; by document, if these are named."""
+    for hashes, tokens, lengths, names in _runs(batches):
+        stripes, docs = (hashes % grid).astype(np.min_scalar_type(grid**2)), len(lengths) if names else 1
+        tiles = np.roll(stripes[tokens], 1) * grid + stripes[tokens]
         addresses, sizes = np.unique(tiles, return_counts=True)
-        for tile, own in zip(addresses, np.split(keys[tiles.argsort()], sizes.cumsum()[:-1]), strict=True):
-            own, count = np.unique(own, return_counts=True)
+        ends, by_tile = lengths.cumsum(), np.split(tiles.argsort(kind="stable"), sizes.cumsum()[:-1])
+        for tile, at in zip(addresses.tolist(), by_tile, strict=True):
+            # Texts end in the boundary, so each token's context is the one before it, all the way round.
+            pairs = tokens[at - 1].astype(np.int64) * len(hashes) + tokens[at]
+            own, count = np.unique(pairs * docs + (ends.searchsorted(at, "right") if names else 0), return_counts=True)
             contexts, context = np.unique(own // docs // len(hashes), return_inverse=True)
             words, word = np.unique(own // docs % len(hashes), return_inverse=True)
             arrays = {"contexts": hashes[contexts], "words": hashes[words], "context": context, "word": word}
