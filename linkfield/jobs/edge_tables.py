@@ -17,7 +17,7 @@ from linkfield.sources.edges import IS_EDGE, edge_tokens, read_edges
 from linkfield.sources.lines import is_table, read_lines
 from linkfield.sources.tables import SCHEMAS
 from linkfield.storage.folders import Folder, Location, whole_input
-from linkfield.storage.scratch import measured, save, temporary_tables
+from linkfield.storage.scratch import measured, temporary_tables
 from linkfield.storage.sinks import read_delimited, write_delimited
 from linkfield.storage.store import Store, StoredTable, adding_up, in_loads, without_repeats
 

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkfield.frames import small_table
+from linkfield.frames import collect_small, small_table
 from linkfield.functions.kernels import silhouette_sums
 from linkfield.operators.kmeans import (
     CONVERGENCE_DISTANCE,
@@ -18,6 +18,7 @@ from linkfield.operators.kmeans import (
     lloyd,
     score,
     with_nearest_center,
+    with_nearest_of_each,
 )
 from linkfield.sources.positions import Centers
 
@@ -51,13 +52,15 @@ def fitted_members(rows: DataFrame, start: Centers) -> DataFrame:
 
 def one_round(rows: DataFrame, center_sets: Mapping[int, Centers]) -> DataFrame:
     """For each stored center: its points, their error, their mean and how far off that is."""
-    report = [
-        (k, *cluster)
-        for k, fit in score(Points(rows), as_starts(center_sets)).items()
-        for cluster in zip(
-            center_sets[k].numbers, fit.points, fit.errors, *fit.means.T, fit.moves, strict=True
-        )
-    ]
+    found, report = {}, []
+    if center_sets:
+        clusters = with_nearest_of_each(rows.select(*POSITION), center_sets).groupBy("k", "cluster_no")
+        totals = clusters.agg(F.count("*"), F.sum("sq_dist"), *map(F.avg, POSITION))
+        found = {row[:2]: row[2:] for row in collect_small(totals)}
+    for k, centers in center_sets.items():
+        for number, center in zip(centers.numbers, centers.positions, strict=True):
+            points, sse, *mean = found.get((k, number), (0, 0.0, *center))
+            report.append((k, number, points, sse, *mean, np.square(mean - center).sum()))
     schema = "k int, cluster_no int, points bigint, sse double, lat double, lon double, moved double"
     return small_table(rows.sparkSession, report, schema)
 

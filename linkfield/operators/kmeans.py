@@ -251,14 +251,25 @@ def with_nearest_center(rows: DataFrame, centers: Centers) -> DataFrame:
 
     This is a plain column expression, so it needs no Python worker and applies to streams too.
     """
+    return _with_nearest(rows.withColumn("_centers", F.expr(_literal(centers))), len(centers.numbers))
+
+
+def with_nearest_of_each(rows: DataFrame, center_sets: Mapping[int, Centers]) -> DataFrame:
+    """Like ``with_nearest_center``, with each row once for every ``k`` of at least one set of centers."""
+    sets = ", ".join(f"{k}, {_literal(centers)}" for k, centers in center_sets.items())
+    most = max(len(centers.numbers) for centers in center_sets.values())
+    return _with_nearest(rows.selectExpr("*", f"explode(map({sets})) AS (k, _centers)"), most)
+
+
+def _with_nearest(rows: DataFrame, most_centers: int) -> DataFrame:
+    nearest_center = F.when(all_finite(*POSITION), nearest_of("_centers", most_centers))
+    found = rows.withColumn("_nearest", nearest_center)
+    return found.select(*rows.columns, "_nearest.cluster_no", "_nearest.sq_dist").drop("_centers")
+
+
+def _literal(centers: Centers) -> str:
     structs = ", ".join(
         f"named_struct('cluster_no', {number}, 'lat', {lat!r}D, 'lon', {lon!r}D)"
         for number, (lat, lon) in zip(centers.numbers, centers.positions.tolist(), strict=True)
     )
-    literal = f"CAST(array({structs}) AS array<struct<cluster_no: int, lat: double, lon: double>>)"
-    nearest_center = F.when(all_finite(*POSITION), nearest_of("_centers", len(centers.numbers)))
-    return (
-        rows.withColumn("_centers", F.expr(literal))
-        .withColumn("_nearest", nearest_center)
-        .select(*rows.columns, "_nearest.cluster_no", "_nearest.sq_dist")
-    )
+    return f"CAST(array({structs}) AS array<struct<cluster_no: int, lat: double, lon: double>>)"

@@ -21,6 +21,7 @@ LARGE_DATA_SETTINGS = {
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": 8,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -71,11 +72,3 @@ def empty_dir(tmp_path_factory) -> str:
     kept = ("start_centers", "k_lines", "watched_accounts")
     tables = {name: rows if name in kept else [] for name, rows in odd_rows().items()}
     return write_tables(tmp_path_factory.mktemp("empty"), **tables)
-
-
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request) -> str:
-    """Each data folder in turn. The odd rows are run as if they were many."""
-    if request.param == "odd":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{request.param}_dir")

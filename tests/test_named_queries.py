@@ -1,9 +1,14 @@
 """Every named query on sample data, on odd rows and on empty tables."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from linkfield.plans import named_queries
+from linkfield.session import configured
+from tests.conftest import LARGE_DATA_SETTINGS
 from tests.definitions import DEFINITIONS, assert_as_defined
 from tests.guarantees import GUARANTEES
 from tests.sql_support import assert_same_table, run_sql, sql_forms
@@ -12,22 +17,41 @@ from tests.tables import write_tables
 QUERIES, SQL = named_queries(), sql_forms()
 
 
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def outcomes(request, spark) -> tuple[str, dict[str, Future]]:
+    """Each data folder in turn, with the results of the selected queries, which run side by side.
+
+    The odd rows are run as if they were many.
+    """
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    names = [case["name"] for case in cases if case["outcomes"] == request.param]
+
+    def result(name: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    settings = LARGE_DATA_SETTINGS if request.param == "odd" else {}
+    with configured(spark, settings), ThreadPoolExecutor(4) as jobs, ThreadPoolExecutor(1) as streams:
+        return data_dir, {name: (streams if "stream" in name else jobs).submit(result, name) for name in names[::-1]}
+
+
 def test_every_query_is_checked():
     assert sorted(QUERIES) == sorted([*SQL, *GUARANTEES])
     assert DEFINITIONS.keys() <= SQL.keys()
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_query_equals_its_sql_and_its_definition(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir).toArrow()
-    assert_same_table(result, run_sql(data_dir, SQL[name]))
+def test_query_equals_its_sql_and_its_definition(outcomes, name):
+    data_dir, results = outcomes
+    assert_same_table(results[name].result(), run_sql(data_dir, SQL[name]))
     if name in DEFINITIONS:
-        assert_as_defined(result, name, data_dir)
+        assert_as_defined(results[name].result(), name, data_dir)
 
 
 @pytest.mark.parametrize("name", GUARANTEES)
-def test_query_keeps_its_guarantees(spark, data_dir, name):
-    GUARANTEES[name](QUERIES[name](spark, data_dir).toArrow().to_pandas(), data_dir)
+def test_query_keeps_its_guarantees(outcomes, name):
+    data_dir, results = outcomes
+    GUARANTEES[name](results[name].result().to_pandas(), data_dir)
 
 
 @pytest.mark.parametrize(
