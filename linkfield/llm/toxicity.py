@@ -86,7 +86,7 @@ class Lexicon:
 
     def scan(self, text: Column, row: Column) -> Column:
         """The ``n_words`` of a text and its maximal ``segments`` under one row of the scores."""
-        return text_function(self._scan, SCAN_SCHEMA)(text, row)
+        return text_function(self._scan, SCAN_SCHEMA)(F.make_valid_utf8(text), row)
 
     def _scan(self, texts: pa.Array, rows: pa.Array) -> pa.Array:
         words, bounds = _words(texts)
@@ -210,7 +210,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _fit_lexicon(examples: DataFrame) -> Lexicon:
     """Toxic uses count once per sequel, lest the copies of one text make its harmless words toxic."""
-    uses = examples.select("text", "toxic").mapInArrow(_count_words, "word binary, sequel binary, clean bigint")
+    texts = examples.select(F.make_valid_utf8("text").alias("text"), "toxic")
+    uses = texts.mapInArrow(_count_words, "word binary, sequel binary, clean bigint")
     counts = uses.groupBy("word").agg(F.count_distinct("sequel").alias("toxic"), F.sum("clean").alias("clean"))
     counts = save(counts, toxic=F.sum("toxic"), clean=F.sum("clean"))
     all_toxic, all_clean = counts.totals["toxic"], counts.totals["clean"]
