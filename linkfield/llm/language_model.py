@@ -23,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,7 @@ TILE_TOKENS = 3_000_000
 RUN_TOKENS = 4_000_000
 # What a text counts for in a run beside its tokens. It keeps a key of two words and a text within 63 bits.
 ROW_TOKENS = 32
+COMBINED_ROWS = 1_000_000
 SETTINGS = {
     # Every step is saved, so its shuffle files can go as soon as it ends.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
@@ -47,8 +49,11 @@ SETTINGS = {
 }
 # No word is empty. This token ends a text, and is the context of its first word.
 BOUNDARY = b""
-# Log probabilities are rounded to multiples of this, so that their sums do not depend on order.
+# Log probabilities are added up as whole multiples of this, so that their sums do not depend on order.
 QUANTUM = 2.0**-32
+# What names a document, and what is summed over its tokens.
+NAMES = ["number", "text_hash"]
+TERMS = ["ends", "n_tokens", "n_unknown", "base_score", "score"]
 
 
 @dataclass(frozen=True)
@@ -154,7 +159,7 @@ class Sampler:
     def score_pairs(
         self, roots: Sequence[Root], tile: int, given: Mapping[str, Arrays], parcels: Iterator[Arrays]
     ) -> Iterator[pa.RecordBatch]:
-        """What the pairs of one tile add to the sums of their documents."""
+        """What the pairs of one tile add to the sums of their documents, for the sender of each parcel."""
 
         def stripe(kind: str, name: str) -> np.ndarray:
             """An array by word, with a last entry of 0 for unknown words."""
@@ -187,7 +192,7 @@ class Sampler:
                 "score": _quantised(np.log10(weight / (self.context_prior.strength + visits[context]))),
             }
             sums = {name: np.bincount(doc, times * term) for name, term in terms.items()}
-            yield pa.record_batch({"number": parcel["number"], "text_hash": parcel["text_hash"]} | sums)
+            yield message(parcel["sender"][0], None, {name: parcel.packed[name] for name in NAMES} | sums)
 
     def _seated(
         self, tile: int, fixed: dict, context: np.ndarray, word: np.ndarray, tables: np.ndarray, customers: int
@@ -220,17 +225,18 @@ class LanguageModel:
         slices = F.floor(F.col("customers") * (growth * grid**2 / max(self.sampler.tokens, 1) / 2)).alias("slices")
         busy = HotKeys.listed(self.pairs.select("address", slices).where("slices > 1"))
         parcels = texts.select("identity.*", "text").mapInArrow(partial(_parcels, grid), MESSAGES)
-        terms = ("ends", "n_tokens", "n_unknown", "base_score", "score")
-        sums = deliver(
+        parts = deliver(
             partial(self.sampler.score_pairs, self.roots),
+            math.ceil(grid**2 * max(1, growth / 2)),
             busy.repeated(self.pairs.union(to_tiles(self.stripes, grid)), "address"),
             busy.sliced(parcels.withColumn("task", F.spark_partition_id()), "address", "task").drop("task"),
-            returns="number bigint, text_hash bigint, " + ", ".join(f"{name} double" for name in terms),
         )
+        returns = ", ".join([*(f"{name} bigint" for name in NAMES), *(f"{term} double" for term in TERMS)])
+        sums = deliver(_combine_sums, math.ceil(grid**2 * max(1, growth)), parts, returns=returns)
         # Repeated rows have all been added up, each with one end.
-        sums = sums.groupBy("number", "text_hash").agg(*((F.sum(name) / F.sum("ends")).alias(name) for name in terms))
-        scored = texts.select("doc_id", "identity.*").join(sums, ["number", "text_hash"])
-        scored = scored.selectExpr(
+        sums = sums.groupBy(NAMES).agg(*((F.sum(term) / F.sum("ends")).alias(term) for term in TERMS))
+        sums = sums.withColumns({term: F.col(term) * QUANTUM for term in ("base_score", "score")})
+        scored = texts.select("doc_id", "identity.*").join(sums, NAMES).selectExpr(
             "doc_id",
             "bigint(n_tokens)",
             "bigint(n_tokens - n_unknown) AS n_known",
@@ -270,18 +276,18 @@ def fit_language_model(
     counts.discard()
 
     def seat_root(sweep: int, root_tables: int, *messages: DataFrame) -> tuple[Saved, Root]:
-        seated = deliver(partial(sampler.seat_root, sweep, root_tables), vocabulary, *messages)
+        seated = deliver(partial(sampler.seat_root, sweep, root_tables), grid, vocabulary, *messages)
         seated = save(seated, customers=F.expr("nvl(sum(customers), 0)"), tables=F.expr("nvl(sum(tables), 0)"))
         return seated, Root(root_prior, counts.rows + 1, seated.totals["customers"], seated.totals["tables"])
 
     parcels = texts.mapInArrow(partial(_parcels, grid), MESSAGES)
-    tiles = save(deliver(sampler.count_pairs, parcels, to_tiles(vocabulary, grid)))
+    tiles = save(deliver(sampler.count_pairs, grid**2, parcels, to_tiles(vocabulary, grid)))
     seating, root = seat_root(0, counts.rows, tiles.table.where("kind IS NULL"))
     stripes, roots = [vocabulary], []
     for sweep in range(1, burn_in + samples + 1):
         reseat = partial(sampler.seat_contexts, sweep, root, sweep > burn_in)
         spent = [tiles] if roots else [tiles, seating]
-        tiles = save(deliver(reseat, tiles.table.where("kind = 'pairs'"), to_tiles(seating.table, grid)))
+        tiles = save(deliver(reseat, grid**2, tiles.table.where("kind = 'pairs'"), to_tiles(seating.table, grid)))
         seating, root = seat_root(sweep, root.tables, tiles.table.where("kind IS NULL"), seating.table)
         for table in spent:
             table.discard()
@@ -359,9 +365,27 @@ def _parcels(grid: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             if names:
                 rows, arrays["doc"] = np.unique(own % docs, return_inverse=True)
                 arrays |= {name: values[rows] for name, values in names.items()}
+                arrays["sender"] = np.array([TaskContext.get().partitionId()])
             yield message(tile, None, arrays | {"count": count})
 
 
+def _combine_sums(sender: int, given: Mapping[str, Arrays], parts: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
+    """Add up by document what the tiles send back to one task, as far as it fits in memory."""
+
+    def combined() -> list[pa.RecordBatch]:
+        grouped = pa.Table.from_batches(held).group_by(NAMES, use_threads=False)
+        return grouped.aggregate([(term, "sum") for term in TERMS]).rename_columns(NAMES + TERMS).to_batches()
+
+    held, rows = [], 0
+    for part in parts:
+        if rows > COMBINED_ROWS:
+            yield from combined()
+            held, rows = [], 0
+        held.append(pa.record_batch({name: part[name] for name in NAMES} | {term: 1.0 * part[term] for term in TERMS}))
+        rows += len(held[-1])
+    yield from combined()
+
+
 def _added_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     distinct, number = np.unique(np.concatenate(keys), return_inverse=True)
     return distinct, np.bincount(number, np.concatenate(counts)).astype(np.int64)
@@ -376,4 +400,4 @@ def _find(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _quantised(values: np.ndarray) -> np.ndarray:
-    return np.round(values / QUANTUM) * QUANTUM
+    return np.round(values / QUANTUM)

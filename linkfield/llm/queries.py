@@ -23,6 +23,7 @@ from linkfield.llm.toxicity import ToxicityModel, fit_toxicity
 from linkfield.llm.url_filter import judge_urls
 from linkfield.operators.numbering import number_rows
 from linkfield.sources.tables import table_path
+from linkfield.storage.scratch import releasing_scratch
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -143,6 +144,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releasing_scratch
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log probability and perplexity of each document, under a model of four fifths of them."""
     docs = read_corpus_table(spark, data_dir, "documents")

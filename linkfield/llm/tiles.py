@@ -20,6 +20,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkfield.operators.skew import SLICES_PER_PARTITION, shuffle_partitions
+
 MESSAGES = "address bigint, kind string, arrays map<string, binary>, customers bigint, tables bigint"
 ARROW_MESSAGES = pa.schema(
     {
@@ -68,10 +70,11 @@ def to_tiles(stripes: DataFrame, grid: int) -> DataFrame:
     return crossed.selectExpr(copies, "arrays", "customers", "tables")
 
 
-def deliver(handle: Handler, *messages: DataFrame, returns: str = MESSAGES) -> DataFrame:
+def deliver(handle: Handler, addresses: int, *messages: DataFrame, returns: str = MESSAGES) -> DataFrame:
     """Shuffle messages to their address, and call ``handle(address, by_kind, others)`` once for each.
 
-    An address gets at most one message of a kind. Those without a kind may be any number, and are
+    The ``addresses`` count from 0 and are dealt to tasks in turn, so no task gets two by chance. An
+    address gets at most one message of a kind. Those without a kind may be any number, and are
     streamed. Messages that have a ``_slice`` column are delivered slice by slice.
     """
     rows = reduce(DataFrame.unionByName, messages)
@@ -88,7 +91,9 @@ def deliver(handle: Handler, *messages: DataFrame, returns: str = MESSAGES) -> D
                 by_kind[record["kind"]] = Arrays(record["arrays"])
             yield from handle(address, by_kind, others)
 
-    return rows.repartition(*key).sortWithinPartitions(*key, F.isnull("kind")).mapInArrow(receive, returns)
+    tasks = min(addresses, SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    task = F.pmod(F.expr(" + ".join(key)), F.lit(tasks)).cast("int")
+    return rows.repartitionById(tasks, task).sortWithinPartitions(*key, F.isnull("kind")).mapInArrow(receive, returns)
 
 
 def _pack(values: np.ndarray) -> bytes:
