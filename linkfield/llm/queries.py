@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkfield.frames import small_table
 from linkfield.llm.columns import text_or_empty
@@ -50,7 +51,8 @@ FOLDS, TOXICITY_FOLD, LANGUAGE_MODEL_FOLD = 5, 0, 1
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """A table in its declared schema. Other widths of number are cast, and a missing column is null."""
+    return spark.read.parquet(table_path(data_dir, name)).to(StructType.fromDDL(SCHEMAS[name]))
 
 
 def in_fold(fold: int) -> Column:

@@ -14,6 +14,7 @@ from tests.llm.corpus import documents, odd_texts, prose, surviving_texts, with_
 from tests.llm.test_simhash import close_pairs, connected, fingerprint
 from tests.llm.test_toxicity import insulting
 from tests.sql_support import assert_same_table, run_sql
+from tests.test_plan_shapes import plan_of
 
 
 def write_corpus(spark, folder, **tables) -> str:
@@ -54,6 +55,10 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
 
+def test_a_query_reads_only_the_columns_that_it_needs(spark, sample_dir):
+    assert "ReadSchema: struct<page_id:bigint,url:string>" in plan_of(queries.url_verdicts(spark, sample_dir))
+
+
 def test_sources_come_near_their_targets(spark, medium_dir):
     plan = queries.source_mix(spark, medium_dir).toPandas()
     sources = plan.groupby("source").agg({"source_size": "first", "target": "first", "taken": "sum"})
