@@ -77,9 +77,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """The one document of each group that ``near_duplicates`` keeps."""
-    kept = near_duplicates(docs, shingle_words, max_distance).where("kept").select("identity")
-    rows = docs.select(identity(), F.struct("*").alias("document")).repartition("identity")
-    return rows.join(kept, "identity").dropDuplicates(["identity"]).select("document.*")
+    kept = near_duplicates(docs, shingle_words, max_distance).where("kept").select("identity.*")
+    # With plain key columns, one shuffle of the texts serves both the join and the dropping of repeats.
+    rows = docs.select(identity(), F.struct("*").alias("document")).select("identity.*", "document")
+    return rows.join(kept, kept.columns, "left_semi").dropDuplicates(kept.columns).select("document.*")
 
 
 def fingerprint_links(

@@ -7,6 +7,7 @@ import xxhash
 
 from linkfield.frames import small_table
 from linkfield.llm.simhash import fingerprint_links, near_duplicates, without_near_duplicates
+from linkfield.session import configured
 from tests import brute_force
 from tests.llm.corpus import (
     documents,
@@ -17,6 +18,7 @@ from tests.llm.corpus import (
     surviving_texts,
     with_clashing_columns,
 )
+from tests.test_plan_shapes import shuffles_in
 
 
 def signed(bits: int) -> int:
@@ -67,6 +69,9 @@ def test_odd_rows_match_brute_force(spark):
     found = near_duplicates(docs).select("doc_id", "fingerprint", "keep_id").collect()
     assert Counter(map(tuple, found)) == Counter((row[0], own, first[own]) for row, own in zip(texts, prints))
     assert max(map(len, groups.values())) > 2
-    kept = surviving_texts(without_near_duplicates(docs), docs)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        unique = without_near_duplicates(docs)
+        assert shuffles_in(unique) == 2
+        kept = surviving_texts(unique, docs)
     assert kept.total() == len(set(map(frozenset, groups.values())))
     assert all(doc_id == first[fingerprint(text)] for doc_id, text in kept)
