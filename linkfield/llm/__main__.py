@@ -3,6 +3,7 @@
 import argparse
 
 from linkfield.llm import queries
+from linkfield.llm.batches import SMALL_BATCHES
 from linkfield.session import build_session
 from linkfield.storage.folders import Folder
 from linkfield.storage.sinks import write_table
@@ -28,7 +29,7 @@ def main() -> None:
     parser.add_argument("data_dir")
     parser.add_argument("output")
     arguments = parser.parse_args()
-    spark = build_session(f"linkfield {arguments.query}")
+    spark = build_session(f"linkfield {arguments.query}", SMALL_BATCHES)
     write_table(named[arguments.query](spark, arguments.data_dir), Folder(spark, arguments.output))
 
 

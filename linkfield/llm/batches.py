@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 PIECE_BYTES = 4 << 20
 # What a text counts for in a piece beside its own bytes.
 ROW_BYTES = 128
+# Spark's usual Arrow batches are for narrow rows. Of texts, they take much memory outside the heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 # Byte tables that lower-case A-Z and turn whatever separates words into white space.
 SPACED_WORDS = bytes(range(256)).lower()

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkfield.llm.batches import SPACED_WORDS, pieces, split_words, xxh64
+from linkfield.llm.batches import SMALL_BATCHES, SPACED_WORDS, pieces, split_words, xxh64
 from linkfield.llm.columns import identity
 from linkfield.llm.seating import draw_tables
 from linkfield.llm.tiles import MESSAGES, Arrays, deliver, message, to_tiles
@@ -41,12 +41,8 @@ RUN_TOKENS = 4_000_000
 # What a text counts for in a run beside its tokens. It keeps a key of two words and a text within 63 bits.
 ROW_TOKENS = 32
 COMBINED_ROWS = 1_000_000
-SETTINGS = {
-    # Every step is saved, so its shuffle files can go as soon as it ends.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
-    # Texts and messages are large rows, and are taken a few at a time anyway.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
-}
+# Every step is saved, so its shuffle files can go as soon as it ends.
+SETTINGS = SMALL_BATCHES | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 # No word is empty. This token ends a text, and is the context of its first word.
 BOUNDARY = b""
 # Log probabilities are added up as whole multiples of this, so that their sums do not depend on order.
