@@ -8,37 +8,60 @@ the stage before it has kept. A stage treats nulls, repeats and further columns
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkfield.llm import queries
+from linkfield.llm.batches import SMALL_BATCHES
 from linkfield.llm.decontamination import without_contaminated
 from linkfield.llm.mixing import mix
 from linkfield.llm.sharding import assign_shards
 from linkfield.llm.simhash import without_near_duplicates
+from linkfield.session import moved_to, own_session
 from linkfield.storage.scratch import save
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Run a stage in a session of its own, which hands Python workers only a few texts at a time."""
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        session = own_session(spark, SMALL_BATCHES)
+        return stage(session, moved_to(session, docs), sf_dir)
+
+    return bounded
+
 
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the labelled documents finds toxic. Null and empty texts stay."""
     return queries.toxicity_model(spark, docs, sf_dir).without_toxic(docs)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest doc_id of each group of near copies. Texts without words are one such group."""
     return without_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
+@in_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a window of a benchmark item. Null and empty texts stay."""
     benchmark = queries.read_corpus_table(spark, sf_dir, "benchmark")
     return without_contaminated(docs, benchmark, queries.BENCHMARK_WINDOW)
 
 
+@in_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document not at all, once or twice, under its own doc_id. Null is a source too."""
     return mix(docs, queries.source_weights(docs), queries.MIX_VOLUME, queries.MIX_MAX_COPIES)
 
 
+@in_small_batches
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``shard`` and ``slot``. Every row gets a place of its own, repeated ones too."""
     return assign_shards(docs, queries.SHARDS)
@@ -61,4 +84,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = stored.table
         if earlier:
             earlier.discard()
-    return docs
+    return moved_to(spark, docs)
