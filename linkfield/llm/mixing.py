@@ -22,7 +22,7 @@ from linkfield.llm.columns import identity, text_or_empty, times
 from linkfield.operators.skew import Lookup
 from linkfield.storage.scratch import save
 
-BLOCK_DOCUMENTS = 20_000
+BLOCK_DOCUMENTS = 2_000
 # Within a task, documents fly in squads of this size, all squads at once.
 SQUAD = 64
 # For the last so many of a source, the count of documents is given up in favour of their words.
