@@ -23,8 +23,10 @@ from linkfield.storage.scratch import Saved, releasing_scratch, save
 STEPS_WITH_FIRST_HASH = 3
 # Most searches end within this many steps. Longer ones are following a chain, and start to jump.
 STEPS_BEFORE_JUMPING = 20
-# About so many labels spread before all others.
-EARLY_LABELS = 256
+# After the first phase, the labels of so many of the busiest accounts spread before all others.
+LEADERS = 32
+# So many phases look only for the large components that these accounts are in.
+LEADERS_PHASES = 2
 # Trimming pays for its pass over the edges while dead ends have this share of them.
 TRIMMED_SHARE = 1 / 3
 
@@ -193,26 +195,24 @@ def _solve_small_pieces(edges: DataFrame, size: int, piece_edges: int) -> tuple[
 def _spread_both_ways(edges: DataFrame, accounts: Lookup, phase: int) -> Saved:
     """Add to each inner account the first one that reaches it, and the first that it reaches.
 
-    These are ``forward`` and ``backward``, by a hash order that the busiest account leads in the
-    first phase. The first few spread their labels alone, which spares the others most of their
+    These are ``forward`` and ``backward``. The busiest accounts come first, and all others in the
+    order of a hash. The leaders spread their labels alone, which spares the others most of their
     offers. Those join in when that takes too long or, in later phases, has come to an end.
     """
     inner = accounts.table.where(IS_INNER)
     busiest = inner.orderBy(F.expr("double(in_degree) * out_degree").desc(), "account_id")
-    leader = None if phase else busiest.first()["account_id"]
+    leaders = F.lit([row["account_id"] for row in busiest.take(LEADERS if phase else 1)])
 
     def order(label: Column) -> Column:
-        return F.when(label == leader, LOWEST_HASH).otherwise(F.xxhash64(F.lit(phase), label))
+        place = F.array_position(leaders, label)
+        return F.when(place > 0, LOWEST_HASH + place).otherwise(F.xxhash64(F.lit(phase), label))
 
     links = edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (account_id, target, is_forward)")
     own_labels = inner.selectExpr("account_id", *(f"account_id AS {way}" for way in WAYS))
-    is_early = F.col("account_id") == leader
-    if phase:
-        is_early = order(F.col("account_id")) <= LOWEST_HASH + 2**64 * EARLY_LABELS / accounts.totals["inner"]
-    have_joined = bool(phase) and accounts.totals["inner"] <= EARLY_LABELS
     with routed(links, accounts) as routes:
-        labels, step = Minima(routes.adopt(own_labels.where(is_early)), order), 0
-        while labels.has_news or (phase and not have_joined):
+        labels = Minima(routes.adopt(own_labels.where(F.array_contains(leaders, F.col("account_id")))), order)
+        step, have_joined = 0, False
+        while labels.has_news or (phase >= LEADERS_PHASES and not have_joined):
             step += 1
             sent = routes.send(labels.news)
             offers = [sent.selectExpr("target", "if(is_forward, forward, NULL)", "if(is_forward, NULL, backward)")]

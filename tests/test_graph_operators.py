@@ -246,7 +246,7 @@ def test_a_long_ring_is_one_strong_component_within_few_steps(spark, monkeypatch
 
 @pytest.mark.parametrize("piece_edges", [8, 50_000])
 def test_strong_components_match_brute_force(spark, monkeypatch, piece_edges):
-    monkeypatch.setattr(components, "EARLY_LABELS", 4)
+    monkeypatch.setattr(components, "LEADERS", 2)
     row_of_cycles = [e for i in range(200, 212, 2) for e in ((i, i + 1), (i + 1, i), (i + 1, i + 2))]
     edges = random_edges(4, 120, 170) + row_of_cycles
     with configured(spark, {HOT_KEY_ROWS.key: piece_edges}):
