@@ -15,6 +15,8 @@ from linkfield.storage.scratch import save
 
 # Slices land on partitions by hash, so several per partition even out better than one.
 SLICES_PER_PARTITION = 4
+# A table of up to so many hot keys is held in memory. A longer one is saved, whole.
+LOCAL_HOT_KEYS = 1000
 
 
 @dataclass(frozen=True)
@@ -27,11 +29,12 @@ class HotKeys:
     @classmethod
     def listed(cls, slices: DataFrame) -> HotKeys:
         """From rows of a key and its number of slices."""
-        saved = save(slices.toDF("key", "slices").selectExpr("key", "int(slices)"))
-        if saved.rows:
+        table = slices.toDF("key", "slices").selectExpr("key", "int(slices)")
+        first = table.orderBy("slices").limit(LOCAL_HOT_KEYS + 1).toArrow()
+        if len(first) > LOCAL_HOT_KEYS:
+            saved = save(table)
             return cls(saved.table, saved.rows)
-        saved.discard()
-        return NO_HOT_KEYS
+        return cls(table.sparkSession.createDataFrame(first, table.schema), len(first)) if len(first) else NO_HOT_KEYS
 
     @classmethod
     def weighed(cls, table: DataFrame, key: str, weight: str) -> HotKeys:
