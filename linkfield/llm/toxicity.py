@@ -1,7 +1,8 @@
 """Toxicity by the maximum-scoring segments of a text.
 
 1. Words get log-odds under a Dirichlet prior (Monroe, Colaresi and Quinn, "Fightin' Words", 2008).
-   Those that are not clearly toxic share one slightly negative score.
+   A word that is too rare to tell takes those of its longest telling stem, so that the forms of an
+   insult share their evidence. Words that are not clearly toxic share one slightly negative score.
 2. One scan finds all maximal-scoring segments (Ruzzo and Tompa, "A Linear Time Algorithm for
    Finding All Maximal Scoring Subsequences", 1999).
 3. In clean text, the best segment follows an extreme-value law (Karlin and Altschul, 1990). Fitted
@@ -21,10 +22,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from linkfield.frames import collect_small
+from linkfield.frames import collect_small, small_table
 from linkfield.functions.random import uniform
 from linkfield.llm.batches import ALPHANUMERIC_WORDS, owners, pieces, positions_in, split_words, text_function
 from linkfield.operators.skew import NO_HOT_KEYS, sized_join
@@ -35,6 +36,8 @@ MAX_EXAMPLES = 500_000
 PRIOR_COUNT = 1.0
 # A word is toxic if it has these odds even after its log-odds lose so many standard errors.
 MIN_ODDS, STANDARD_ERRORS = 3.0, 1.645
+# The stems of a word are its first so many bytes, followed by a mark that no word contains.
+STEM_BYTES, STEM_MARK = (9, 7, 5), b"*"
 # Other words cost at least this, so that far-apart passages stay apart.
 LEAST_COST = 1e-3
 SIGNIFICANCE = 0.05
@@ -78,7 +81,11 @@ def maximal_segments(before: Sequence[float], after: Sequence[float]) -> list[Se
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The toxic ``words``, their three rows of ``scores``, and the ``background`` score of all others."""
+    """Telling ``words`` and stems, their three rows of ``scores``, and the ``background`` score of all others.
+
+    A score is positive for what is toxic, 0 for what is harmless in spite of a toxic stem, and NaN
+    where the next shorter stem decides.
+    """
 
     words: pa.Array
     scores: np.ndarray
@@ -88,12 +95,22 @@ class Lexicon:
         """The ``n_words`` of a text and its maximal ``segments`` under one row of the scores."""
         return text_function(self._scan, SCAN_SCHEMA)(F.make_valid_utf8(text), row)
 
+    def scores_of(self, words: pa.Array) -> np.ndarray:
+        """The three rows of scores for any words. Those that are not toxic have 0."""
+        scores = np.full((len(self.scores), len(words)), np.nan)
+        for forms in _forms(words):
+            entries = positions_in(self.words, forms)
+            listed = np.flatnonzero(entries >= 0)
+            longer = scores[:, listed]
+            scores[:, listed] = np.where(np.isnan(longer), self.scores[:, entries[listed]], longer)
+        return np.nan_to_num(scores)
+
     def _scan(self, texts: pa.Array, rows: pa.Array) -> pa.Array:
         words, bounds = _words(texts)
-        entries = positions_in(self.words, words)
-        hits = np.flatnonzero(entries >= 0)
+        known, word = self.scores_of(words.dictionary), words.indices.to_numpy()
+        hits = np.flatnonzero(known.any(axis=0)[word])
         text = bounds.searchsorted(hits, "right") - 1
-        scores = self.scores[rows.to_numpy()[text], entries[hits]]
+        scores = known[rows.to_numpy()[text], word[hits]]
         hits, scores = hits[scores > 0], scores[scores > 0]
         cuts, segments = hits.searchsorted(bounds), [[] for _ in range(len(texts))]
         for text in np.flatnonzero(np.diff(cuts)):
@@ -185,59 +202,80 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     return ToxicityModel(lexicon, law, *_fit_curve(sorted(cells) if len(lexicon.words) else []))
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    return split_words(pc.utf8_lower(texts), ALPHANUMERIC_WORDS)
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    words, bounds = split_words(pc.utf8_lower(texts), ALPHANUMERIC_WORDS)
+    return words.dictionary_encode(), bounds
+
 
+def _forms(words: pa.Array) -> Iterator[pa.Array]:
+    """The words, and then their stems from long to short. A word that is shorter than a stem has null."""
+    yield words
+    for length in STEM_BYTES:
+        stems = pc.binary_replace_slice(words, length, np.iinfo(np.int32).max, STEM_MARK)
+        yield pc.if_else(pc.greater_equal(pc.binary_length(words), length), stems, None)
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many ``clean`` texts have each word, and the ``sequel`` of its first use in each toxic one."""
+
+def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many ``clean`` texts have each word or stem, and the ``sequel`` of its first use in each toxic one."""
     for piece in (batch[rows] for batch in batches for rows in pieces(batch["text"])):
         words, bounds = _words(piece["text"])
-        encoded, text = words.dictionary_encode(), owners(bounds)
-        distinct, word = encoded.dictionary.cast(pa.binary()), encoded.indices.to_numpy()
-        _, first = np.unique(text * len(distinct) + word, return_index=True)
-        is_toxic = piece["toxic"].to_numpy()[text[first]] == TOXIC
-        clean, counts = np.unique(word[first[~is_toxic]], return_counts=True)
-        yield pa.record_batch(
-            {"word": distinct.take(clean), "sequel": pa.nulls(len(clean), pa.binary()), "clean": counts}
-        )
-        uses = first[is_toxic]
-        sequels = word[np.minimum(uses + 1, bounds[text[uses] + 1] - 1)]
-        yield pa.record_batch(
-            {"word": distinct.take(word[uses]), "sequel": distinct.take(sequels), "clean": np.zeros_like(uses)}
-        )
+        vocabulary, word, text = words.dictionary.cast(pa.binary()), words.indices.to_numpy(), owners(bounds)
+        new_words = np.sort(np.unique(text * len(vocabulary) + word, return_index=True)[1])
+        for forms in map(pc.dictionary_encode, _forms(vocabulary)):
+            distinct, form = forms.dictionary, forms.indices.fill_null(-1).to_numpy()[word]
+            uses = new_words[form[new_words] >= 0]
+            uses = uses[np.unique(text[uses] * len(distinct) + form[uses], return_index=True)[1]]
+            is_toxic = piece["toxic"].to_numpy()[text[uses]] == TOXIC
+            clean, counts = np.unique(form[uses[~is_toxic]], return_counts=True)
+            yield pa.record_batch(
+                {"form": distinct.take(clean), "sequel": pa.nulls(len(clean), pa.binary()), "clean": counts}
+            )
+            uses = uses[is_toxic]
+            sequels = vocabulary.take(word[np.minimum(uses + 1, bounds[text[uses] + 1] - 1)])
+            yield pa.record_batch({"form": distinct.take(form[uses]), "sequel": sequels, "clean": np.zeros_like(uses)})
 
 
 def _fit_lexicon(examples: DataFrame) -> Lexicon:
     """Toxic uses count once per sequel, lest the copies of one text make its harmless words toxic."""
+    toxic, clean, is_word = F.col("toxic"), F.col("clean"), ~F.endswith("form", F.lit(STEM_MARK))
     texts = examples.select(F.make_valid_utf8("text").alias("text"), "toxic")
-    uses = texts.mapInArrow(_count_words, "word binary, sequel binary, clean bigint")
-    counts = uses.groupBy("word").agg(F.count_distinct("sequel").alias("toxic"), F.sum("clean").alias("clean"))
-    counts = save(counts, toxic=F.sum("toxic"), clean=F.sum("clean"))
+    uses = texts.mapInArrow(_count_forms, "form binary, sequel binary, clean bigint")
+    counts = uses.groupBy("form").agg(F.count_distinct("sequel").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = save(counts, toxic=F.sum(F.when(is_word, toxic)), clean=F.sum(F.when(is_word, clean)))
     all_toxic, all_clean = counts.totals["toxic"], counts.totals["clean"]
     if not (all_toxic and all_clean):
         return Lexicon(pa.array([], pa.large_binary()), np.empty((3, 0)), -LEAST_COST)
 
     def log_odds(toxic: Column, clean: Column) -> Column:
-        toxic = toxic + PRIOR_COUNT * all_toxic / (all_toxic + all_clean)
+        is_used_cleanly = clean > 0
+        toxic = F.greatest(toxic, F.lit(0)) + PRIOR_COUNT * all_toxic / (all_toxic + all_clean)
         clean = F.greatest(clean, F.lit(0)) + PRIOR_COUNT * all_clean / (all_toxic + all_clean)
         estimate = F.log(toxic / all_toxic) - F.log(clean / all_clean)
         is_toxic = estimate - STANDARD_ERRORS * F.sqrt(1 / toxic + 1 / clean) >= math.log(MIN_ODDS)
-        return F.when(is_toxic, estimate).otherwise(0.0)
+        return F.when(is_toxic, estimate).when(is_used_cleanly & (estimate < math.log(MIN_ODDS)), 0.0)
 
-    toxic, clean = F.col("toxic"), F.col("clean")
     scores = F.array(log_odds(toxic, clean - 1), log_odds(toxic - 1, clean), log_odds(toxic, clean))
-    scored = counts.table.where("toxic > 0").withColumn("scores", scores)
-    entries = sorted(collect_small(scored.where("array_max(scores) > 0")))
-    other_toxic = 1 - sum(entry.toxic for entry in entries if entry.scores[UNSEEN]) / (all_toxic + 1)
-    other_clean = 1 - sum(entry.clean for entry in entries if entry.scores[UNSEEN]) / (all_clean + 1)
+    entries = _telling(counts.table.withColumn("scores", scores))
+    insults = [entry for entry in entries if entry.scores[UNSEEN] and not entry.form.endswith(STEM_MARK)]
+    other_toxic = 1 - sum(entry.toxic for entry in insults) / (all_toxic + 1)
+    other_clean = 1 - sum(entry.clean for entry in insults) / (all_clean + 1)
     return Lexicon(
-        pa.array([entry.word for entry in entries], pa.large_binary()),
-        np.array([entry.scores for entry in entries]).reshape(-1, 3).T,
+        pa.array([entry.form for entry in entries], pa.large_binary()),
+        np.array([entry.scores for entry in entries], np.float64).reshape(-1, 3).T,
         min(math.log(other_toxic / other_clean), -LEAST_COST),
     )
 
 
+def _telling(scored: DataFrame) -> list[Row]:
+    """The toxic words and stems in order, and with them the harmless ones that begin with a toxic stem."""
+    toxic = collect_small(scored.where("array_max(scores) > 0"))
+    toxic_stems = [[entry.form.removesuffix(STEM_MARK)] for entry in toxic if entry.form.endswith(STEM_MARK)]
+    stems = F.array_distinct(F.array(*(F.substring("form", 1, length) for length in STEM_BYTES)))
+    harmless = scored.where("array_max(scores) = 0").withColumn("stem", F.explode(stems))
+    exempt = harmless.join(F.broadcast(small_table(scored.sparkSession, toxic_stems, "stem binary")), "stem")
+    return sorted(toxic + collect_small(exempt.drop("stem").distinct()))
+
+
 def _fit_curve(cells: Sequence[tuple[float, int, int]]) -> tuple[float, float]:
     """Intercept and slope of a logistic curve through counts of ``evidence, toxic``, by Newton's method."""
     evidence, toxic, weights = np.array([*cells, (0.0, CLEAN, 1), (math.log1p(ANCHOR_EVIDENCE), TOXIC, 1)]).T

@@ -78,3 +78,12 @@ def test_one_class_of_labels_makes_nothing_toxic(spark):
     docs = documents(spark, [(i, insulting(i, 30)) for i in range(20)])
     model = fit_toxicity(docs, small_table(spark, [(i, 1) for i in range(20)], LABELS), max_examples=10)
     assert model.without_toxic(docs).count() == 20
+
+
+def test_new_forms_of_an_insult_are_toxic_and_known_harmless_ones_are_not(spark):
+    toxic = [(i, f"{prose(i, 30)} grunkel{i}a {prose(i + 1000, 3)} grunkel{i}b") for i in range(40)]
+    clean = [(i, prose(i, 30) + " grunkelberry" * (i % 50 == 0)) for i in range(40, 400)]
+    labels = small_table(spark, [(i, int(i < 40)) for i in range(400)], LABELS)
+    model = fit_toxicity(documents(spark, toxic + clean), labels)
+    unseen = documents(spark, [(1, "you grunkelish grunkels"), (2, "grunkelberry, grunkelberry"), (3, "grun grun")])
+    assert {row.doc_id for row in model.without_toxic(unseen).collect()} == {2, 3}
