@@ -5,6 +5,10 @@ with a Unified Text-to-Text Transformer", 2020. The spans of the whole corpus me
 Each hash is then joined back to the first document that has it, and a document drops what its
 other spans cover. Tasks reduce their spans before the shuffle, so a passage that is in every
 document costs one row per task.
+
+Transcripts, lists and spam run on without punctuation. Such a sentence is divided into clauses at
+words that its content chooses, so a passage is divided alike wherever it stands (Schleimer,
+Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting", 2003).
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkfield.llm.batches import bounds_of, grouped_lists, owners, text_function, translated
+from linkfield.llm.batches import bounds_of, grouped_lists, owners, text_function, translated, xxh64
 from linkfield.llm.columns import identity, runs
 
 # A sentence ends with a line, with one of these stops before white space, or with a full-width stop.
@@ -30,11 +34,20 @@ class SpanRule:
 
     Shorter runs recur by chance. A run with ``sure_bytes`` never does, and is a span however few
     its sentences are. White space does not count.
+
+    A sentence of more than ``run_on_words`` is divided into clauses of at most ``clause_words``, and
+    each of those counts as a sentence.
     """
 
     sentences: int = 3
     min_bytes: int = 100
     sure_bytes: int = 160
+    run_on_words: int = 40
+    clause_words: int = 8
+
+    def __post_init__(self):
+        if min(self.sentences, self.sure_bytes) < 1 or not 0 < self.clause_words <= self.run_on_words:
+            raise ValueError("a span needs a sentence and a byte, and a clause between 1 and run_on_words words")
 
 
 class Spans:
@@ -47,20 +60,23 @@ class Spans:
         # Sentences are measured and compared in the printed bytes, those that are no white space.
         printed = np.flatnonzero(~is_space)
         cuts = np.unique(printed.searchsorted(np.concatenate([self.bounds, *_sentence_ends(data, is_space)])))
+        letters = data[printed].tobytes()
+        cuts = np.union1d(cuts, _clause_starts(letters, printed, cuts, rule))
         self.starts = printed[cuts[:-1]]
         self.text = self.bounds.searchsorted(self.starts, "right") - 1
         usual = np.maximum(np.arange(len(self.starts)) + rule.sentences, cuts.searchsorted(cuts[:-1] + rule.min_bytes))
         stops = np.minimum(usual, cuts.searchsorted(cuts[:-1] + rule.sure_bytes))
         self.first = np.flatnonzero(stops <= self.text.searchsorted(self.text, "right"))
         self.stop = stops[self.first]
-        letters = data[printed].tobytes()
         spans = map(letters.__getitem__, map(slice, cuts[self.first].tolist(), cuts[self.stop].tolist()))
         self.hash, self.check = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spans)), "<i8").reshape(-1, 2).T
 
     def hashes(self) -> pa.Array:
-        """Per text, 96 bits of ``hash`` and ``check`` for each span."""
-        spans = pa.StructArray.from_arrays([self.hash, self.check.astype(np.int32)], ["hash", "check"])
-        return grouped_lists(spans, self.text[self.first], len(self.bounds) - 1)
+        """Per text, 96 bits of ``hash`` and ``check`` for each span that differs from the one before it."""
+        text, is_new = self.text[self.first], np.ones(len(self.first), bool)
+        is_new[1:] = np.diff(text) | np.diff(self.hash) | np.diff(self.check)
+        spans = pa.StructArray.from_arrays([self.hash[is_new], self.check[is_new].astype(np.int32)], ["hash", "check"])
+        return grouped_lists(spans, text[is_new], len(self.bounds) - 1)
 
     def without_repeats(self, originals: pa.Array) -> pa.Array:
         """Per text, what is left if only the first use of each hash in ``originals`` is no repeat."""
@@ -93,8 +109,6 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     All that stays is unchanged, and a null text stays null. A text too short for a span is never
     touched. Rows with the same doc_id, or with none, are tied and remove nothing from each other.
     """
-    if min(rule.sentences, rule.sure_bytes) < 1:
-        raise ValueError("a span needs a sentence and a byte")
     hashes = text_function(lambda texts: Spans(texts, rule).hashes(), "array<struct<hash: bigint, check: int>>")
     shortened = text_function(
         lambda texts, originals: Spans(texts, rule).without_repeats(originals),
@@ -116,6 +130,29 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     )
 
 
+def _clause_starts(letters: bytes, printed: np.ndarray, cuts: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """In run-on sentences, the words that have the lowest hash of some ``clause_words`` in a row."""
+    is_bound = np.append(np.diff(printed, prepend=0) > 1, True)
+    is_bound[cuts] = True
+    bounds = np.flatnonzero(is_bound)
+    first_words = bounds.searchsorted(cuts)
+    sentence = owners(first_words)
+    run_on = np.flatnonzero((np.diff(first_words) > rule.run_on_words)[sentence])
+    if not len(run_on):
+        return run_on
+    words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(letters))
+    words = words.view(pa.large_binary()).take(run_on).dictionary_encode()
+    hashes, sentences = (
+        np.lib.stride_tricks.sliding_window_view(values, rule.clause_words)
+        for values in (xxh64(words.dictionary)[words.indices.to_numpy()], sentence[run_on])
+    )
+    lowest, is_inside = hashes.min(axis=1), sentences[:, 0] == sentences[:, -1]
+    is_start = np.zeros(len(run_on), bool)
+    for offset in range(rule.clause_words):
+        is_start[offset : offset + len(lowest)] |= is_inside & (hashes[:, offset] == lowest)
+    return bounds[run_on[is_start]]
+
+
 def _sentence_ends(data: np.ndarray, is_space: np.ndarray) -> list[np.ndarray]:
     """The positions just after each kind of sentence end."""
     is_stop = np.logical_or.reduce([data[:-1] == stop for stop in STOPS])

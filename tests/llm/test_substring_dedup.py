@@ -1,8 +1,10 @@
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
+import xxhash
 
 from linkfield.llm.substring_dedup import SpanRule, remove_repeated_spans
 from tests.llm.corpus import documents, odd_texts, prose, with_clashing_columns
@@ -10,10 +12,21 @@ from tests.llm.corpus import documents, odd_texts, prose, with_clashing_columns
 SENTENCE = re.compile(r"(?=\S).+?(?:(?<=[.!?])\s+|(?<=[。！？])\s*|\n\s*|\Z)", re.ASCII | re.DOTALL)
 
 
+def clauses(sentence, rule):
+    words = re.findall(r"\S+\s*", sentence, re.ASCII)
+    if len(words) <= rule.run_on_words:
+        return [sentence]
+    hashes = [xxhash.xxh64_intdigest(word.encode().strip(), 42) for word in words]
+    windows = [range(i, i + rule.clause_words) for i in range(len(words) - rule.clause_words + 1)]
+    starts = {i for window in windows for i in window if hashes[i] == min(hashes[j] for j in window)}
+    return ["".join(words[start:stop]) for start, stop in pairwise(sorted({0, *starts, len(words)}))]
+
+
 def one_by_one(texts, rule):
     owner, results = {}, []
     for doc_id, text in sorted(texts, key=lambda row: (row[0] is None, row[0] or 0)):
-        sentences, seen, removed = SENTENCE.findall(text or ""), set(), set()
+        sentences = [clause for sentence in SENTENCE.findall(text or "") for clause in clauses(sentence, rule)]
+        seen, removed = set(), set()
         printed = [b"".join(sentence.encode().split()) for sentence in sentences]
         for first in range(len(sentences)):
             for stop in range(first + 1, len(sentences) + 1):
@@ -30,11 +43,12 @@ def one_by_one(texts, rule):
     return Counter(results)
 
 
-@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(3, 8, 14)])
+@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(3, 8, 14), SpanRule(3, 8, 14, 3, 2)])
 def test_odd_rows_match_a_pass_in_order(spark, rule):
     draw = random.Random(1)
     parts = ["a. ", "b!\n", "c.d ", "e?  ", "\n\n", " ", "好。", "ff\n", "gggggggggggggg. "]
     texts = odd_texts() + [(100 + i, "".join(draw.choices(parts, k=draw.randrange(25)))) for i in range(150)]
+    texts += [(300, "spam " * 90), (301, prose(5, 90).replace(".", "")), (302, prose(5, 99).replace(".", "")[30:])]
     found = remove_repeated_spans(with_clashing_columns(documents(spark, texts)), rule).collect()
     assert Counter(
         (*row[:5], tuple(i for first, last in row.removed for i in range(first, last + 1))) for row in found
@@ -46,3 +60,18 @@ def test_a_passage_in_every_document_stays_in_the_first_only(spark, as_if_large)
     texts = [(i, f"{prose(i, 16)} {passage} {prose(-i - 1000, 16)}") for i in range(1, 300)]
     left = dict(remove_repeated_spans(documents(spark, texts)).select("doc_id", "text").collect())
     assert left == {i: text if i == 1 else text.replace(passage + " ", "") for i, text in texts}
+
+
+def test_a_passage_is_found_in_texts_without_punctuation(spark):
+    passage = prose(0, 51).replace(".", "")
+    own = {i: [" ".join(f"{i}{side}{n}" for n in range(5 + i % 60)) for side in "ab"] for i in range(1, 300)}
+    texts = {i: f"{before} {passage if i % 2 else ''} {after}" for i, (before, after) in own.items()}
+    left = dict(remove_repeated_spans(documents(spark, texts.items())).select("doc_id", "text").collect())
+    assert {i for i in texts if left[i] != texts[i]} == set(range(3, 300, 2))
+    assert all(left[i].startswith(before) and left[i].endswith(after) for i, (before, after) in own.items())
+
+
+@pytest.mark.parametrize("limits", [{"sentences": 0}, {"sure_bytes": 0}, {"clause_words": 0}, {"run_on_words": 7}])
+def test_a_rule_without_spans_or_clauses_is_refused(limits):
+    with pytest.raises(ValueError):
+        SpanRule(**limits)
