@@ -31,6 +31,8 @@ from linkfield.storage.scratch import releasing_scratch, save
 
 BITS = 64
 BLOCK_FINGERPRINTS = 1024
+# The radii to choose from. Shuffling a fingerprint to a bucket is taken to cost so many comparisons there.
+RADII, LOOKUP_COST = (1, 2), 100
 
 
 def simhash(text: Column, shingle_words: int = 4) -> Column:
@@ -67,7 +69,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     one row of a group is kept, even if that row is repeated or no row has an id.
     """
     prints = save(docs.select("doc_id", identity(), simhash(F.col("text"), shingle_words).alias("fingerprint")))
-    links = fingerprint_links(prints.table.select("fingerprint"), max_distance)
+    radius = cheapest_radius(prints.rows, max_distance)
+    links = fingerprint_links(prints.table.select("fingerprint"), max_distance, radius)
     labels = component_labels(save(links).table).toDF("fingerprint", "label")
     rows = salted(prints.table, "doc_id")
     groups = group_totals(rows, "fingerprint").join(labels, "fingerprint", "left")
@@ -83,6 +86,23 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distanc
     return rows.join(kept, kept.columns, "left_semi").dropDuplicates(kept.columns).select("document.*")
 
 
+def cheapest_radius(fingerprints: int, max_distance: int) -> int:
+    """The radius with the least expected work on so many fingerprints. All radii find the same groups.
+
+    Chance matches in a bucket grow with the corpus, and in the billions outweigh the further lookups
+    of wider segments.
+    """
+
+    def work(radius: int) -> float:
+        return sum(
+            math.comb(high - low, flips) * (LOOKUP_COST + fingerprints / 2 ** (high - low))
+            for low, high, reach in _segments(max_distance, radius)
+            for flips in range(reach + 1)
+        )
+
+    return min(RADII, key=work)
+
+
 def fingerprint_links(
     fingerprints: DataFrame, max_distance: int, radius: int = 1, block: int = BLOCK_FINGERPRINTS
 ) -> DataFrame:
@@ -92,12 +112,8 @@ def fingerprint_links(
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"the distance must lie between 0 and {BITS - 1} bits")
-    segments = math.ceil((max_distance + 1) / (radius + 1))
     buckets, balls = [], []
-    for segment in range(segments):
-        low, high = segment * BITS // segments, (segment + 1) * BITS // segments
-        # The radii, each plus one, add up to one more than the distance.
-        reach = min(radius, max_distance - segment * (radius + 1))
+    for segment, (low, high, reach) in enumerate(_segments(max_distance, radius)):
         value = F.shiftrightunsigned(F.shiftleft("fingerprint", BITS - high), BITS - high + low)
         buckets.append(F.struct(F.lit(segment).alias("segment"), value.alias("value")))
         flips = (bits for count in range(reach + 1) for bits in combinations(range(high - low), count))
@@ -128,6 +144,13 @@ def fingerprint_links(
     return matches.select("probes", "members").mapInArrow(verify, "src bigint, dst bigint")
 
 
+def _segments(max_distance: int, radius: int) -> Iterator[tuple[int, int, int]]:
+    """The range of bits and the radius of each segment. The radii, each plus one, add up to the distance plus one."""
+    count = math.ceil((max_distance + 1) / (radius + 1))
+    for segment in range(count):
+        yield segment * BITS // count, (segment + 1) * BITS // count, min(radius, max_distance - segment * (radius + 1))
+
+
 def _spanning_links(probes: pa.ListArray, members: pa.ListArray, max_distance: int) -> pa.RecordBatch:
     """Compare each row's probes with its members, and link all that are connected to their lowest."""
     left, right = probes.flatten().to_numpy(), members.flatten().to_numpy()

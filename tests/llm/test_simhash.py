@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from linkfield.frames import small_table
-from linkfield.llm.simhash import fingerprint_links, near_duplicates, without_near_duplicates
+from linkfield.llm.simhash import cheapest_radius, fingerprint_links, near_duplicates, without_near_duplicates
 from linkfield.session import configured
 from tests import brute_force
 from tests.llm.corpus import (
@@ -60,6 +60,10 @@ def test_the_index_connects_what_all_pairs_connect(spark, distance, radius, bloc
     assert len(links) < 8 * len(prints)
 
 
+def test_segments_widen_once_chance_matches_outweigh_lookups():
+    assert [cheapest_radius(size, 4) for size in (0, 10**6, 10**9, 10**10, 10**11)] == [1, 1, 1, 2, 2]
+
+
 def test_odd_rows_match_brute_force(spark):
     texts = odd_texts() + [(100 - i, prose(7, 2000 + 3 * i)) for i in range(12)]
     prints = [fingerprint(text) for _, text in texts]
