@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkfield.frames import cached, collect_small, small_table
+from linkfield.frames import collect_small, small_table
 from linkfield.functions.text import require
 from linkfield.operators.cluster_reports import as_starts, cluster_table, elbow, fit_from
 from linkfield.operators.kmeans import (
@@ -40,6 +40,7 @@ from linkfield.sources.positions import (
     token_points,
 )
 from linkfield.storage.folders import Folder, Location, job_folder, whole_input
+from linkfield.storage.scratch import save, temporary_tables
 from linkfield.storage.sinks import read_delimited, write_csv, write_delimited, write_table, write_tuples
 
 log = logging.getLogger(__name__)
@@ -77,8 +78,9 @@ def sweep(
     cluster in ``members``. A restart skips the values of k that are finished.
     """
     job = job_folder(spark, output, source=source, distance=distance, seed=seed, export_k=export_k)
-    with cached(line_points(read_lines(spark, source))) as rows:
-        total = rows.count()
+    with temporary_tables():
+        parsed = save(line_points(read_lines(spark, source)))
+        rows, total = parsed.table, parsed.rows
         ks = range(1, min(max_k, total) + 1)
         models = _fit_draws(job, rows, ["line_id"], ks, total, distance, seed)
         if export_k in models:
@@ -105,8 +107,9 @@ def cluster_for_listed_ks(
     logged and stored with its model. A restart skips the values of k that are finished.
     """
     job = job_folder(spark, output, source=source, distance=distance, seed=seed)
-    with cached(token_points(read_lines(spark, source))) as rows:
-        total = rows.count()
+    with temporary_tables():
+        parsed = save(token_points(read_lines(spark, source)))
+        rows, total = parsed.table, parsed.rows
         ks = cluster_counts(read_lines(spark, k_list), at_most=total)
         models = _fit_draws(job, rows, ["line_id", "token_no"], ks, total, distance, seed)
         if unwritten := {k: models[k].centers for k in models if not (job / "points" / f"k={k}").is_finished()}:
