@@ -6,9 +6,10 @@ Each hash is then joined back to the first document that has it, and a document
 other spans cover. Tasks reduce their spans before the shuffle, so a passage that is in every
 document costs one row per task.
 
-Transcripts, lists and spam run on without punctuation. Such a sentence is divided into clauses at
-words that its content chooses, so a passage is divided alike wherever it stands (Schleimer,
-Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting", 2003).
+A passage may begin and end inside sentences, and transcripts, lists and spam have no punctuation at
+all. So spans also slide over clauses, which start at words that the content chooses (Schleimer,
+Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting", 2003). But for a
+clause at either end, a passage is divided alike wherever it stands and however its lines are broken.
 """
 
 from __future__ import annotations
@@ -37,6 +38,10 @@ class SpanRule:
 
     A sentence of more than ``run_on_words`` is divided into clauses of at most ``clause_words``, and
     each of those counts as a sentence.
+
+    Apart from that, the whole text is divided into such clauses, from stop to stop and across line
+    ends. From each of them, a span is the shortest run with ``sure_bytes`` or ``sure_words``. So all
+    copies of a passage of ``sure_words + 2 * clause_words`` words, 51 by default, share a span.
     """
 
     sentences: int = 3
@@ -44,14 +49,15 @@ class SpanRule:
     sure_bytes: int = 160
     run_on_words: int = 40
     clause_words: int = 8
+    sure_words: int = 35
 
     def __post_init__(self):
-        if min(self.sentences, self.sure_bytes) < 1 or not 0 < self.clause_words <= self.run_on_words:
-            raise ValueError("a span needs a sentence and a byte, and a clause between 1 and run_on_words words")
+        if min(self.sentences, self.sure_bytes, self.sure_words) < 1 or not 0 < self.clause_words <= self.run_on_words:
+            raise ValueError("a span needs a sentence, a word and a byte, and a clause 1 to run_on_words words")
 
 
 class Spans:
-    """The sentences of some texts, and the spans that they start."""
+    """Some texts, cut into parts wherever a sentence or a clause starts, and their spans in order."""
 
     def __init__(self, texts: pa.Array, rule: SpanRule):
         content, self.bounds = translated(texts, None)
@@ -59,15 +65,25 @@ class Spans:
         is_space = (data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t"))
         # Sentences are measured and compared in the printed bytes, those that are no white space.
         printed = np.flatnonzero(~is_space)
-        cuts = np.unique(printed.searchsorted(np.concatenate([self.bounds, *_sentence_ends(data, is_space)])))
         letters = data[printed].tobytes()
-        cuts = np.union1d(cuts, _clause_starts(letters, printed, cuts, rule))
+        text_cuts = printed.searchsorted(self.bounds)
+        stops = _union(text_cuts, printed.searchsorted(_after_stops(data, is_space)))
+        ends = _union(stops, printed.searchsorted(np.flatnonzero(data == ord("\n"))))
+        words = _word_cuts(printed, stops)
+        sentences = _divided(letters, words, ends, rule.run_on_words, rule.clause_words)
+        clauses = _divided(letters, words, stops, rule.clause_words, rule.clause_words)
+        cuts = _union(sentences, clauses)
         self.starts = printed[cuts[:-1]]
         self.text = self.bounds.searchsorted(self.starts, "right") - 1
-        usual = np.maximum(np.arange(len(self.starts)) + rule.sentences, cuts.searchsorted(cuts[:-1] + rule.min_bytes))
-        stops = np.minimum(usual, cuts.searchsorted(cuts[:-1] + rule.sure_bytes))
-        self.first = np.flatnonzero(stops <= self.text.searchsorted(self.text, "right"))
-        self.stop = stops[self.first]
+        self.sentence, self.first_sentence = owners(cuts.searchsorted(sentences)), sentences.searchsorted(text_cuts)
+        usual = np.maximum(np.arange(len(sentences) - 1) + rule.sentences, _reach(sentences, rule.min_bytes))
+        places = []
+        for own, enough in (sentences, usual), (clauses, _reach(words.searchsorted(clauses), rule.sure_words)):
+            first, stop = _shortest_runs(own, np.minimum(enough, _reach(own, rule.sure_bytes)), text_cuts)
+            part = cuts.searchsorted(own)
+            places.append(part[first] * len(cuts) + part[stop])
+        # A run of both sentences and clauses is one span, or it would be a repeat of itself.
+        self.first, self.stop = np.divmod(_union(*places), len(cuts))
         spans = map(letters.__getitem__, map(slice, cuts[self.first].tolist(), cuts[self.stop].tolist()))
         self.hash, self.check = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spans)), "<i8").reshape(-1, 2).T
 
@@ -80,31 +96,33 @@ class Spans:
 
     def without_repeats(self, originals: pa.Array) -> pa.Array:
         """Per text, what is left if only the first use of each hash in ``originals`` is no repeat."""
-        texts, sentences = len(self.bounds) - 1, len(self.starts)
+        texts, parts = len(self.bounds) - 1, len(self.starts)
         keys, first_use = np.unique(self.hash ^ self.text[self.first], return_index=True)
         granted = originals.flatten().to_numpy() ^ owners(bounds_of(originals.value_lengths().fill_null(0)))
         repeats = np.delete(np.arange(len(self.first)), first_use[np.isin(keys, granted, assume_unique=True)])
-        opened, closed = (np.bincount(ends[repeats], minlength=sentences + 1) for ends in (self.first, self.stop))
+        opened, closed = (np.bincount(ends[repeats], minlength=parts + 1) for ends in (self.first, self.stop))
         removed = np.flatnonzero((opened - closed).cumsum())
-        text, first_sentence = self.text[removed], self.text.searchsorted(np.arange(texts + 1))
+        text = self.text[removed]
         ends = np.minimum(np.append(self.starts, len(self.data))[removed + 1], self.bounds[text + 1])
         stretches = np.diff(np.column_stack([self.starts[removed], ends]).ravel(), prepend=0, append=len(self.data))
         kept = self.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         bounds = self.bounds - bounds_of(np.bincount(text, stretches[1::2], texts))
+        sentences, at = np.unique(self.sentence[removed], return_index=True)
         left = {
             "text": pa.LargeStringArray.from_buffers(texts, pa.py_buffer(bounds), pa.py_buffer(kept)),
-            "n_sentences": np.diff(first_sentence),
-            "removed": grouped_lists(removed - first_sentence[text], text, texts),
+            "n_sentences": np.diff(self.first_sentence),
+            "removed": grouped_lists(sentences - self.first_sentence[text[at]], text[at], texts),
         }
         return pa.StructArray.from_arrays(list(left.values()), list(left))
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Per document, its ``text`` without the sentences of spans that occurred before.
+    """Per document, its ``text`` without the sentences and clauses of spans that occurred before.
 
     Occurrences are ordered by doc_id and position, so a repeat within a document goes too, and
     sentences are compared without their white space. Of its ``n_sentences``, a document loses
-    ``n_removed`` with ``removed_bytes``; ``removed`` lists their runs, counting sentences from 0.
+    ``n_removed``, wholly or in part, and with them ``removed_bytes``; ``removed`` lists their runs,
+    counting sentences from 0.
 
     All that stays is unchanged, and a null text stays null. A text too short for a span is never
     touched. Rows with the same doc_id, or with none, are tied and remove nothing from each other.
@@ -130,34 +148,56 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     )
 
 
-def _clause_starts(letters: bytes, printed: np.ndarray, cuts: np.ndarray, rule: SpanRule) -> np.ndarray:
-    """In run-on sentences, the words that have the lowest hash of some ``clause_words`` in a row."""
-    is_bound = np.append(np.diff(printed, prepend=0) > 1, True)
-    is_bound[cuts] = True
-    bounds = np.flatnonzero(is_bound)
+def _union(*positions: np.ndarray) -> np.ndarray:
+    """The distinct positions in order. They come in long ascending runs, which a stable sort only merges."""
+    merged = np.sort(np.concatenate(positions), kind="stable")
+    return merged[np.diff(merged, prepend=-1) > 0]
+
+
+def _reach(totals: np.ndarray, amount: int) -> np.ndarray:
+    """From each cut but the last, the first cut at which a running total has grown by ``amount``."""
+    return totals.searchsorted(totals[:-1] + amount)
+
+
+def _shortest_runs(cuts: np.ndarray, reach: np.ndarray, text_cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last cut of the run from each cut to its ``reach``, if that lies within one text."""
+    text = text_cuts.searchsorted(cuts[:-1], "right")
+    first = np.flatnonzero(reach <= cuts.searchsorted(text_cuts)[text])
+    return first, reach[first]
+
+
+def _word_cuts(printed: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Where each word starts in the printed bytes, followed by where the last one ends."""
+    is_cut = np.append(np.diff(printed, prepend=0) > 1, True)
+    is_cut[stops] = True
+    return np.flatnonzero(is_cut)
+
+
+def _divided(letters: bytes, bounds: np.ndarray, cuts: np.ndarray, longest: int, clause_words: int) -> np.ndarray:
+    """The cuts, and between those over ``longest`` words apart, the lowest hashed of any ``clause_words`` in a row."""
     first_words = bounds.searchsorted(cuts)
     sentence = owners(first_words)
-    run_on = np.flatnonzero((np.diff(first_words) > rule.run_on_words)[sentence])
+    run_on = np.flatnonzero((np.diff(first_words) > longest)[sentence])
     if not len(run_on):
-        return run_on
+        return cuts
     words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(letters))
     words = words.view(pa.large_binary()).take(run_on).dictionary_encode()
     hashes, sentences = (
-        np.lib.stride_tricks.sliding_window_view(values, rule.clause_words)
+        np.lib.stride_tricks.sliding_window_view(values, clause_words)
         for values in (xxh64(words.dictionary)[words.indices.to_numpy()], sentence[run_on])
     )
     lowest, is_inside = hashes.min(axis=1), sentences[:, 0] == sentences[:, -1]
     is_start = np.zeros(len(run_on), bool)
-    for offset in range(rule.clause_words):
+    for offset in range(clause_words):
         is_start[offset : offset + len(lowest)] |= is_inside & (hashes[:, offset] == lowest)
-    return bounds[run_on[is_start]]
+    return _union(cuts, bounds[run_on[is_start]])
 
 
-def _sentence_ends(data: np.ndarray, is_space: np.ndarray) -> list[np.ndarray]:
-    """The positions just after each kind of sentence end."""
+def _after_stops(data: np.ndarray, is_space: np.ndarray) -> np.ndarray:
+    """The positions just after the stops that end a sentence."""
     is_stop = np.logical_or.reduce([data[:-1] == stop for stop in STOPS])
-    ends = [np.flatnonzero(data == ord("\n")), np.flatnonzero(is_stop & is_space[1:]) + 1]
+    ends = [np.flatnonzero(is_stop & is_space[1:]) + 1]
     for lead, second, third in map(str.encode, FULL_WIDTH_STOPS):
         leads = np.flatnonzero(data[:-2] == lead)
         ends.append(leads[(data[leads + 1] == second) & (data[leads + 2] == third)] + 3)
-    return ends
+    return np.concatenate(ends)

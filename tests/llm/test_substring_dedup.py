@@ -1,7 +1,7 @@
 import random
 import re
 from collections import Counter
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pytest
 import xxhash
@@ -10,11 +10,12 @@ from linkfield.llm.substring_dedup import SpanRule, remove_repeated_spans
 from tests.llm.corpus import documents, odd_texts, prose, with_clashing_columns
 
 SENTENCE = re.compile(r"(?=\S).+?(?:(?<=[.!?])\s+|(?<=[。！？])\s*|\n\s*|\Z)", re.ASCII | re.DOTALL)
+UP_TO_STOP = re.compile(r"(?=\S).+?(?:(?<=[.!?])\s+|(?<=[。！？])\s*|\Z)", re.ASCII | re.DOTALL)
 
 
-def clauses(sentence, rule):
+def clauses(sentence, rule, longest):
     words = re.findall(r"\S+\s*", sentence, re.ASCII)
-    if len(words) <= rule.run_on_words:
+    if len(words) <= longest:
         return [sentence]
     hashes = [xxhash.xxh64_intdigest(word.encode().strip(), 42) for word in words]
     windows = [range(i, i + rule.clause_words) for i in range(len(words) - rule.clause_words + 1)]
@@ -22,24 +23,42 @@ def clauses(sentence, rule):
     return ["".join(words[start:stop]) for start, stop in pairwise(sorted({0, *starts, len(words)}))]
 
 
+def spans_of(parts, is_enough):
+    """The start, end and printed bytes of the shortest sufficient run from each part."""
+    at, printed = [0, *accumulate(map(len, parts))], [part.encode().split() for part in parts]
+    for first in range(len(parts)):
+        for stop in range(first + 1, len(parts) + 1):
+            words = [word for part in printed[first:stop] for word in part]
+            if is_enough(stop - first, len(words), sum(map(len, words))):
+                yield at[first], at[stop], b"".join(words)
+                break
+
+
 def one_by_one(texts, rule):
+    def enough_sentences(count, _, size):
+        return size >= rule.sure_bytes or (count >= rule.sentences and size >= rule.min_bytes)
+
+    def enough_clauses(_, words, size):
+        return size >= rule.sure_bytes or words >= rule.sure_words
+
     owner, results = {}, []
     for doc_id, text in sorted(texts, key=lambda row: (row[0] is None, row[0] or 0)):
-        sentences = [clause for sentence in SENTENCE.findall(text or "") for clause in clauses(sentence, rule)]
-        seen, removed = set(), set()
-        printed = [b"".join(sentence.encode().split()) for sentence in sentences]
-        for first in range(len(sentences)):
-            for stop in range(first + 1, len(sentences) + 1):
-                span = b"".join(printed[first:stop])
-                if len(span) >= rule.sure_bytes or (stop - first >= rule.sentences and len(span) >= rule.min_bytes):
-                    if owner.setdefault(span, doc_id) != doc_id or span in seen:
-                        removed.update(range(first, stop))
-                    seen.add(span)
-                    break
-        kept = "".join(sentence for i, sentence in enumerate(sentences) if i not in removed)
+        sentences, all_clauses = (
+            [clause for sentence in pattern.findall(text or "") for clause in clauses(sentence, rule, longest)]
+            for pattern, longest in ((SENTENCE, rule.run_on_words), (UP_TO_STOP, rule.clause_words))
+        )
+        body, seen, gone = "".join(sentences), set(), set()
+        spans = {*spans_of(sentences, enough_sentences), *spans_of(all_clauses, enough_clauses)}
+        for start, end, span in sorted(spans):
+            if owner.setdefault(span, doc_id) != doc_id or span in seen:
+                gone.update(range(start, end))
+            seen.add(span)
+        kept = "".join(character for i, character in enumerate(body) if i not in gone)
         left = text and re.match(r"\s*", text, re.ASCII)[0] + kept
-        lost = sum(len(sentences[i].encode()) for i in removed)
-        results.append((doc_id, left, len(sentences), len(removed), lost, tuple(sorted(removed))))
+        lost = sum(len(body[i].encode()) for i in gone)
+        places = pairwise([0, *accumulate(map(len, sentences))])
+        removed = tuple(i for i, place in enumerate(places) if not gone.isdisjoint(range(*place)))
+        results.append((doc_id, left, len(sentences), len(removed), lost, removed))
     return Counter(results)
 
 
@@ -71,7 +90,22 @@ def test_a_passage_is_found_in_texts_without_punctuation(spark):
     assert all(left[i].startswith(before) and left[i].endswith(after) for i, (before, after) in own.items())
 
 
-@pytest.mark.parametrize("limits", [{"sentences": 0}, {"sure_bytes": 0}, {"clause_words": 0}, {"run_on_words": 7}])
+@pytest.mark.parametrize("letters, stops, line", [(6, [28, 33, 50], 51), (6, [24], 51), (1, [24], 51), (6, [24], 7)])
+def test_a_punctuated_passage_is_found_in_the_middle_of_a_sentence(spark, letters, stops, line):
+    draw, texts, own = random.Random(2), {}, {}
+    for i in range(100):
+        words = ["".join(draw.choices("abcdefghijklmnop", k=letters)) + "." * (n in stops) for n in range(51)]
+        pasted = "\n".join(" ".join(words[n : n + line]) for n in range(0, 51, line))
+        before, after = own[100 + i] = [" ".join(f"{i}{side}{n}" for n in range(1 + i % 30)) for side in "ab"]
+        texts |= {i: " ".join(words), 100 + i: f"{before} {pasted} {after}"}
+    left = dict(remove_repeated_spans(documents(spark, texts.items())).select("doc_id", "text").collect())
+    assert {i for i in texts if left[i] != texts[i]} == set(own)
+    assert all(left[i].startswith(before) and left[i].endswith(after) for i, (before, after) in own.items())
+
+
+@pytest.mark.parametrize(
+    "limits", [{"sentences": 0}, {"sure_bytes": 0}, {"sure_words": 0}, {"clause_words": 0}, {"run_on_words": 7}]
+)
 def test_a_rule_without_spans_or_clauses_is_refused(limits):
     with pytest.raises(ValueError):
         SpanRule(**limits)
