@@ -31,7 +31,7 @@ STOPS, FULL_WIDTH_STOPS = b".!?", "。！？"
 
 @dataclass(frozen=True)
 class SpanRule:
-    """From each sentence, a span is the shortest run with ``sentences`` sentences and ``min_bytes``.
+    """From each sentence and up to each, a span is the shortest run with ``sentences`` sentences and ``min_bytes``.
 
     Shorter runs recur by chance. A run with ``sure_bytes`` never does, and is a span however few
     its sentences are. White space does not count.
@@ -40,8 +40,9 @@ class SpanRule:
     each of those counts as a sentence.
 
     Apart from that, the whole text is divided into such clauses, from stop to stop and across line
-    ends. From each of them, a span is the shortest run with ``sure_bytes`` or ``sure_words``. So all
-    copies of a passage of ``sure_words + 2 * clause_words`` words, 51 by default, share a span.
+    ends. From each of them and up to each, a span is the shortest run with ``sure_bytes`` or
+    ``sure_words``. So all copies of a passage of ``sure_words + 2 * clause_words`` words, 51 by
+    default, share a span, and any longer run is covered to both ends by the spans inside it.
     """
 
     sentences: int = 3
@@ -160,10 +161,13 @@ def _reach(totals: np.ndarray, amount: int) -> np.ndarray:
 
 
 def _shortest_runs(cuts: np.ndarray, reach: np.ndarray, text_cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first and last cut of the run from each cut to its ``reach``, if that lies within one text."""
-    text = text_cuts.searchsorted(cuts[:-1], "right")
-    first = np.flatnonzero(reach <= cuts.searchsorted(text_cuts)[text])
-    return first, reach[first]
+    """The first and last cut of the shortest sufficient run from each cut and up to each, within one text."""
+    every = np.arange(len(reach))
+    first = np.concatenate([every, reach.searchsorted(every + 1, "right") - 1])
+    stop = np.concatenate([reach, every + 1])
+    bounds = cuts.searchsorted(text_cuts)
+    is_inside = (first >= 0) & (stop <= bounds[owners(bounds) + 1][first])
+    return first[is_inside], stop[is_inside]
 
 
 def _word_cuts(printed: np.ndarray, stops: np.ndarray) -> np.ndarray:

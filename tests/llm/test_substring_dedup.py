@@ -24,14 +24,17 @@ def clauses(sentence, rule, longest):
 
 
 def spans_of(parts, is_enough):
-    """The start, end and printed bytes of the shortest sufficient run from each part."""
+    """The start, end and printed bytes of the shortest sufficient run from each part and up to each."""
     at, printed = [0, *accumulate(map(len, parts))], [part.encode().split() for part in parts]
-    for first in range(len(parts)):
-        for stop in range(first + 1, len(parts) + 1):
-            words = [word for part in printed[first:stop] for word in part]
-            if is_enough(stop - first, len(words), sum(map(len, words))):
-                yield at[first], at[stop], b"".join(words)
-                break
+    for i in range(len(parts)):
+        onward = ((i, stop) for stop in range(i + 1, len(parts) + 1))
+        backward = ((first, i + 1) for first in range(i, -1, -1))
+        for runs in onward, backward:
+            for first, stop in runs:
+                words = [word for part in printed[first:stop] for word in part]
+                if is_enough(stop - first, len(words), sum(map(len, words))):
+                    yield at[first], at[stop], b"".join(words)
+                    break
 
 
 def one_by_one(texts, rule):
@@ -81,6 +84,14 @@ def test_a_passage_in_every_document_stays_in_the_first_only(spark, as_if_large)
     assert left == {i: text if i == 1 else text.replace(passage + " ", "") for i, text in texts}
 
 
+@pytest.mark.parametrize("sizes", [(55, 172, 57), (200, 10), (40, 40, 40, 5, 5, 5)])
+def test_a_later_copy_is_removed_up_to_its_last_sentence(spark, sizes):
+    passage = " ".join(f"{str(n) * (size - 1)}." for n, size in enumerate(sizes))
+    texts = [(1, passage), (2, passage), (3, f"An opening. {passage} An ending.")]
+    left = dict(remove_repeated_spans(documents(spark, texts)).select("doc_id", "text").collect())
+    assert left == {1: passage, 2: "", 3: "An opening. An ending."}
+
+
 def test_a_passage_is_found_in_texts_without_punctuation(spark):
     passage = prose(0, 51).replace(".", "")
     own = {i: [" ".join(f"{i}{side}{n}" for n in range(5 + i % 60)) for side in "ab"] for i in range(1, 300)}
