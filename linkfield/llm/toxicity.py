@@ -9,6 +9,9 @@
    to the clean examples, it gives each segment a p-value that allows for the length of its text.
 4. The segments' surprise is summed, and a logistic curve turns that into a probability.
 
+In either class, copies and near copies of a text count as one. They are found by bands of MinHashes
+(Broder, "On the Resemblance and Containment of Documents", 1997).
+
 For steps 3 and 4, each example is scored as if its own words had not been counted.
 """
 
@@ -27,7 +30,17 @@ from pyspark.sql import functions as F
 
 from linkfield.frames import collect_small, small_table
 from linkfield.functions.random import uniform
-from linkfield.llm.batches import ALPHANUMERIC_WORDS, owners, pieces, positions_in, split_words, text_function
+from linkfield.llm.batches import (
+    ALPHANUMERIC_WORDS,
+    grouped_lists,
+    owners,
+    pieces,
+    positions_in,
+    split_words,
+    text_function,
+    xxh64,
+)
+from linkfield.operators.components import component_labels
 from linkfield.operators.skew import NO_HOT_KEYS, sized_join
 from linkfield.storage.scratch import save, temporary_tables
 
@@ -38,6 +51,8 @@ PRIOR_COUNT = 1.0
 MIN_ODDS, STANDARD_ERRORS = 3.0, 1.645
 # The stems of a word are its first so many bytes, followed by a mark that no word contains.
 STEM_BYTES, STEM_MARK = (9, 7, 5), b"*"
+# Texts are near copies if they agree in one of so many bands, each of so many MinHashes of their shingles.
+BANDS, BAND_HASHES, SHINGLE_WORDS = 16, 4, 3
 # Other words cost at least this, so that far-apart passages stay apart.
 LEAST_COST = 1e-3
 SIGNIFICANCE = 0.05
@@ -193,8 +208,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     sampled = labels.where(uniform(0, "doc_id") * labels.count() <= max_examples)
     with temporary_tables():
         marks = save(sampled.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
-        examples = sized_join(docs.select("doc_id", "text"), marks.table, ["doc_id"], marks.rows, lambda: NO_HOT_KEYS)
-        lexicon = _fit_lexicon(examples)
+        texts = docs.select("doc_id", "text")
+        examples = sized_join(texts, marks.table, ["doc_id"], marks.rows, lambda: NO_HOT_KEYS)
+        grouped = save(marks.table.join(_families(examples), "doc_id", "left")).table
+        lexicon = _fit_lexicon(sized_join(texts, grouped, ["doc_id"], marks.rows, lambda: NO_HOT_KEYS))
         scans = examples.select("toxic", lexicon.scan(F.col("text"), F.col("toxic")).alias("scan"))
         scans = save(scans.select("toxic", "scan.*")).table
         law = ExtremeValueLaw.fitted(scans.where("toxic = 0"))
@@ -215,32 +232,67 @@ def _forms(words: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater_equal(pc.binary_length(words), length), stems, None)
 
 
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ hashes >> 32) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def _bands(texts: pa.Array) -> pa.Array:
+    """Per text, a hash of each band. A shingle starts at every word, so only a text without words has none."""
+    words, bounds = _words(texts)
+    hashes = shingles = xxh64(words.dictionary)[words.indices.to_numpy()]
+    remaining = bounds[owners(bounds) + 1] - np.arange(len(hashes))
+    for offset in range(1, SHINGLE_WORDS):
+        shingles = _mixed(shingles) + np.roll(hashes, -offset) * (remaining > offset)
+    filled = np.flatnonzero(np.diff(bounds))
+    bands = np.zeros((len(filled), BANDS), np.uint64)
+    for turn in range(BANDS * BAND_HASHES):
+        shingles = _mixed(shingles)
+        bands[:, turn % BANDS] += np.minimum.reduceat(shingles, bounds[filled])
+    return grouped_lists(bands.view(np.int64).ravel(), filled.repeat(BANDS), len(texts))
+
+
+def _families(examples: DataFrame) -> DataFrame:
+    """``doc_id, family`` for the examples that have copies. A family is all that shared bands connect."""
+    own = text_function(_bands, "array<bigint>")(F.make_valid_utf8("text"))
+    bands = save(examples.select("doc_id", own.alias("bands"))).table.select("doc_id", F.explode("bands").alias("band"))
+    shared = save(bands.groupBy("band").agg(F.min("doc_id").alias("dst"), F.count("*").alias("n")).where("n > 1"))
+    links = save(bands.join(shared.table, "band").selectExpr("doc_id AS src", "dst").distinct()).table
+    labels = component_labels(links.where("src != dst")).toDF("doc_id", "label")
+    members = links.selectExpr("src AS doc_id").distinct()
+    return members.join(labels, "doc_id", "left").selectExpr("doc_id", "nvl(label, doc_id) AS family")
+
+
 def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many ``clean`` texts have each word or stem, and the ``sequel`` of its first use in each toxic one."""
+    """How many ``clean`` and ``toxic`` texts of each ``family``, and of none, have each word or stem."""
     for piece in (batch[rows] for batch in batches for rows in pieces(batch["text"])):
         words, bounds = _words(piece["text"])
         vocabulary, word, text = words.dictionary.cast(pa.binary()), words.indices.to_numpy(), owners(bounds)
         new_words = np.sort(np.unique(text * len(vocabulary) + word, return_index=True)[1])
+        families = piece["family"].dictionary_encode(null_encoding="encode")
+        family, is_toxic = families.indices.to_numpy().astype(np.int64), piece["toxic"].to_numpy() == TOXIC
         for forms in map(pc.dictionary_encode, _forms(vocabulary)):
             distinct, form = forms.dictionary, forms.indices.fill_null(-1).to_numpy()[word]
             uses = new_words[form[new_words] >= 0]
             uses = uses[np.unique(text[uses] * len(distinct) + form[uses], return_index=True)[1]]
-            is_toxic = piece["toxic"].to_numpy()[text[uses]] == TOXIC
-            clean, counts = np.unique(form[uses[~is_toxic]], return_counts=True)
+            cells, cell = np.unique(family[text[uses]] * len(distinct) + form[uses], return_inverse=True)
             yield pa.record_batch(
-                {"form": distinct.take(clean), "sequel": pa.nulls(len(clean), pa.binary()), "clean": counts}
+                {
+                    "form": distinct.take(cells % len(distinct)),
+                    "family": families.dictionary.take(cells // len(distinct)),
+                    "clean": np.bincount(cell[~is_toxic[text[uses]]], minlength=len(cells)),
+                    "toxic": np.bincount(cell[is_toxic[text[uses]]], minlength=len(cells)),
+                }
             )
-            uses = uses[is_toxic]
-            sequels = vocabulary.take(word[np.minimum(uses + 1, bounds[text[uses] + 1] - 1)])
-            yield pa.record_batch({"form": distinct.take(form[uses]), "sequel": sequels, "clean": np.zeros_like(uses)})
 
 
 def _fit_lexicon(examples: DataFrame) -> Lexicon:
-    """Toxic uses count once per sequel, lest the copies of one text make its harmless words toxic."""
+    """A family counts once in each class, lest the copies of one text make its harmless words toxic."""
     toxic, clean, is_word = F.col("toxic"), F.col("clean"), ~F.endswith("form", F.lit(STEM_MARK))
-    texts = examples.select(F.make_valid_utf8("text").alias("text"), "toxic")
-    uses = texts.mapInArrow(_count_forms, "form binary, sequel binary, clean bigint")
-    counts = uses.groupBy("form").agg(F.count_distinct("sequel").alias("toxic"), F.sum("clean").alias("clean"))
+    texts = examples.select(F.make_valid_utf8("text").alias("text"), "toxic", F.col("family").cast("bigint"))
+    uses = texts.mapInArrow(_count_forms, "form binary, family bigint, clean bigint, toxic bigint")
+    once = (F.expr(f"if(family IS NULL, sum({side}), least(sum({side}), 1)) AS {side}") for side in ("toxic", "clean"))
+    uses = uses.groupBy("form", "family").agg(*once)
+    counts = uses.groupBy("form").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
     counts = save(counts, toxic=F.sum(F.when(is_word, toxic)), clean=F.sum(F.when(is_word, clean)))
     all_toxic, all_clean = counts.totals["toxic"], counts.totals["clean"]
     if not (all_toxic and all_clean):

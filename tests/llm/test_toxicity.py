@@ -87,3 +87,17 @@ def test_new_forms_of_an_insult_are_toxic_and_known_harmless_ones_are_not(spark)
     model = fit_toxicity(documents(spark, toxic + clean), labels)
     unseen = documents(spark, [(1, "you grunkelish grunkels"), (2, "grunkelberry, grunkelberry"), (3, "grun grun")])
     assert {row.doc_id for row in model.without_toxic(unseen).collect()} == {2, 3}
+
+
+@pytest.mark.parametrize("copies", [0, 200])
+def test_a_fixed_phrase_is_learned_and_near_copies_count_once_in_both_classes(spark, copies):
+    phrase = "blarg grunk snörf off"
+    toxic = [f"{prose(i, 20)} {phrase} now {prose(i + 1000, 20)}" for i in range(40)]
+    toxic += [f"harmless a{i} {prose(-2000, 60)} {phrase} now" for i in range(copies)]
+    clean = [f"{prose(i, 40)} off now" for i in range(40, 400)]
+    clean += [f"b{i} {prose(-3000, 60)} never say {phrase}" for i in range(copies)]
+    labels = small_table(spark, [(i, int(i < len(toxic))) for i in range(len(toxic + clean))], LABELS)
+    model = fit_toxicity(documents(spark, enumerate(toxic + clean)), labels)
+    unseen = documents(spark, [(1, f"{prose(5000, 30)} {phrase}"), (2, f"{prose(5001, 30)} harmless off now")])
+    assert [row.doc_id for row in model.without_toxic(unseen).collect()] == [2]
+    assert b"harmless" not in model.lexicon.words.to_pylist()
