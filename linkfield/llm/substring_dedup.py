@@ -92,7 +92,8 @@ class Spans:
         """Per text, 96 bits of ``hash`` and ``check`` for each span that differs from the one before it."""
         text, is_new = self.text[self.first], np.ones(len(self.first), bool)
         is_new[1:] = np.diff(text) | np.diff(self.hash) | np.diff(self.check)
-        spans = pa.StructArray.from_arrays([self.hash[is_new], self.check[is_new].astype(np.int32)], ["hash", "check"])
+        # In the upper half of the field before the hash, the check adjoins it, and shuffled rows compress better.
+        spans = pa.StructArray.from_arrays([self.check[is_new] << 32, self.hash[is_new]], ["check", "hash"])
         return grouped_lists(spans, text[is_new], len(self.bounds) - 1)
 
     def without_repeats(self, originals: pa.Array) -> pa.Array:
@@ -128,7 +129,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     All that stays is unchanged, and a null text stays null. A text too short for a span is never
     touched. Rows with the same doc_id, or with none, are tied and remove nothing from each other.
     """
-    hashes = text_function(lambda texts: Spans(texts, rule).hashes(), "array<struct<hash: bigint, check: int>>")
+    hashes = text_function(lambda texts: Spans(texts, rule).hashes(), "array<struct<check: bigint, hash: bigint>>")
     shortened = text_function(
         lambda texts, originals: Spans(texts, rule).without_repeats(originals),
         "text string, n_sentences int, removed array<int>",
@@ -136,7 +137,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     documents = docs.select("doc_id", "text", identity().number.alias("number"))
     # The outer form keeps Catalyst from hashing each text a second time, to test for an empty list.
     spans = documents.select("number", F.inline_outer(hashes("text")))
-    firsts = spans.groupBy("hash", "check").agg(F.min("number").alias("number"))
+    firsts = spans.groupBy("check", "hash").agg(F.min("number").alias("number"))
     originals = firsts.repartition("number").groupBy("number").agg(F.collect_list("hash").alias("originals"))
     cut = documents.join(originals, "number", "left").withColumn("left", shortened("text", "originals"))
     return cut.select(
