@@ -10,24 +10,24 @@ its share of the jumps: 1 / N, or an equal share among favourites.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkfield.frames import small_table
+from linkfield.operators.blocks import Arrays, Blocks, in_blocks
 from linkfield.operators.degrees import degrees
-from linkfield.operators.routes import Routes, routed
 from linkfield.operators.skew import Lookup
 from linkfield.session import moved_to
-from linkfield.storage.scratch import Saved, save
+from linkfield.storage.scratch import Saved, checkpoint, save
 
 DAMPING = 0.85
 # Extrapolating over six rounds cancels the swings of closed groups with periods 1, 2, 3 and 6.
 EXTRAPOLATION_SPAN = 6
-# The columns of the state that a round replaces.
-CHANGING = ("previous", "inflow", "pagerank")
 
 
 @dataclass(frozen=True)
@@ -44,28 +44,28 @@ class Round:
 class PageRank:
     """A run in progress, as opened by ``pagerank_run``.
 
-    Each round is one Spark job with one shuffle. It checkpoints the new ranks and measures their
-    totals on the way, the dangling mass of the next round among them.
+    Each round is one Spark job with one shuffle, of arrays. It checkpoints the new ranks and measures
+    their totals on the way, the dangling mass of the next round among them.
     """
 
-    def __init__(self, routes: Routes, accounts: Lookup, damping: float):
-        self._routes, self._damping, self._home = routes, damping, accounts.table.sparkSession
+    def __init__(self, blocks: Blocks, accounts: Lookup, damping: float):
+        self._blocks, self._damping, self._home = blocks, damping, accounts.table.sparkSession
+        self._fixed = accounts.table.select("account_id", "in_degree", "out_degree").schema.toDDL()
         self._favourites = accounts.totals["favourites"]
         self._totals = {
-            "dangling_mass": F.expr("sum(if(out_degree = 0, pagerank, 0))"),
-            "total_rank": F.sum("pagerank"),
-            "top_rank": F.max("pagerank"),
-            "total_change": F.expr("sum(abs(pagerank - previous))"),
-            "largest_change": F.expr("max(abs(pagerank - previous))"),
+            "dangling_mass": F.sum("totals.dangling_mass"),
+            "total_rank": F.sum("totals.total_rank"),
+            "top_rank": F.max("totals.top_rank"),
+            "total_change": F.sum("totals.total_change"),
+            "largest_change": F.max("totals.largest_change"),
         }
         self.accounts = accounts.rows if self._favourites else 0
-        scale = 1 / (accounts.totals["total_rank"] or 1)
-        start = {"pagerank": F.col("pagerank") * scale, "inflow": F.lit(0.0), "previous": F.lit(0.0)}
-        self._state = Saved(
-            routes.adopt(accounts.table).where(F.lit(self.accounts > 0)).withColumns(start),
-            {"dangling_mass": (accounts.totals["dangling_mass"] or 0) * scale},
-            accounts.discard,
-        )
+        # The array of the state, if any, that the next state keeps as ``earlier``.
+        self._remembered: str | None = None
+        self._state = Saved(blocks.accounts, {}, lambda: None)
+        if self.accounts:
+            scale = 1 / (accounts.totals["total_rank"] or 1)
+            self._replace(lambda block: block["pagerank"] * scale, is_start=True)
 
     @property
     def ranks(self) -> DataFrame:
@@ -73,28 +73,18 @@ class PageRank:
 
         The table is readable until the next round.
         """
-        return moved_to(self._home, self._state.table.select("account_id", "in_degree", "out_degree", *CHANGING))
+        changing = "previous double, inflow double, pagerank double"
+        if not self.accounts:
+            return small_table(self._home, [], f"{self._fixed}, {changing}")
+        return moved_to(self._home, self._blocks.rows(self._state.table, self._fixed, changing))
 
     def advance(self) -> Round:
         """Run one round."""
         if not self.accounts:
             return Round(0.0, 0.0, 0.0, 0.0, 0.0)
-        state, dangling_mass = self._state.table, self._state.totals["dangling_mass"]
-        shares = state.selectExpr("account_id", "try_divide(pagerank, out_degree) AS share")
-        inflows = self._routes.send(shares).groupBy("target").sum("share")
-        inflows = inflows.toDF("account_id", "received").hint("shuffle_hash")
-        jump = (1 - self._damping + self._damping * dangling_mass) / self._favourites
-        # As an array element the jump is data to the generated code, so all rounds share one class.
-        rank = f"{self._damping!r}D * coalesce(received, 0) + array(0D, {jump!r}D)[int(is_favourite)]"
-        fixed = [name for name in state.columns if name not in CHANGING]
-        self._replace(
-            state.join(inflows, "account_id", "left").selectExpr(
-                *fixed,
-                f"{rank} AS pagerank",
-                "coalesce(received, 0) AS inflow",
-                "pagerank AS previous",
-            )
-        )
+        damping, dangling_mass = self._damping, self._state.totals["dangling_mass"]
+        jump = (1 - damping + damping * dangling_mass) / self._favourites
+        self._replace(lambda block: damping * block["received"] + jump * block["is_favourite"])
         measures = {name: self._state.totals[name] for name in self._totals}
         return Round(**{**measures, "dangling_mass": dangling_mass})
 
@@ -121,16 +111,36 @@ class PageRank:
             return any(self.advance().largest_change <= allowed_change for _ in range(rounds))
 
         while not settles_within(plain_rounds):
-            self._update(earlier=F.col("pagerank"))
-            if settles_within(EXTRAPOLATION_SPAN):
+            self._remembered = "pagerank"
+            has_settled = settles_within(EXTRAPOLATION_SPAN)
+            self._remembered = None
+            if has_settled:
                 return
-            self._update(pagerank=(F.col("pagerank") - decay * F.col("earlier")) / (1 - decay))
-
-    def _update(self, **columns: Column) -> None:
-        self._replace(self._state.table.withColumns(columns))
-
-    def _replace(self, state: DataFrame) -> None:
-        self._state = self._state.succeeded_by(state, **self._totals)
+            self._replace(lambda block: (block["pagerank"] - decay * block["earlier"]) / (1 - decay))
+
+    def _replace(self, new_ranks: Callable[[Arrays], np.ndarray], is_start: bool = False) -> None:
+        remembered = self._remembered
+
+        def update(block: Arrays) -> tuple[Arrays, dict[str, float]]:
+            ranks, out_degree = new_ranks(block), block["out_degree"]
+            previous = np.zeros_like(ranks) if is_start else block["pagerank"]
+            change = np.abs(ranks - previous)
+            totals = {
+                "dangling_mass": ranks[out_degree == 0].sum(),
+                "total_rank": ranks.sum(),
+                "top_rank": ranks.max(),
+                "total_change": change.sum(),
+                "largest_change": change.max(),
+            }
+            state = {"pagerank": ranks, "previous": previous, "inflow": block["received"]}
+            if remembered:
+                state["earlier"] = block[remembered]
+            return state | {"share": ranks / np.maximum(out_degree, 1)}, totals
+
+        spent = self._state
+        self._state = checkpoint(self._blocks.step(spent.table, ("pagerank", "earlier"), update), **self._totals)
+        self._remembered = remembered and "earlier"
+        spent.discard()
 
 
 @contextmanager
@@ -168,9 +178,10 @@ def pagerank_run(
         total_rank=F.sum("pagerank"),
         dangling_mass=F.expr("sum(if(out_degree = 0, pagerank, 0))"),
     )
-    links = edges.selectExpr("src AS account_id", "dst AS target")
-    with routed(links, saved) as routes:
-        yield PageRank(routes, saved, damping)
+    with in_blocks(edges, saved, fixed=("out_degree", "is_favourite")) as blocks:
+        run = PageRank(blocks, saved, damping)
+        saved.discard()
+        yield run
 
 
 def pagerank(edges: DataFrame, rounds: int, favourites: DataFrame | None = None) -> DataFrame:

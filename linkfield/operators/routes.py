@@ -34,6 +34,15 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(1, min(waves * cores, math.ceil(rows / MIN_PARTITION_ROWS)))
 
 
+def hubs_among(accounts: Lookup, partitions: int) -> list[int]:
+    """The accounts whose links, as counted by their weight, would fill over half a partition."""
+    most_links = max((accounts.totals["weight"] or 0) / partitions / 2, HOT_KEY_ROWS.of(accounts.table.sparkSession))
+    if (accounts.totals["heaviest"] or 0) <= most_links:
+        return []
+    hubs = accounts.table.where(F.col(accounts.weight) > most_links).select("account_id")
+    return [hub for (hub,) in collect_small(hubs)]
+
+
 @dataclass(frozen=True)
 class Routes:
     """Links ``account_id -> target``, cached in the partitions of their accounts."""
@@ -66,13 +75,10 @@ def routed(links: DataFrame, accounts: Lookup) -> Iterator[Routes]:
     a partition, are dealt out over all of them.
     """
     spark = links.sparkSession
-    size = accounts.totals["weight"] or 0
-    partitions = partitions_for(spark, size)
-    hubs, most_links = [], max(size / partitions / 2, HOT_KEY_ROWS.of(spark))
-    if (accounts.totals["heaviest"] or 0) > most_links:
-        hubs = collect_small(accounts.table.where(F.col(accounts.weight) > most_links).select("account_id"))
+    partitions = partitions_for(spark, accounts.totals["weight"] or 0)
+    hubs = hubs_among(accounts, partitions)
     # One SQL text, since thousands of literal columns take seconds to build.
-    from_hub = F.expr(f"account_id IN ({', '.join(f'{hub}L' for (hub,) in hubs)})" if hubs else "false")
+    from_hub = F.expr(f"account_id IN ({', '.join(f'{hub}L' for hub in hubs)})" if hubs else "false")
     links = moved_to(own_session(spark, FIXED_PLANS | {"spark.sql.shuffle.partitions": partitions}), links)
     with ExitStack() as caches:
         ordinary = links.where(~from_hub).repartition(partitions, "account_id")

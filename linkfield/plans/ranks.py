@@ -58,9 +58,9 @@ def pagerank_refresh(spark: SparkSession, data_dir: str, table: Location | None
     They replace those in ``table``, from which the run starts if it holds any.
     """
     stored = jobs.RankTable(spark, table or new_output(spark))
-    latest = latest_changes(counting_changes(read_table(spark, data_dir, "follow_changes")))
-    edges = apply_changes(edge_rows(spark, data_dir).distinct(), latest).drop("change_id")
     with temporary_tables():
+        latest = save(latest_changes(counting_changes(read_table(spark, data_dir, "follow_changes"))))
+        edges = apply_changes(edge_rows(spark, data_dir).distinct(), latest.table).drop("change_id")
         stored.refresh(save(edges).table, relative_error=0.01)
     return stored.ranks()
 
