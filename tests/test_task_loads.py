@@ -53,3 +53,13 @@ def test_ranks_are_exact_across_blocks_with_hubs_and_repeats(spark, monkeypatch,
     with configured(spark, {HOT_KEY_ROWS.key: hot_key_rows}):
         ranks = pagerank(edge_table(spark, edges), rounds=3).select("account_id", "pagerank")
     assert dict(rows_of(ranks)) == approx(brute_force.pagerank(edges, rounds=3), rel=1e-12)
+
+
+def test_a_round_of_pagerank_shuffles_no_ids(spark):
+    """Each of three blocks sends at most one sum to an account, which also keeps its rank."""
+    with pagerank_run(scattered_edges(spark, 20_000, 120_000)) as run:
+        for _ in range(3):
+            run.advance()
+        with shuffles(spark) as moved:
+            run.advance()
+    assert moved["bytes"] < 20_000 * (3 + 1) * 8
