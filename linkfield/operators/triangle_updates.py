@@ -60,15 +60,19 @@ def with_presence(pairs: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def edges_around(edges: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The part of a graph that holds every cycle through a chosen edge.
+    """A part of a graph that holds every cycle through a chosen edge.
 
-    The other two edges of such a cycle leave the chosen edge's head and enter its tail.
+    The other two edges of such a cycle leave the chosen edge's head and enter its tail. If those
+    ends are too many to broadcast, all edges stay: picking them out would shuffle more than the
+    search for cycles does.
     """
     ends = chosen.selectExpr("posexplode(array(src, dst)) AS (side, account)").groupBy("account")
     ends = Lookup(ends.agg(F.expr("min(side) = 0 AS is_tail"), F.expr("max(side) = 1 AS is_head")), "account")
-    marked = ends.attach_to_ends(ends.thinned(edges.select(PAIR)), "is_tail", "is_head", how="left")
-    around = marked.where("src_is_head OR dst_is_tail OR (src_is_tail AND dst_is_head)").select(PAIR)
-    return around if ends.is_small else save(around).table
+    if not ends.is_small:
+        ends.discard()
+        return edges.select(PAIR)
+    marked = ends.attach_to_ends(edges.select(PAIR), "is_tail", "is_head", how="left")
+    return marked.where("src_is_head OR dst_is_tail OR (src_is_tail AND dst_is_head)").select(PAIR)
 
 
 def changed_cycles(before: DataFrame, latest: DataFrame) -> DataFrame:

@@ -8,10 +8,13 @@ import pytest
 from pytest import approx
 
 from linkfield.operators.pagerank import pagerank, pagerank_run
-from linkfield.session import HOT_KEY_ROWS, configured
+from linkfield.operators.triangle_updates import changed_cycles
+from linkfield.session import BROADCAST_ROWS, HOT_KEY_ROWS, configured
 from tests import brute_force
 from tests.tables import edge_table, random_edges, rows_of
 
+NO_BROADCAST = {BROADCAST_ROWS.key: 100, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 @contextmanager
 def shuffles(spark):
@@ -63,3 +66,12 @@ def test_a_round_of_pagerank_shuffles_no_ids(spark):
         with shuffles(spark) as moved:
             run.advance()
     assert moved["bytes"] < 20_000 * (3 + 1) * 8
+
+
+def test_many_changes_do_not_shuffle_the_graph_to_narrow_it(spark):
+    edges = scattered_edges(spark, 2000, 10_000)
+    latest = scattered_edges(spark, 1999, 1000).distinct().selectExpr("*", "true AS is_following")
+    with configured(spark, NO_BROADCAST), shuffles(spark) as moved:
+        found = rows_of(changed_cycles(edges, latest))
+    assert found and found == rows_of(changed_cycles(edges, latest))
+    assert moved["records"] < 6 * 10_000
