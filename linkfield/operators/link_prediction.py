@@ -11,11 +11,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from linkfield.frames import collect_small, side_by_side
+from linkfield.frames import collect_small
 from linkfield.operators.degrees import degrees
-from linkfield.operators.skew import Lookup
+from linkfield.operators.skew import Lookup, sized_for
 from linkfield.operators.two_steps import IS_EDGE, TwoSteps
-from linkfield.sources.edges import reversed_edges, simple_edges
+from linkfield.session import moved_to
+from linkfield.sources.edges import reversed_edges
 from linkfield.storage.scratch import releasing_scratch
 
 # Each feature is a class from 0 to 63, and each class has a weight of its own.
@@ -23,6 +24,10 @@ CLASS_FEATURES = ("follows_back", "popularity", "activity")
 CLASSES = 64
 # Marks on a pair, beside IS_EDGE.
 FOLLOWS_BACK, WAS_FOLLOWED = 2, 4
+# The classes of a pair's ends travel in its marks from these bits on, so that the pairs need no join.
+POPULARITY_BIT, ACTIVITY_BIT = 3, 9
+# Partitions are sized for so many pairs per edge.
+PAIRS_PER_EDGE = 2
 
 RIDGE = 2.0
 CONVERGED_STEP = 1e-8
@@ -34,7 +39,7 @@ def score_candidates(rows: DataFrame, observed: DataFrame) -> DataFrame:
     ``observed`` holds the new follows to learn from. The score is the chance of being among them,
     given the number of paths, whether dst follows src, dst's followers and src's followees.
     """
-    candidates = _candidates(rows, observed)
+    candidates = moved_to(rows.sparkSession, _candidates(sized_for(rows, PAIRS_PER_EDGE * rows.count()), observed))
     log_paths = F.expr("round(4 * ln(paths)) / 4 AS log_paths")
     cells = candidates.groupBy(log_paths, *CLASS_FEATURES).agg(
         F.count("*").alias("candidates"), F.count_if("was_followed").alias("follows")
@@ -46,19 +51,19 @@ def score_candidates(rows: DataFrame, observed: DataFrame) -> DataFrame:
 @releasing_scratch
 def _candidates(rows: DataFrame, observed: DataFrame) -> DataFrame:
     """The open pairs with their features and labels, saved to be read for fitting and for scoring."""
-    edges = simple_edges(rows)
-    accounts = degrees(edges).withColumn("degree", F.expr("in_degree + out_degree"))
-    marks = reversed_edges(edges).withColumn("marks", F.lit(FOLLOWS_BACK))
-    marks = marks.union(observed.selectExpr("src", "dst", str(WAS_FOLLOWED)).distinct())
-    known, pairs = side_by_side(
-        rows.sparkSession,
-        lambda: Lookup(accounts, "account_id", weight="degree"),
-        lambda: TwoSteps(rows).pairs(marks),
+    steps = TwoSteps(rows)
+    accounts = degrees(steps.edges()).selectExpr(
+        *("account_id", "in_degree"),
+        f"shiftleft(int(log2(out_degree)), {ACTIVITY_BIT}) AS as_src",
+        f"shiftleft(int(log2(in_degree)), {POPULARITY_BIT}) AS as_dst",
     )
-    pairs = pairs.where(f"src != dst AND paths > 0 AND marks & {IS_EDGE} = 0")
-    pairs = known.attach(pairs, "src", activity="int(log2(out_degree))")
-    return known.attach(pairs, "dst", popularity="int(log2(in_degree))").selectExpr(
-        *("src", "dst", "paths", "popularity", "activity"),
+    marks = reversed_edges(steps.edges()).withColumn("marks", F.lit(FOLLOWS_BACK))
+    marks = marks.union(observed.selectExpr("src", "dst", str(WAS_FOLLOWED)).distinct())
+    pairs = steps.pairs(marks, accounts=Lookup(accounts, "account_id", weight="in_degree"))
+    return pairs.where(f"src != dst AND paths > 0 AND marks & {IS_EDGE} = 0").selectExpr(
+        *("src", "dst", "paths"),
+        f"shiftright(marks, {POPULARITY_BIT}) % {CLASSES} AS popularity",
+        f"shiftright(marks, {ACTIVITY_BIT}) AS activity",
         f"int(marks & {FOLLOWS_BACK} > 0) AS follows_back",
         f"marks & {WAS_FOLLOWED} > 0 AS was_followed",
     )

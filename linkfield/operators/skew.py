@@ -10,13 +10,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkfield.session import BROADCAST_ROWS, HOT_KEY_ROWS, PARTITION_ROWS
+from linkfield.session import BROADCAST_ROWS, HOT_KEY_ROWS, PARTITION_ROWS, moved_to, own_session
 from linkfield.storage.scratch import save
 
 # Slices land on partitions by hash, so several per partition even out better than one.
 SLICES_PER_PARTITION = 4
 # A table of up to so many hot keys is held in memory. A longer one is saved, whole.
 LOCAL_HOT_KEYS = 1000
+# A row that is grouped counts as so many narrow rows, for the hash tables and sort buffers that hold it at once.
+GROUPED_WIDTH = 4
 
 
 @dataclass(frozen=True)
@@ -118,6 +120,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def grouping_partitions(spark: SparkSession, rows: float) -> int:
+    """Enough partitions, in whole waves over the cores, for a task to group its share of the rows in memory."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(rows * GROUPED_WIDTH / (cores * PARTITION_ROWS.of(spark))))
+
+
+def sized_for(rows: DataFrame, grouped_rows: float) -> DataFrame:
+    """The same rows in a session whose shuffles have enough partitions to group so many rows.
+
+    Adaptive plans merge partitions by their compressed size, which tells little about the memory
+    that they take once unfolded. What fits a single task is left to them.
+    """
+    spark = rows.sparkSession
+    if grouped_rows * GROUPED_WIDTH <= PARTITION_ROWS.of(spark):
+        return rows
+    settings = {
+        "spark.sql.shuffle.partitions": grouping_partitions(spark, grouped_rows),
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    return moved_to(own_session(spark, settings), rows)
+
+
 def is_broadcastable(spark: SparkSession, rows: int) -> bool:
     return rows <= BROADCAST_ROWS.of(spark)
 

@@ -49,33 +49,62 @@ class TwoSteps:
             bridges = Lookup(busy.table.where(is_bridge), "account_id", weight="volume")
             self.bridges = bridges if bridges.rows else None
 
-    def pairs(self, marks: DataFrame | None = None, over_bridges: bool = True) -> DataFrame:
+    def edges(self) -> DataFrame:
+        """Each edge once."""
+        return self.lists.selectExpr("src", "explode(ids) AS dst")
+
+    def pairs(
+        self, marks: DataFrame | None = None, over_bridges: bool = True, accounts: Lookup | None = None
+    ) -> DataFrame:
         """``src, dst, paths, marks`` for all pairs that are one or two steps apart, or in ``marks``.
 
-        The marks of a pair are bits: ``IS_EDGE``, and any that the argument's rows give it.
+        The marks of a pair are bits: ``IS_EDGE``, any that the argument's rows give it and, if it has
+        paths, the marks ``as_src`` and ``as_dst`` that its two ends have in ``accounts``.
         Paths are not shuffled one by one. Each account receives the lists of the accounts that it
         follows, and they are unfolded and counted where it is.
         """
-        first, second = self.lists.selectExpr("src", "explode(ids) AS y"), self.lists.toDF("y", "ids")
+        first = second = self.lists.selectExpr("*", "0 AS marks", "CAST(NULL AS array<smallint>) AS id_marks")
+        if accounts:
+            first, second = self._marked_lists(accounts)
+        first = first.selectExpr("src", "explode(ids) AS y", "marks")
+        second = second.selectExpr("src AS y", "ids", "id_marks")
         if not over_bridges:
             second = self.bridges.attach(second, "y", "left_anti")
         received = join_steps(first, second, self.busiest, self._size)
-        facts = received.selectExpr("src", "ids", "1 AS paths", "0 AS marks")
-        facts = facts.union(self.lists.selectExpr("src", "ids", "0", str(IS_EDGE)))
+        facts = received.selectExpr("src", "ids", "1 AS paths", "marks", "id_marks")
+        facts = facts.union(self.lists.selectExpr("src", "ids", "0", str(IS_EDGE), "NULL"))
         if marks is not None:
-            facts = facts.union(marks.selectExpr("src", "array(dst)", "0", "marks"))
+            facts = facts.union(marks.selectExpr("src", "array(dst)", "0", "marks", "NULL"))
         if self.crowded:
             facts = self.crowded.with_slices(facts, "src")
-            facts = facts.withColumn("single", F.expr("explode_outer(if(_slices > 1, ids, NULL))"))
-            facts = facts.withColumn("ids", F.expr("nvl2(single, array(single), ids)")).drop("_slices")
+            facts = facts.selectExpr("*", "posexplode_outer(if(_slices > 1, ids, NULL)) AS (i, single)").selectExpr(
+                *("src", "paths", "marks", "single"),
+                "nvl2(single, array(single), ids) AS ids",
+                "nvl2(single, array(id_marks[i]), id_marks) AS id_marks",
+            )
         gathered, account = self.crowded.gather(facts, "src", by="single")
+        all_marks = F.expr("marks | nvl(id_marks[i], 0)" if accounts else "marks")
         return (
-            gathered.withColumn("dst", F.explode("ids"))
+            gathered.selectExpr("*", "posexplode(ids) AS (i, dst)" if accounts else "explode(ids) AS dst")
             .groupBy(*account, "dst")
-            .agg(F.sum("paths").alias("paths"), F.bit_or("marks").alias("marks"))
+            .agg(F.sum("paths").alias("paths"), F.bit_or(all_marks).alias("marks"))
             .select("src", "dst", "paths", "marks")
         )
 
+    def _marked_lists(self, accounts: Lookup) -> tuple[DataFrame, DataFrame]:
+        """The lists with the ``marks`` of their owners, and again with the ``id_marks`` of their members."""
+        owners = accounts.table.selectExpr("account_id AS src", "as_src AS marks")
+        members = self.lists.selectExpr("src", "array_min(ids) AS part", "ids")
+        members = members.selectExpr("src", "part", "explode(ids) AS dst")
+        if not self.crowded:
+            members = members.drop("part")
+        members = accounts.attach(members, "dst", marks="smallint(as_dst)").groupBy(members.columns[:-1])
+        members = members.agg(F.expr("collect_list(struct(dst, marks)) AS listed"))
+        return (
+            sized_join(self.lists, owners, ["src"], accounts.rows, lambda: self.crowded),
+            members.selectExpr("src", "listed.dst AS ids", "listed.marks AS id_marks"),
+        )
+
 
 class Bridged:
     """What is reached over bridges: accounts with both very many followers and very many followees.
@@ -88,9 +117,8 @@ class Bridged:
 
     def __init__(self, steps: TwoSteps):
         self._steps = steps
-        edges = steps.lists.selectExpr("src", "explode(ids) AS dst")
         members = (
-            steps.bridges.attach(edges, "dst", "left", bridge="account_id")
+            steps.bridges.attach(steps.edges(), "dst", "left", bridge="account_id")
             .groupBy("src")
             .agg(F.expr("sort_array(collect_list(bridge)) AS bridges"), F.expr("count(*) AS degree"))
             .where("size(bridges) > 0")

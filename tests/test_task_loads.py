@@ -7,8 +7,11 @@ from contextlib import contextmanager
 import pytest
 from pytest import approx
 
+from linkfield.operators.link_prediction import score_candidates
 from linkfield.operators.pagerank import pagerank, pagerank_run
+from linkfield.operators.skew import Lookup
 from linkfield.operators.triangle_updates import changed_cycles
+from linkfield.operators.two_steps import TwoSteps
 from linkfield.session import BROADCAST_ROWS, HOT_KEY_ROWS, configured
 from tests import brute_force
 from tests.tables import edge_table, random_edges, rows_of
@@ -75,3 +78,18 @@ def test_many_changes_do_not_shuffle_the_graph_to_narrow_it(spark):
         found = rows_of(changed_cycles(edges, latest))
     assert found and found == rows_of(changed_cycles(edges, latest))
     assert moved["records"] < 6 * 10_000
+
+
+def test_candidates_get_their_features_without_being_shuffled(spark):
+    with configured(spark, NO_BROADCAST), shuffles(spark) as moved:
+        scored = score_candidates(scattered_edges(spark, 2000, 40_000), edge_table(spark, [(1, 2)]))
+    assert moved["records"] < scored.count() / 2
+
+
+def test_pairs_with_paths_carry_the_marks_of_their_ends(spark, either_scale):
+    edges = random_edges(2, 40, 150) + [(3, i) for i in range(40)]
+    accounts = spark.range(40).selectExpr("id AS account_id", "int(id * 256) AS as_src", "int(id * 2) AS as_dst")
+    steps = TwoSteps(edge_table(spark, edges))
+    plain = rows_of(steps.pairs())
+    marked = [(src, dst, paths, marks | (src * 256 + dst * 2 if paths else 0)) for src, dst, paths, marks in plain]
+    assert rows_of(steps.pairs(accounts=Lookup(accounts, "account_id"))) == marked
