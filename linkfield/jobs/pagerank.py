@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkfield.operators.pagerank import pagerank, pagerank_run, successor_round
+from linkfield.operators.skew import sized_for
 from linkfield.sources.chains import chain_edges, chain_nodes, read_heads, square_heads
 from linkfield.sources.edges import read_edges
 from linkfield.sources.lines import read_lines
@@ -18,6 +19,8 @@ from linkfield.storage.sinks import write_delimited, write_table, write_tuples
 from linkfield.storage.store import Store, StoredTable
 
 RANK_SCHEMA = "account_id bigint, pagerank double"
+# About the size of a line of stored state, to tell the nodes from the size of their folder.
+STATE_LINE_BYTES = 32
 
 
 def rank_chains(
@@ -38,7 +41,8 @@ def rank_chains(
         if not (job / "heads").is_finished():
             write_delimited(square_heads(spark, length), job / "heads")
     if not _round_folder(job, 0).is_finished():
-        nodes = chain_nodes(read_heads(spark, heads).repartition("head"), length)
+        starts = read_heads(spark, heads)
+        nodes = chain_nodes(sized_for(starts, starts.count() * length).repartition("head"), length)
         equal_share = 1 / nodes.agg(F.count("*")).scalar()
         write_state(nodes.withColumn("pagerank", equal_share), _round_folder(job, 0))
     return _continue_rounds(job, rounds)
@@ -163,7 +167,8 @@ def _rank_and_write(edges: DataFrame, output: Location, rounds: int) -> DataFram
 def _continue_rounds(job: Folder, rounds: int) -> DataFrame:
     for number in range(1, rounds + 1):
         if not _round_folder(job, number).is_finished():
-            with successor_round(read_state(_round_folder(job, number - 1))) as state:
+            stored = _round_folder(job, number - 1)
+            with successor_round(sized_for(read_state(stored), stored.size() / STATE_LINE_BYTES)) as state:
                 write_state(state, _round_folder(job, number))
     return read_state(_round_folder(job, rounds))
 

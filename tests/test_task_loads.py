@@ -12,11 +12,14 @@ from linkfield.operators.pagerank import pagerank, pagerank_run
 from linkfield.operators.skew import Lookup
 from linkfield.operators.triangle_updates import changed_cycles
 from linkfield.operators.two_steps import TwoSteps
-from linkfield.session import BROADCAST_ROWS, HOT_KEY_ROWS, configured
+from linkfield.plans import named_queries
+from linkfield.session import BROADCAST_ROWS, HOT_KEY_ROWS, PARTITION_ROWS, configured
 from tests import brute_force
-from tests.tables import edge_table, random_edges, rows_of
+from tests.sql_support import assert_same_table, run_sql, sql_forms
+from tests.tables import edge_table, random_edges, rows_of, write_tables
 
 NO_BROADCAST = {BROADCAST_ROWS.key: 100, "spark.sql.autoBroadcastJoinThreshold": -1}
+FEW_SMALL_TASKS = {PARTITION_ROWS.key: 10_000, "spark.sql.shuffle.partitions": 2}
 
 
 @contextmanager
@@ -93,3 +96,15 @@ def test_pairs_with_paths_carry_the_marks_of_their_ends(spark, either_scale):
     plain = rows_of(steps.pairs())
     marked = [(src, dst, paths, marks | (src * 256 + dst * 2 if paths else 0)) for src, dst, paths, marks in plain]
     assert rows_of(steps.pairs(accounts=Lookup(accounts, "account_id"))) == marked
+
+
+def assert_tasks_stay_small(spark, name: str, data_dir: str) -> None:
+    with configured(spark, FEW_SMALL_TASKS), shuffles(spark) as moved:
+        result = named_queries()[name](spark, data_dir).toArrow()
+    assert_same_table(result, run_sql(data_dir, sql_forms()[name]))
+    assert moved["per_task"] <= FEW_SMALL_TASKS[PARTITION_ROWS.key]
+
+
+def test_more_chains_get_more_tasks(spark, tmp_path):
+    data_dir = write_tables(tmp_path, chain_heads=[(100 * i,) for i in range(300)])
+    assert_tasks_stay_small(spark, "pagerank_chain_job", data_dir)
