@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkfield.operators.numbering import number_rows
-from linkfield.operators.skew import HotKeys
+from linkfield.operators.skew import HotKeys, grouping_partitions
 
 
 def followee_lists(edges: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def paged_followers(edges: DataFrame, page_size: int) -> DataFrame:
             F.expr("sort_array(collect_list(src)) AS follower_ids")
         )
 
-    ordinary = marked.where("_slices = 1").drop("_slices").repartition("dst").distinct()
+    partitions = grouping_partitions(edges.sparkSession, edges.count())
+    ordinary = marked.where("_slices = 1").drop("_slices").repartition(partitions, "dst").distinct()
     position = F.row_number().over(Window.partitionBy("dst").orderBy("src"))
     ordinary_pages = pages(ordinary.withColumn("position", position))
     if not hubs:

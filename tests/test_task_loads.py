@@ -16,7 +16,7 @@ from linkfield.plans import named_queries
 from linkfield.session import BROADCAST_ROWS, HOT_KEY_ROWS, PARTITION_ROWS, configured
 from tests import brute_force
 from tests.sql_support import assert_same_table, run_sql, sql_forms
-from tests.tables import edge_table, random_edges, rows_of, write_tables
+from tests.tables import edge_table, odd_rows, random_edges, rows_of, write_tables
 
 NO_BROADCAST = {BROADCAST_ROWS.key: 100, "spark.sql.autoBroadcastJoinThreshold": -1}
 FEW_SMALL_TASKS = {PARTITION_ROWS.key: 10_000, "spark.sql.shuffle.partitions": 2}
@@ -108,3 +108,20 @@ def assert_tasks_stay_small(spark, name: str, data_dir: str) -> None:
 def test_more_chains_get_more_tasks(spark, tmp_path):
     data_dir = write_tables(tmp_path, chain_heads=[(100 * i,) for i in range(300)])
     assert_tasks_stay_small(spark, "pagerank_chain_job", data_dir)
+
+
+@pytest.fixture(scope="module")
+def graph_dir(tmp_path_factory) -> str:
+    edges = [(i % 300, (i % 300 + i // 300 - 50) % 300) for i in range(30_000)]
+    tables = {"follow_edges": edges + edges[:500], "follow_changes": odd_rows()["follow_changes"]}
+    return write_tables(tmp_path_factory.mktemp("graph"), **tables)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "followee_pages",
+    ],
+)
+def test_more_edges_get_more_tasks(spark, graph_dir, name):
+    assert_tasks_stay_small(spark, name, graph_dir)
