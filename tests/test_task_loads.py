@@ -121,6 +121,7 @@ def graph_dir(tmp_path_factory) -> str:
     "name",
     [
         "followee_pages",
+        "follower_pages",
     ],
 )
 def test_more_edges_get_more_tasks(spark, graph_dir, name):
