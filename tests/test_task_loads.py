@@ -7,6 +7,7 @@ from contextlib import contextmanager
 import pytest
 from pytest import approx
 
+from linkfield.operators.estimates import audiences
 from linkfield.operators.link_prediction import score_candidates
 from linkfield.operators.pagerank import pagerank, pagerank_run
 from linkfield.operators.skew import Lookup
@@ -126,3 +127,11 @@ def graph_dir(tmp_path_factory) -> str:
 )
 def test_more_edges_get_more_tasks(spark, graph_dir, name):
     assert_tasks_stay_small(spark, name, graph_dir)
+
+
+def test_more_sketches_get_more_tasks(spark):
+    edges = scattered_edges(spark, 15_000, 30_000)
+    with configured(spark, FEW_SMALL_TASKS | NO_BROADCAST), shuffles(spark) as moved:
+        found = rows_of(audiences(edges, hops=3))
+    assert found == rows_of(audiences(edges, hops=3))
+    assert moved["per_task"] <= FEW_SMALL_TASKS[PARTITION_ROWS.key]
