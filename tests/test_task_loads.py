@@ -11,7 +11,7 @@ from linkfield.operators.estimates import audiences
 from linkfield.operators.link_prediction import score_candidates
 from linkfield.operators.pagerank import pagerank, pagerank_run
 from linkfield.operators.skew import Lookup
-from linkfield.operators.triangle_updates import changed_cycles
+from linkfield.operators.triangle_updates import changed_cycles, closures
 from linkfield.operators.two_steps import TwoSteps
 from linkfield.plans import named_queries
 from linkfield.session import BROADCAST_ROWS, HOT_KEY_ROWS, PARTITION_ROWS, configured
@@ -135,3 +135,12 @@ def test_more_sketches_get_more_tasks(spark):
         found = rows_of(audiences(edges, hops=3))
     assert found == rows_of(audiences(edges, hops=3))
     assert moved["per_task"] <= FEW_SMALL_TASKS[PARTITION_ROWS.key]
+
+
+def test_a_large_batch_is_not_narrowed_a_second_time(spark):
+    known = scattered_edges(spark, 2000, 10_000)
+    arrived = scattered_edges(spark, 1999, 1000).distinct().selectExpr("*", "src + dst AS change_id")
+    with configured(spark, NO_BROADCAST), shuffles(spark) as moved:
+        found = rows_of(closures(known, arrived, around=arrived))
+    assert found and found == rows_of(closures(known, arrived, around=arrived))
+    assert moved["records"] < 4 * 10_000
