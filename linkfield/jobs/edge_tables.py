@@ -8,10 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkfield.operators.degrees import degrees, edge_copies, follower_counts
+from linkfield.operators.degrees import by_pair, degrees, edge_copies, follower_counts
 from linkfield.operators.numbering import number_rows
 from linkfield.operators.paths import edge_pieces
-from linkfield.operators.skew import Lookup
+from linkfield.operators.skew import Lookup, grouping_partitions
 from linkfield.sources.changes import counting_changes, latest_changes, rejected_changes
 from linkfield.sources.edges import IS_EDGE, edge_tokens, read_edges
 from linkfield.sources.lines import is_table, read_lines
@@ -153,8 +153,9 @@ class FollowTable:
         with self.store.loading() as load:
             # Without a time, a crawled pair is older than any change.
             unchanged = ("CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS change_id")
-            pairs = edges.distinct().selectExpr("*", *unchanged, "true AS is_following", "true AS was_crawled")
-            crawl = load.write("pairs", pairs)
+            pairs = by_pair(edges, src="src", dst="dst").count().drop("count")
+            pairs = pairs.selectExpr("*", *unchanged, "true AS is_following", "true AS was_crawled")
+            crawl = load.write("pairs", pairs, min_buckets=grouping_partitions(edges.sparkSession, edges.count()))
             if keep_counts:
                 counts = follower_counts(crawl).toDF("account_id", "followers_before")
                 load.write("counts", counts.selectExpr("*", "0L AS gained", "0L AS lost"))

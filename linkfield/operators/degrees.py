@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from linkfield.frames import side_by_side
 from linkfield.functions.random import uniform
 from linkfield.operators.numbering import number_rows
-from linkfield.operators.skew import Lookup
+from linkfield.operators.skew import HotKeys, Lookup, grouping_partitions
+from linkfield.session import HOT_KEY_ROWS
 
 ROUGH_DEGREE_UNIT = 8
+# The sample that finds much repeated edges holds about so many copies of one that is just hot.
+SAMPLED_COPIES = 50
 
 
 def follower_counts(edges: DataFrame) -> DataFrame:
@@ -18,6 +21,33 @@ def follower_counts(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("dst").alias("account_id")).agg(F.expr("count(*) AS followers"))
 
 
+def frequent_merged(edges: DataFrame) -> tuple[DataFrame, int]:
+    """All edges as ``src, dst, copies``, and the partitions that it takes to group them.
+
+    Only edges with too many copies for one task are merged, so no task keeps a table of all that it
+    reads. A sample chooses those edges; it has no bearing on the sum of any edge's copies.
+    """
+    spark, limit = edges.sparkSession, HOT_KEY_ROWS.of(edges.sparkSession)
+    unit = max(1, limit // SAMPLED_COPIES)
+    rows = edges.selectExpr("src", "dst", "1L AS copies", "xxhash64(src, dst) AS pair")
+    sampled = rows.sample(1 / unit, seed=0).groupBy("pair").agg(F.expr(f"{unit} * count(*) AS copies"))
+    size, most = sampled.selectExpr("nvl(sum(copies), 0)", "nvl(max(copies), 0)").first()
+    if most > limit:
+        rows = HotKeys.weighed(sampled, "pair", "copies").with_slices(rows, "pair")
+        rows = rows.where("_slices = 1").drop("pair", "_slices").union(edge_copies(rows.where("_slices > 1")))
+    return rows.drop("pair"), grouping_partitions(spark, size)
+
+
+def by_pair(edges: DataFrame, **ends: str) -> GroupedData:
+    """Edges with their ``copies``, grouped by two named expressions over their ends, in tasks of bounded size.
+
+    Edges hardly repeat within a task, so they are shuffled before they are aggregated.
+    """
+    rows, partitions = frequent_merged(edges)
+    rows = rows.withColumns({name: F.expr(end) for name, end in ends.items()})
+    return rows.repartition(partitions, *ends).groupBy(*ends)
+
+
 def edge_copies(edges: DataFrame) -> DataFrame:
     """Each distinct edge with its number of ``copies``."""
     return edges.groupBy("src", "dst").agg(F.expr("count(*) AS copies"))

@@ -17,15 +17,19 @@ from linkfield.storage.folders import Folder
 LAYOUT_NOTE = "_buckets.json"
 
 
-def write_bucketed(rows: DataFrame, folder: Folder, key: Sequence[str]) -> None:
-    """Write one sorted file for each of the session's shuffle partitions."""
-    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def write_bucketed(rows: DataFrame, folder: Folder, key: Sequence[str], at_least: int = 1) -> None:
+    """Write one sorted file for each of the session's shuffle partitions, and ``at_least`` so many."""
+    buckets = max(at_least, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key)
     with _catalog_entry(rows.sparkSession) as name:
         writer.saveAsTable(name, "parquet", path=folder.uri)
     folder.write_note(LAYOUT_NOTE, {"key": list(key), "buckets": buckets})
 
 
+def bucket_count(folder: Folder) -> int:
+    return folder.read_note(LAYOUT_NOTE)["buckets"]
+
+
 def read_bucketed(folder: Folder, schema: str) -> DataFrame:
     layout = folder.read_note(LAYOUT_NOTE)
     clustering = f"CLUSTERED BY ({', '.join(layout['key'])}) INTO {layout['buckets']} BUCKETS"

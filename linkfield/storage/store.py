@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkfield.frames import side_by_side, small_table
-from linkfield.storage.buckets import read_bucketed, write_bucketed
+from linkfield.storage.buckets import bucket_count, read_bucketed, write_bucketed
 from linkfield.storage.folders import Folder
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -73,10 +73,10 @@ class Load:
     draft: Folder
     buckets: Mapping[str, Sequence[str]]
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, min_buckets: int = 1) -> DataFrame:
         """Write a table's new rows, merged among themselves. They can be read until the load ends."""
         if key := self.buckets.get(name):
-            write_bucketed(rows, self.draft / name, key)
+            write_bucketed(rows, self.draft / name, key, min_buckets)
         else:
             rows.write.parquet((self.draft / name).path)
         return self.draft.spark.read.schema(rows.schema).parquet((self.draft / name).path)
@@ -131,7 +131,7 @@ class Store:
             yield load
         if due := [name for name, entries in self._latest()[1].items() if self._is_due(name, entries)]:
             with self.replacing(number) as snapshot:
-                snapshot.write_all(**{name: self.read(name) for name in due})
+                side_by_side(self.folder.spark, *(partial(self._compact, name, snapshot) for name in due))
 
     def replacing(self, number: int | None = None) -> AbstractContextManager[Load]:
         """Like ``loading``, for a snapshot: the tables that it writes replace their earlier rows."""
@@ -152,6 +152,10 @@ class Store:
             written = {name: [*continued.get(name, []), entry] for name in draft.names() if name in self.tables}
             draft.write_note(PARTS_NOTE, live | written)
 
+    def _compact(self, name: str, snapshot: Load) -> None:
+        """A table keeps at least as many buckets as it had."""
+        snapshot.write(name, self.read(name), bucket_count(self.parts(name)[0]) if self.tables[name].buckets else 1)
+
     def _is_due(self, name: str, entries: list[str]) -> bool:
         """Compacting only once the later loads are a fair share of a table keeps the rewriting linear."""
         first, *later = (self.folder / entry / name for entry in entries)

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 import pytest
 from pytest import approx
 
+from linkfield.operators.degrees import by_pair
 from linkfield.operators.estimates import audiences
 from linkfield.operators.link_prediction import score_candidates
 from linkfield.operators.pagerank import pagerank, pagerank_run
@@ -123,6 +124,7 @@ def graph_dir(tmp_path_factory) -> str:
     [
         "followee_pages",
         "follower_pages",
+        "follow_edges_merge",
     ],
 )
 def test_more_edges_get_more_tasks(spark, graph_dir, name):
@@ -144,3 +146,11 @@ def test_a_large_batch_is_not_narrowed_a_second_time(spark):
         found = rows_of(closures(known, arrived, around=arrived))
     assert found and found == rows_of(closures(known, arrived, around=arrived))
     assert moved["records"] < 4 * 10_000
+
+
+def test_the_copies_of_a_frequent_edge_are_merged_before_the_shuffle(spark):
+    edges = spark.range(30_000).selectExpr("if(id < 100, id, 7) AS src", "0L AS dst")
+    with configured(spark, {HOT_KEY_ROWS.key: 1000}), shuffles(spark) as moved:
+        found = rows_of(by_pair(edges, src="src", dst="dst").sum("copies"))
+    assert found == [(i, 0, 29_901 if i == 7 else 1) for i in range(100)]
+    assert moved["records"] < 1000
