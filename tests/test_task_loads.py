@@ -125,6 +125,7 @@ def graph_dir(tmp_path_factory) -> str:
         "followee_pages",
         "follower_pages",
         "follow_edges_merge",
+        "follower_count_upsert",
     ],
 )
 def test_more_edges_get_more_tasks(spark, graph_dir, name):
