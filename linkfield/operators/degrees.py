@@ -56,7 +56,8 @@ def edge_copies(edges: DataFrame) -> DataFrame:
 def distinct_follower_counts(edges: DataFrame) -> DataFrame:
     """``followers`` beside ``distinct_followers``, in which repeated edges count once."""
     return (
-        edge_copies(edges)
+        by_pair(edges, src="src", dst="dst")
+        .agg(F.expr("sum(copies) AS copies"))
         .groupBy(F.col("dst").alias("account_id"))
         .agg(F.expr("sum(copies) AS followers"), F.expr("count(*) AS distinct_followers"))
     )

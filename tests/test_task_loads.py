@@ -126,6 +126,7 @@ def graph_dir(tmp_path_factory) -> str:
         "follower_pages",
         "follow_edges_merge",
         "follower_count_upsert",
+        "follower_count",
     ],
 )
 def test_more_edges_get_more_tasks(spark, graph_dir, name):
