@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkfield.operators.degrees import degrees, edge_copies, rough_degrees
+from linkfield.operators.degrees import by_pair, degrees, edge_copies, rough_degrees
 from linkfield.operators.skew import NO_HOT_KEYS, HotKeys, Lookup, salted_join
 from linkfield.session import HOT_KEY_ROWS
 
@@ -75,11 +75,10 @@ def two_paths(edges: DataFrame, returning: bool = False) -> DataFrame:
 
 def link_copies(edges: DataFrame) -> DataFrame:
     """One row per linked pair ``low <= high``, with its edges ``up``, ``down`` and to their ``own``."""
-    pair = F.expr("least(src, dst) AS low"), F.expr("greatest(src, dst) AS high")
-    return edges.groupBy(*pair).agg(
-        F.expr("count_if(src < dst) AS up"),
-        F.expr("count_if(src > dst) AS down"),
-        F.expr("count_if(src = dst) AS own"),
+    return by_pair(edges, low="least(src, dst)", high="greatest(src, dst)").agg(
+        F.expr("sum(if(src < dst, copies, 0)) AS up"),
+        F.expr("sum(if(src > dst, copies, 0)) AS down"),
+        F.expr("sum(if(src = dst, copies, 0)) AS own"),
     )
 
 

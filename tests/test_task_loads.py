@@ -127,6 +127,7 @@ def graph_dir(tmp_path_factory) -> str:
         "follow_edges_merge",
         "follower_count_upsert",
         "follower_count",
+        "two_path_volume",
     ],
 )
 def test_more_edges_get_more_tasks(spark, graph_dir, name):
