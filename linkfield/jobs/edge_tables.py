@@ -8,10 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkfield.operators.degrees import by_pair, degrees, edge_copies, follower_counts
+from linkfield.operators.degrees import by_pair, degrees, edge_copies, follower_counts, frequent_merged
 from linkfield.operators.numbering import number_rows
-from linkfield.operators.paths import edge_pieces
-from linkfield.operators.skew import Lookup, grouping_partitions
+from linkfield.operators.paths import in_pieces
+from linkfield.operators.skew import Lookup, grouping_partitions, salted_join
 from linkfield.sources.changes import counting_changes, latest_changes, rejected_changes
 from linkfield.sources.edges import IS_EDGE, edge_tokens, read_edges
 from linkfield.sources.lines import is_table, read_lines
@@ -109,8 +109,14 @@ def read_renumbered(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def _translated(edges: DataFrame, dictionary: Lookup, name: str) -> DataFrame:
-    """Look up both ends of every edge. The copies of a frequent edge travel as a few rows."""
-    pieces = dictionary.attach_to_ends(edge_pieces(edges), name)
+    """Look up both ends of every edge. The copies of a frequent edge travel as a few rows.
+
+    The dictionary grows with the graph and is never broadcast. The edges are shuffled once per end.
+    """
+    pieces = in_pieces(frequent_merged(edges)[0])
+    for end in ("src", "dst"):
+        side = dictionary.table.selectExpr(f"{dictionary.key} AS {end}", f"{name} AS {end}_{name}")
+        pieces = salted_join(pieces, side, [end], dictionary.hot, right_rows=dictionary.rows)
     return pieces.withColumn("copies", F.expr("explode(array_repeat(1, copies))"))
 
 

@@ -53,11 +53,13 @@ def distinct_two_paths(edges: DataFrame) -> DataFrame:
 
 def edge_pieces(edges: DataFrame) -> DataFrame:
     """``src, dst, copies, earlier``: the copies of each edge in pieces, all different, that a salt can spread."""
-    return (
-        edge_copies(edges)
-        .selectExpr("*", f"explode(sequence(0, copies - 1, {COPIES_PER_PIECE})) AS earlier")
-        .selectExpr("src", "dst", f"int(least(copies - earlier, {COPIES_PER_PIECE})) AS copies", "earlier")
-    )
+    return in_pieces(edge_copies(edges))
+
+
+def in_pieces(counted: DataFrame) -> DataFrame:
+    """Cut the ``copies`` of each row into pieces, each with the number of ``earlier`` copies."""
+    pieces = counted.selectExpr("*", f"explode(sequence(0, copies - 1, {COPIES_PER_PIECE})) AS earlier")
+    return pieces.selectExpr("src", "dst", f"int(least(copies - earlier, {COPIES_PER_PIECE})) AS copies", "earlier")
 
 
 def two_paths(edges: DataFrame, returning: bool = False) -> DataFrame:

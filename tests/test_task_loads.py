@@ -157,3 +157,10 @@ def test_the_copies_of_a_frequent_edge_are_merged_before_the_shuffle(spark):
         found = rows_of(by_pair(edges, src="src", dst="dst").sum("copies"))
     assert found == [(i, 0, 29_901 if i == 7 else 1) for i in range(100)]
     assert moved["records"] < 1000
+
+
+def test_renumbering_and_reading_back_shuffle_the_edges_once_per_end(spark, graph_dir):
+    with configured(spark, NO_BROADCAST), shuffles(spark) as moved:
+        result = named_queries()["account_renumbering_job"](spark, graph_dir).toArrow()
+    assert_same_table(result, run_sql(graph_dir, sql_forms()["account_renumbering_job"]))
+    assert moved["records"] < 5 * len(result)
