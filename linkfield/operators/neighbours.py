@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkfield.operators.degrees import by_pair
 from linkfield.operators.numbering import number_rows
 from linkfield.operators.skew import HotKeys, grouping_partitions
 
@@ -49,8 +50,8 @@ def paged_followers(edges: DataFrame, page_size: int) -> DataFrame:
 
 def mutual_pairs(edges: DataFrame) -> DataFrame:
     """The pairs ``account_a < account_b`` that follow each other, by one aggregation."""
-    pair = F.expr("least(src, dst) AS account_a"), F.expr("greatest(src, dst) AS account_b")
-    directions = edges.groupBy(*pair).agg(F.expr("min(src) != max(src) AS both_ways"))
+    pairs = by_pair(edges, account_a="least(src, dst)", account_b="greatest(src, dst)")
+    directions = pairs.agg(F.expr("min(src) != max(src) AS both_ways"))
     return directions.where("both_ways").drop("both_ways")
 
 

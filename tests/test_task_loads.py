@@ -128,6 +128,7 @@ def graph_dir(tmp_path_factory) -> str:
         "follower_count_upsert",
         "follower_count",
         "two_path_volume",
+        "mutual_follows",
     ],
 )
 def test_more_edges_get_more_tasks(spark, graph_dir, name):
