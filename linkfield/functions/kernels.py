@@ -18,6 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SEEDING_ATTEMPTS = 2
 SEEDING_ROUNDS = 15
 RIVAL_SHARE = 0.7
+XXH64_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 
 
 def as_block(columns: Sequence[pa.Array]) -> np.ndarray:
@@ -202,3 +203,38 @@ def _refine(sample: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.
         if np.array_equal(previous, centers):
             break
     return centers
+
+
+def xxhash64(*values: np.ndarray | np.integer) -> np.ndarray:
+    """What the SQL function of this name gives for 64-bit and 32-bit integers."""
+    p1, p2, p3, p4, p5 = XXH64_PRIMES
+
+    def rotated(words: np.ndarray, bits: int) -> np.ndarray:
+        return words << bits | words >> (64 - bits)
+
+    state = np.array([42], np.uint64)
+    for value in map(np.atleast_1d, values):
+        words, state = value.view(f"u{value.itemsize}").astype(np.uint64), state + p5 + value.itemsize
+        if value.itemsize == 8:
+            state = rotated(state ^ rotated(words * p2, 31) * p1, 27) * p1 + p4
+        else:
+            state = rotated(state ^ words * p1, 23) * p2 + p3
+        state = (state ^ state >> 33) * p2
+        state = (state ^ state >> 29) * p3
+        state ^= state >> 32
+    return state.view(np.int64)
+
+
+def run_starts(*keys: np.ndarray) -> np.ndarray:
+    """The positions at which runs of equal keys begin."""
+    differs = np.ones(len(keys[0]), bool)
+    differs[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.flatnonzero(differs)
+
+
+def summed_by(keys: Sequence[np.ndarray], *values: np.ndarray) -> list[np.ndarray]:
+    """The different combinations of the keys in rising order, followed by the sums of the values for each."""
+    order = np.lexsort(keys[::-1]) if len(keys) > 1 else np.argsort(keys[0])
+    keys = [key[order] for key in keys]
+    starts = run_starts(*keys)
+    return [key[starts] for key in keys] + [np.add.reduceat(value[order], starts) for value in values]

@@ -4,33 +4,44 @@ Accounts move to the neighbouring community with which they share the most edges
 degrees lead one to expect. The communities then become the accounts of a smaller graph, where the
 same happens again (Blondel et al., "Fast unfolding of communities in large networks", 2008).
 Subtracting the expected edges keeps a hub from pulling all its followers into one community.
+
+A community's ``label`` is the id of an account, and that account's block adds up its volume: the strength
+of its members. It travels as the community's ``standing``: twice the volume, plus 1 if it has a single member.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkfield.functions.kernels import run_starts, summed_by, xxhash64
 from linkfield.operators.components import describe_groups
+from linkfield.operators.link_blocks import LinkBlocks, Ranges, links_in_blocks
+from linkfield.operators.parts import Arrays, Part, addressed, named, packed
 from linkfield.operators.paths import link_copies
-from linkfield.operators.routes import Routes, routed
-from linkfield.operators.skew import Lookup, sized_join
+from linkfield.operators.skew import Lookup
 from linkfield.session import moved_to
-from linkfield.storage.scratch import checkpoint, releasing_scratch, save
+from linkfield.storage.scratch import Saved, checkpoint, releasing_scratch, save
+
+# Tasks receive these functions by value, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_GAIN = 0.001
 # A level hands over to the next once its open moves promise less than this share of what it has gained.
 HANDOVER_SHARE = 0.05
-
-# Accounts move all at once, so neighbours could trade places for ever. Two rules prevent that.
 # Each account sits out one sweep of every cycle, drawn anew each time.
 CYCLE = 3
-HAS_TURN = f"pmod(xxhash64(account_id, sweep div {CYCLE}), {CYCLE}) != sweep % {CYCLE}"
-# Of two accounts that are both on their own, only one may join the other.
-MUST_WAIT = "is_alone AND best_is_alone AND xxhash64(best, sweep) > xxhash64(label, sweep)"
 
-# Among equally good communities an account keeps its own, or else takes one by hash.
-TIE_BREAK = "if(is_own, 1e-9, xxhash64(label) * 1e-29)"
+LINKED = ("accounts", "links", "known")
+LINK_SCHEMA = "src bigint, dst bigint, weight bigint"
+LABEL_SCHEMA = "account_id bigint, strength bigint, label bigint"
 
 
 @releasing_scratch
@@ -43,82 +54,170 @@ def communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     if not min_gain > 0:
         raise ValueError("the gain must be positive")
     weight = "bigint(up > 0) + bigint(down > 0) AS weight"
-    graph = save(link_copies(edges).selectExpr("low AS src", "high AS dst", weight))
-    labels, gain = _move_accounts(graph.table, min_gain)
-    members = labels.table
-    while gain >= min_gain:
-        between = labels.attach_to_ends(graph.table, "label").groupBy(
-            F.expr("least(src_label, dst_label) AS src"), F.expr("greatest(src_label, dst_label) AS dst")
-        )
-        finer, graph = graph, save(between.agg(F.sum("weight").alias("weight")))
-        finer.discard()
-        labels, gain = _move_accounts(graph.table, min_gain)
-        if gain > 0:
-            members = labels.attach(members, "label", merged="label").selectExpr("account_id", "merged AS label")
+    graph = _saved_graph(link_copies(edges).selectExpr("bigint(low) AS src", "bigint(high) AS dst", weight))
+    levels: list[Lookup] = []
+    while graph and graph.totals["links"]:
+        labels, gain, graph = _level(graph, min_gain)
+        if gain > 0 or not levels:
+            levels.append(labels)
+    # From the coarsest level down, so that all accounts are joined only once.
+    while len(levels) > 1:
+        coarser, finer = levels.pop(), levels.pop()
+        merged = coarser.attach(finer.table, "label", merged="label")
+        levels.append(Lookup(merged.selectExpr("account_id", "strength", "merged AS label"), "account_id", "strength"))
+    members = levels[0].table if levels else graph.table.selectExpr("src AS account_id", "src AS label")
     return describe_groups(members).toDF("account_id", "community_id", "community_size")
 
 
-def _move_accounts(edges: DataFrame, min_gain: float) -> tuple[Lookup, float]:
-    """The ``label`` of every account of a weighted graph, and the modularity gained over all being alone."""
-    ends = edges.selectExpr("stack(2, src, dst, dst, src) AS (account_id, target)", "weight")
-    accounts = ends.groupBy("account_id").agg(
-        F.expr("count_if(account_id != target) AS degree"),
-        F.expr("sum(weight) AS strength"),
-        F.expr("account_id AS label"),
-    )
-    accounts = Lookup(accounts, "account_id", weight="degree", strength=F.sum("strength"))
-    if not accounts.totals["weight"]:
-        return accounts, 0.0
-    links = accounts.attach(ends.where("account_id != target"), "target", strength="strength")
-    total = accounts.totals["strength"]
-    measures = {"gain": F.sum("own_gain") / total, "promise": 2 * F.expr("sum(best_gain - own_gain)") / total}
-    with routed(links, accounts) as routes:
-        state = checkpoint(routes.adopt(accounts.table).selectExpr("*", "label AS chosen", "0 AS sweep"))
-        gains: list[float] = []
-        while len(gains) <= CYCLE or gains[-1] - gains[-1 - CYCLE] >= min_gain:
-            state = state.succeeded_by(_sweep(state.table, routes, accounts), **measures)
-            gains.append(state.totals["gain"])
-            if state.totals["promise"] < max(min_gain, HANDOVER_SHARE * gains[-1]):
-                break
-    settled = moved_to(edges.sparkSession, state.table.select("account_id", "degree", "label"))
-    labels = Lookup(settled, "account_id", weight="degree")
+def _saved_graph(links: DataFrame) -> Saved:
+    return save(links, links=F.expr("count_if(src != dst)"), strength=2 * F.sum("weight"))
+
+
+def _level(graph: Saved, min_gain: float) -> tuple[Lookup, float, Saved | None]:
+    """The ``label`` of every account of a weighted graph, and the modularity gained over all being alone.
+
+    If that is enough to go on, the graph of the communities comes third. The given graph is discarded.
+    """
+    spark, total, coarser = graph.table.sparkSession, graph.totals["strength"], None
+    with links_in_blocks(graph.table, graph.rows) as blocks:
+        state, gain = _move_accounts(blocks, total, min_gain)
+        labels = blocks.step(named(state.table, "label"), ["accounts"], _labels, LABEL_SCHEMA)
+        labels = Lookup(moved_to(spark, labels), "account_id", weight="strength")
+        if gain >= min_gain:
+            between = blocks.step(_offered(blocks, state.table, total), [*LINKED, "loops"], _between, LINK_SCHEMA)
+            coarser = _saved_graph(moved_to(spark, between))
     state.discard()
-    accounts.discard()
-    return labels, gains[-1]
+    graph.discard()
+    return labels, gain, coarser
 
 
-def _sweep(state: DataFrame, routes: Routes, accounts: Lookup) -> DataFrame:
-    """Move each account to its ``chosen`` community, measure that, and let it choose again.
+def _move_accounts(blocks: LinkBlocks, total: int, min_gain: float) -> tuple[Saved, float]:
+    """The last state that a sweep has measured, and its gain. Each sweep also chooses the next state."""
+    measures = {"gain": F.sum("totals.gain") / total, "promise": 2 * F.sum("totals.promise") / total}
+    state = checkpoint(blocks.start(LINKED, _all_alone))
+    gains: list[float] = []
+    while True:
+        choose = partial(_choose, total=total, sweep=len(gains))
+        chosen = checkpoint(blocks.step(_offered(blocks, state.table, total), LINKED, choose), **measures)
+        gains.append(chosen.totals["gain"])
+        has_stalled = len(gains) > CYCLE and gains[-1] - gains[-1 - CYCLE] < min_gain
+        if has_stalled or chosen.totals["promise"] < max(min_gain, HANDOVER_SHARE * gains[-1]):
+            chosen.discard()
+            return state, gains[-1]
+        state.discard()
+        state = chosen
 
-    An account's ``strength`` is the weight of its links, and ``volume`` is that of its community.
+
+def _offered(blocks: LinkBlocks, state: DataFrame, total: int) -> DataFrame:
+    """For each block, the label and standing of every account that it knows."""
+    standings = blocks.ranges.exchange(named(state, "claims", "ties", "hubs"), partial(_standings, total=total))
+    return blocks.step(standings.union(named(state, "label")), ["accounts", "audience"], _offers)
+
+
+def _all_alone(block: int, arrays: Arrays, ranges: Ranges) -> Iterator[Part]:
+    return _state(block, arrays, ranges, label=arrays["accounts"][0])
+
+
+def _state(block: int, arrays: Arrays, ranges: Ranges, label: np.ndarray) -> Iterator[Part]:
+    """A block's labels, and what it tells the blocks of those labels.
+
+    Its ``claims`` add to their volumes, and its ``ties`` to the weight that hubs share with them.
     """
-    state = state.selectExpr("account_id", "degree", "strength", "chosen AS label", "sweep")
-    volumes = state.groupBy("label").agg(F.sum("strength").alias("volume"), F.expr("count(*) = 1 AS is_alone"))
-    state = sized_join(state, volumes, ["label"], accounts.rows)
-    offer = ("strength", "label", "volume", "is_alone")
-    offers = routes.send(state.drop("strength")).selectExpr("target", *offer, "weight", "NULL", "NULL")
-    choices = state.selectExpr("account_id", *offer, "0L AS weight", "degree", "sweep").union(offers)
-    # Offers hardly repeat within a task, so they go to their account before they are added up.
-    choices, account = accounts.hot.gather(choices, "account_id", by="label")
-    carried = [F.max(name).alias(name) for name in ("degree", "sweep")]
-    gain = f"shared - strength * ((volume - if(is_own, strength, 0)) / {accounts.totals['strength']})"
-    outcomes = (
-        "max(strength) AS strength",
-        "max(if(is_own, label, NULL)) AS label",
-        "any(is_own AND is_alone) AS is_alone",
-        f"sum(if(is_own, {gain}, 0)) AS own_gain",
-        f"max({gain}) AS best_gain",
-        f"max_by(label, {gain} + {TIE_BREAK}) AS best",
-        f"max_by(is_alone, {gain} + {TIE_BREAK}) AS best_is_alone",
-    )
-    return (
-        choices.groupBy(*account, *offer)
-        .agg(F.expr("sum(weight) AS shared"), F.expr("min(weight) = 0 AS is_own"), *carried)
-        .groupBy("account_id")
-        .agg(*map(F.expr, outcomes), *carried)
-        .selectExpr(
-            *("account_id", "degree", "strength", "label", "own_gain", "best_gain"),
-            f"if({HAS_TURN} AND NOT ({MUST_WAIT}), best, label) AS chosen",
-            "sweep + 1 AS sweep",
-        )
-    )
+    (ids, strength), (account, other, weight) = arrays["accounts"], arrays["links"]
+    yield block, "label", 0, label - ids
+    claims = summed_by([label], strength, np.ones_like(ids))
+    yield from addressed(ranges.block_of(claims[0]), "claims", block, np.full_like(claims[0], block), *claims)
+    is_hub = np.isin(ids, ranges.hubs)
+    is_tie = np.isin(arrays["known"], ranges.hubs)[other] & ~is_hub[account]
+    hub = np.searchsorted(ranges.hubs, arrays["known"][other[is_tie]])
+    ties = summed_by([label[account[is_tie]], hub], weight[is_tie])
+    yield from addressed(ranges.block_of(ties[0]), "ties", block, *ties)
+    if is_hub.any():
+        hubs = np.stack([label[is_hub], strength[is_hub]])
+        yield from ((receiver, "hubs", block, hubs) for receiver in range(ranges.count))
+
+
+def _standings(block: int, arrays: Arrays, ranges: Ranges, total: int) -> Iterator[Part]:
+    """Answer the claims on a block's labels, and ``shortlist`` for each hub the best of them and its own."""
+    if "claims" not in arrays:
+        return
+    claimant, claimed, *amounts = arrays["claims"]
+    labels, volume, members = summed_by([claimed], *amounts)
+    standings = 2 * volume + (members == 1)
+    yield from addressed(claimant, "standings", block, standings[np.searchsorted(labels, claimed)])
+    if "ties" in arrays:
+        label, hub, weight = arrays["ties"]
+        hub, label, shared = summed_by([hub, label], weight)
+        (own_label, strength), standing = arrays["hubs"][:, hub], standings[np.searchsorted(labels, label)]
+        is_own = label == own_label
+        best = _best(hub, _gains(shared, strength, standing, is_own, total), is_own, xxhash64(label))
+        kept = np.union1d(best, np.flatnonzero(is_own))
+        listed = np.stack([ranges.hubs[hub], label, standing, shared])[:, kept]
+        yield from addressed(ranges.block_of(listed[0]), "shortlist", block, *listed)
+
+
+def _offers(block: int, arrays: Arrays, ranges: Ranges) -> pa.Table:
+    (ids, _), (receiver, wanted) = arrays["accounts"], arrays["audience"]
+    standing = arrays["standings"][0][np.unique(ids + arrays["label"], return_inverse=True)[1]]
+    wanted = np.searchsorted(ids, wanted)
+    offers = addressed(receiver, "offers", block, arrays["label"][wanted], standing[wanted])
+    return packed([*offers, (block, "shortlist", 0, arrays.get("shortlist", np.empty((4, 0), np.int64)))])
+
+
+def _choose(block: int, arrays: Arrays, ranges: Ranges, total: int, sweep: int) -> pa.Table:
+    """Measure the communities that a block's accounts are in, and let each account choose again."""
+    (ids, strength), (account, other, weight), known = (arrays[name] for name in LINKED)
+    (offset, standing), (hubs, listed, listed_standing, listed_weight) = arrays["offers"], arrays["shortlist"]
+    labels, community = np.unique(np.append(known + offset, listed), return_inverse=True)
+    standings = np.empty_like(labels)
+    standings[community] = np.append(standing, listed_standing)
+    own = community[np.searchsorted(known, ids)]
+
+    account = np.concatenate([account, np.searchsorted(ids, hubs), np.arange(len(ids))])
+    option = np.concatenate([community[other], community[len(known) :], own])
+    weight = np.concatenate([weight, listed_weight, np.zeros_like(ids)])
+    pairs, shared = summed_by([account * len(labels) + option], weight)
+    account, option = np.divmod(pairs, len(labels))
+    is_own = option == own[account]
+    gains = _gains(shared, strength[account], standings[option], is_own, total)
+    winners = _best(account, gains, is_own, xxhash64(labels)[option])
+    label, best = labels[own], labels[option[winners]]
+
+    # Accounts move all at once, so neighbours could trade places for ever. They therefore take turns,
+    # and of two accounts that are both on their own, only one may join the other.
+    has_turn = xxhash64(ids, np.int64(sweep // CYCLE)) % CYCLE != sweep % CYCLE
+    both_alone = (standings[own] % 2 == 1) & (standings[option[winners]] % 2 == 1)
+    must_wait = both_alone & (xxhash64(best, np.int32(sweep)) > xxhash64(label, np.int32(sweep)))
+    totals = {"gain": gains[is_own].sum(), "promise": (gains[winners] - gains[is_own]).sum()}
+    return packed(_state(block, arrays, ranges, np.where(has_turn & ~must_wait, best, label)), totals)
+
+
+def _gains(
+    shared: np.ndarray, strength: np.ndarray, standing: np.ndarray, is_own: np.ndarray, total: int
+) -> np.ndarray:
+    """The weight that accounts share with the other members of communities, beyond what is to be expected."""
+    return shared - strength * ((standing // 2 - is_own * strength) / total)
+
+
+def _best(account: np.ndarray, gains: np.ndarray, is_own: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The position of each account's best option. Among equally good ones it keeps its own, or takes one by hash."""
+    scores, starts = gains + np.where(is_own, 1e-9, hashes * 1e-29), run_starts(account)
+    highest = np.repeat(np.maximum.reduceat(scores, starts), np.diff(starts, append=len(scores)))
+    winners = np.flatnonzero(scores == highest)
+    return winners[run_starts(account[winners])]
+
+
+def _labels(block: int, arrays: Arrays, ranges: Ranges) -> pa.Table:
+    ids, strength = arrays["accounts"]
+    return pa.table({"account_id": ids, "strength": strength, "label": ids + arrays["label"]})
+
+
+def _between(block: int, arrays: Arrays, ranges: Ranges) -> pa.Table:
+    """A block's share of the links between and within communities. Of a link's two holders, the lower counts it."""
+    (ids, _), (account, other, weight), known = (arrays[name] for name in LINKED)
+    label, is_hub, own = known + arrays["offers"][0], np.isin(known, ranges.hubs), np.searchsorted(known, ids)
+    account = own[account]
+    counts = (account < other) | (is_hub[other] & ~is_hub[account])
+    ends = label[np.append(account[counts], own)], label[np.append(other[counts], own)]
+    links = summed_by([np.minimum(*ends), np.maximum(*ends)], np.append(weight[counts], arrays["loops"]))
+    return pa.table(links, ["src", "dst", "weight"])

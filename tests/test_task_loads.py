@@ -7,6 +7,7 @@ from contextlib import contextmanager
 import pytest
 from pytest import approx
 
+from linkfield.operators.communities import communities
 from linkfield.operators.degrees import by_pair
 from linkfield.operators.estimates import audiences
 from linkfield.operators.link_prediction import score_candidates
@@ -165,3 +166,22 @@ def test_renumbering_and_reading_back_shuffle_the_edges_once_per_end(spark, grap
         result = named_queries()["account_renumbering_job"](spark, graph_dir).toArrow()
     assert_same_table(result, run_sql(graph_dir, sql_forms()["account_renumbering_job"]))
     assert moved["records"] < 5 * len(result)
+
+
+def test_sweeps_of_communities_shuffle_no_row_per_link(spark):
+    with shuffles(spark) as moved:
+        communities(scattered_edges(spark, 500, 10_000), min_gain=0.05)
+    assert moved["records"] < 2 * 10_000
+
+
+def test_communities_are_the_same_across_blocks_with_hubs_and_repeats(spark, monkeypatch):
+    edges = random_edges(5, 200, 300) + [(7, i) for i in range(-90, 190)] + [(i, 9) for i in range(300)]
+    edges += [(11, 12)] * 200 + [(2**63 - 1, -(2**63)), (-(2**63), 2**63 - 2), (7, 7), (999, 999)]
+    in_one_block = rows_of(communities(edge_table(spark, edges), min_gain=0.02))
+    monkeypatch.setattr("linkfield.operators.link_blocks.partitions_for", lambda spark, rows: 5)
+    with configured(spark, {HOT_KEY_ROWS.key: 8}):
+        assert rows_of(communities(edge_table(spark, edges), min_gain=0.02)) == in_one_block
+
+
+def test_accounts_that_follow_only_themselves_are_communities_of_one(spark):
+    assert rows_of(communities(edge_table(spark, [(1, 1), (2, 2), (2, 2)]))) == [(1, 1, 1), (2, 2, 1)]
