@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from linkfield.frames import side_by_side
 from linkfield.functions.random import uniform
 from linkfield.operators.numbering import number_rows
-from linkfield.operators.skew import HotKeys, Lookup, grouping_partitions
+from linkfield.operators.skew import SAMPLED_COPIES, HotKeys, Lookup, grouping_partitions
 from linkfield.session import HOT_KEY_ROWS
 
 ROUGH_DEGREE_UNIT = 8
-# The sample that finds much repeated edges holds about so many copies of one that is just hot.
-SAMPLED_COPIES = 50
 
 
 def follower_counts(edges: DataFrame) -> DataFrame:

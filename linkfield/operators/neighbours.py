@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkfield.operators.degrees import by_pair
 from linkfield.operators.numbering import number_rows
-from linkfield.operators.skew import HotKeys, grouping_partitions
+from linkfield.operators.skew import HotKeys, grouping_partitions, sized_for
 
 
 def followee_lists(edges: DataFrame) -> DataFrame:
@@ -26,26 +26,29 @@ def paged_followers(edges: DataFrame, page_size: int) -> DataFrame:
     """Each account's distinct followers in ascending order, cut into numbered pages.
 
     An ordinary account is deduplicated, numbered and paged behind a single shuffle. The followers
-    of hubs are range-sorted across many tasks instead.
+    of hubs are range-sorted across many tasks instead. Both get more tasks as they get more edges.
     """
     hubs = HotKeys.counted(edges, "dst")
     marked = hubs.with_slices(edges, "dst")
+    page_no = F.expr(f"int((position - 1) div {page_size}) + 1")
 
     def pages(numbered: DataFrame) -> DataFrame:
-        page_no = F.expr(f"int((position - 1) div {page_size}) + 1 AS page_no")
-        return numbered.groupBy(F.col("dst").alias("account_id"), page_no).agg(
+        return numbered.groupBy(F.col("dst").alias("account_id"), "page_no").agg(
             F.expr("sort_array(collect_list(src)) AS follower_ids")
         )
 
     partitions = grouping_partitions(edges.sparkSession, edges.count())
     ordinary = marked.where("_slices = 1").drop("_slices").repartition(partitions, "dst").distinct()
     position = F.row_number().over(Window.partitionBy("dst").orderBy("src"))
-    ordinary_pages = pages(ordinary.withColumn("position", position))
+    ordinary_pages = pages(ordinary.withColumn("position", position).withColumn("page_no", page_no))
     if not hubs:
         return ordinary_pages
-    of_hubs = marked.where("_slices > 1").drop("_slices").distinct()
+    of_hubs = marked.where("_slices > 1").drop("_slices")
+    hub_edges = of_hubs.count()
+    of_hubs = sized_for(of_hubs, hub_edges).distinct()
     of_hubs = number_rows(of_hubs, "position", ["src"], within=["dst"], groups=hubs.count)
-    return ordinary_pages.union(pages(of_hubs))
+    partitions = grouping_partitions(edges.sparkSession, hub_edges)
+    return ordinary_pages.union(pages(of_hubs.withColumn("page_no", page_no).repartition(partitions, "dst", "page_no")))
 
 
 def mutual_pairs(edges: DataFrame) -> DataFrame:

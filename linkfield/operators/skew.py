@@ -19,6 +19,8 @@ SLICES_PER_PARTITION = 4
 LOCAL_HOT_KEYS = 1000
 # A row that is grouped counts as so many narrow rows, for the hash tables and sort buffers that hold it at once.
 GROUPED_WIDTH = 4
+# A sample that finds hot keys holds about so many rows of one that is just hot.
+SAMPLED_COPIES = 50
 
 
 @dataclass(frozen=True)
@@ -47,8 +49,10 @@ class HotKeys:
 
     @classmethod
     def counted(cls, rows: DataFrame, key: str) -> HotKeys:
-        """From the rows themselves."""
-        return cls.weighed(rows.where(F.col(key).isNotNull()).groupBy(key).count(), key, "count")
+        """From a sample of the rows themselves, so that no task keeps a table of all the keys that it reads."""
+        unit = max(1, HOT_KEY_ROWS.of(rows.sparkSession) // SAMPLED_COPIES)
+        keys = rows.where(F.col(key).isNotNull()).select(key).sample(1 / unit, seed=0)
+        return cls.weighed(keys.groupBy(key).count(), key, f"{unit} * count")
 
     def __bool__(self) -> bool:
         return self.count > 0

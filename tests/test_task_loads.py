@@ -11,8 +11,9 @@ from linkfield.operators.communities import communities
 from linkfield.operators.degrees import by_pair
 from linkfield.operators.estimates import audiences
 from linkfield.operators.link_prediction import score_candidates
+from linkfield.operators.neighbours import paged_followers
 from linkfield.operators.pagerank import pagerank, pagerank_run
-from linkfield.operators.skew import Lookup
+from linkfield.operators.skew import HotKeys, Lookup
 from linkfield.operators.triangle_updates import changed_cycles, closures
 from linkfield.operators.two_steps import TwoSteps
 from linkfield.plans import named_queries
@@ -185,3 +186,19 @@ def test_communities_are_the_same_across_blocks_with_hubs_and_repeats(spark, mon
 
 def test_accounts_that_follow_only_themselves_are_communities_of_one(spark):
     assert rows_of(communities(edge_table(spark, [(1, 1), (2, 2), (2, 2)]))) == [(1, 1, 1), (2, 2, 1)]
+
+
+def test_hubs_are_found_without_a_row_per_account(spark):
+    edges = spark.range(300_000).selectExpr("if(id % 3 = 0, 7, id) AS dst")
+    with shuffles(spark) as moved:
+        hubs = HotKeys.counted(edges, "dst")
+    assert rows_of(hubs.table.select("key")) == [(7,)]
+    assert moved["records"] < 1000
+
+
+def test_more_followers_of_a_hub_get_more_tasks(spark):
+    edges = spark.range(31_000).selectExpr("id % 30000 AS src", "7L AS dst")
+    with configured(spark, FEW_SMALL_TASKS | {HOT_KEY_ROWS.key: 1000}), shuffles(spark) as moved:
+        pages = sorted(map(tuple, paged_followers(edges, 500).collect()))
+    assert pages == [(7, page + 1, list(range(500 * page, 500 * page + 500))) for page in range(60)]
+    assert moved["per_task"] <= FEW_SMALL_TASKS[PARTITION_ROWS.key]
