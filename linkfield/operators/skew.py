@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,6 +147,19 @@ def sized_for(rows: DataFrame, grouped_rows: float) -> DataFrame:
     return moved_to(own_session(spark, settings), rows)
 
 
+def read_in_pieces(table: DataFrame, rows: int) -> DataFrame:
+    """Like ``sized_for``, for a plain scan of so many rows of Parquet. It also gets as many tasks.
+
+    That bounds what a task groups before the shuffle. Files are split by the session that opens them.
+    """
+    sized = sized_for(table, rows)
+    if sized is table:
+        return table
+    session = sized.sparkSession
+    session.conf.set("spark.sql.files.minPartitionNum", shuffle_partitions(session))
+    return session.read.schema(table.schema).parquet(*map(unquote, table.inputFiles()))
+
+
 def is_broadcastable(spark: SparkSession, rows: int) -> bool:
     return rows <= BROADCAST_ROWS.of(spark)
 

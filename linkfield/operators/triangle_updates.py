@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkfield.frames import with_parsed
-from linkfield.operators.degrees import rough_degrees
-from linkfield.operators.skew import HotKeys, Lookup, is_broadcastable
+from linkfield.operators.degrees import frequent_merged, rough_degrees
+from linkfield.operators.skew import HotKeys, Lookup, is_broadcastable, shuffle_partitions
 from linkfield.operators.triangles import RankedNeighbours, lowest_first
-from linkfield.sources.edges import simple_edges
+from linkfield.sources.edges import without_self_follows
 from linkfield.storage.buckets import read_bucketed, write_bucketed
 from linkfield.storage.folders import Folder
 from linkfield.storage.scratch import save, temporary_tables
 
 PAIR = ["src", "dst"]
+BUCKET_KEY = ["account", "_slice"]
 
 
 class StoredGraph:
     """The simple edges of a graph, stored once under both of their ends and bucketed by account.
 
-    The edges of a hub are sliced over several buckets. A lookup shuffles only its requests.
+    A larger graph gets more buckets, and the edges of a hub are sliced over several. A lookup
+    shuffles only its requests.
     """
 
     def __init__(self, folder: Folder, edges: DataFrame):
@@ -28,8 +30,11 @@ class StoredGraph:
             with temporary_tables(), folder.publishing() as draft:
                 hubs = HotKeys.weighed(rough_degrees(edges), "account_id", "in_degree + out_degree")
                 ends = "stack(2, src, true, dst, dst, false, src) AS (account, is_outgoing, other)"
-                links = hubs.sliced(simple_edges(edges).selectExpr(ends), "account", "other")
-                write_bucketed(links, draft / "links", ["account", "_slice"])
+                rows, partitions = frequent_merged(without_self_follows(edges))
+                buckets = max(2 * partitions, shuffle_partitions(edges.sparkSession))
+                links = _with_opaque_slice(hubs.sliced(rows.selectExpr(ends), "account", "other"))
+                # Repeats meet in their bucket, so one shuffle serves to drop them and to fill the buckets.
+                write_bucketed(links.repartition(buckets, *BUCKET_KEY).distinct(), draft / "links", BUCKET_KEY, buckets)
                 draft.write_note("_hubs.json", hubs.count)
                 if hubs:
                     hubs.table.write.parquet((draft / "hubs").path)
@@ -41,12 +46,15 @@ class StoredGraph:
         """The edges that leave an end of a pair or enter its tail, some of them twice."""
         ends = pairs.selectExpr("stack(2, src, true, dst, false) AS (account, is_tail)")
         requests = self._hubs.repeated(ends.groupBy("account").agg(F.max("is_tail").alias("is_tail")), "account")
-        # A plain constant would be folded out of the join key, and the buckets would no longer match.
-        requests = with_parsed(requests.withColumnRenamed("_slice", "wanted"), _slice=F.col("wanted"))
-        found = self._links.join(requests, ["account", "_slice"]).where("is_outgoing OR is_tail")
+        found = self._links.join(_with_opaque_slice(requests), BUCKET_KEY).where("is_outgoing OR is_tail")
         return found.selectExpr("if(is_outgoing, account, other) AS src", "if(is_outgoing, other, account) AS dst")
 
 
+def _with_opaque_slice(rows: DataFrame) -> DataFrame:
+    """A plain constant would be folded out of the key, and the buckets would no longer match."""
+    return with_parsed(rows.withColumnRenamed("_slice", "wanted"), _slice=F.col("wanted")).drop("wanted")
+
+
 def with_presence(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to distinct pairs whether each ``is_present`` among the edges.
 
@@ -55,7 +63,7 @@ def with_presence(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     saved = save(pairs)
     if is_broadcastable(pairs.sparkSession, saved.rows):
         edges = edges.join(F.broadcast(saved.table), PAIR, "left_semi")
-    present = edges.selectExpr(*PAIR, "true AS is_present").distinct()
+    present = edges.select(PAIR).distinct().withColumn("is_present", F.lit(True))
     return saved.table.join(present, PAIR, "left").fillna(False, ["is_present"])
 
 

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkfield.operators.degrees import follower_counts
+from linkfield.operators.skew import read_in_pieces
 from linkfield.operators.triangle_updates import StoredGraph, closures, with_presence
+from linkfield.session import moved_to
 from linkfield.sources.changes import counting_changes, latest_changes
 from linkfield.sources.edges import token_edges
 from linkfield.storage.folders import Folder, Location
@@ -104,8 +106,9 @@ def report_closures(
 
     def write_batch(follows: DataFrame, load: Load) -> None:
         batch = save(lowest_number(follows)).table
-        nearby = save(graph.around(batch)).table
-        arrived = with_presence(batch, nearby).where("NOT is_present")
+        fetched = save(graph.around(batch))
+        nearby = read_in_pieces(fetched.table, fetched.rows)
+        arrived = with_presence(moved_to(nearby.sparkSession, batch), nearby).where("NOT is_present")
         arrived = load.write("new_edges", arrived.drop("is_present"))
         new_edges = lowest_number(store.read("new_edges").union(arrived))
         load.write("closures", closures(nearby, new_edges, around=arrived))

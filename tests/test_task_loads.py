@@ -14,10 +14,11 @@ from linkfield.operators.link_prediction import score_candidates
 from linkfield.operators.neighbours import paged_followers
 from linkfield.operators.pagerank import pagerank, pagerank_run
 from linkfield.operators.skew import HotKeys, Lookup
-from linkfield.operators.triangle_updates import changed_cycles, closures
+from linkfield.operators.triangle_updates import StoredGraph, changed_cycles, closures, with_presence
 from linkfield.operators.two_steps import TwoSteps
 from linkfield.plans import named_queries
 from linkfield.session import BROADCAST_ROWS, HOT_KEY_ROWS, PARTITION_ROWS, configured
+from linkfield.storage.folders import Folder
 from tests import brute_force
 from tests.sql_support import assert_same_table, run_sql, sql_forms
 from tests.tables import edge_table, odd_rows, random_edges, rows_of, write_tables
@@ -202,3 +203,21 @@ def test_more_followers_of_a_hub_get_more_tasks(spark):
         pages = sorted(map(tuple, paged_followers(edges, 500).collect()))
     assert pages == [(7, page + 1, list(range(500 * page, 500 * page + 500))) for page in range(60)]
     assert moved["per_task"] <= FEW_SMALL_TASKS[PARTITION_ROWS.key]
+
+
+def test_a_graph_is_stored_by_one_shuffle_into_buckets_of_bounded_size(spark, tmp_path):
+    edges = spark.range(20_000).selectExpr("id % 19000 AS src", "id % 19000 div 2 AS dst")
+    with configured(spark, FEW_SMALL_TASKS), shuffles(spark) as moved:
+        graph = StoredGraph(Folder(spark, tmp_path / "known"), edges)
+    assert rows_of(graph.around(edge_table(spark, [(5, 0)]))) == [(5, 2), (10, 5), (11, 5)]
+    assert moved["records"] < 2.5 * 20_000
+    assert moved["per_task"] <= FEW_SMALL_TASKS[PARTITION_ROWS.key]
+
+
+def test_looking_up_many_pairs_shuffles_the_edges_once(spark):
+    edges = spark.range(10_000).selectExpr("id AS src", "id + 1 AS dst")
+    pairs = spark.range(200).selectExpr("id AS src", "id + id % 2 AS dst")
+    with configured(spark, NO_BROADCAST), shuffles(spark) as moved:
+        found = rows_of(with_presence(pairs, edges))
+    assert found == [(i, i + i % 2, i % 2 == 1) for i in range(200)]
+    assert moved["records"] < 1.5 * 10_000
