@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linkfield.operators.degrees import by_pair, degrees, edge_copies, follower_counts, frequent_merged
 from linkfield.operators.numbering import number_rows
 from linkfield.operators.paths import in_pieces
-from linkfield.operators.skew import Lookup, grouping_partitions, salted_join
+from linkfield.operators.skew import Lookup, grouping_partitions, read_in_pieces, salted_join, sized_for
 from linkfield.sources.changes import counting_changes, latest_changes, rejected_changes
 from linkfield.sources.edges import IS_EDGE, edge_tokens, read_edges
 from linkfield.sources.lines import is_table, read_lines
@@ -39,7 +39,9 @@ FOLLOW_TABLES = {
     ),
     "rejected": StoredTable(f"{SCHEMAS['follow_changes']}, problem string", without_repeats),
     "counts": StoredTable(
-        "account_id bigint, followers_before bigint, gained bigint, lost bigint", adding_up("account_id")
+        "account_id bigint, followers_before bigint, gained bigint, lost bigint",
+        adding_up("account_id"),
+        buckets=("account_id",),
     ),
 }
 
@@ -145,8 +147,8 @@ class FollowTable:
     """A stored edge table: one crawl of the graph, and the changes merged into it since.
 
     The winning change of every changed pair is kept, an unfollow too, so that an older change
-    that arrives later cannot undo it. The pairs are bucketed, so neither a load nor a read shuffles
-    them, and a compaction folds the changes in.
+    that arrives later cannot undo it. Pairs and counts are bucketed, so neither a load nor a read
+    shuffles them, and a compaction folds the changes in.
     """
 
     def __init__(self, spark: SparkSession, location: Location):
@@ -161,20 +163,25 @@ class FollowTable:
             unchanged = ("CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS change_id")
             pairs = by_pair(edges, src="src", dst="dst").count().drop("count")
             pairs = pairs.selectExpr("*", *unchanged, "true AS is_following", "true AS was_crawled")
-            crawl = load.write("pairs", pairs, min_buckets=grouping_partitions(edges.sparkSession, edges.count()))
+            size = edges.count()
+            buckets = grouping_partitions(edges.sparkSession, size)
+            crawl = load.write("pairs", pairs, min_buckets=buckets)
             if keep_counts:
-                counts = follower_counts(crawl).toDF("account_id", "followers_before")
-                load.write("counts", counts.selectExpr("*", "0L AS gained", "0L AS lost"))
+                counts = follower_counts(read_in_pieces(crawl, size))
+                counts = counts.selectExpr("account_id", "followers AS followers_before", "0L AS gained", "0L AS lost")
+                load.write("counts", counts, min_buckets=buckets)
 
     def merge(self, log_rows: DataFrame) -> None:
         """Apply a load of the change log. Applying it again changes nothing."""
+        size = log_rows.count()
+        log_rows = sized_for(log_rows, size)
         with self.store.loading() as load:
             latest, _ = load.write_all(
                 pairs=latest_changes(counting_changes(log_rows)).withColumn("was_crawled", F.lit(False)),
                 rejected=rejected_changes(log_rows).distinct(),
             )
             if self.store.holds("counts"):
-                load.write("counts", self._count_corrections(latest))
+                load.write("counts", sized_for(self._count_corrections(latest), size))
 
     def edges(self) -> DataFrame:
         """The present edges, with the ``change_id`` that last made them so, if any."""

@@ -27,7 +27,9 @@ def write_bucketed(rows: DataFrame, folder: Folder, key: Sequence[str], at_least
 
 
 def bucket_count(folder: Folder) -> int:
-    return folder.read_note(LAYOUT_NOTE)["buckets"]
+    """0 for a folder that was written without buckets."""
+    layout = folder.read_note(LAYOUT_NOTE)
+    return layout["buckets"] if layout else 0
 
 
 def read_bucketed(folder: Folder, schema: str) -> DataFrame:

@@ -114,7 +114,7 @@ class Store:
 
         if not parts:
             return small_table(spark, [], table.schema)
-        if not table.buckets:
+        if not (table.buckets and bucket_count(parts[0])):
             return table.merge(rows_in(parts)) if table.merge and len(parts) > 1 else rows_in(parts)
         bulk = read_bucketed(parts[0], table.schema)
         if len(parts) == 1:

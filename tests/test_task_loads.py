@@ -19,6 +19,7 @@ from linkfield.operators.two_steps import TwoSteps
 from linkfield.plans import named_queries
 from linkfield.session import BROADCAST_ROWS, HOT_KEY_ROWS, PARTITION_ROWS, configured
 from linkfield.storage.folders import Folder
+from linkfield.storage.store import Store, StoredTable, adding_up
 from tests import brute_force
 from tests.sql_support import assert_same_table, run_sql, sql_forms
 from tests.tables import edge_table, odd_rows, random_edges, rows_of, write_tables
@@ -221,3 +222,18 @@ def test_looking_up_many_pairs_shuffles_the_edges_once(spark):
         found = rows_of(with_presence(pairs, edges))
     assert found == [(i, i + i % 2, i % 2 == 1) for i in range(200)]
     assert moved["records"] < 1.5 * 10_000
+
+
+def test_more_followed_accounts_get_more_tasks(spark, tmp_path):
+    edges = [(i % 7, i) for i in range(30_000)]
+    data_dir = write_tables(tmp_path, follow_edges=edges, follow_changes=odd_rows()["follow_changes"])
+    assert_tasks_stay_small(spark, "follower_count_upsert", data_dir)
+
+
+def test_a_table_stored_without_buckets_is_still_merged(spark, tmp_path):
+    for buckets in ((), ("src",)):
+        table = StoredTable("src bigint, dst bigint", adding_up("src"), buckets)
+        store = Store(Folder(spark, tmp_path / "table"), {"sums": table})
+        with store.loading() as load:
+            load.write("sums", edge_table(spark, [(1, 2)]))
+    assert rows_of(store.read("sums")) == [(1, 4)]
