@@ -95,7 +95,7 @@ def rank_until_converged(
     stored = sorted(int(name.removeprefix("round-")) for name in job.names() if name.startswith("round-"))
     last = next((number for number in reversed(stored) if _round_folder(job, number).is_finished()), 0)
     start = spark.read.schema(RANK_SCHEMA).parquet(_round_folder(job, last).path) if last else None
-    with pagerank_run(read_edges(spark, source), start) as run:
+    with pagerank_run(read_edges(spark, source), start, explained=False) as run:
         for rounds in count(last + 1):
             if run.advance().total_change <= tolerance:
                 break
@@ -140,7 +140,7 @@ class RankTable:
         """
         usable = self.ranks().where("pagerank > 0 AND pagerank < double('Infinity')")
         start = usable.groupBy("account_id").agg(F.max("pagerank").alias("pagerank"))
-        with pagerank_run(edges, start) as run:
+        with pagerank_run(edges, start, explained=False) as run:
             run.settle(relative_error)
         self.replace(run.ranks)
 

@@ -2,13 +2,13 @@
 
 Which accounts one block sends to in another is worked out once. A step then shuffles nothing but
 arrays of sums, without ids, and its tasks add them up by position, without a join or a hash table.
+Sums over the edges within a block are never sent or stored.
 """
 
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import batched
@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from linkfield.frames import cached, collect_small
 from linkfield.functions.random import uniform
+from linkfield.operators.parts import PARTS, Arrays, Part, grouped, named, packed, unpacked, whole
 from linkfield.operators.routes import FIXED_PLANS, hubs_among, partitions_for
 from linkfield.operators.skew import Lookup
 from linkfield.session import moved_to, own_session
@@ -30,11 +31,6 @@ from linkfield.storage.scratch import checkpoint
 # Tasks receive these functions by value, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Arrays = dict[str, np.ndarray]
-# A block, the name of one of its arrays, the number of a part of that array, and the part.
-Part = tuple[int, str, int, np.ndarray]
-
-PARTS = "block int, name string, part int, dtype string, values binary"
 BUNDLES = "block int, rows binary"
 # The bounds of the blocks are drawn from about so many accounts per block.
 SAMPLED_PER_BLOCK = 64
@@ -51,35 +47,40 @@ class Blocks:
     count: int
 
     def step(
-        self, state: DataFrame, names: Sequence[str], update: Callable[[Arrays], tuple[Arrays, dict[str, float]]]
+        self,
+        state: DataFrame,
+        names: Sequence[str],
+        share: Callable[[Arrays], np.ndarray],
+        update: Callable[[Arrays], tuple[Arrays, dict[str, float]]],
     ) -> DataFrame:
         """The next state. The first step starts from ``accounts``.
 
-        ``update`` gets a block's fixed arrays, those of the state in ``names``, and the sum of the
-        shares that each account has ``received``. It returns the new arrays, of which ``share`` is
-        sent along the edges, and figures for the column ``totals``.
+        ``share`` gets a block's fixed arrays and those of a state in ``names``, and tells what each account
+        sends along its edges; it must be the same in every step. ``update`` also gets the sum of the shares
+        that each account has ``received``. It returns the new arrays, and figures for the column ``totals``.
         """
+        is_first = state is self.accounts
 
         def advance(layout: pa.Table, given: pa.Table) -> pa.Table:
-            block, arrays = layout["block"][0].as_py(), _unpacked(layout) | _unpacked(given)
-            changed, totals = update(arrays | {"received": _received(arrays)})
-            parts = [*_sent(block, arrays, changed.pop("share")), *_whole(block, changed)]
-            figures = [list(totals.items())] + [None] * (len(parts) - 1)
-            return _packed(parts).append_column("totals", pa.array(figures, pa.map_(pa.string(), pa.float64())))
+            block, arrays = layout["block"][0].as_py(), unpacked(layout) | unpacked(given)
+            within = [] if is_first else [sums for to, _, _, sums in _sent(arrays, share(arrays)) if to == block]
+            changed, totals = update(arrays | {"received": _received(arrays, within)})
+            outward = [part for part in _sent(arrays, share(arrays | changed)) if part[0] != block]
+            return packed([*outward, *whole(block, changed)], totals)
 
-        given = _grouped(_named(state, "sums", *names), self.count)
-        return self.layout.groupBy("block").cogroup(given).applyInArrow(advance, f"{PARTS}, totals map<string, double>")
+        given = grouped(named(state, "sums", *names), self.count)
+        return self.layout.groupBy("block").cogroup(given).applyInArrow(advance, PARTS)
 
     def rows(self, state: DataFrame, fixed: str, changing: str) -> DataFrame:
         """One row per account, with the columns of two schemas: from ``accounts`` and from a state."""
         own, current = (StructType.fromDDL(schema).names for schema in (fixed, changing))
 
         def unfold(table: pa.Table) -> pa.Table:
-            columns = pa.table(_unpacked(table)).select(own + current)
+            columns = pa.table(unpacked(table)).select(own + current)
             return pa.Table.from_batches(columns.to_batches(65_536))
 
-        parts = _named(state, *current).union(_named(self.accounts, *own))
-        return _grouped(parts, self.count).applyInArrow(unfold, f"{fixed}, {changing}")
+        parts = named(state, *current).union(named(self.accounts, *own))
+        return grouped(parts, self.count).applyInArrow(unfold, f"{fixed}, {changing}")
 
 
 @contextmanager
@@ -97,14 +98,14 @@ def in_blocks(edges: DataFrame, accounts: Lookup, fixed: Sequence[str]) -> Itera
 
     def dealt(rows: DataFrame, owned: Callable[[pa.Table], tuple[pa.Table, np.ndarray]]) -> GroupedData:
         bundles = moved_to(session, rows).mapInArrow(lambda batches: _deal(batches, owned, bounds), BUNDLES)
-        return _grouped(bundles, count)
+        return grouped(bundles, count)
 
     columns = dealt(accounts.table, lambda rows: (rows, np.asarray(rows["account_id"])))
     columns = checkpoint(columns.applyInArrow(_in_order, PARTS)).table
     links = edges.selectExpr("bigint(src) AS src", "bigint(dst) AS dst")
     links = dealt(links, lambda rows: _owned_edges(rows, hubs))
-    channels = links.applyInArrow(lambda table: _packed(_channels(_unbundled(table), hubs, bounds)), PARTS)
-    ends = _grouped(channels.union(_named(columns, "account_id", *fixed)), count)
+    channels = links.applyInArrow(lambda table: packed(_channels(_unbundled(table), hubs, bounds)), PARTS)
+    ends = grouped(channels.union(named(columns, "account_id", *fixed)), count)
     layout = ends.applyInArrow(_by_position, PARTS).repartitionById(count, "block").sortWithinPartitions("block")
     with cached(layout):
         yield Blocks(columns, layout, count)
@@ -123,40 +124,6 @@ def _bounds(accounts: Lookup, hubs: list[int], count: int) -> np.ndarray:
     return np.array(ids, np.int64)[np.searchsorted(np.cumsum(loads), np.arange(1, count) * sum(loads) / count)]
 
 
-def _named(parts: DataFrame, *names: str) -> DataFrame:
-    return parts.where(f"name IN ({', '.join(map(repr, names))})").drop("totals")
-
-
-def _grouped(parts: DataFrame, count: int) -> GroupedData:
-    return parts.repartitionById(count, "block").groupBy("block")
-
-
-def _packed(parts: Iterable[Part]) -> pa.Table:
-    blocks, names, numbers, arrays = zip(*parts, strict=True)
-    return pa.table(
-        {
-            "block": pa.array(blocks, pa.int32()),
-            "name": pa.array(names),
-            "part": pa.array(numbers, pa.int32()),
-            "dtype": [array.dtype.str for array in arrays],
-            "values": [array.tobytes() for array in arrays],
-        }
-    )
-
-
-def _unpacked(table: pa.Table) -> Arrays:
-    """The arrays of one block, each joined from its parts in the order of their numbers."""
-    names, dtypes, values = (table[column].to_pylist() for column in ("name", "dtype", "values"))
-    parts = defaultdict(list)
-    for row in np.argsort(table["part"].to_numpy()):
-        parts[names[row]].append(np.frombuffer(values[row], dtypes[row]))
-    return {name: np.concatenate(pieces) for name, pieces in parts.items()}
-
-
-def _whole(block: int, arrays: Arrays) -> list[Part]:
-    return [(block, name, 0, array) for name, array in arrays.items()]
-
-
 def _runs(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each different key with the positions that hold it."""
     order = np.argsort(keys, kind="stable")
@@ -197,7 +164,7 @@ def _in_order(table: pa.Table) -> pa.Table:
     """The columns of a block's accounts, by rising id."""
     columns = _unbundled(table)
     order = np.argsort(columns["account_id"])
-    return _packed(_whole(table["block"][0].as_py(), {name: column[order] for name, column in columns.items()}))
+    return packed(whole(table["block"][0].as_py(), {name: column[order] for name, column in columns.items()}))
 
 
 def _channels(edges: Arrays, hubs: list[int], bounds: np.ndarray) -> Iterator[Part]:
@@ -205,6 +172,7 @@ def _channels(edges: Arrays, hubs: list[int], bounds: np.ndarray) -> Iterator[Pa
 
     Two channels lead from a block to another. The even one has a sum for each target. The odd one
     has the share of each hub, which the receiving block repeats for all the hub's targets.
+    Among the channels into a block, those from itself come first.
     """
     src, dst, count = edges["src"], edges["dst"], len(bounds) + 1
     channels = 2 * (np.searchsorted(bounds, src) * count + np.searchsorted(bounds, dst)) + np.isin(src, hubs)
@@ -216,7 +184,7 @@ def _channels(edges: Arrays, hubs: list[int], bounds: np.ndarray) -> Iterator[Pa
         keys, counts = np.unique(sources if from_hubs else targets, return_counts=True)
         once, each = (keys, np.ones_like(counts)), (targets if from_hubs else sources, counts)
         (senders, added), (receivers, repeats) = (once, each) if from_hubs else (each, once)
-        outward, inward = 2 * receiver + from_hubs, 2 * sender + from_hubs
+        outward, inward = 2 * receiver + from_hubs, 2 * ((sender - receiver) % count) + from_hubs
         yield sender, "channels", outward, np.array([receiver, inward, len(keys)])
         yield sender, "senders", outward, senders
         yield sender, "added", outward, _narrowed(added)
@@ -231,14 +199,14 @@ def _narrowed(counts: np.ndarray) -> np.ndarray:
 
 def _by_position(table: pa.Table) -> pa.Table:
     """Replace the ids in a block's channels by positions among its accounts."""
-    arrays = _unpacked(table)
+    arrays = unpacked(table)
     ids = arrays.pop("account_id")
     for name in arrays.keys() & {"senders", "receivers"}:
         arrays[name] = np.searchsorted(ids, arrays[name]).astype(np.int32)
-    return _packed(_whole(table["block"][0].as_py(), arrays | {"size": np.array([len(ids)])}))
+    return packed(whole(table["block"][0].as_py(), arrays | {"size": np.array([len(ids)])}))
 
 
-def _sent(block: int, arrays: Arrays, shares: np.ndarray) -> Iterator[Part]:
+def _sent(arrays: Arrays, shares: np.ndarray) -> Iterator[Part]:
     if "senders" in arrays:
         added, channels = arrays["added"].astype(np.int64), arrays["channels"].reshape(-1, 3)
         sums = np.add.reduceat(shares[arrays["senders"]], np.cumsum(added) - added)
@@ -246,8 +214,9 @@ def _sent(block: int, arrays: Arrays, shares: np.ndarray) -> Iterator[Part]:
             yield int(receiver), "sums", int(part), piece
 
 
-def _received(arrays: Arrays) -> np.ndarray:
-    if "sums" not in arrays:
+def _received(arrays: Arrays, within: list[np.ndarray]) -> np.ndarray:
+    pieces = [*within, arrays["sums"]] if "sums" in arrays else within
+    if not pieces:
         return np.zeros(arrays["size"][0])
-    sums = np.repeat(arrays["sums"], arrays["repeats"].astype(np.int64))
+    sums = np.repeat(np.concatenate(pieces), arrays["repeats"].astype(np.int64))
     return np.bincount(arrays["receivers"], sums * arrays["copies"], arrays["size"][0])

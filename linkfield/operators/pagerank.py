@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkfield.frames import small_table
-from linkfield.operators.blocks import Arrays, Blocks, in_blocks
+from linkfield.operators.blocks import Blocks, in_blocks
 from linkfield.operators.degrees import degrees
+from linkfield.operators.parts import Arrays
 from linkfield.operators.skew import Lookup
 from linkfield.session import moved_to
 from linkfield.storage.scratch import Saved, checkpoint, save
@@ -48,10 +49,10 @@ class PageRank:
     their totals on the way, the dangling mass of the next round among them.
     """
 
-    def __init__(self, blocks: Blocks, accounts: Lookup, damping: float):
+    def __init__(self, blocks: Blocks, accounts: Lookup, damping: float, explained: bool):
         self._blocks, self._damping, self._home = blocks, damping, accounts.table.sparkSession
         self._fixed = accounts.table.select("account_id", "in_degree", "out_degree").schema.toDDL()
-        self._favourites = accounts.totals["favourites"]
+        self._favourites, self._explained = accounts.totals["favourites"], explained
         self._totals = {
             "dangling_mass": F.sum("totals.dangling_mass"),
             "total_rank": F.sum("totals.total_rank"),
@@ -69,11 +70,11 @@ class PageRank:
 
     @property
     def ranks(self) -> DataFrame:
-        """Each account's degrees and ``pagerank``, and the ``previous`` rank and ``inflow`` behind it.
+        """Each account's degrees and ``pagerank``; if explained, also the ``previous`` rank and the ``inflow``.
 
         The table is readable until the next round.
         """
-        changing = "previous double, inflow double, pagerank double"
+        changing = "previous double, inflow double, pagerank double" if self._explained else "pagerank double"
         if not self.accounts:
             return small_table(self._home, [], f"{self._fixed}, {changing}")
         return moved_to(self._home, self._blocks.rows(self._state.table, self._fixed, changing))
@@ -119,7 +120,10 @@ class PageRank:
             self._replace(lambda block: (block["pagerank"] - decay * block["earlier"]) / (1 - decay))
 
     def _replace(self, new_ranks: Callable[[Arrays], np.ndarray], is_start: bool = False) -> None:
-        remembered = self._remembered
+        remembered, explained = self._remembered, self._explained
+
+        def share(block: Arrays) -> np.ndarray:
+            return block["pagerank"] / np.maximum(block["out_degree"], 1)
 
         def update(block: Arrays) -> tuple[Arrays, dict[str, float]]:
             ranks, out_degree = new_ranks(block), block["out_degree"]
@@ -132,13 +136,16 @@ class PageRank:
                 "total_change": change.sum(),
                 "largest_change": change.max(),
             }
-            state = {"pagerank": ranks, "previous": previous, "inflow": block["received"]}
+            state = {"pagerank": ranks}
+            if explained:
+                state |= {"previous": previous, "inflow": block["received"]}
             if remembered:
                 state["earlier"] = block[remembered]
-            return state | {"share": ranks / np.maximum(out_degree, 1)}, totals
+            return state, totals
 
         spent = self._state
-        self._state = checkpoint(self._blocks.step(spent.table, ("pagerank", "earlier"), update), **self._totals)
+        stepped = self._blocks.step(spent.table, ("pagerank", "earlier"), share, update)
+        self._state = checkpoint(stepped, **self._totals)
         self._remembered = remembered and "earlier"
         spent.discard()
 
@@ -149,12 +156,14 @@ def pagerank_run(
     start: DataFrame | None = None,
     favourites: DataFrame | None = None,
     damping: float = DAMPING,
+    explained: bool = True,
 ) -> Iterator[PageRank]:
     """Open a run over edge rows. Its last ranks stay readable after the ``with`` block.
 
     ``favourites`` lists the ``account_id`` values that jumps return to; if none is in the graph,
     there are no ranks. ``start`` gives earlier ``account_id, pagerank`` to begin from: accounts
-    that it lacks begin at its lowest rank, and the total is scaled to 1.
+    that it lacks begin at its lowest rank, and the total is scaled to 1. A run that need not be
+    ``explained`` stores only the ranks of each round, without what they came from.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
@@ -179,7 +188,7 @@ def pagerank_run(
         dangling_mass=F.expr("sum(if(out_degree = 0, pagerank, 0))"),
     )
     with in_blocks(edges, saved, fixed=("out_degree", "is_favourite")) as blocks:
-        run = PageRank(blocks, saved, damping)
+        run = PageRank(blocks, saved, damping, explained)
         saved.discard()
         yield run
 

@@ -237,3 +237,23 @@ def test_a_table_stored_without_buckets_is_still_merged(spark, tmp_path):
         with store.loading() as load:
             load.write("sums", edge_table(spark, [(1, 2)]))
     assert rows_of(store.read("sums")) == [(1, 4)]
+
+
+def test_a_round_of_pagerank_sends_no_sums_within_a_block(spark):
+    """All edges are short, so a block has hardly more to pass on than the ranks themselves."""
+    edges = scattered_edges(spark, 20_000, 120_000).selectExpr("src", "src + dst % 50 AS dst")
+    with pagerank_run(edges) as run:
+        for _ in range(3):
+            run.advance()
+        with shuffles(spark) as moved:
+            run.advance()
+    assert moved["bytes"] < 20_000 * 1.25 * 8
+
+
+def test_a_run_that_is_not_explained_keeps_only_the_ranks(spark):
+    edges = random_edges(5, 50, 200)
+    with pagerank_run(edge_table(spark, edges), explained=False) as run:
+        run.advance()
+        run.advance()
+    ranks = dict(rows_of(run.ranks.drop("in_degree", "out_degree")))
+    assert ranks == approx(brute_force.pagerank(edges, rounds=2), rel=1e-12)
